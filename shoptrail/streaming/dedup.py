@@ -12,9 +12,9 @@ from shoptrail.sources.tables import BatchLog
 from shoptrail.streaming.jobs import (
     UPDATING_DELAY,
     StreamJob,
-    batch_stamp,
     computed_once,
     on_arrival_clock,
+    stamped,
 )
 
 TOPIC_RETENTION = 168 * HOUR
@@ -57,17 +57,18 @@ def _passing(arrivals: DataFrame, memory: timedelta) -> DataFrame:
     arrived_at = F.col("arrived_at")
     two_periods = F.window(arrived_at, interval_text(2 * memory), interval_text(memory))
     is_current = arrived_at >= shifted("window.start", memory)
-    delivery = F.struct(batch_stamp().alias("batch"), "arrived_at", "delivery_id")
+    delivery = F.struct("batch_stamp", "arrived_at", "delivery_id")
     stand_in_id = F.when(F.col("event_id").isNull(), F.col("delivery_id"))
     periods = (
-        arrivals.select("*", two_periods)
+        stamped(arrivals)
+        .select("*", two_periods)
         .groupBy("window", "event_id", stand_in_id)
         .agg(
             F.min(F.when(is_current, delivery)).alias("first"),
             F.max(F.when(~is_current, arrived_at)).alias("last_before"),
-            F.max(batch_stamp()).alias("latest_batch"),
+            F.max("batch_stamp").alias("latest_batch"),
         )
     )
     is_remembered = F.col("first.arrived_at") <= shifted("last_before", memory)
-    is_news = F.col("first.batch") == F.col("latest_batch")
+    is_news = F.col("first.batch_stamp") == F.col("latest_batch")
     return periods.where(is_news & ~is_remembered.eqNullSafe(True)).select("first.delivery_id")

@@ -118,18 +118,18 @@ def on_arrival_clock(feed: DataFrame, delay: timedelta, clock: str = "arrived_at
     return without_ending(watched.observe("arrivals", F.count("*").alias("rows")), clock)
 
 
-def batch_stamp() -> Column:
-    """A number that is the same within a micro-batch, also on a retry, and differs between two."""
-    return F.unix_micros(F.current_timestamp())
+def stamped(stream: DataFrame) -> DataFrame:
+    """Add ``batch_stamp``: the time of the micro-batch, which Spark repeats on a retry."""
+    return stream.withColumn("batch_stamp", F.unix_micros(F.current_timestamp()))
 
 
 def is_first_sighting() -> Column:
-    """Aggregate, for update mode: whether this micro-batch is the first to have had the key.
+    """Aggregate over ``stamped`` rows, in update mode: whether no earlier batch had the key.
 
     This is ``dropDuplicates`` with a partial aggregation, so a hot key is folded before it is
     shuffled.
     """
-    return F.min(batch_stamp()) == F.max(batch_stamp())
+    return F.min("batch_stamp") == F.max("batch_stamp")
 
 
 def computed_once(write_batch: BatchWriter) -> BatchWriter:

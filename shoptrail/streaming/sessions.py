@@ -26,6 +26,7 @@ from shoptrail.streaming.jobs import (
     computed_once,
     is_first_sighting,
     on_arrival_clock,
+    stamped,
 )
 from shoptrail.streaming.windows import appending_job
 
@@ -108,7 +109,7 @@ def open_carts_job(feed: DataFrame, folder: Place) -> StreamJob:
     fields = ("delivery_id", "session_id", "event_type", "product_id", "quantity", "product_price")
     change = F.when(carts.changes_cart(), F.struct(*fields))
     events = (
-        having(feed, "event_id")
+        stamped(having(feed, "event_id"))
         .groupBy("event_id")
         .agg(F.min_by(change, "delivery_id").alias("change"), is_first_sighting().alias("is_new"))
     )

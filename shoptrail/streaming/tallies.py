@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shoptrail.operators.selection import having
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import KeyedTable
-from shoptrail.streaming.jobs import StreamJob, computed_once, is_first_sighting
+from shoptrail.streaming.jobs import StreamJob, computed_once, is_first_sighting, stamped
 
 
 def entry(where: Column, *parts: Column) -> Column:
     """What a row is counted under, as a list of texts; null if the row is not counted."""
-    return F.when(where, F.array(*(part.cast("string") for part in parts)).cast("array<string>"))
+    return F.when(where, F.array(*(part.cast("string") for part in parts or [F.lit(None)])))
 
 
 def of_kind(tallies: DataFrame, kind: str) -> DataFrame:
@@ -44,7 +44,7 @@ def tallies_job(
         F.count("total_amount").alias("priced"),
     )
     updates = (
-        having(rows, "entry")
+        stamped(having(rows, "entry"))
         .groupBy("kind", "entry")
         .agg(figures.alias("figures"), is_first_sighting().cast("bigint").alias("entries"))
         .withColumn("entry", F.when(~F.col("kind").isin(*folded_kinds), F.col("entry")))

@@ -20,10 +20,10 @@ from shoptrail.streaming.jobs import (
     CLOSING_DELAY,
     UPDATING_DELAY,
     StreamJob,
-    batch_stamp,
     computed_once,
     is_first_sighting,
     on_arrival_clock,
+    stamped,
 )
 
 _SUMS = ""
@@ -53,10 +53,13 @@ class WindowMetric:
 
     def tally_by(self, events: DataFrame, key: str) -> DataFrame:
         """One row per key and counted id, and one per key and micro-batch for the sums."""
-        members = {_SUMS: batch_stamp().cast("string"), **self.distinct}
+        members = {_SUMS: F.col("batch_stamp").cast("string"), **self.distinct}
         cells = [cell for name, member in members.items() for cell in (F.lit(name), member)]
-        entries = events.select(
-            key, *named(self.sums), F.stack(F.lit(len(members)), *cells).alias("counter", "member")
+        entries = stamped(events).select(
+            key,
+            "batch_stamp",
+            *named(self.sums),
+            F.stack(F.lit(len(members)), *cells).alias("counter", "member"),
         )
         sums = (F.sum(name).alias(name) for name in self.sums)
         grouped = having(entries, "member").groupBy(key, "counter", "member")
