@@ -1,6 +1,6 @@
 """Small helpers for building column lists and picking rows inside aggregates."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,17 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with a costly value computed once however often the body mentions it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def stacked(rows: Iterable[tuple[ColumnOrName, ...]]) -> Column:
+    """Generator: one output row for each tuple of columns."""
+    rows = list(rows)
+    return F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row))
+
+
 def first_by(value: ColumnOrName, *order: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the value, even a null one, on the first row in order that meets ``where``."""
     return F.min_by(value, _place(order, where))

@@ -10,12 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.functions.columns import using
 from shoptrail.schemas import TEXT, record
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
-_QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_whole(text: Column, kind: T.DataType) -> Column:
@@ -36,7 +37,7 @@ def parse_whole(text: Column, kind: T.DataType) -> Column:
         intact = found["broken"].isNull() & (found["seal"] == seal) & (F.size(found["body"]) == 2)
         return F.when(intact, F.get(found["body"], 0))
 
-    return F.get(F.transform(F.array(parsed), unwrap), 0)
+    return using(parsed, unwrap)
 
 
 def text_fields(names: Iterable[str]) -> T.StructType:
@@ -56,6 +57,15 @@ def parse_number(text: Column, kind: T.DataType) -> Column:
     return number.try_cast(kind)
 
 
+def skeleton(json_value: Column) -> Column:
+    """Valid JSON with its strings emptied and its numbers cut to one digit.
+
+    Names and kinds of value stay, so texts of one layout fall together.
+    """
+    name, string, number = rf'("{_IN_QUOTES}"\s*+:)', f'("){_IN_QUOTES}(")', r"(\d)[\d.eE+-]*+"
+    return F.regexp_replace(json_value, f"{name}|{string}|{number}", "$1$2$3$4")
+
+
 def field_kinds(json_object: Column) -> Column:
     """A map from each top-level name of a valid JSON object to the kind of value written there.
 
@@ -63,7 +73,7 @@ def field_kinds(json_object: Column) -> Column:
     counts. Parsing to text loses the quotes, so every string is first marked with a leading
     ``s``; the first character of a value then tells its kind.
     """
-    marked = F.regexp_replace(json_object, _QUOTED, '"s$1"')
+    marked = F.regexp_replace(json_object, f'"({_IN_QUOTES})"', '"s$1"')
     entries = F.reverse(F.map_entries(F.from_json(marked, T.MapType(TEXT, TEXT), STRICT)))
 
     def by_name(latest_first: Column) -> Column:
@@ -78,7 +88,7 @@ def field_kinds(json_object: Column) -> Column:
             )
         )
 
-    return F.get(F.transform(F.array(entries), by_name), 0)
+    return using(entries, by_name)
 
 
 def _kind(marked_value: Column) -> Column:

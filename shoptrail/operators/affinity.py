@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import ratio, whole_quotient
-from shoptrail.functions.columns import first_by
+from shoptrail.functions.columns import first_by, stacked
 from shoptrail.operators.selection import having, of_type, with_product, with_session
 from shoptrail.runtime import durable, parallelism
 from shoptrail.schemas import PRODUCT_VIEW
@@ -104,7 +104,7 @@ def affinity_groups(history: DataFrame) -> DataFrame:
 def _nearest_products(tiles: DataFrame) -> DataFrame:
     both = F.col("baskets_both")
     similarity = ratio(both, F.col("baskets_a") + F.col("baskets_b") - both)
-    either_way = F.stack(F.lit(2), "product_a", "product_b", "product_b", "product_a")
+    either_way = stacked([("product_a", "product_b"), ("product_b", "product_a")])
     closest = (
         shared_baskets(tiles)
         .select(either_way.alias("product_id", "rival"), similarity.alias("similarity"))

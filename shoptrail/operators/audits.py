@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import or_zero, sum_or_zero
 from shoptrail.functions.clock import seconds_between, utc_date
 from shoptrail.functions.events import or_unknown
-from shoptrail.functions.json_text import field_kinds
+from shoptrail.functions.json_text import field_kinds, skeleton
 from shoptrail.operators.selection import having
-from shoptrail.operators.wire import decode_events, utf8_text, wire_name
+from shoptrail.operators.wire import decode_events, wire_name
 from shoptrail.schemas import EVENT
 
 _MIB = 1024 * 1024
@@ -74,22 +74,31 @@ def reconcile(messages: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def field_census(messages: DataFrame) -> DataFrame:
-    """Which top-level fields each event type carries, as what, and whether the schema has them."""
-    fields = (
+    """Which top-level fields each event type carries, as what, and whether the schema has them.
+
+    Messages are first counted by layout, and only the layouts are taken apart.
+    """
+    layouts = (
         decode_events(messages, "msg_value", ["event_type"])
         .where("decoded")
-        .select(
+        .groupBy(
             or_unknown("event_type").alias("event_type"),
-            F.explode(field_kinds(utf8_text("msg_value"))).alias("field_name", "json_kind"),
-            "broker_ts",
+            skeleton(F.col("msg_value").cast("string")).alias("layout"),
         )
-    )
-    return (
-        fields.groupBy("event_type", "field_name", "json_kind")
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_ts").alias("first_seen"),
             F.max("broker_ts").alias("last_seen"),
         )
+    )
+    fields = F.explode(field_kinds(F.col("layout"))).alias("field_name", "json_kind")
+    return (
+        layouts.select("*", fields)
+        .groupBy("event_type", "field_name", "json_kind")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .withColumn("declared", F.col("field_name").isin(*map(wire_name, EVENT.names)))
     )

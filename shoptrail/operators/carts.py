@@ -21,6 +21,7 @@ from shoptrail.operators.deliveries import first_deliveries
 from shoptrail.operators.ranking import share_of_total
 from shoptrail.operators.selection import having, of_type
 from shoptrail.operators.sequences import Sequences
+from shoptrail.operators.skew import lookup
 from shoptrail.runtime import durable
 from shoptrail.schemas import ADD_TO_CART, CHECKOUT_START, PURCHASE, REMOVE_FROM_CART, SESSION_END
 
@@ -52,7 +53,12 @@ def cart_values(feed: DataFrame) -> DataFrame:
 
 
 def abandoned_carts(feed: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
-    """Sessions without a purchase within ``wait`` of their last cart add, and what they left."""
+    """Sessions without a purchase within ``wait`` of their last cart add, and what they left.
+
+    A wait covers the rest of one clock period of its own length and the start of the next. So a
+    purchase is also shown to the period before its own, each period judges its last add, and the
+    last period with an add speaks for the session. Adds and purchases are never paired.
+    """
     events = first_deliveries(
         feed,
         ["session_id", "ts", "delivery_id", "event_type", "user_id", "product_price", "quantity"],
@@ -60,48 +66,51 @@ def abandoned_carts(feed: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFram
         & F.col("session_id").isNotNull()
         & is_type(ADD_TO_CART, CHECKOUT_START, PURCHASE),
     )
-    carts = events.groupBy("session_id").agg(
-        last_by("user_id", "ts", "delivery_id", where=is_type(ADD_TO_CART)).alias("user_id"),
-        F.max(on_type(ADD_TO_CART, "ts")).alias("last_add_at"),
-        count_of(ADD_TO_CART).alias("lines"),
-        money_sum(_added_value()).alias("cart_value"),
-        any_row(is_type(CHECKOUT_START)).alias("checkout_started"),
-    )
-    purchases = of_type(events, PURCHASE).select("session_id", F.col("ts").alias("bought_at"))
-    return without_purchase(having(carts, "last_add_at"), "last_add_at", purchases, wait)
-
-
-def without_purchase(
-    adds: DataFrame, added_at: str, purchases: DataFrame, wait: timedelta
-) -> DataFrame:
-    """The adds whose session has no ``bought_at`` from the add to ``wait`` later, both included.
-
-    A wait covers the rest of one clock period of its own length and the start of the next. So
-    purchases are folded to the last of each period and the first of the next, and every add meets
-    at most one row, however busy its session is.
-    """
     length = max(wait, MICROSECOND)
-    own_period = period_start("bought_at", length)
-    is_own = F.col("period") == own_period
-    nearby = (
-        purchases.withColumn("period", F.explode(F.array(own_period, shifted(own_period, -length))))
+    own = period_start("ts", length)
+    periods = F.when(is_type(PURCHASE), F.array(own, shifted(own, -length))).otherwise(F.array(own))
+    last_add_at, bought_at = F.max(on_type(ADD_TO_CART, "ts")), on_type(PURCHASE, "ts")
+    is_own = F.col("period") == own
+    is_bought = (F.max(F.when(is_own, bought_at)) >= last_add_at) | (
+        F.min(F.when(~is_own, bought_at)) <= shifted(last_add_at, wait)
+    )
+    return (
+        events.withColumn("period", F.explode(periods))
         .groupBy("session_id", "period")
         .agg(
-            F.max(F.when(is_own, F.col("bought_at"))).alias("last_in_period"),
-            F.min(F.when(~is_own, F.col("bought_at"))).alias("first_in_next"),
+            last_by("user_id", "ts", "delivery_id", where=is_type(ADD_TO_CART)).alias("user_id"),
+            last_add_at.alias("last_add_at"),
+            count_of(ADD_TO_CART).alias("lines"),
+            money_sum(_added_value()).alias("cart_value"),
+            any_row(is_type(CHECKOUT_START)).alias("checkout_started"),
+            is_bought.eqNullSafe(True).alias("is_bought"),
         )
-    )
-    is_bought = (F.col("last_in_period") >= F.col(added_at)) | (
-        F.col("first_in_next") <= shifted(added_at, wait)
-    )
-    return (
-        adds.withColumn("period", period_start(added_at, length))
-        .join(nearby, ["session_id", "period"], "left")
-        .where(~is_bought.eqNullSafe(True))
-        .select(*adds.columns)
+        .groupBy("session_id")
+        .agg(
+            F.max_by("user_id", "last_add_at").alias("user_id"),
+            F.max("last_add_at").alias("last_add_at"),
+            F.sum("lines").alias("lines"),
+            money_sum("cart_value").alias("cart_value"),
+            F.bool_or("checkout_started").alias("checkout_started"),
+            F.max_by("is_bought", "last_add_at").alias("is_bought"),
+        )
+        .where((F.col("lines") > 0) & ~F.col("is_bought"))
+        .drop("is_bought")
     )
 
 
+def unbought_adds(events: DataFrame, clock: str, wait: timedelta) -> DataFrame:
+    """The cart adds whose session has no purchase from the add to ``wait`` later, both included.
+
+    Each session is read backwards in time, so that an add meets only the next purchase.
+    """
+    backwards = {"_age": -F.unix_micros(clock), "_is_add": is_type(ADD_TO_CART)}
+    timeline = Sequences.of(events.withColumns(backwards), ["session_id"], list(backwards))
+    ahead = timeline.through(next_purchase=sequences.minimum(on_type(PURCHASE, clock))).rows
+    is_bought = (F.col("next_purchase") <= shifted(clock, wait)).eqNullSafe(True)
+    return of_type(ahead, ADD_TO_CART).where(~is_bought).select(*events.columns)
+
+
 def checkout_losses(feed: DataFrame) -> DataFrame:
     """Per shipping method, how checkouts ended and the cart value at stake.
 
@@ -139,7 +148,7 @@ def changes_cart() -> Column:
 
 
 def apply_cart_changes(carts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new quantity and price of every line in the sessions that ``changes`` touch.
+    """The new quantity and price of every line in ``carts`` and in ``changes``.
 
     Changes apply in ``delivery_id`` order. A removal never takes a line below 0 and a purchase
     empties the cart; lines that end up empty are returned with quantity 0. A sum that is clamped
@@ -147,15 +156,14 @@ def apply_cart_changes(carts: DataFrame, changes: DataFrame) -> DataFrame:
     be walked step by step.
     """
     line = ["session_id", "product_id"]
-    sessions = changes.groupBy("session_id").agg(
-        F.max(on_type(PURCHASE, "delivery_id")).alias("emptied_at")
-    )
+    purchases = of_type(changes, PURCHASE).groupBy("session_id")
     # What already lies in a cart counts as an add without a delivery id, which sorts first.
-    moves = (
+    moves = lookup(
         of_type(changes, ADD_TO_CART, REMOVE_FROM_CART)
         .withColumnRenamed("product_price", "price")
-        .unionByName(carts.withColumn("event_type", F.lit(ADD_TO_CART)), allowMissingColumns=True)
-        .join(sessions, "session_id")
+        .unionByName(carts.withColumn("event_type", F.lit(ADD_TO_CART)), allowMissingColumns=True),
+        purchases.agg(F.max("delivery_id").alias("emptied_at")),
+        ["session_id"],
     )
     counts = F.col("emptied_at").isNull() | (F.col("delivery_id") > F.col("emptied_at"))
     sign = F.when(counts & is_type(ADD_TO_CART), 1).when(counts, -1).otherwise(0)

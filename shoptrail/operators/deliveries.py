@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoptrail.functions.arithmetic import whole_quotient
+from shoptrail.functions.arithmetic import sum_or_zero, whole_quotient
 from shoptrail.functions.clock import HOUR, SECOND, micros, micros_between, utc_date
 from shoptrail.operators import sequences
 from shoptrail.operators.selection import having
@@ -13,6 +14,17 @@ from shoptrail.operators.sequences import Sequences
 from shoptrail.runtime import durable
 from shoptrail.schemas import EVENT
 
+_SHOWN_COLUMNS = (
+    "delivery_id",
+    "arrived_at",
+    "ts",
+    "event_type",
+    "session_id",
+    "user_id",
+    "device",
+    "total_amount",
+)
+
 
 def first_deliveries(
     feed: DataFrame, columns: Sequence[str], where: Column | None = None
@@ -38,17 +50,14 @@ def first_deliveries(
 def delivery_conflicts(feed: DataFrame) -> DataFrame:
     """Each event's first delivery, how often it came, and whether any repeat said otherwise.
 
-    Deliveries are compared by a SHA-256 digest, so their wide payloads are never shuffled.
+    Deliveries are compared by a digest of their content, so wide payloads are never shuffled.
     """
-    comparable = {"ts": F.unix_micros("ts"), "product_rating": F.col("product_rating") + 0.0}
-    content = [comparable.get(name, F.col(name)).alias(name) for name in EVENT.names]
-    shown = "delivery_id arrived_at ts event_type session_id user_id device total_amount".split()
     return (
         having(feed, "event_id")
-        .select("event_id", *shown, F.sha2(F.to_json(F.struct(*content)), 256).alias("digest"))
+        .select("event_id", *_SHOWN_COLUMNS, _content_digest().alias("digest"))
         .groupBy("event_id")
         .agg(
-            F.min_by(F.struct(*shown), "delivery_id").alias("first"),
+            F.min_by(F.struct(*_SHOWN_COLUMNS), "delivery_id").alias("first"),
             F.count_distinct("delivery_id").alias("deliveries"),
             (F.min("digest") != F.max("digest")).alias("conflicting"),
         )
@@ -56,6 +65,19 @@ def delivery_conflicts(feed: DataFrame) -> DataFrame:
     )
 
 
+def _content_digest() -> Column:
+    """64 bits, which need only tell apart the deliveries of one event.
+
+    The hash passes over nulls, so each value is followed by whether it is one, and nested values
+    go in as JSON.
+    """
+    parts = []
+    for field in EVENT:
+        is_nested = isinstance(field.dataType, T.StructType | T.ArrayType)
+        parts += [F.to_json(field.name) if is_nested else F.col(field.name), F.isnull(field.name)]
+    return F.xxhash64(*parts)
+
+
 def delay_profile(feed: DataFrame) -> DataFrame:
     """Per arrival date, how late and how out of order deliveries were. Quantiles are exact.
 
@@ -63,14 +85,19 @@ def delay_profile(feed: DataFrame) -> DataFrame:
     """
     deliveries = durable(feed.select("delivery_id", "arrived_at", "ts", "session_id").distinct())
     day = utc_date("arrived_at").alias("arrival_date")
-    delays = deliveries.select(day, micros_between("ts", "arrived_at").alias("delay"))
-    delay = F.col("delay")
-    counts = delays.groupBy("arrival_date").agg(
-        F.count("*").alias("deliveries"),
-        F.count_if(delay.isNull()).alias("no_ts"),
-        F.count_if(delay < 0).alias("early"),
-        F.count_if(delay > micros(10 * SECOND)).alias("over_10s"),
-        F.count_if(delay > micros(2 * HOUR)).alias("over_2h"),
+    frequencies = durable(
+        deliveries.groupBy(day, micros_between("ts", "arrived_at").alias("delay")).count()
+    )
+    delay, count = F.col("delay"), F.col("count")
+    classes = {
+        "no_ts": delay.isNull(),
+        "early": delay < 0,
+        "over_10s": delay > micros(10 * SECOND),
+        "over_2h": delay > micros(2 * HOUR),
+    }
+    counts = frequencies.groupBy("arrival_date").agg(
+        F.sum(count).alias("deliveries"),
+        *(sum_or_zero(F.when(holds, count)).alias(name) for name, holds in classes.items()),
     )
     disorder = (
         Sequences.of(having(deliveries, "session_id", "ts"), ["session_id"], ["delivery_id"])
@@ -79,18 +106,17 @@ def delay_profile(feed: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("newest_ts") > F.col("ts")).alias("out_of_order"))
     )
     return (
-        counts.join(_delay_quantiles(having(delays, "delay")), "arrival_date", "left")
+        counts.join(_delay_quantiles(having(frequencies, "delay")), "arrival_date", "left")
         .join(disorder, "arrival_date", "left")
         .fillna(0, "out_of_order")
     )
 
 
-def _delay_quantiles(delays: DataFrame) -> DataFrame:
-    frequencies = delays.groupBy("arrival_date", "delay").count()
+def _delay_quantiles(frequencies: DataFrame) -> DataFrame:
     placed = Sequences.of(frequencies, ["arrival_date"], ["delay"]).through(
         last_place=sequences.total("count")
     )
-    sizes = delays.groupBy("arrival_date").agg(F.count("*").alias("size"))
+    sizes = frequencies.groupBy("arrival_date").agg(F.sum("count").alias("size"))
 
     def percentile(rank: int) -> Column:
         place = whole_quotient(F.col("size") * rank + 99, 100)

@@ -1,18 +1,20 @@
 """Shopper profiles and catalogue data attached to events.
 
-Neither side is forced into a broadcast. Spark broadcasts a table only while its size is under
-the session's threshold; beyond it, adaptive execution splits the partitions of hot keys.
+Neither table is forced into a broadcast: Spark does that only while its size is under the
+session's threshold. Profiles outgrow it, so their join is salted for busy accounts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import lookup
+
 
 def enrich_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Overlay each event with its user's profile; what the profile lacks stays the event's own."""
     profiles = users.select("user_id", F.struct(*users.columns).alias("profile"))
     return (
-        events.join(profiles, "user_id", "left")
+        lookup(events, profiles, ["user_id"])
         .withColumns(
             {
                 "known_user": F.col("profile.user_id").isNotNull(),

@@ -11,6 +11,8 @@ from shoptrail.functions.events import is_type, line_value
 from shoptrail.functions.text import order_number
 from shoptrail.operators.deliveries import first_deliveries
 from shoptrail.operators.selection import having, of_type
+from shoptrail.operators.skew import lookup
+from shoptrail.runtime import durable
 from shoptrail.schemas import ADD_TO_CART, CHECKOUT_START, PURCHASE, TOTAL
 
 
@@ -102,16 +104,9 @@ def audit_prices(feed: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
     verdict = F.when(F.col("lines_total").isNull(), "unpriceable")
     for name, amount in expected.items():
         verdict = verdict.when(~F.col(name).eqNullSafe(amount), name)
-    first_uses = (
-        having(purchases, "order_id")
-        .groupBy("order_id")
-        .agg(F.min("delivery_id").alias("first_use"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-    )
-    return (
-        purchases.withColumn("lines_total", F.when(F.array_size("items") > 0, lines_total))
-        .join(first_uses, "order_id", "left")
-        .select(
+    audited = durable(
+        purchases.withColumn("lines_total", F.when(F.array_size("items") > 0, lines_total)).select(
+            "delivery_id",
             "event_id",
             "order_id",
             "total_amount",
@@ -120,6 +115,15 @@ def audit_prices(feed: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
             expected["shipping"].alias("expected_shipping"),
             expected["total_amount"].alias("expected_total"),
             verdict.otherwise("ok").alias("verdict"),
-            (F.col("delivery_id") > F.col("first_use")).eqNullSafe(True).alias("repeated_order"),
         )
     )
+    reused = (
+        having(audited, "order_id")
+        .groupBy("order_id")
+        .agg(F.min("delivery_id").alias("first_use"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
+    )
+    is_repeat = (F.col("delivery_id") > F.col("first_use")).eqNullSafe(True)
+    return lookup(audited, reused, ["order_id"]).select(
+        *audited.drop("delivery_id").columns, is_repeat.alias("repeated_order")
+    )

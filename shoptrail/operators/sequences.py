@@ -10,18 +10,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName, as_column, last_by, named
+from shoptrail.operators.skew import find_hot_keys
 from shoptrail.runtime import durable, parallelism
 
-HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
-
-# Any key outside the largest 10,000 holds at most about a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
-_SIGHTINGS_OF_A_HOT_KEY = 100
+# Slices are hashed to tasks, and several small ones per task even out better than one large one.
+_SLICES_PER_TASK = 2
 _SLICE = "_slice"
 _UNCUT = -1
 
@@ -90,14 +87,12 @@ class Sequences:
 
         The rows are read more than once, so make them ``durable`` first if they are costly.
         """
-        fingerprint = F.xxhash64(F.lit(0), *keys)
-        hot_keys = _hot_keys(rows, fingerprint)
-        if not hot_keys:
+        is_hot = find_hot_keys(rows, keys)
+        if is_hot is None:
             return cls(rows, keys, order)
-        is_hot = fingerprint.isin(hot_keys)
         cut = (
             rows.where(is_hot)
-            .repartitionByRange(parallelism(rows.sparkSession), *keys, *order)
+            .repartitionByRange(_SLICES_PER_TASK * parallelism(rows.sparkSession), *keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
         whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNCUT))
@@ -121,10 +116,6 @@ class Sequences:
         """Add one column per fold, over the key's earlier rows and the row itself."""
         return self._scan(folds, last_row=Window.currentRow)
 
-    def where(self, condition: Column) -> Self:
-        """Keep some of the rows, still in order."""
-        return replace(self, sliced_rows=self.sliced_rows.where(condition))
-
     def _scan(self, folds: Mapping[str, Fold], last_row: int) -> Self:
         is_sliced = _SLICE in self.sliced_rows.columns
         group = [*self.keys, _SLICE] if is_sliced else self.keys
@@ -155,26 +146,10 @@ class Sequences:
         carried = summaries.select(
             F.struct(*self.keys, _SLICE).alias("_into"), F.struct(*named(values)).alias("_carried")
         )
-        # Hot keys have at most one slice each plus one per shuffle partition.
+        # Hot keys and their cuts are both bounded by the number of shuffle partitions.
         return F.broadcast(durable(carried)) if self.few_slices else carried
 
 
-def _running(group: Sequence[str], order: Sequence[str], last_row: int):
+def _running(group: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
     frame = Window.partitionBy(*group).orderBy(*order)
     return frame.rowsBetween(Window.unboundedPreceding, last_row)
-
-
-def _hot_keys(rows: DataFrame, fingerprint: Column) -> list[int]:
-    """Fingerprints of the keys worth cutting. The estimate steers the work, never the result."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
-    largest = (
-        rows.select(fingerprint.alias("key"))
-        .sample(fraction, seed=1)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return [row.key for row in largest.collect()]

@@ -12,11 +12,12 @@ from shoptrail.functions.clock import (
     utc_date,
     whole_seconds_between,
 )
-from shoptrail.functions.columns import any_row, first_by, last_by
+from shoptrail.functions.columns import any_row, first_by, last_by, stacked
 from shoptrail.functions.events import count_of, is_type, on_type, or_unknown
 from shoptrail.operators import sequences
 from shoptrail.operators.selection import of_type, with_session, with_user
 from shoptrail.operators.sequences import Sequences
+from shoptrail.operators.skew import lookup
 from shoptrail.runtime import durable
 from shoptrail.schemas import ADD_TO_CART, CHECKOUT_START, PRODUCT_VIEW, PURCHASE, SESSION_END
 
@@ -124,12 +125,10 @@ def crawler_sessions(
         F.count("*").alias("views"), F.count_distinct("product_id").alias("products")
     )
     suspects = durable(sizes.where(F.col("views") >= threshold))
+    up_and_down = stacked([("ts", F.lit(1)), (shifted("ts", span), F.lit(-1))])
     changes = (
-        views.join(suspects, "session_id", "left_semi")
-        .select(
-            "session_id",
-            F.stack(F.lit(2), "ts", F.lit(1), shifted("ts", span), F.lit(-1)).alias("at", "change"),
-        )
+        lookup(views, suspects, ["session_id"], "left_semi")
+        .select("session_id", up_and_down.alias("at", "change"))
         .groupBy("session_id", "at")
         .agg(F.sum("change").alias("change"))
     )

@@ -2,12 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_sum, or_zero, percent, ratio, whole_quotient
 from shoptrail.functions.clock import MINUTE, utc_date, utc_week
-from shoptrail.functions.columns import last_by, named
+from shoptrail.functions.columns import last_by, named, stacked
 from shoptrail.functions.events import count_of, revenue
 from shoptrail.operators import sequences
 from shoptrail.operators.ranking import best_first, top
@@ -106,9 +106,9 @@ def rolling_active_users(history: DataFrame) -> DataFrame:
     for name, days in _ACTIVITY_SPANS.items():
         steps.append((day, name, F.col("users")))
         steps.append((F.least("next_date", F.date_add(day, days)), name, -F.col("users")))
-    cells = [cell for at, name, change in steps for cell in (at, F.lit(name), change)]
+    rows = stacked((at, F.lit(name), change) for at, name, change in steps)
     changes = (
-        stays.select(F.stack(F.lit(len(steps)), *cells).alias("metric_date", "counter", "change"))
+        stays.select(rows.alias("metric_date", "counter", "change"))
         .groupBy(day)
         .pivot("counter", ["new_users", *_ACTIVITY_SPANS])
         .sum("change")
@@ -124,7 +124,8 @@ def rolling_active_users(history: DataFrame) -> DataFrame:
 def buyer_scores(history: DataFrame, users: DataFrame, as_of: date, grades: int = 5) -> DataFrame:
     """Grade every buyer on recency, frequency and spend by the share of buyers who do worse.
 
-    Equal values get equal grades. Only the distinct values of each measure are put in order.
+    Equal values get equal grades. Only the distinct values of each measure are put in order, and
+    only the few at which a grade begins are handed back to the buyers.
     """
     buyers = durable(
         of_type(with_user(through_date(history, as_of)), PURCHASE)
@@ -148,13 +149,21 @@ def buyer_scores(history: DataFrame, users: DataFrame, as_of: date, grades: int
     )
     placed = Sequences.of(frequencies, ["score"], ["merit"]).before(worse=sequences.total("count"))
     grade = 1 + whole_quotient(or_zero("worse") * grades, buyers.agg(F.count("*")).scalar())
-    scales = durable(placed.rows.select("score", "merit", grade.cast("int").alias("grade")))
 
-    scored = buyers.join(users.select("user_id", "user_segment"), "user_id", "left")
-    for name, merit in merits.items():
-        scale = scales.where(F.col("score") == name).select("merit", F.col("grade").alias(name))
-        scored = scored.withColumn("merit", merit).join(scale, "merit")
-    return scored.select("user_id", "user_segment", "recency_days", "purchases", "revenue", *merits)
+    def bars(score: str) -> Column:
+        own = F.when(F.col("score") == score, F.col("merit"))
+        return F.array(*(F.min(F.when(F.col("grade") > n, own)) for n in range(1, grades)))
+
+    def bars_passed(score: str) -> Column:
+        return F.size(F.filter(F.col("bars")[score], lambda bar: merits[score] >= bar))
+
+    scale = placed.rows.withColumn("grade", grade).agg(F.struct(*(bars(n).alias(n) for n in merits)))
+    return (
+        buyers.join(users.select("user_id", "user_segment"), "user_id", "left")
+        .withColumn("bars", durable(scale).scalar())
+        .withColumns({score: 1 + bars_passed(score) for score in merits})
+        .select("user_id", "user_segment", "recency_days", "purchases", "revenue", *merits)
+    )
 
 
 def merge_profiles(users: DataFrame, history: DataFrame) -> DataFrame:

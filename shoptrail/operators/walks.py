@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import or_zero, ratio, sum_or_zero
+from shoptrail.functions.columns import stacked
 from shoptrail.functions.events import is_type
 from shoptrail.operators import fixed_point, sequences
 from shoptrail.operators.selection import of_type, with_product, with_session
@@ -29,7 +30,7 @@ def browse_rank(history: DataFrame, damping: float = 0.85, tolerance: float = 1e
     )
     is_edge = F.col("source") != F.col("target")
     weight, nothing = F.when(is_edge, F.col("count")), F.lit(None).cast("bigint")
-    ends = F.stack(F.lit(2), "target", weight, nothing, "source", nothing, weight)
+    ends = stacked([("target", weight, nothing), ("source", nothing, weight)])
     products = durable(
         with_product(moves.select(ends.alias("product_id", "arrivals", "departures")))
         .groupBy("product_id")

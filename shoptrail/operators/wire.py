@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.clock import format_iso, parse_iso
-from shoptrail.functions.columns import ColumnOrName, as_column
+from shoptrail.functions.columns import ColumnOrName, as_column, using
 from shoptrail.functions.events import filled, is_type
-from shoptrail.functions.json_text import (
-    STRICT,
-    field_kinds,
-    parse_number,
-    parse_whole,
-    text_fields,
-)
+from shoptrail.functions.json_text import STRICT, parse_number, parse_whole, text_fields
 from shoptrail.schemas import (
     ADD_TO_CART,
     EVENT,
@@ -27,6 +21,7 @@ from shoptrail.schemas import (
     SESSION_END,
     SESSION_START,
     TEXT,
+    record,
 )
 
 ROUTING_COLUMNS = ("event_type", "session_id", "user_id")
@@ -48,17 +43,15 @@ def with_wire_object(rows: DataFrame, payload: str, columns: Iterable[str]) -> D
     The struct comes out of a generator. No filter is pushed below one, so each payload is parsed
     once however often the result is used.
     """
-    parsed = parse_whole(utf8_text(payload), text_fields(map(wire_name, columns)))
-    return rows.select("*", F.explode_outer(F.array(parsed)).alias("wire"))
+    shape = record(**{wire_name(name): _untyped(EVENT[name].dataType) for name in columns})
+    parsed = _parse_object(F.col("wire_text"), shape)
+    texts = rows.withColumn("wire_text", utf8_text(payload))
+    return texts.select(*rows.columns, F.explode_outer(F.array(parsed)).alias("wire"))
 
 
-def typed_field(column: str, payload: str) -> Column:
+def typed_field(column: str) -> Column:
     """One field of ``wire`` in its declared type; null if it is absent or cannot take the type."""
-    text = F.col("wire")[wire_name(column)]
-    kind = EVENT[column].dataType
-    if isinstance(kind, T.StructType | T.ArrayType):
-        text = F.when(~_is_quoted(column, text, payload), text)
-    return _convert(text, kind)
+    return _convert(F.col("wire")[wire_name(column)], EVENT[column].dataType)
 
 
 def decode_events(rows: DataFrame, payload: str, columns: Sequence[str] = EVENT.names) -> DataFrame:
@@ -70,7 +63,7 @@ def decode_events(rows: DataFrame, payload: str, columns: Sequence[str] = EVENT.
     return with_wire_object(rows, payload, columns).select(
         *rows.columns,
         F.col("wire").isNotNull().alias("decoded"),
-        *(typed_field(name, payload).alias(name) for name in columns),
+        *(typed_field(name).alias(name) for name in columns),
     )
 
 
@@ -98,38 +91,46 @@ def route_events(events: DataFrame) -> DataFrame:
     return events.withColumns({"topic": topic, "msg_key": filled(key).cast("binary")})
 
 
-def _convert(text: Column, kind: T.DataType) -> Column:
+def _untyped(kind: T.DataType) -> T.DataType:
     match kind:
         case T.StructType():
-            fields = F.from_json(text, text_fields(kind.names), STRICT)
-            typed = F.transform(F.array(fields), lambda found: _convert_fields(found, kind))
-            return F.when(text.startswith("{"), typed[0])
-        case T.ArrayType(elementType=element):
-            elements = F.from_json(text, T.ArrayType(TEXT), STRICT)
-            typed = F.transform(elements, lambda found: _convert(found, element))
-            return F.when(text.startswith("["), typed)
-        case T.TimestampType():
-            return parse_iso(text)
-        case T.BooleanType():
-            return F.when(text.isin("true", "false"), text == "true")
-        case T.DoubleType():
-            return text.try_cast(kind)
-        case T.NumericType():
-            return parse_number(text, kind)
-    return text
+            return text_fields(kind.names)
+        case T.ArrayType():
+            return T.ArrayType(TEXT)
+    return TEXT
 
 
-def _convert_fields(found: Column, kind: T.StructType) -> Column:
-    return F.struct(*(_convert(found[item.name], item.dataType).alias(item.name) for item in kind))
+def _parse_object(text: Column, shape: T.StructType) -> Column:
+    """The object in one pass or, if a nested field is of the wrong kind, with each one read apart."""
+    nested = [field for field in shape if field.dataType != TEXT]
 
+    def with_nested(flat: Column) -> Column:
+        for field in nested:
+            flat = flat.withField(field.name, parse_whole(text, T.StructType([field]))[field.name])
+        return flat
 
-def _is_quoted(field: str, text: Column, payload: str) -> Column:
-    """Whether a nested field is really a string that spells JSON, which parses to the same text.
+    at_once = parse_whole(text, shape)
+    if not nested:
+        return at_once
+    return F.coalesce(at_once, using(parse_whole(text, text_fields(shape.names)), with_nested))
 
-    Only payloads in which some string may start with a bracket pay for the second look.
-    """
-    source = F.col(payload).cast("string")
-    bracket = F.left(text, F.lit(1))
-    escaped = F.concat(F.lit(r'"\u00'), F.left(F.hex(bracket), F.lit(1)))
-    is_suspect = source.contains(F.concat(F.lit('"'), bracket)) | source.contains(escaped)
-    return F.when(is_suspect, field_kinds(source)[field] == "string").otherwise(False)
+
+def _convert(value: Column, kind: T.DataType) -> Column:
+    match kind:
+        case T.StructType():
+            fields = (_convert(value[item.name], item.dataType).alias(item.name) for item in kind)
+            return F.when(value.isNotNull(), F.struct(*fields))
+        case T.ArrayType():
+            return F.transform(value, lambda text: _convert_element(text, kind.elementType))
+        case T.TimestampType():
+            return parse_iso(value)
+        case T.BooleanType():
+            return F.when(value.isin("true", "false"), value == "true")
+        case T.NumericType():
+            return parse_number(value, kind)
+    return value
+
+
+def _convert_element(text: Column, kind: T.StructType) -> Column:
+    fields = F.when(text.startswith("{"), F.from_json(text, _untyped(kind), STRICT))
+    return using(fields, lambda found: _convert(found, kind))

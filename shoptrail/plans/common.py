@@ -9,6 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.runtime import scratch_folder
+from shoptrail.schemas import DELIVERY, MESSAGE, narrowed
 from shoptrail.sources import feeds
 from shoptrail.sources.datasets import TABLES, table_path
 from shoptrail.sources.storage import Place
@@ -27,18 +28,28 @@ def output_folder(spark: SparkSession, location: str | None, purpose: str) -> Pl
     return Place(spark, location or scratch_folder(spark, purpose))
 
 
-def stream_feed(
-    data_dir: str, folder: Place, finish: bool = False, order: Sequence[str] = feeds.FEED_ORDER
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table as a stream in the order of its files, for jobs to which order is nothing."""
+    return feeds.watch_folder(Place(spark, table_path(data_dir, name)), TABLES[name])
+
+
+def replay_feed(
+    data_dir: str,
+    folder: Place,
+    columns: Sequence[str] = DELIVERY.names,
+    order: Sequence[str] = feeds.FEED_ORDER,
+    finish: bool = False,
 ) -> DataFrame:
-    """The stored feed as a stream, by default in order of arrival."""
+    """Columns of the stored feed as a stream, by default in order of arrival."""
     table = Place(folder.spark, table_path(data_dir, "shop_events"))
-    return feeds.replay(table, TABLES["shop_events"], order, folder / "input", finish)
+    schema = narrowed(DELIVERY, *columns, *order)
+    return feeds.replay(table, schema, order, folder / "input", finish)
 
 
-def stream_messages(data_dir: str, folder: Place) -> DataFrame:
+def replay_messages(data_dir: str, folder: Place) -> DataFrame:
     """The stored log of the topics as a stream in the order in which the broker received it."""
     table = Place(folder.spark, table_path(data_dir, "topic_messages"))
-    return feeds.replay(table, TABLES["topic_messages"], feeds.BROKER_ORDER, folder / "input")
+    return feeds.replay(table, MESSAGE, feeds.BROKER_ORDER, folder / "input")
 
 
 def log_report(title: str, report: DataFrame, max_rows: int = 100) -> None:

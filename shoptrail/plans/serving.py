@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, SECOND
 from shoptrail.operators import dashboard
-from shoptrail.plans.common import END_OF_TODAY, log_report, output_folder, stream_messages
+from shoptrail.plans.common import (
+    END_OF_TODAY,
+    log_report,
+    output_folder,
+    replay_messages,
+    watch_table,
+)
 from shoptrail.sources.datasets import read_messages, read_table
 from shoptrail.streaming.jobs import await_all, running
 from shoptrail.streaming.live import LiveTotals, LiveWindows, snapshot_numbers
@@ -26,7 +32,7 @@ def live_totals_snapshot(
     """Consume the topics into the dashboard's five keys, and list every number they end with."""
     folder = output_folder(spark, location, "live-totals")
     snapshot = Snapshot(folder / "snapshot")
-    totals = LiveTotals(stream_messages(data_dir, folder), snapshot, folder)
+    totals = LiveTotals(watch_table(spark, data_dir, "topic_messages"), snapshot, folder)
     totals.run()
     log_report("Consumed", totals.intake_report())
     log_report("Type", totals.type_report())
@@ -41,7 +47,7 @@ def live_window_snapshot(
     """Run the windowed metrics on the topics, and list the newest value of each."""
     folder = output_folder(spark, location, "live-windows")
     snapshot = Snapshot(folder / "snapshot")
-    metrics = LiveWindows(stream_messages(data_dir, folder), snapshot, folder)
+    metrics = LiveWindows(replay_messages(data_dir, folder), snapshot, folder)
     metrics.run()
     log_report("Type", metrics.type_counts())
     return snapshot_numbers(snapshot.read()).select(
@@ -60,7 +66,7 @@ def stream_progress_monitor(
     """Run the windowed metrics under the monitor: rates, state, late rows and lag per batch."""
     folder = output_folder(spark, location, "monitor")
     monitor = ProgressMonitor(folder / "progress", partial(read_messages, spark, data_dir))
-    messages = monitor.watch(stream_messages(data_dir, folder))
+    messages = monitor.watch(replay_messages(data_dir, folder))
     with running(LiveWindows(messages, Snapshot(folder / "snapshot"), folder).jobs) as queries:
         await_all(queries, between_polls=monitor.record)
     return monitor.read()

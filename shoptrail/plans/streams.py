@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over the stored feed from its first arrival to its last."""
+"""The streaming jobs, each run over the stored feed from its first arrival to its last.
+
+Each names the columns that it needs, so that putting a large feed in order moves no others.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -7,42 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.clock import MINUTE, SECOND
 from shoptrail.operators.carts import DEFAULT_WAIT
-from shoptrail.plans.common import output_folder, stream_feed
+from shoptrail.plans.common import output_folder, replay_feed, watch_table
 from shoptrail.sources.datasets import read_users
 from shoptrail.streaming import dedup, event_time, metrics, sessions, trends, windows
 
+_CART_COLUMNS = ("session_id", "event_type", "product_id", "product_price", "quantity")
+
 
 def stream_active_users(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Distinct users and events per minute."""
-    return _updating(spark, data_dir, location, metrics.active_users())
+    return _updating(spark, data_dir, location, metrics.active_users(), ["user_id"])
 
 
 def stream_revenue_per_minute(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Revenue, purchases and average order value per minute."""
-    return _updating(spark, data_dir, location, metrics.revenue())
+    return _updating(spark, data_dir, location, metrics.revenue(), ["event_type", "total_amount"])
 
 
 def stream_cart_abandonment_rate(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Sessions that add to the cart against sessions that buy, every five minutes."""
-    return _updating(spark, data_dir, location, metrics.cart_abandonment())
+    columns = ["event_type", "session_id"]
+    return _updating(spark, data_dir, location, metrics.cart_abandonment(), columns)
 
 
 def stream_event_rate(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Events per second and distinct users in ten-second windows."""
-    return _updating(spark, data_dir, location, metrics.event_rate())
+    return _updating(spark, data_dir, location, metrics.event_rate(), ["user_id"])
 
 
 def stream_sliding_activity(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Users, events and product views of the last five minutes, every minute."""
-    return _updating(spark, data_dir, location, metrics.sliding_activity())
+    columns = ["event_type", "user_id"]
+    return _updating(spark, data_dir, location, metrics.sliding_activity(), columns)
 
 
 def stream_volume_anomalies(
@@ -53,14 +60,15 @@ def stream_volume_anomalies(
     high: int = 10_000,
 ) -> DataFrame:
     """One alarm for each finished minute with too few or too many events."""
-    return _closing(spark, data_dir, location, metrics.volume_alarms(low, high))
+    return _closing(spark, data_dir, location, metrics.volume_alarms(low, high), ["user_id"])
 
 
 def stream_metric_history(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The per-minute metrics, stored as rows of time, name and value."""
-    return _closing(spark, data_dir, location, metrics.metric_rows())
+    columns = ["event_type", "user_id", "total_amount"]
+    return _closing(spark, data_dir, location, metrics.metric_rows(), columns)
 
 
 def stream_trending_products(
@@ -68,7 +76,8 @@ def stream_trending_products(
 ) -> DataFrame:
     """The most viewed products of the last five minutes, every minute."""
     folder = output_folder(spark, location, "trending")
-    return trends.trending_job(stream_feed(data_dir, folder, finish=True), folder, n).drain()
+    feed = replay_feed(data_dir, folder, ["event_type", "product_id", "product_name"], finish=True)
+    return trends.trending_job(feed, folder, n).drain()
 
 
 def stream_segment_revenue(
@@ -76,8 +85,8 @@ def stream_segment_revenue(
 ) -> DataFrame:
     """Purchases and revenue per hour and per segment and country of the buyer's profile."""
     folder = output_folder(spark, location, "segments")
-    users = partial(read_users, spark, data_dir)
-    return trends.segment_revenue_job(stream_feed(data_dir, folder), users, folder).drain()
+    feed = watch_table(spark, data_dir, "shop_events")
+    return trends.segment_revenue_job(feed, partial(read_users, spark, data_dir), folder).drain()
 
 
 def stream_approx_active_users(
@@ -85,7 +94,8 @@ def stream_approx_active_users(
 ) -> DataFrame:
     """Estimated distinct users of the last 24 hours, every hour."""
     folder = output_folder(spark, location, "reach")
-    return trends.approx_users_job(stream_feed(data_dir, folder, finish=True), folder).drain()
+    feed = replay_feed(data_dir, folder, ["user_id"], finish=True)
+    return trends.approx_users_job(feed, folder).drain()
 
 
 def stream_event_time_windows(
@@ -93,7 +103,7 @@ def stream_event_time_windows(
 ) -> DataFrame:
     """Counts per minute of event time, with events later than ``grace`` set aside."""
     folder = output_folder(spark, location, "event-time")
-    return event_time.event_time_job(stream_feed(data_dir, folder), folder, grace=grace).drain()
+    return event_time.event_time_job(replay_feed(data_dir, folder), folder, grace=grace).drain()
 
 
 def stream_dedup_events(
@@ -101,7 +111,7 @@ def stream_dedup_events(
 ) -> DataFrame:
     """The deliveries whose event had not arrived in the seven days before."""
     folder = output_folder(spark, location, "dedup")
-    passed = dedup.dedup_job(stream_feed(data_dir, folder), folder).drain()
+    passed = dedup.dedup_job(replay_feed(data_dir, folder), folder).drain()
     return passed.select(
         "delivery_id", "event_id", "arrived_at", "ts", "event_type", "user_id", "total_amount"
     )
@@ -112,7 +122,9 @@ def stream_session_summaries(
 ) -> DataFrame:
     """A summary of each session, made once it has been ``quiet`` for a while."""
     folder = output_folder(spark, location, "sessions")
-    return sessions.summaries_job(stream_feed(data_dir, folder, finish=True), folder, quiet).drain()
+    columns = ["session_id", "user_id", "ts", "event_type", "reason"]
+    feed = replay_feed(data_dir, folder, columns, finish=True)
+    return sessions.summaries_job(feed, folder, quiet).drain()
 
 
 def stream_abandoned_cart_alerts(
@@ -120,26 +132,35 @@ def stream_abandoned_cart_alerts(
 ) -> DataFrame:
     """An alert for each cart add that no purchase follows in time."""
     folder = output_folder(spark, location, "cart-alerts")
-    feed = stream_feed(data_dir, folder, finish=True)
+    feed = replay_feed(data_dir, folder, [*_CART_COLUMNS, "user_id"], finish=True)
     return sessions.cart_alerts_job(feed, folder, wait).drain()
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """What lies in each cart after all adds, removals and purchases."""
     folder = output_folder(spark, location, "open-carts")
-    feed = stream_feed(data_dir, folder, order=["delivery_id"])
+    feed = replay_feed(data_dir, folder, [*_CART_COLUMNS, "event_id"], order=["delivery_id"])
     return sessions.open_carts_job(feed, folder).drain()
 
 
 def _updating(
-    spark: SparkSession, data_dir: str, location: str | None, metric: windows.WindowMetric
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    metric: windows.WindowMetric,
+    columns: list[str],
 ) -> DataFrame:
     folder = output_folder(spark, location, "windows")
-    return windows.updating_job(stream_feed(data_dir, folder), metric, folder).drain()
+    return windows.updating_job(replay_feed(data_dir, folder, columns), metric, folder).drain()
 
 
 def _closing(
-    spark: SparkSession, data_dir: str, location: str | None, metric: windows.WindowMetric
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None,
+    metric: windows.WindowMetric,
+    columns: list[str],
 ) -> DataFrame:
     folder = output_folder(spark, location, "windows")
-    return windows.closing_job(stream_feed(data_dir, folder, finish=True), metric, folder).drain()
+    feed = replay_feed(data_dir, folder, columns, finish=True)
+    return windows.closing_job(feed, metric, folder).drain()

@@ -38,6 +38,11 @@ def combined(*records: T.StructType) -> T.StructType:
     return T.StructType([field for part in records for field in part])
 
 
+def narrowed(schema: T.StructType, *names: str) -> T.StructType:
+    """Some fields of a struct, each once, in the order given."""
+    return T.StructType([schema[name] for name in dict.fromkeys(names)])
+
+
 LOCATION = record(city=TEXT, country=TEXT)
 
 ORDER_LINE = record(product_id=TEXT, product_name=TEXT, price=MONEY, quantity=INT, subtotal=MONEY)

@@ -1,5 +1,6 @@
 """Stored tables read as streams: a live folder as it fills, or history replayed in order."""
 
+import logging
 import math
 import re
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from shoptrail.runtime import parallelism
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import write_once
 
+log = logging.getLogger(__name__)
+
 # A row that arrives at this time is no event. It says that the feed is over, which finishes
 # every window, session and wait that is still open.
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
@@ -21,10 +24,15 @@ END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 FEED_ORDER = ("arrived_at", "delivery_id")
 BROKER_ORDER = ("broker_ts", "topic", "msg_partition", "msg_offset")
 
-BATCH_BYTES_SETTING = "spark.shoptrail.replayBatchBytes"
+BATCH_BYTES_SETTING = "spark.shoptrail.batchBytes"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a stored table one micro-batch takes; by default one full split per task."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(parallelism(spark) * _BYTES_PER_TASK)))
+
+
 def as_pattern(path: str) -> str:
     """A glob that matches just this path. File streams take a single file only in that form."""
     parent, slash, name = path.rstrip("/").rpartition("/")
@@ -33,14 +41,9 @@ def as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
-def watch_folder(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files as they land, oldest file first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(as_pattern(path))
+def watch_folder(folder: Place, schema: T.StructType) -> DataFrame:
+    """The rows of Parquet files as they land, oldest file first, in bounded micro-batches."""
+    return _file_stream(folder, schema, maxBytesPerTrigger=batch_bytes(folder.spark))
 
 
 def replay(
@@ -48,26 +51,31 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of bounded micro-batches, none overtaking an earlier one.
 
-    A batch holds about ``spark.shoptrail.replayBatchBytes``, by default one full split per task.
-    A table that fits in one is streamed from where it lies. A larger one is first cut into ranges
-    of ``order`` under ``staging``; replaying with the same staging folder reuses them. With
-    ``finish``, the stream ends with the ``END_OF_FEED`` row, on the first column of the order.
+    A table that fits in one batch is streamed from where it lies. Of a larger one, the columns in
+    ``schema`` are first cut into ranges of ``order`` under ``staging``; replaying with the same
+    staging folder reuses them. With ``finish``, the stream ends with the ``END_OF_FEED`` row, on
+    the first column of the order.
     """
     spark = table.spark
-    tasks = parallelism(spark)
-    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(tasks * _BYTES_PER_TASK)))
-    batches = math.ceil(table.size() / batch_bytes)
-    ending = staging / "2-ending"
+    batches = math.ceil(table.size() / batch_bytes(spark))
+    if batches > 1 and not staging.keeps_file_times():
+        log.warning("Files under %s cannot be put in order; replaying in one batch", staging.path)
+        batches = 1
+    ranges, ending = staging / "1-ranges", staging / "2-ending"
     if finish:
         write_once(spark.range(0, 1, 1, 1).select(instant(END_OF_FEED).alias(order[0])), ending)
     if batches <= 1:
-        stream = watch_folder(spark, table.path, schema)
-        return stream.unionByName(watch_folder(spark, ending.path, schema)) if finish else stream
+        stream = _file_stream(table, schema)
+        return stream.unionByName(_file_stream(ending, schema)) if finish else stream
 
+    tasks = parallelism(spark)
     rows = spark.read.schema(schema).parquet(table.path)
-    write_once(rows.repartitionByRange(batches * tasks, *order), staging / "1-ranges")
-    _date_in_name_order(staging)
-    return watch_folder(spark, (staging / "*").path, schema, files_per_batch=tasks)
+    write_once(rows.repartitionByRange(batches * tasks, *order), ranges)
+    # A file stream goes by modification time, whereas ranges are numbered by file name.
+    files = [folder / name for folder in (ranges, ending) for name in folder.names()]
+    for second, file in enumerate(files, start=1):
+        file.set_modified_ms(second * 1000)
+    return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=tasks)
 
 
 def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:
@@ -75,9 +83,5 @@ def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:
     return feed.where(F.col(clock) < instant(END_OF_FEED))
 
 
-def _date_in_name_order(staging: Place) -> None:
-    """A file stream goes by modification time, whereas ranges are numbered by file name."""
-    parts = [staging / name for name in staging.names()]
-    files = [part / name for part in parts for name in part.names()]
-    for second, file in enumerate(files, start=1):
-        file.set_modified_ms(second * 1000)
+def _file_stream(files: Place, schema: T.StructType, **options: int) -> DataFrame:
+    return files.spark.readStream.schema(schema).options(**options).parquet(as_pattern(files.path))

@@ -49,11 +49,17 @@ class Place:
         return system.getFileStatus(path).getModificationTime()
 
     def set_modified_ms(self, moment: int) -> None:
-        """Set the time of the last change. Some stores ignore that, so it is read back."""
+        """Set the time of the last change."""
         system, path = self._hadoop()
         system.setTimes(path, moment, -1)
-        if self.modified_ms() != moment:
-            raise OSError(f"The store that holds {self.path} does not let file times be set")
+
+    def keeps_file_times(self) -> bool:
+        """Whether files in this folder keep a time that is set. Most object stores ignore it."""
+        probe = self / "_clock"
+        system, path = probe._hadoop()
+        system.createNewFile(path)
+        probe.set_modified_ms(1000)
+        return probe.modified_ms() == 1000
 
     def remove(self) -> None:
         """Delete it with all that is below. Only for what the caller itself has just written."""

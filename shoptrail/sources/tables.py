@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoptrail.runtime import parallelism
+from shoptrail.runtime import durable, parallelism
 from shoptrail.schemas import BOOLEAN, LONG, combined, record
 from shoptrail.sources.storage import Place
 
@@ -37,6 +37,14 @@ def write_once(rows: DataFrame, target: Place, *partition_by: str) -> bool:
     return True
 
 
+def _write_batch(rows: DataFrame, target: Place) -> bool:
+    """``write_once`` for a micro-batch, which commits its stream's state only as it is read."""
+    is_first_attempt = write_once(rows, target)
+    if not is_first_attempt:
+        rows.write.format("noop").mode("overwrite").save()
+    return is_first_attempt
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A plain table, optionally partitioned by a date and known to the catalog under a name."""
@@ -56,15 +64,16 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. The caller makes sure that they are new."""
-        self._save(self._writer(rows).mode("append"))
+        # A load can be too large to read once more for a sample, as cutting ranges would.
+        self._save(rows.hint("rebalance", *self._partition), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static"))
+        self._save(self._in_ranges(rows), "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which these rows fall, and leave all others as they are."""
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+        self._save(self._in_ranges(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def register(self) -> None:
         """Create the catalog entry if it is absent, and let it see whatever is already stored."""
@@ -78,17 +87,18 @@ class ParquetTable:
         )
         self._refresh_catalog()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Ranges give every task the same share of a busy date, and every quiet date one file.
-        partition = [self.partitioned_by] if self.partitioned_by else []
-        order = [*partition, *self.sorted_by]
-        ranges = conform(rows, self.schema).repartitionByRange(
-            parallelism(rows.sparkSession), *order
-        )
-        return ranges.sortWithinPartitions(*order).write.partitionBy(*partition)
+    @property
+    def _partition(self) -> list[str]:
+        return [self.partitioned_by] if self.partitioned_by else []
 
-    def _save(self, writer: DataFrameWriter) -> None:
-        writer.parquet(self.place.path)
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Every task gets the same share of a busy date, and every quiet date one file."""
+        tasks = parallelism(rows.sparkSession)
+        return rows.repartitionByRange(tasks, *self._partition, *self.sorted_by)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        in_order = conform(rows, self.schema).sortWithinPartitions(*self._partition, *self.sorted_by)
+        in_order.write.options(**options).parquet(self.place.path, mode, self._partition)
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
@@ -118,7 +128,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        write_once(rows.select(*self.schema.names), self.place / f"batch_id={batch_id}")
+        _write_batch(rows.select(*self.schema.names), self.place / f"batch_id={batch_id}")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one stored batch."""
@@ -151,14 +161,16 @@ class KeyedTable:
     compact_after: int = 20
     _written_here: deque[Place] = field(default_factory=deque, init=False, repr=False)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a step."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table now or before a step; with ``among``, only rows matching its key columns."""
         spark = self.place.spark
         steps = self._live_steps(before)
         if not steps:
             return no_rows(spark, self.schema)
         stored = combined(self.schema, record(step=LONG, deleted=BOOLEAN))
         rows = spark.read.schema(stored).parquet(*((self.place / name).path for name in steps))
+        if among is not None:
+            rows = rows.join(among.distinct(), among.columns, "left_semi")
         if len(steps) > 1:
             newest = F.max_by(F.struct(*stored.names), "step").alias("row")
             rows = rows.groupBy(*self.keys).agg(newest).select("row.*")
@@ -176,6 +188,7 @@ class KeyedTable:
         if len(self._live_steps(step)) < self.compact_after:
             self._write(rows, step, "changes")
             return
+        rows = durable(rows)
         stored, changes = self.read(before=step).alias("old"), rows.alias("new")
         same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
         survivors = rows.where(~F.col("deleted")).select(*self.schema.names)
@@ -187,9 +200,12 @@ class KeyedTable:
 
     def add(self, increments: DataFrame, step: int) -> None:
         """Add one row of increments per key to the stored values of all other columns."""
-        stored = self.read(before=step).join(increments, list(self.keys), "left_semi")
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
-        self.upsert(stored.unionByName(increments).groupBy(*self.keys).agg(*sums), step)
+        if self._live_steps(step):
+            increments = durable(increments)
+            stored = self.read(step, among=increments.select(*self.keys))
+            sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
+            increments = stored.unionByName(increments).groupBy(*self.keys).agg(*sums)
+        self.upsert(increments, step)
 
     def _live_steps(self, before: int | None) -> list[str]:
         """Completed steps, newest first, back to the last one that holds the whole table."""
@@ -205,7 +221,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
         stored = conform(rows, combined(self.schema.toNullable(), record(deleted=BOOLEAN)))
         target = self.place / f"{step:020d}-{kind}"
-        if write_once(stored.withColumn("step", F.lit(step).cast(LONG)), target):
+        if _write_batch(stored.withColumn("step", F.lit(step).cast(LONG)), target):
             self._written_here.append(target)
         # By now two whole copies have replaced the oldest step, so even slow readers are past it.
         while len(self._written_here) > 2 * self.compact_after + 1:

@@ -2,20 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import HOUR, interval_text, shifted
 from shoptrail.sources.feeds import without_ending
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog
-from shoptrail.streaming.jobs import (
-    UPDATING_DELAY,
-    StreamJob,
-    computed_once,
-    on_arrival_clock,
-    stamped,
-)
+from shoptrail.streaming.jobs import UPDATING_DELAY, StreamJob, on_arrival_clock, stamped
 
 TOPIC_RETENTION = 168 * HOUR
 
@@ -32,43 +26,53 @@ def dedup_job(
     pass. The state holds only ids and times; payloads travel beside it and meet the decision in
     the same batch, so nothing is delayed.
     """
-    payloads = without_ending(feed).select("delivery_id", F.struct(*feed.columns).alias("row"))
-    decisions = _passing(on_arrival_clock(feed, delay), memory).withColumn("passes", F.lit(True))
+    payloads = without_ending(feed).select(
+        *_identity(), "arrived_at", F.struct(*feed.columns).alias("row")
+    )
+    decisions = _passing(on_arrival_clock(feed, delay), memory)
+    stream = decisions.withColumn("passes", F.lit(True)).unionByName(
+        payloads, allowMissingColumns=True
+    )
     output = BatchLog(folder / "events", feed.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.groupBy("delivery_id").agg(
-            F.any_value("row", True).alias("row"), F.bool_or("passes").alias("passes")
+        arrivals = batch.groupBy(*decisions.columns).agg(
+            F.min_by("row", "row.delivery_id").alias("row"), F.bool_or("passes").alias("passes")
         )
-        output.append(deliveries.where("passes").select("row.*"), batch_id)
+        output.append(arrivals.where("passes").select("row.*"), batch_id)
+
+    return StreamJob(folder, stream, "update", write, output.read)
 
-    stream = decisions.unionByName(payloads, allowMissingColumns=True)
-    return StreamJob(folder, stream, "update", computed_once(write), output.read)
+
+def _identity() -> list[Column]:
+    """A delivery without an event id repeats only itself."""
+    own_id = F.when(F.isnull("event_id"), F.col("delivery_id"))
+    return [F.col("event_id"), own_id.alias("stand_in_id")]
 
 
 def _passing(arrivals: DataFrame, memory: timedelta) -> DataFrame:
-    """The id of each delivery that passes, in the batch in which it arrives.
+    """The identity and time of each arrival that passes, in the batch in which it comes.
 
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy, and would forget sooner or
     later depending on where batches end. Instead time is cut into periods as long as the memory.
-    Only an id's first delivery in a period can pass, and it does unless the last one of the period
+    Only an id's first arrival in a period can pass, and it does unless the last one of the period
     before is too close. The watermark frees a period's state once the next one is over.
     """
     arrived_at = F.col("arrived_at")
     two_periods = F.window(arrived_at, interval_text(2 * memory), interval_text(memory))
     is_current = arrived_at >= shifted("window.start", memory)
-    delivery = F.struct("batch_stamp", "arrived_at", "delivery_id")
-    stand_in_id = F.when(F.col("event_id").isNull(), F.col("delivery_id"))
+    first_batch = F.min(F.when(is_current, F.col("batch_stamp")))
     periods = (
         stamped(arrivals)
         .select("*", two_periods)
-        .groupBy("window", "event_id", stand_in_id)
+        .groupBy("window", *_identity())
         .agg(
-            F.min(F.when(is_current, delivery)).alias("first"),
+            F.min(F.when(is_current, arrived_at)).alias("first_at"),
             F.max(F.when(~is_current, arrived_at)).alias("last_before"),
-            F.max("batch_stamp").alias("latest_batch"),
+            (first_batch == F.max("batch_stamp")).alias("is_new"),
         )
     )
-    is_remembered = F.col("first.arrived_at") <= shifted("last_before", memory)
-    is_news = F.col("first.batch_stamp") == F.col("latest_batch")
-    return periods.where(is_news & ~is_remembered.eqNullSafe(True)).select("first.delivery_id")
+    is_remembered = (F.col("first_at") <= shifted("last_before", memory)).eqNullSafe(True)
+    return periods.where(F.col("is_new") & ~is_remembered).select(
+        "event_id", "stand_in_id", F.col("first_at").alias("arrived_at")
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.functions.clock import HOUR, SECOND, interval_text
-from shoptrail.runtime import parallelism, session_settings
+from shoptrail.runtime import durable, parallelism, session_settings
 from shoptrail.sources.feeds import without_ending
 from shoptrail.sources.storage import Place
+from shoptrail.sources.tables import BatchLog, BatchSink
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -32,7 +33,8 @@ class StreamJob:
     """A stream, what is done with each of its micro-batches, and how to read what it has written.
 
     The checkpoint and the outputs lie together in ``folder``. Building the same job on the same
-    folder again carries on where it stopped.
+    folder again carries on where it stopped. A stateful stream commits its state as its rows are
+    read, so ``write_batch`` has to read them all, and just once; ``computed_once`` sees to that.
     """
 
     folder: Place
@@ -48,7 +50,7 @@ class StreamJob:
             self.stream.writeStream.queryName(self.folder.path)
             .outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_adaptively)
         )
         with session_settings(self.folder.spark, _settings(self.folder.spark, self.output_mode)):
             return _triggered(writer, every).start()
@@ -67,6 +69,11 @@ class StreamJob:
         drain_together([self])
         return self.result()
 
+    def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream switches adaptive execution off, also for the plain queries after it.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self.write_batch(batch, batch_id)
+
 
 @contextmanager
 def running(
@@ -133,22 +140,33 @@ def is_first_sighting() -> Column:
 
 
 def computed_once(write_batch: BatchWriter) -> BatchWriter:
-    """Compute each batch in full before ``write_batch`` gets it, and skip batches without rows.
+    """Compute each batch in full before ``write_batch`` gets it, and skip batches without rows."""
 
-    A stateful stream commits its state only as its rows are read. They must be read even on a
-    retry that finds its output already written, and should be read just once.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = durable(batch)
+        if not rows.isEmpty():
+            write_batch(rows, batch_id)
+
+    return write
+
+
+def appending_job(
+    stream: DataFrame,
+    folder: Place,
+    sink: BatchSink | None = None,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamJob:
+    """Append each batch of final rows to ``sink``, by default a table in the job's folder.
+
+    ``finish`` is a last step that a stream cannot take but a batch can, such as a ranking.
     """
+    sink = sink or BatchLog(folder / "output", finish(stream).schema)
+    append = computed_once(sink.append)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            batch.persist()
-            try:
-                if batch.count():
-                    write_batch(batch, batch_id)
-            finally:
-                batch.unpersist()
+        append(finish(batch), batch_id)
 
-    return write
+    return StreamJob(folder, stream, "append", write, sink.read)
 
 
 def _triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:

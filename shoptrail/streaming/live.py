@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_sum, rounded_ratio, sum_or_zero
 from shoptrail.functions.clock import MINUTE, SECOND, micros, micros_between, period_start
-from shoptrail.functions.columns import ColumnOrName, as_column
-from shoptrail.functions.events import is_filled, is_type, purchase_amount
+from shoptrail.functions.events import filled, on_type, or_unknown, purchase_amount
 from shoptrail.operators.ranking import best_first, top
 from shoptrail.operators.selection import fill_defaults
 from shoptrail.operators.traffic import type_shares
@@ -21,7 +20,7 @@ from shoptrail.sources.storage import Place
 from shoptrail.streaming import metrics, windows
 from shoptrail.streaming.jobs import StreamJob, drain_together
 from shoptrail.streaming.snapshot import Snapshot, json_list
-from shoptrail.streaming.tallies import entry, of_kind, tallies_job
+from shoptrail.streaming.tallies import of_kind, on_kind, tallies_job
 
 TOP_LIST_LENGTH = 10
 
@@ -48,11 +47,11 @@ class LiveTotals:
         fields = ["event_type", "user_id", "product_name", "total_amount"]
         events = fill_defaults(decode_events(messages, "msg_value", fields))
         kinds = {
-            "undecodable": entry(~F.col("decoded")),
-            "type": entry(F.col("decoded"), F.col("event_type")),
-            "product": entry(is_type(PRODUCT_VIEW), F.col("product_name")),
-            "user": entry(is_filled("user_id"), F.col("user_id")),
-            "minute": entry(F.col("decoded"), _minute()),
+            "undecodable": F.when(~F.col("decoded"), True),
+            "type": _event_type(),
+            "product": on_type(PRODUCT_VIEW, "product_name"),
+            "user": filled("user_id"),
+            "minute": F.when(F.col("decoded"), _minute()),
         }
         self._writer = snapshot.writer("totals")
         self.job = tallies_job(
@@ -77,24 +76,23 @@ class LiveTotals:
     def intake_report(self) -> DataFrame:
         """How many events were counted, and how many messages were skipped as undecodable."""
         return self.job.result().agg(
-            sum_or_zero(_under("type", "events")).alias("total_events"),
-            sum_or_zero(_under("undecodable", "events")).alias("undecodable"),
+            sum_or_zero(on_kind("type", "events")).alias("total_events"),
+            sum_or_zero(on_kind("undecodable", "events")).alias("undecodable"),
         )
 
     def _publish(self, tallies: DataFrame) -> None:
-        names = of_kind(tallies, "product").select(F.col("entry")[0].alias("name"), "events")
-        leaders = top(names, best_first("events", "name"), TOP_LIST_LENGTH)
-        per_type = F.collect_list(_under("type", F.struct(F.col("entry")[0], "events")))
-        events = sum_or_zero(_under("type", "events")).cast("decimal(15,0)")
-        first, last = F.min(_under("type", "first_at")), F.max(_under("type", "last_at"))
+        leaders = top(of_kind(tallies, "product"), best_first("events", "product"), TOP_LIST_LENGTH)
+        per_type = F.collect_list(on_kind("type", F.struct("type", "events")))
+        events = sum_or_zero(on_kind("type", "events")).cast("decimal(15,0)")
+        first, last = F.min(on_kind("type", "first_at")), F.max(on_kind("type", "last_at"))
         elapsed = F.greatest(micros_between(first, last), F.lit(micros(SECOND)))
         figures = tallies.agg(
-            sum_or_zero(_under("user", "entries")).alias("active_users"),
+            sum_or_zero(on_kind("user", "distinct_values")).alias("active_users"),
             rounded_ratio(events * micros(SECOND), elapsed).alias("events_per_second"),
-            money_sum(_under("minute", "amount")).alias("revenue_last_minute"),
+            money_sum(on_kind("minute", "amount")).alias("revenue_last_minute"),
             F.to_json(F.map_from_entries(F.sort_array(per_type))).alias("event_types"),
             last.alias("last_at"),
-        ).withColumn("top_products", json_list(leaders, name="name", count="events"))
+        ).withColumn("top_products", json_list(leaders, name="product", count="events"))
         self._writer.publish(figures, F.col("last_at"), TOTALS_LIVES)
 
 
@@ -112,9 +110,9 @@ class LiveWindows:
         ).followed_by(self._publish_users)
         events = decode_events(messages, "msg_value", ["event_type", "total_amount", *_PRODUCT])
         kinds = {
-            "type": entry(F.col("decoded"), F.col("event_type")),
-            "product": entry(is_type(PRODUCT_VIEW), *map(F.col, _PRODUCT)),
-            "minute": entry(is_type(PURCHASE), _minute()),
+            "type": _event_type(),
+            "product": on_type(PRODUCT_VIEW, F.struct(*_PRODUCT)),
+            "minute": on_type(PURCHASE, _minute()),
         }
         tallies = tallies_job(events, kinds, ["minute"], folder / "sales")
         self._sales = tallies.followed_by(self._publish_sales)
@@ -143,8 +141,7 @@ class LiveWindows:
         minute = of_kind(tallies, "minute").withColumns(sales)
         self._sales_writer.publish(minute, F.col("last_at"), dict.fromkeys(sales, WINDOW_LIFE))
 
-        parts = (F.col("entry")[place].alias(name) for place, name in enumerate(_PRODUCT))
-        products = of_kind(tallies, "product").select(*parts, "events")
+        products = of_kind(tallies, "product").select("product.*", "events")
         leaders = json_list(
             top(products, best_first("events", *_PRODUCT), TOP_LIST_LENGTH),
             name="product_name",
@@ -188,14 +185,12 @@ def snapshot_numbers(snapshot: DataFrame) -> DataFrame:
 
 
 def _minute() -> Column:
-    return F.unix_seconds(period_start("broker_ts", MINUTE))
+    return period_start("broker_ts", MINUTE)
 
 
-def _under(kind: str, figure: ColumnOrName) -> Column:
-    return F.when(F.col("kind") == kind, as_column(figure))
+def _event_type() -> Column:
+    return F.when(F.col("decoded"), or_unknown("event_type"))
 
 
 def _type_counts(tallies: DataFrame) -> DataFrame:
-    return of_kind(tallies, "type").select(
-        F.col("entry")[0].alias("event_type"), F.col("events").alias("event_count")
-    )
+    return of_kind(tallies, "type").select("type", "events").toDF("event_type", "event_count")

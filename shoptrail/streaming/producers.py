@@ -16,7 +16,7 @@ from shoptrail.sources.feeds import without_ending
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog
 from shoptrail.sources.topics import Topics
-from shoptrail.streaming.jobs import StreamJob, computed_once
+from shoptrail.streaming.jobs import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +35,14 @@ def publish_job(feed: DataFrame, topics: Topics, folder: Place) -> StreamJob:
     receipts = BatchLog(folder / "receipts", _RECEIPT)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        topics.send(batch, _batch_name(folder, batch_id))
-        receipts.append(_receipt(batch, F.lit(True)), batch_id)
-
-    return StreamJob(folder, messages, "append", computed_once(write), lambda: _report(receipts))
+        batch.persist()
+        try:
+            topics.send(batch, _batch_name(folder, batch_id))
+            receipts.append(_receipt(batch, F.lit(True)), batch_id)
+        finally:
+            batch.unpersist()
+
+    return StreamJob(folder, messages, "append", write, lambda: _report(receipts))
 
 
 def replay_job(

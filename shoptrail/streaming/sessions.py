@@ -23,12 +23,12 @@ from shoptrail.sources.tables import BatchLog, KeyedTable
 from shoptrail.streaming.jobs import (
     CLOSING_DELAY,
     StreamJob,
+    appending_job,
     computed_once,
     is_first_sighting,
     on_arrival_clock,
     stamped,
 )
-from shoptrail.streaming.windows import appending_job
 
 _CART_LINE = record(session_id=TEXT, product_id=TEXT, quantity=LONG, price=MONEY)
 
@@ -86,18 +86,18 @@ def cart_alerts_job(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         newest = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+        if newest is None:
+            return
         settled_until = F.timestamp_micros(F.lit(newest - micros(delay)))
-        known = having(batch, "entry").select("entry.*").union(waiting.read(before=batch_id))
-        purchases = of_type(known, PURCHASE)
-        bought = purchases.withColumnRenamed("arrived_at", "bought_at")
-        adds = of_type(known, ADD_TO_CART).distinct()
-        unbought = durable(carts.without_purchase(adds, "arrived_at", bought, wait))
+        arrivals = having(batch, "entry").select("entry.*")
+        known = durable(arrivals.union(waiting.read(before=batch_id)).distinct())
+        unbought = durable(carts.unbought_adds(known, "arrived_at", wait))
         alerts.append(as_alerts(unbought.where(due_at < settled_until)), batch_id)
         # The newest purchases stay too, since an add from just before them may still be under way.
-        fresh = purchases.where(F.col("arrived_at") >= settled_until).distinct()
+        fresh = of_type(known, PURCHASE).where(F.col("arrived_at") >= settled_until)
         waiting.replace(unbought.where(due_at >= settled_until).union(fresh), batch_id)
 
-    return StreamJob(folder, stream, "append", computed_once(write), alerts.read)
+    return StreamJob(folder, stream, "append", write, alerts.read)
 
 
 def open_carts_job(feed: DataFrame, folder: Place) -> StreamJob:
@@ -117,7 +117,8 @@ def open_carts_job(feed: DataFrame, folder: Place) -> StreamJob:
     table = KeyedTable(folder / "carts", _CART_LINE, ["session_id", "product_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = carts.apply_cart_changes(table.read(before=batch_id), batch)
+        touched = table.read(before=batch_id, among=batch.select("session_id"))
+        lines = carts.apply_cart_changes(touched, batch)
         table.upsert(lines.withColumn("deleted", F.col("quantity") == 0), batch_id)
 
     def result() -> DataFrame:

@@ -1,13 +1,13 @@
 """The store that the dashboard reads: the current text under each key, with its time to live."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import last_by
+from shoptrail.functions.columns import last_by, stacked
 from shoptrail.schemas import METRIC_PREFIX, METRIC_WRITE, TIMESTAMP, combined, record
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import KeyedTable, no_rows
@@ -15,12 +15,15 @@ from shoptrail.sources.tables import KeyedTable, no_rows
 # ``as_of`` is the time in the data that a value describes; ``metric_time`` is when it was written.
 _ENTRY = combined(METRIC_WRITE, record(as_of=TIMESTAMP))
 
+Mirror = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class SnapshotWriter:
     """One job's part of a snapshot."""
 
     table: KeyedTable
+    mirror: Mirror | None = None
 
     def publish(self, figures: DataFrame, as_of: Column, lives: Mapping[str, int | None]) -> None:
         """Store the columns named in ``lives`` under their keys, for that many seconds or for ever.
@@ -28,30 +31,35 @@ class SnapshotWriter:
         The newest ``as_of`` wins, among these rows and against what is stored, so an update to an
         older window never replaces a newer one. All keys change together.
         """
-        cells = [
-            cell
+        keys = stacked(
+            (F.lit(METRIC_PREFIX + name), F.col(name).cast("string"), F.lit(life).cast("int"))
             for name, life in lives.items()
-            for cell in (F.lit(METRIC_PREFIX + name), F.col(name).cast("string"), F.lit(life))
-        ]
+        )
         entries = figures.select(
-            F.stack(F.lit(len(lives)), *cells).alias("metric_key", "metric_value", "ttl_seconds"),
+            keys.alias("metric_key", "metric_value", "ttl_seconds"),
             F.unix_micros(F.current_timestamp()).alias("write_id"),
             F.current_timestamp().alias("metric_time"),
             as_of.alias("as_of"),
         )
         newest = _newest(entries.unionByName(self.table.read()), "as_of", "write_id")
         self.table.replace(newest, (self.table.last_step() or 0) + 1)
+        if self.mirror:
+            self.mirror(self.table.read())
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder in which several jobs publish side by side. The last to write a key has its way."""
+    """A folder in which several jobs publish side by side. The last to write a key has its way.
+
+    ``mirror`` is handed a job's keys each time that it has published, to copy them elsewhere.
+    """
 
     place: Place
+    mirror: Mirror | None = None
 
     def writer(self, name: str) -> SnapshotWriter:
         """The part that the job of this name writes."""
-        return SnapshotWriter(KeyedTable(self.place / name, _ENTRY, ["metric_key"]))
+        return SnapshotWriter(KeyedTable(self.place / name, _ENTRY, ["metric_key"]), self.mirror)
 
     def read(self) -> DataFrame:
         """The last write of every key, expired or not, as ``operators.dashboard`` takes writes."""

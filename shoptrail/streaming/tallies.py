@@ -5,36 +5,24 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import ColumnOrName, as_column, named
 from shoptrail.operators.selection import having
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import KeyedTable
-from shoptrail.streaming.jobs import StreamJob, computed_once, is_first_sighting, stamped
-
-
-def entry(where: Column, *parts: Column) -> Column:
-    """What a row is counted under, as a list of texts; null if the row is not counted."""
-    return F.when(where, F.array(*(part.cast("string") for part in parts or [F.lit(None)])))
-
-
-def of_kind(tallies: DataFrame, kind: str) -> DataFrame:
-    """The tallies of one kind."""
-    return tallies.where(F.col("kind") == kind)
+from shoptrail.streaming.jobs import StreamJob, is_first_sighting, stamped
 
 
 def tallies_job(
     events: DataFrame, kinds: Mapping[str, Column], folded_kinds: Collection[str], folder: Place
 ) -> StreamJob:
-    """Count decoded messages under one ``entry`` of each kind.
+    """Count decoded messages by each of ``kinds`` apart, skipping rows on which that one is null.
 
-    The result has a row per kind and entry with events, first_at, last_at, the summed amount and
-    the number of priced events. Kinds with ever more entries, such as users or minutes, should be
-    among ``folded_kinds``. Their entries stay in the distributed state, and the result has a
-    single row: the most recent entry's figures, and in ``entries`` how many there have been.
+    The result has a row per kind and value: ``kind``, the value in a column of that name, events,
+    first_at, last_at, the summed amount and the number of priced events. Kinds with ever more
+    values, such as users or minutes, should be among ``folded_kinds``. Their values stay in the
+    distributed state, and the result has a single row: the most recent value's figures, and in
+    ``distinct_values`` how many there have been.
     """
-    cells = [cell for kind, counted in kinds.items() for cell in (F.lit(kind), counted)]
-    rows = events.select(
-        "broker_ts", "total_amount", F.stack(F.lit(len(kinds)), *cells).alias("kind", "entry")
-    )
     # The first two figures only grow, so the greatest version of a tally is its newest.
     figures = F.struct(
         F.max("broker_ts").alias("last_at"),
@@ -43,20 +31,35 @@ def tallies_job(
         F.sum("total_amount").alias("amount"),
         F.count("total_amount").alias("priced"),
     )
-    updates = (
-        stamped(having(rows, "entry"))
-        .groupBy("kind", "entry")
-        .agg(figures.alias("figures"), is_first_sighting().cast("bigint").alias("entries"))
-        .withColumn("entry", F.when(~F.col("kind").isin(*folded_kinds), F.col("entry")))
+    counted = (
+        stamped(events.select("broker_ts", "total_amount", *named(kinds)))
+        .groupingSets([[kind] for kind in kinds], *kinds)
+        .agg(figures.alias("figures"), is_first_sighting().cast("bigint").alias("distinct_values"))
+        .withColumn("kind", F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in kinds)))
     )
-    table = KeyedTable(folder / "tallies", updates.schema, ["kind", "entry"])
-
-    def result() -> DataFrame:
-        return table.read().select("kind", "entry", "entries", "figures.*")
+    updates = having(counted, "kind").drop(*folded_kinds)
+    keys = ["kind", *(kind for kind in kinds if kind not in folded_kinds)]
+    table = KeyedTable(folder / "tallies", updates.schema, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versions = batch.unionByName(table.read(before=batch_id)).groupBy("kind", "entry")
-        merged = versions.agg(F.max("figures").alias("figures"), F.sum("entries").alias("entries"))
+        merged = (
+            batch.unionByName(table.read(before=batch_id))
+            .groupBy(*keys)
+            .agg(F.max("figures").alias("figures"), F.sum("distinct_values").alias("distinct_values"))
+        )
         table.replace(merged, batch_id)
 
-    return StreamJob(folder, updates, "update", computed_once(write), result)
+    def result() -> DataFrame:
+        return table.read().select(*keys, "distinct_values", "figures.*")
+
+    return StreamJob(folder, updates, "update", write, result)
+
+
+def of_kind(tallies: DataFrame, kind: str) -> DataFrame:
+    """The tallies of one kind."""
+    return tallies.where(F.col("kind") == kind)
+
+
+def on_kind(kind: str, figure: ColumnOrName) -> Column:
+    """The figure on tallies of that kind; null on all others."""
+    return F.when(F.col("kind") == kind, as_column(figure))

@@ -14,9 +14,8 @@ from shoptrail.operators.selection import of_type, with_product
 from shoptrail.operators.sketches import distinct_sketch
 from shoptrail.schemas import PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog, KeyedTable
-from shoptrail.streaming.jobs import CLOSING_DELAY, StreamJob, computed_once, on_arrival_clock
-from shoptrail.streaming.windows import appending_job
+from shoptrail.sources.tables import KeyedTable
+from shoptrail.streaming.jobs import CLOSING_DELAY, StreamJob, appending_job, on_arrival_clock
 
 
 def trending_job(
@@ -34,22 +33,16 @@ def trending_job(
     """
     views = with_product(of_type(on_arrival_clock(feed, delay), PRODUCT_VIEW))
     window = F.window("arrived_at", interval_text(length), interval_text(slide))
-    counts = (
-        views.groupBy(window, "product_id")
-        .agg(F.max("product_name").alias("product_name"), F.count("*").alias("view_count"))
-        .withColumn("window_start", F.col("window.start"))
-        .drop("window")
-    )
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        return rank_within(rows, "window_start", best_first("view_count", "product_id"), n)
-
-    lists = BatchLog(folder / "lists", ranked(counts).schema)
+    # With the name among the keys and not under max(), views are counted without being sorted.
+    counts = views.groupBy(window, "product_id", "product_name").count()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lists.append(ranked(batch), batch_id)
+    def ranked(closed: DataFrame) -> DataFrame:
+        products = closed.groupBy(F.col("window.start").alias("window_start"), "product_id").agg(
+            F.max("product_name").alias("product_name"), F.sum("count").alias("view_count")
+        )
+        return rank_within(products, "window_start", best_first("view_count", "product_id"), n)
 
-    return StreamJob(folder, counts, "append", computed_once(write), lists.read)
+    return appending_job(counts, folder, finish=ranked)
 
 
 def segment_revenue_job(
@@ -78,7 +71,7 @@ def segment_revenue_job(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.add(per_segment(batch), batch_id)
 
-    return StreamJob(folder, stream, "append", computed_once(write), table.read)
+    return StreamJob(folder, stream, "append", write, table.read)
 
 
 def approx_users_job(

@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import interval_text
-from shoptrail.functions.columns import named
+from shoptrail.functions.columns import named, stacked
 from shoptrail.operators.selection import having
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog, BatchSink, KeyedTable
+from shoptrail.sources.tables import BatchSink, KeyedTable
 from shoptrail.streaming.jobs import (
     CLOSING_DELAY,
     UPDATING_DELAY,
     StreamJob,
-    computed_once,
+    appending_job,
     is_first_sighting,
     on_arrival_clock,
     stamped,
@@ -54,12 +54,9 @@ class WindowMetric:
     def tally_by(self, events: DataFrame, key: str) -> DataFrame:
         """One row per key and counted id, and one per key and micro-batch for the sums."""
         members = {_SUMS: F.col("batch_stamp").cast("string"), **self.distinct}
-        cells = [cell for name, member in members.items() for cell in (F.lit(name), member)]
+        each = stacked((F.lit(name), member) for name, member in members.items())
         entries = stamped(events).select(
-            key,
-            "batch_stamp",
-            *named(self.sums),
-            F.stack(F.lit(len(members)), *cells).alias("counter", "member"),
+            key, "batch_stamp", *named(self.sums), each.alias("counter", "member")
         )
         sums = (F.sum(name).alias(name) for name in self.sums)
         grouped = having(entries, "member").groupBy(key, "counter", "member")
@@ -102,9 +99,7 @@ def updating_job(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.add(metric.per_window(batch), batch_id)
 
-    return StreamJob(
-        folder, additions, "update", computed_once(write), lambda: metric.report(table.read())
-    )
+    return StreamJob(folder, additions, "update", write, lambda: metric.report(table.read()))
 
 
 def closing_job(
@@ -117,9 +112,3 @@ def closing_job(
 ) -> StreamJob:
     """Write each window's rows once, when the window is over."""
     return appending_job(measure(on_arrival_clock(feed, delay, clock), metric, clock), folder, sink)
-
-
-def appending_job(rows: DataFrame, folder: Place, sink: BatchSink | None = None) -> StreamJob:
-    """Append the rows of a stream to ``sink``, by default a table in the job's folder."""
-    sink = sink or BatchLog(folder / "output", rows.schema)
-    return StreamJob(folder, rows, "append", computed_once(sink.append), sink.read)
