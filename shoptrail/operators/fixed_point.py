@@ -1,13 +1,16 @@
 """The long-run values of a random walk: the solution of ``x = b + M x`` for a sparse matrix."""
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import sum_or_zero
-from shoptrail.runtime import durable
+from shoptrail.runtime import durable, parallelism, session_settings
 
-_STEPS_PER_PASS = 6
+_STEPS = [f"step_{number}" for number in range(7)]
+_EDGES_PER_TASK = 50_000
 
 
 class NotConvergedError(RuntimeError):
@@ -20,48 +23,63 @@ def solve(
     """Solve ``x[target] = b[target] + sum(share * x[source])``, with both sides distributed.
 
     ``matrix`` has the columns source, target and share, and must lose mass in the long run.
-    ``constant`` and the result have node and value; nodes that are absent have the value 0. The
-    work ends when no equation is off by more than ``tolerance`` times its node's value.
+    ``constant`` and the result have a value for every node. The work ends when no equation is off
+    by more than ``tolerance`` times its node's value.
 
     Plain iteration would take a shuffle for each of hundreds of steps. Here a pass takes a few
     steps and then moves to the blend of them that leaves the least residual (reduced rank
     extrapolation). Only the inner products of those few steps leave the cluster.
     """
-    state = constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias("step_0"))
-    steps = [F.col(f"step_{number}") for number in range(_STEPS_PER_PASS + 1)]
-    # Adding step i to the values takes (step i - step i+1) off the residual, which is step 0.
-    effects = [this - following for this, following in zip(steps, steps[1:])]
+    spark = matrix.sparkSession
+    # An edge without a share leads from each node to itself and carries what is known of it.
+    loops = constant.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    edges = durable(matrix.unionByName(loops, allowMissingColumns=True))
+    # Under a fixed plan the edges are shuffled once for good, and a whole pass is a single job.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(
+            min(parallelism(spark), edges.count() // _EDGES_PER_TASK + 2)
+        ),
+    }
+    with session_settings(spark, fixed_plan):
+        return _iterate(durable(edges.repartition("source")), constant, tolerance, max_passes)
+
+
+def _iterate(edges: DataFrame, constant: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+    # Step 0 is the residual. Adding step i to the values takes (step i - step i+1) off it.
+    steps = [F.col(name) for name in _STEPS]
+    effects = [this - following for this, following in pairwise(steps)]
+    vectors = [steps[0], *effects]
+    products = F.array(*(sum_or_zero(left * right) for left in vectors for right in vectors))
+    state = constant.select("node", F.lit(0.0).alias("value"), F.col("value").alias(_STEPS[0]))
     for _ in range(max_passes):
-        walked = durable(_walk(matrix, state))
-        weights = _best_blend(walked, steps[0], effects)
+        walked = durable(_walk(edges, state))
+        weights = _best_blend(np.reshape(walked.agg(products).first()[0], (len(vectors), -1)))
         state = walked.select(
             "node",
-            (F.col("value") + _blend(weights, steps)).alias("value"),
-            (steps[0] - _blend(weights, effects)).alias("step_0"),
+            (F.col("value") + _blend(weights, steps[:-1])).alias("value"),
+            (steps[0] - _blend(weights, effects)).alias(_STEPS[0]),
         )
         if state.where(F.abs(steps[0]) > F.col("value") * tolerance).isEmpty():
             return state.select("node", "value")
     raise NotConvergedError(f"No fixed point within {max_passes} passes")
 
 
-def _walk(matrix: DataFrame, state: DataFrame) -> DataFrame:
-    """Add the residual after each further step of the walk, as ``step_1``, ``step_2`` and so on."""
-    trail, mass = state, state.select("node", "step_0")
-    for number in range(1, _STEPS_PER_PASS + 1):
-        mass = (
-            matrix.join(mass.toDF("source", "mass"), "source")
+def _walk(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """Add a column for the residual after each further step of the walk."""
+    is_loop = F.isnull("share")
+    for previous, step in pairwise(_STEPS):
+        known = (F.max(F.when(is_loop, F.col(name))).alias(name) for name in state.columns[1:])
+        state = (
+            edges.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("mass") * F.col("share")).alias(f"step_{number}"))
+            .agg(*known, sum_or_zero(F.col("share") * F.col(previous)).alias(step))
         )
-        trail = trail.unionByName(mass, allowMissingColumns=True)
-    return trail.groupBy("node").agg(*(sum_or_zero(name).alias(name) for name in trail.columns[1:]))
+    return state
 
 
-def _best_blend(walked: DataFrame, residual: Column, effects: list[Column]) -> list[float]:
+def _best_blend(gram: np.ndarray) -> list[float]:
     """Weights for the steps. All ones is plain iteration, which always converges in the end."""
-    vectors = [residual, *effects]
-    products = [sum_or_zero(left * right) for left in vectors for right in vectors]
-    gram = np.array(walked.agg(F.array(*products)).first()[0]).reshape(len(vectors), -1)
 
     def left_over(weights: np.ndarray) -> float:
         mix = np.concatenate([[1.0], -weights])
@@ -71,10 +89,11 @@ def _best_blend(walked: DataFrame, residual: Column, effects: list[Column]) -> l
     scale[scale == 0] = 1.0
     balanced = gram[1:, 1:] / np.outer(scale, scale)
     fitted = np.linalg.lstsq(balanced, gram[1:, 0] / scale, rcond=1e-13)[0] / scale
-    plain = np.ones(len(effects))
+    plain = np.ones_like(fitted)
     gains = left_over(fitted) < min(left_over(plain), gram[0, 0] / 4)
     return (fitted if gains else plain).tolist()
 
 
 def _blend(weights: list[float], columns: list[Column]) -> Column:
-    return sum((weight * column for weight, column in zip(weights, columns)), F.lit(0.0))
+    terms = (weight * column for weight, column in zip(weights, columns, strict=True))
+    return sum(terms, F.lit(0.0))

@@ -45,7 +45,7 @@ def browse_rank(history: DataFrame, damping: float = 0.85, tolerance: float = 1e
         .select("source", "target", (damping * ratio("count", "out_weight")).alias("share"))
     )
     jumps = products.select(F.col("product_id").alias("node"), F.lit(1.0).alias("value"))
-    visits = fixed_point.solve(durable(matrix), jumps, tolerance).toDF("product_id", "visits")
+    visits = fixed_point.solve(matrix, jumps, tolerance).toDF("product_id", "visits")
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return products.join(visits.select("product_id", score.alias("score")), "product_id")
 
@@ -81,7 +81,7 @@ def purchase_chances(history: DataFrame, tolerance: float = 1e-7) -> DataFrame:
         .toDF("source", "target", "share")
     )
     direct = states.select("node", ratio("direct_purchases", departures).alias("value"))
-    chances = fixed_point.solve(durable(matrix), direct, tolerance)
+    chances = fixed_point.solve(matrix, direct, tolerance)
     return states.join(chances, "node", "left").select(
         "node.*",
         "visits",

@@ -67,6 +67,21 @@ def decode_events(rows: DataFrame, payload: str, columns: Sequence[str] = EVENT.
     )
 
 
+def as_feed(messages: DataFrame, columns: Sequence[str] = EVENT.names) -> DataFrame:
+    """The decodable messages of a subscription as a feed, arriving at the broker's time.
+
+    A delivery is numbered by its producer's sequence. Messages of other producers are numbered by
+    their millisecond, with 20 bits of their place in the log to tell those of one apart.
+    """
+    place = F.pmod(F.hash("topic", "msg_partition") + F.col("msg_offset"), F.lit(1 << 20))
+    number = F.coalesce("sequence", F.shiftleft(F.unix_millis("broker_ts"), 20) + place)
+    return (
+        decode_events(messages, "msg_value", columns)
+        .where("decoded")
+        .select(number.alias("delivery_id"), F.col("broker_ts").alias("arrived_at"), *columns)
+    )
+
+
 def encoded_event() -> Column:
     """The event columns as one line of JSON, without the fields that are null."""
     fields = [format_iso(name) if name == "ts" else F.col(name) for name in EVENT.names]

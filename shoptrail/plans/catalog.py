@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from shoptrail.plans import (
     behaviour,
     commerce,
     conversion,
+    files,
     ingestion,
     learning,
     marts,
@@ -19,6 +21,7 @@ from shoptrail.plans import (
 )
 
 AREAS = (
+    files,
     ingestion,
     monitoring,
     reports,
@@ -31,9 +34,16 @@ AREAS = (
     learning,
 )
 
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others, by name and in their order there."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 PLANS: dict[str, Callable[..., DataFrame]] = {
-    name: plan
-    for area in AREAS
-    for name, plan in vars(area).items()
-    if inspect.isfunction(plan) and plan.__module__ == area.__name__ and not name.startswith("_")
+    name: plan for area in AREAS for name, plan in public_functions(area).items()
 }

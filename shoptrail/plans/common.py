@@ -1,10 +1,8 @@
-"""What all plans share: default dates, the choice of an output folder, and their plain SQL."""
+"""What all plans share: default dates, the choice of an output folder, and inputs as streams."""
 
 import logging
-import re
 from collections.abc import Sequence
 from datetime import date, datetime
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,20 +55,3 @@ def log_report(title: str, report: DataFrame, max_rows: int = 100) -> None:
     if log.isEnabledFor(logging.INFO):
         for row in report.take(max_rows):
             log.info("%s: %s", title, row.asDict())
-
-
-def plain_sql(name: str) -> str:
-    """A query's result stated in DuckDB SQL, for a UTC session with a view for each input table."""
-    file = resources.files(__package__) / "sql" / f"{name}.sql"
-    return expand_includes(file.read_text("utf-8"))
-
-
-def expand_includes(sql: str) -> str:
-    """Replace each ``-- include NAME`` with the shared table expressions of that name."""
-    return re.sub(r"-- include (\w+)", lambda found: plain_sql(f"shared/{found[1]}"), sql)
-
-
-def plain_sql_names() -> list[str]:
-    """The queries that ``plain_sql`` knows."""
-    files = (resources.files(__package__) / "sql").iterdir()
-    return sorted(file.name.removesuffix(".sql") for file in files if file.is_file())

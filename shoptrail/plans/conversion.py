@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import funnels
 from shoptrail.operators.wire import decode_events
 from shoptrail.plans.common import TODAY
-from shoptrail.sources.datasets import read_feed, read_history, read_table
+from shoptrail.sources.datasets import read_archive, read_feed, read_history
 from shoptrail.warehouse.views import session_funnel
 
 
@@ -30,7 +30,7 @@ def overall_conversion(
 
 def file_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-stage funnel of the event files, with the loss at each stage."""
-    events = decode_events(read_table(spark, data_dir, "event_lines"), "line", ["event_type"])
+    events = decode_events(read_archive(spark, data_dir), "line", ["event_type"])
     return funnels.loss_funnel(funnels.stage_counts(events))
 
 

@@ -40,6 +40,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the JSON Lines event files."""
+    return read_table(spark, data_dir, "event_lines")
+
+
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopper profiles."""
     return read_table(spark, data_dir, "shop_users")

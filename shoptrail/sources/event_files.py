@@ -1,13 +1,18 @@
-"""JSON Lines event files: one wire event per line."""
+"""JSON Lines event files: one wire event per line, read in the order of file names and lines."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators import sequences
+from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.wire import decode_events, encoded_event
-from shoptrail.runtime import broadcast_if_small, durable
+from shoptrail.runtime import broadcast_if_small, durable, parallelism
 from shoptrail.schemas import EVENT
-from shoptrail.sources.feeds import as_pattern
+from shoptrail.sources.feeds import as_pattern, batch_bytes, date_in_name_order
 from shoptrail.sources.storage import Place
+from shoptrail.sources.tables import write_once
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -15,16 +20,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_with_origin(spark.read.text(path)))
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, columns: Sequence[str] = EVENT.names) -> DataFrame:
     """The typed events on all lines that hold a JSON object."""
-    return decode_events(spark.read.text(path), "value").where("decoded").select(*EVENT.names)
+    return decode_events(spark.read.text(path), "value", columns).where("decoded").select(*columns)
+
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of files as they land. Pass each batch to ``number_lines``.
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they land, oldest file first. Pass each batch to ``number_lines``."""
+    Spark fills bounded batches with the oldest files first. Files whose ages do not follow their
+    names are therefore taken in one batch, which keeps their lines in order.
+    """
     reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Place(spark, path).is_dated_in_name_order():
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     return _with_origin(reader.text(as_pattern(path)))
 
 
@@ -53,6 +62,24 @@ def export_events(events: DataFrame, location: str) -> str:
     return folder.path
 
 
+def restore_files(archive: DataFrame, folder: Place) -> str:
+    """Write a table of lines out as files that read in ``line_id`` order, and return their path."""
+    ranges = archive.repartitionByRange(parallelism(folder.spark), "line_id")
+    lines = ranges.sortWithinPartitions("line_id").select("line")
+    if write_once(lines, folder, file_format="text") and folder.keeps_file_times():
+        date_in_name_order(folder)
+    return folder.path
+
+
+def as_archived(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give rows that stem from ``restore_files`` the line_id and file_name of the archive."""
+    origins = archive.select("line_id", "file_name")
+    in_order = Sequences.in_periods(origins, "line_id", F.shiftright("line_id", 16))
+    numbered = in_order.through(line_no=sequences.count()).rows
+    restored = rows.drop("file_name").withColumnRenamed("line_id", "line_no")
+    return numbered.join(restored, "line_no").drop("line_no")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line"),

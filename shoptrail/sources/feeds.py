@@ -71,11 +71,15 @@ def replay(
     tasks = parallelism(spark)
     rows = spark.read.schema(schema).parquet(table.path)
     write_once(rows.repartitionByRange(batches * tasks, *order), ranges)
-    # A file stream goes by modification time, whereas ranges are numbered by file name.
-    files = [folder / name for folder in (ranges, ending) for name in folder.names()]
+    date_in_name_order(ranges, ending)
+    return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=tasks)
+
+
+def date_in_name_order(*folders: Place) -> None:
+    """Set the times of freshly written files so that a file stream takes them by name."""
+    files = [folder / name for folder in folders for name in folder.names()]
     for second, file in enumerate(files, start=1):
         file.set_modified_ms(second * 1000)
-    return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=tasks)
 
 
 def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:

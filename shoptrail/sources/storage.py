@@ -4,6 +4,7 @@ They go through Hadoop, so a path may name any store that the cluster can read.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,24 @@ class Place:
         system, path = self._hadoop()
         system.setTimes(path, moment, -1)
 
+    def is_dated_in_name_order(self) -> bool:
+        """Whether this is a folder in which every file is newer than the one named before it."""
+        system, path = self._hadoop()
+        if not system.isDirectory(path):
+            return False
+        times = ((self / name).modified_ms() for name in self.names())
+        return all(earlier < later for earlier, later in pairwise(times))
+
+    def is_mounted(self) -> bool:
+        """Whether this lies on a mounted file system, such as a local disk or NFS."""
+        system, _ = self._hadoop()
+        return system.getScheme() == "file"
+
+    def absolute(self) -> str:
+        """The full address, with scheme."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def keeps_file_times(self) -> bool:
         """Whether files in this folder keep a time that is set. Most object stores ignore it."""
         probe = self / "_clock"

@@ -27,13 +27,15 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
-def write_once(rows: DataFrame, target: Place, *partition_by: str) -> bool:
+def write_once(
+    rows: DataFrame, target: Place, *partition_by: str, file_format: str = "parquet"
+) -> bool:
     """Write a folder unless an earlier attempt completed it, and say whether this one did."""
     if (target / _COMPLETE).exists():
         return False
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.option("partitionOverwriteMode", "static").mode("overwrite")
-    writer.partitionBy(*partition_by).parquet(target.path)
+    writer.partitionBy(*partition_by).save(target.path, file_format)
     return True
 
 
@@ -83,7 +85,7 @@ class ParquetTable:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) "
             f"USING parquet {layout} LOCATION {{path}}",
-            path=self.place.make_folder().path,
+            path=self.place.make_folder().absolute(),
         )
         self._refresh_catalog()
 

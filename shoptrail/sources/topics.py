@@ -35,8 +35,8 @@ class Topics(Protocol):
     def subscribe(self, batch_limit: int | None = None, newcomer: Place | None = None) -> DataFrame:
         """All four topics as one stream.
 
-        It starts at the earliest message. A consumer that gives its own folder as ``newcomer`` skips
-        what was there when it first joined, though never what came while it was stopped.
+        It starts at the earliest message. A consumer that gives its own folder as ``newcomer``
+        skips what was there when it first joined, though never what came while it was stopped.
         """
 
 
@@ -121,6 +121,12 @@ class KafkaTopics:
         return options
 
 
+def open_topics(spark: SparkSession, address: str) -> Topics:
+    """The topics at ``kafka://host:port[,host:port]``, or else in the folder of that name."""
+    servers = address.removeprefix("kafka://")
+    return FolderTopics(Place(spark, address)) if servers == address else KafkaTopics(spark, servers)
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the Kafka sink takes them.
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -25,7 +25,9 @@ UPDATING_DELAY = 2 * HOUR
 
 _POLL_SECONDS = 5
 _STATE = "spark.sql.streaming.stateStore"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class StreamJob:
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self._write_adaptively)
         )
-        with session_settings(self.folder.spark, _settings(self.folder.spark, self.output_mode)):
+        with session_settings(self.folder.spark, _settings(self.folder, self.output_mode)):
             return _triggered(writer, every).start()
 
     def followed_by(self, publish: Callable[[DataFrame], None]) -> Self:
@@ -64,9 +66,9 @@ class StreamJob:
 
         return replace(self, write_batch=write)
 
-    def drain(self) -> DataFrame:
-        """Work through the backlog, stop, and return the result."""
-        drain_together([self])
+    def drain(self, every: timedelta | None = None) -> DataFrame:
+        """Work through the backlog and return the result. With ``every``, go on until stopped."""
+        drain_together([self], every)
         return self.result()
 
     def _write_adaptively(self, batch: DataFrame, batch_id: int) -> None:
@@ -175,14 +177,18 @@ def _triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamW
     return writer.trigger(processingTime=interval_text(every))
 
 
-def _settings(spark: SparkSession, output_mode: str) -> dict[str, str]:
+def _settings(folder: Place, output_mode: str) -> dict[str, str]:
     """What a query takes with it when it starts. The session's own choice of tuning wins."""
+    spark = folder.spark
     tuning = {
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
         f"{_STATE}.providerClass": _ROCKS_DB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
+    if folder.is_mounted():
+        # Without Hadoop's native library, the default starts several processes for each rename.
+        tuning["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     return {
         **{name: spark.conf.get(name, None) or value for name, value in tuning.items()},
         "spark.sql.streaming.multipleWatermarkPolicy": "min",

@@ -46,11 +46,7 @@ def publish_job(feed: DataFrame, topics: Topics, folder: Place) -> StreamJob:
 
 
 def replay_job(
-    path: str,
-    topics: Topics,
-    folder: Place,
-    lines_per_second: int | None = None,
-    files_per_batch: int | None = None,
+    path: str, topics: Topics, folder: Place, lines_per_second: int | None = None
 ) -> StreamJob:
     """Send the lines of JSON Lines files as they are, in order, at up to ``lines_per_second``.
 
@@ -84,7 +80,7 @@ def replay_job(
                 time.sleep(max(0.0, started + size / lines_per_second - time.monotonic()))
         log.info("Sent %d messages, %d bytes; %d failed", plan.sent, plan.bytes_sent, plan.failed)
 
-    stream = stream_lines(folder.spark, path, files_per_batch)
+    stream = stream_lines(folder.spark, path)
     side_outputs = {"failed_lines": failed_lines.read}
     return StreamJob(folder, stream, "append", write, lambda: _report(receipts), side_outputs)
 

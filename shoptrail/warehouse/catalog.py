@@ -135,7 +135,8 @@ class Warehouse:
         if not self.database:
             raise ValueError("Setting up the SQL names of a warehouse needs a database")
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}", path=self.location
+            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}",
+            path=Place(self.spark, self.location).absolute(),
         )
         for name in TABLES:
             self.table(name).register()

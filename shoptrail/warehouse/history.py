@@ -14,7 +14,7 @@ from shoptrail.functions.columns import first_by
 from shoptrail.functions.events import purchase_amount
 from shoptrail.operators import validation
 from shoptrail.runtime import durable
-from shoptrail.schemas import DATE, HISTORY, LONG, TEXT, TOTAL, combined, record
+from shoptrail.schemas import DATE, HISTORY, LONG, TEXT, TIMESTAMP, TOTAL, combined, record
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog, ParquetTable
 
@@ -103,7 +103,8 @@ class HistoryLoader:
     @cached_property
     def _receipts(self) -> BatchLog:
         fields = {self.intake.origin: TEXT, **dict.fromkeys(_COUNTS, LONG)}
-        return BatchLog(self.folder / "receipts", record(**fields, inserted_revenue=TOTAL))
+        schema = record(**fields, inserted_revenue=TOTAL, loaded_at=TIMESTAMP)
+        return BatchLog(self.folder / "receipts", schema)
 
     def load(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Decode, check and store one batch."""
@@ -125,6 +126,12 @@ class HistoryLoader:
         by_origin = self._receipts.read().groupBy(self.intake.origin)
         return by_origin.agg(*sums, money_sum("inserted_revenue").alias("inserted_revenue"))
 
+    def marked_history(self) -> DataFrame:
+        """The history table, with ``is_new`` on the rows added since this loader's first batch."""
+        began = self._receipts.read().agg(F.min("loaded_at")).scalar()
+        is_new = F.col("ingestion_timestamp").between(began, F.current_timestamp())
+        return self.history.read().select(*HISTORY.names, is_new.eqNullSafe(True).alias("is_new"))
+
     def _sort_out(self, valid: DataFrame) -> DataFrame:
         """One row per event and origin: its first copy, the number of copies, and its standing."""
         order = self.intake.order
@@ -171,5 +178,6 @@ class HistoryLoader:
                 (copies - stored - inserted).alias("repeated"),
                 inserted.alias("inserted"),
                 money_sum(F.when(F.col("is_new"), purchase_amount())).alias("inserted_revenue"),
+                F.current_timestamp().alias("loaded_at"),
             )
         )
