@@ -1,71 +1,100 @@
-"""Products that a shopper has not seen yet, from their taste in categories."""
+"""Products that a shopper has not seen yet, from their taste in families of related products."""
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import or_unknown
+from shoptrail.functions.columns import first_by, stacked
+from shoptrail.operators.affinity import chain_ends
 from shoptrail.operators.ranking import best_first, rank_within
-from shoptrail.operators.selection import during, of_type, with_product, with_user
+from shoptrail.operators.selection import during, of_type, with_product, with_session, with_user
+from shoptrail.operators.walks import product_moves
 from shoptrail.runtime import broadcast_if_small, durable
 from shoptrail.schemas import ADD_TO_CART, PRODUCT_VIEW
 
-_WHOLE_SHOP = ""
+_WHOLE_SHOP = "shop"
 
 
 def recommend(
-    history: DataFrame, cut_off: datetime, n: int = 10, taste_weight: float = 0.8
+    history: DataFrame, cut_off: datetime, n: int = 10, taste_weight: float = 0.4
 ) -> DataFrame:
     """Each shopper's ``n`` most promising unseen products, learnt from events before ``cut_off``.
 
-    The model is a mixture. With ``taste_weight`` a shopper picks a category as they have so far
-    and then a product by its popularity there; otherwise they pick from the whole shop by
-    popularity. The score is the resulting chance of a product.
+    The model is a mixture. With ``taste_weight`` a shopper picks a family as they have so far and
+    then a product by its popularity there; otherwise they pick from the whole shop by popularity.
+    The score is the resulting chance of a product.
 
-    Within a category the score follows popularity. So the exact top list lies among the first
-    ``n`` unseen products of each of the shopper's categories and of the whole shop, and shoppers
-    are never paired with the full catalogue.
+    Within a family the score follows popularity. So the exact top list lies among the first ``n``
+    unseen products of each of the shopper's families and of the whole shop, and shoppers are
+    never paired with the full catalogue.
     """
-    touches = of_type(during(history, end=cut_off), PRODUCT_VIEW, ADD_TO_CART)
-    seen = durable(
-        with_product(with_user(touches))
-        .groupBy("user_id", "product_id")
-        .agg(F.max("product_category").alias("category"))
-    )
-    products = seen.groupBy("product_id").agg(
-        F.count("*").alias("fans"), F.concat(F.lit("/"), or_unknown(F.max("category"))).alias("aisle")
-    )
-    shelves = broadcast_if_small(durable(_shelves(products)))
-    tastes = durable(seen.join(shelves, "product_id").groupBy("user_id", "shelf").count())
-    is_whole_shop = F.col("shelf") == _WHOLE_SHOP
-    # One more than the products seen keeps a single view from counting as a settled taste.
-    liking = F.col("count") / (F.max("count").over(Window.partitionBy("user_id")) + 1)
-    weight = F.when(is_whole_shop, 0.0).otherwise(taste_weight * liking)
+    past = of_type(during(history, end=cut_off), PRODUCT_VIEW, ADD_TO_CART)
+    touches = with_product(with_user(past))
+    seen = durable(touches.groupBy("user_id", "product_id").count())
+    fans = seen.groupBy("product_id").agg(F.count("*").alias("fans"))
+    shelves = broadcast_if_small(durable(_shelves(fans, product_families(touches))))
 
+    tastes = (
+        seen.join(shelves, "product_id")
+        .groupBy("user_id", "shelf")
+        .agg(
+            F.sum("count").alias("touches"),
+            F.least(F.count("*") + n, F.max("shelf_size")).alias("depth"),
+        )
+    )
+    # One more than all touches keeps a single view from counting as a settled taste.
+    liking = F.col("touches") / (F.max("touches").over(Window.partitionBy("user_id")) + 1)
+    weight = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(taste_weight * liking)
+    by_taste = F.max(F.col("weight") * F.col("shelf_share"))
     candidates = (
         tastes.withColumn("weight", weight)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + n)))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
         .join(shelves, ["shelf", "place"])
         .groupBy("user_id", "product_id")
-        .agg(_score(taste_weight).alias("score"))
+        .agg((by_taste + (1 - taste_weight) * F.max("shop_share")).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
     )
     return rank_within(candidates, "user_id", best_first("score", "product_id"), n)
 
 
-def _shelves(products: DataFrame) -> DataFrame:
-    """Every product twice, ranked in its own category and in the whole shop, with its shares."""
-    shelf = Window.partitionBy("shelf")
-    return products.withColumn("shelf", F.explode(F.array("aisle", F.lit(_WHOLE_SHOP)))).select(
-        "shelf",
-        "product_id",
-        F.row_number().over(shelf.orderBy(*best_first("fans", "product_id"))).alias("place"),
-        (F.col("fans") / F.sum("fans").over(shelf)).alias("shelf_share"),
-        (F.col("fans") / products.agg(F.sum("fans")).scalar()).alias("shop_share"),
+def product_families(touches: DataFrame) -> DataFrame:
+    """Give each product the ``root`` of the products between which shoppers click back and forth.
+
+    Two products are tied by the moves between them, weighted by how far those exceed chance, so a
+    bestseller that follows everything binds nothing. A family is a chain of strongest ties. The
+    windows run over a product's neighbours, so the catalogue bounds their size.
+    """
+    moves = product_moves(with_session(touches)).where(F.col("source") != F.col("target"))
+    either_way = stacked([("source", "target"), ("target", "source")])
+    ties = (
+        moves.select(either_way.alias("product_id", "neighbour"), "count")
+        .groupBy("product_id", "neighbour")
+        .agg(F.sum("count").cast("double").alias("moves"))
+    )
+    own, other = (F.sum("moves").over(Window.partitionBy(end)) for end in ("product_id", "neighbour"))
+    by_chance = own * other / ties.agg(F.sum("moves")).scalar()
+    strongest = (
+        ties.withColumn("strength", F.col("moves") * F.log(F.col("moves") / by_chance))
+        .groupBy("product_id")
+        .agg(first_by("neighbour", -F.col("strength"), "neighbour").alias("nearest_product"))
     )
+    return chain_ends(durable(strongest))
 
 
-def _score(taste_weight: float) -> Column:
-    by_taste = F.max(F.col("weight") * F.col("shelf_share"))
-    return by_taste + (1 - taste_weight) * F.max("shop_share")
+def _shelves(fans: DataFrame, families: DataFrame) -> DataFrame:
+    """Every product twice, ranked in its own family and in the whole shop, with its shares."""
+    family = F.concat(F.lit("family "), F.coalesce("root", "product_id"))
+    shelf = Window.partitionBy("shelf")
+    return (
+        fans.join(families, "product_id", "left")
+        .withColumn("shelf", F.explode(F.array(family, F.lit(_WHOLE_SHOP))))
+        .select(
+            "shelf",
+            "product_id",
+            F.row_number().over(shelf.orderBy(*best_first("fans", "product_id"))).alias("place"),
+            F.count("*").over(shelf).alias("shelf_size"),
+            (F.col("fans") / F.sum("fans").over(shelf)).alias("shelf_share"),
+            (F.col("fans") / fans.agg(F.sum("fans")).scalar()).alias("shop_share"),
+        )
+    )

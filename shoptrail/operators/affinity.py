@@ -94,7 +94,7 @@ def affinity_groups(history: DataFrame) -> DataFrame:
     """
     views = with_product(with_session(of_type(history, PRODUCT_VIEW)))
     nearest = durable(_nearest_products(basket_tiles(views, "session_id")))
-    roots = _chain_ends(nearest)
+    roots = chain_ends(nearest)
     groups = roots.groupBy("root").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -117,7 +117,7 @@ def _nearest_products(tiles: DataFrame) -> DataFrame:
     return basket_counts(tiles).select("product_id").join(closest, "product_id", "left")
 
 
-def _chain_ends(nearest: DataFrame) -> DataFrame:
+def chain_ends(nearest: DataFrame) -> DataFrame:
     """Give each product the ``root`` in which its chain of nearest products ends.
 
     Similarity is symmetric and ties go to the least id, so every chain ends in two products that

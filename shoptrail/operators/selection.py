@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, MICROSECOND, instant, utc_date
+from shoptrail.functions.clock import DAY, MICROSECOND, instant, shifted, utc_date
 from shoptrail.functions.events import is_filled, is_type, on_type, or_unknown
 from shoptrail.schemas import MONEY, PRODUCT_VIEW, PURCHASE
 
@@ -53,7 +53,8 @@ def during(
     if end is not None:
         events = events.where(F.col("ts") < instant(end))
         if is_partitioned:
-            events = events.where(F.col("event_date") <= utc_date(instant(end)))
+            last_date = utc_date(shifted(instant(end), -MICROSECOND))
+            events = events.where(F.col("event_date") <= last_date)
     return events
 
 

@@ -14,6 +14,14 @@ from shoptrail.runtime import durable
 from shoptrail.schemas import PRODUCT_VIEW, PURCHASE
 
 
+def product_moves(touches: DataFrame) -> DataFrame:
+    """How often a session goes from one product, or from none at its start, to the next."""
+    steps = touches.select("session_id", *EVENT_ORDER, F.col("product_id").alias("target"))
+    in_order = Sequences.of(steps, ["session_id"], EVENT_ORDER)
+    moves = in_order.before(source=sequences.latest("target")).rows
+    return durable(moves.groupBy("source", "target").count())
+
+
 def browse_rank(history: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """PageRank of products over the moves from one viewed product to the next within a session.
 
@@ -21,13 +29,7 @@ def browse_rank(history: DataFrame, damping: float = 0.85, tolerance: float = 1e
     jumps only scale the solution, so they are left out of the system and the scores are
     normalised at the end.
     """
-    views = with_product(with_session(of_type(history, PRODUCT_VIEW))).select(
-        "session_id", *EVENT_ORDER, F.col("product_id").alias("target")
-    )
-    in_order = Sequences.of(views, ["session_id"], EVENT_ORDER)
-    moves = durable(
-        in_order.before(source=sequences.latest("target")).rows.groupBy("source", "target").count()
-    )
+    moves = product_moves(with_product(with_session(of_type(history, PRODUCT_VIEW))))
     is_edge = F.col("source") != F.col("target")
     weight, nothing = F.when(is_edge, F.col("count")), F.lit(None).cast("bigint")
     ends = stacked([("target", weight, nothing), ("source", nothing, weight)])

@@ -67,8 +67,8 @@ def daily_conversion_funnel(
 
 def hourly_metrics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fill the mart of traffic, users, sessions and revenue per clock hour."""
-    rows = marts.hourly_rows(read_history(spark, data_dir))
-    return _fill("hourly_metrics", rows, location).drop("metric_date")
+    rows = rollups.hourly_metrics(read_history(spark, data_dir))
+    return _fill("hourly_metrics", rows, location)
 
 
 def top_products_daily(

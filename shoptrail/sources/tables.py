@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.functions.clock import utc_date
 from shoptrail.runtime import durable, parallelism
-from shoptrail.schemas import BOOLEAN, LONG, combined, record
+from shoptrail.schemas import BOOLEAN, DATE, LONG, combined, record
 from shoptrail.sources.storage import Place
 
 _COMPLETE = "_SUCCESS"
+_FOLDER_DATE = "utc_date"
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -49,12 +51,16 @@ def _write_batch(rows: DataFrame, target: Place) -> bool:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A plain table, optionally partitioned by a date and known to the catalog under a name."""
+    """A plain table, optionally with a folder per date and known to the catalog under a name.
+
+    ``dated_by`` is a date column, which then partitions the table, or a timestamp column, whose
+    UTC date only names the folders.
+    """
 
     place: Place
     schema: T.StructType
     sorted_by: Sequence[str]
-    partitioned_by: str | None = None
+    dated_by: str | None = None
     catalog_name: str | None = None
 
     def read(self) -> DataFrame:
@@ -67,20 +73,22 @@ class ParquetTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows. The caller makes sure that they are new."""
         # A load can be too large to read once more for a sample, as cutting ranges would.
-        self._save(rows.hint("rebalance", *self._partition), "append")
+        self._save(self._stored(rows).hint("rebalance", *self._folders), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._save(self._in_ranges(rows), "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which these rows fall, and leave all others as they are."""
+    def replace_dates(self, rows: DataFrame) -> None:
+        """Replace the dates on which these rows fall, and leave all others as they are."""
         self._save(self._in_ranges(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def register(self) -> None:
         """Create the catalog entry if it is absent, and let it see whatever is already stored."""
         spark = self.place.spark
-        layout = f"PARTITIONED BY ({self.partitioned_by})" if self.partitioned_by else ""
+        layout = "OPTIONS (recursiveFileLookup true)"
+        if self._is_partitioned:
+            layout = f"PARTITIONED BY ({self.dated_by})"
         columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in self.schema)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) "
@@ -90,23 +98,35 @@ class ParquetTable:
         self._refresh_catalog()
 
     @property
-    def _partition(self) -> list[str]:
-        return [self.partitioned_by] if self.partitioned_by else []
+    def _is_partitioned(self) -> bool:
+        return self.dated_by is not None and self.schema[self.dated_by].dataType == DATE
+
+    @property
+    def _folders(self) -> list[str]:
+        if self.dated_by is None:
+            return []
+        return [self.dated_by if self._is_partitioned else _FOLDER_DATE]
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.schema)
+        if _FOLDER_DATE in self._folders:
+            return rows.withColumn(_FOLDER_DATE, utc_date(self.dated_by))
+        return rows
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Every task gets the same share of a busy date, and every quiet date one file."""
         tasks = parallelism(rows.sparkSession)
-        return rows.repartitionByRange(tasks, *self._partition, *self.sorted_by)
+        return self._stored(rows).repartitionByRange(tasks, *self._folders, *self.sorted_by)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        in_order = conform(rows, self.schema).sortWithinPartitions(*self._partition, *self.sorted_by)
-        in_order.write.options(**options).parquet(self.place.path, mode, self._partition)
+        writer = rows.sortWithinPartitions(*self._folders, *self.sorted_by).write
+        writer.options(**options).parquet(self.place.path, mode, self._folders)
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:
         catalog = self.place.spark.catalog
         if self.catalog_name and catalog.tableExists(self.catalog_name):
-            if self.partitioned_by:
+            if self._is_partitioned:
                 self.place.spark.sql(f"REPAIR TABLE {self.catalog_name} SYNC PARTITIONS")
             catalog.refreshTable(self.catalog_name)
 

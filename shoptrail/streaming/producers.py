@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-import time
+from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,11 +73,11 @@ def replay_job(
         last = done + plan.sent + plan.failed
         messages = lines.where("decoded").withColumnRenamed("line_id", "sequence")
         for first in range(done + 1, last + 1, plan.burst):
-            started, size = time.monotonic(), min(plan.burst, last - first + 1)
+            started, size = monotonic(), min(plan.burst, last - first + 1)
             burst = messages.where(F.col("sequence").between(first, first + size - 1))
             topics.send(burst, _batch_name(folder, first))
             if lines_per_second:
-                time.sleep(max(0.0, started + size / lines_per_second - time.monotonic()))
+                sleep(max(0.0, started + size / lines_per_second - monotonic()))
         log.info("Sent %d messages, %d bytes; %d failed", plan.sent, plan.bytes_sent, plan.failed)
 
     stream = stream_lines(folder.spark, path)

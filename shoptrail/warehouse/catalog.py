@@ -17,7 +17,7 @@ from shoptrail.warehouse.views import VIEWS, create_views
 class Layout(NamedTuple):
     """How a table is stored. Sorting within files lets Parquet statistics serve as an index."""
 
-    partitioned_by: str | None
+    dated_by: str | None
     sorted_by: tuple[str, ...]
     schema: T.StructType
 
@@ -84,20 +84,21 @@ MARTS = {
         ),
     ),
     "hourly_metrics": Layout(
-        "metric_date",
+        "metric_timestamp",
         ("metric_timestamp",),
         record(
             metric_timestamp=TIMESTAMP,
             **_counts("total_events", "unique_users", "total_sessions"),
             **_counts("product_views", "cart_adds", "purchases"),
             **_decimals("total_revenue", "avg_events_per_second"),
-            metric_date=DATE,
         ),
     ),
     "top_products_daily": Layout(
         None,
         ("metric_date", "rank"),
-        record(metric_date=DATE, rank=INT, **_PRODUCT, **_counts("views", "purchases"), revenue=TOTAL),
+        record(
+            metric_date=DATE, rank=INT, **_PRODUCT, **_counts("views", "purchases"), revenue=TOTAL
+        ),
     ),
 }
 
@@ -121,7 +122,7 @@ class Warehouse:
             Place(self.spark, self.location) / name,
             layout.schema,
             layout.sorted_by,
-            layout.partitioned_by,
+            layout.dated_by,
             f"{self.database}.{name}" if self.database else None,
         )
 
@@ -131,7 +132,10 @@ class Warehouse:
         return self.table(HISTORY_TABLE)
 
     def set_up(self, today: date | None = None) -> None:
-        """Create the database, tables, views and funnel function. Stored rows are never touched."""
+        """Create the database, tables, views and funnel function. Stored rows are never touched.
+
+        Spark looks for table functions only in the current database, so ``USE`` it first.
+        """
         if not self.database:
             raise ValueError("Setting up the SQL names of a warehouse needs a database")
         self.spark.sql(

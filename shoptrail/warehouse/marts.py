@@ -17,16 +17,11 @@ from shoptrail.warehouse.history import with_event_date
 _REVENUE_COLUMNS = {"user_cohorts": "lifetime_revenue", "top_products_daily": "revenue"}
 
 
-def hourly_rows(events: DataFrame) -> DataFrame:
-    """The hourly mart's rows with the date under which each is stored."""
-    return rollups.hourly_metrics(events).withColumn("metric_date", utc_date("metric_timestamp"))
-
-
 def activity_marts(events: DataFrame) -> dict[str, DataFrame]:
     """The marts whose rows for a date depend only on that date's rows of the history table."""
     return {
         "daily_user_metrics": rollups.daily_user_metrics(events),
-        "hourly_metrics": hourly_rows(events),
+        "hourly_metrics": rollups.hourly_metrics(events),
         "daily_conversion_funnel": rollups.daily_conversion_funnel(events),
     }
 
@@ -60,7 +55,7 @@ def refresh(warehouse: Warehouse, history: DataFrame, load: DataFrame) -> list[d
     if dates:
         touched = with_event_date(history).where(F.col("event_date").isin(dates))
         marts = activity_marts(touched).items()
-        writes = [partial(warehouse.table(name).replace_partitions, rows) for name, rows in marts]
+        writes = [partial(warehouse.table(name).replace_dates, rows) for name, rows in marts]
         side_by_side(warehouse.spark, writes)
     return dates
 

@@ -40,7 +40,8 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Same names, types and rows. Floating-point values may differ in their last digits."""
     if isinstance(expected, DataFrame):
         expected = expected.toArrow()
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    columns = actual.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert columns[0] == columns[1], " is not ".join(columns)
     for found, wanted in zip_longest(_sorted(records(actual)), _sorted(records(expected))):
         assert found and wanted and all(map(_is_close, found, wanted)), f"{found} is not {wanted}"
 
