@@ -97,10 +97,12 @@ def load(
     state: str,
     batch_limit: int | None = None,
     every: timedelta | None = None,
+    repeats_within: timedelta | None = None,
 ) -> dict[str, DataFrame]:
     """Add the unread events of the topics to the history table."""
     messages = open_topics(spark, topics).subscribe(batch_limit)
-    job = loading.load_job(messages, Warehouse(spark, warehouse).history, Place(spark, state))
+    history = Warehouse(spark, warehouse).history
+    job = loading.load_job(messages, history, Place(spark, state), repeats_within=repeats_within)
     return {"messages": job.drain(every), "history": job.side_outputs["table_stats"]()}
 
 

@@ -20,6 +20,8 @@ from shoptrail.functions.events import or_unknown
 from shoptrail.operators.traffic import every_hour
 from shoptrail.runtime import durable
 
+_HIGHEST_USUAL_QUANTILE = 0.9
+
 
 def forecast_traffic(
     feed: DataFrame, cut_off: datetime, horizon: timedelta = WEEK, half_life: timedelta = WEEK
@@ -38,7 +40,12 @@ def forecast_traffic(
 
     rhythm = durable(_rhythm(counts.where(is_past), is_past, last))
     exposure = rhythm.where(is_past).agg(F.sum(weight * F.col("usual"))).scalar()
-    levels = counts.where(is_past).groupBy("device").agg(F.sum(weight * F.col("count")).alias("seen"))
+    levels = (
+        counts.where(is_past)
+        .join(rhythm, "hour_start")
+        .groupBy("device")
+        .agg(F.sum(weight * F.col("credible_share") * F.col("count")).alias("seen"))
+    )
     return (
         levels.withColumn("hour_start", every_hour(start, last))
         .join(rhythm, "hour_start")
@@ -56,21 +63,25 @@ def _rhythm(past_counts: DataFrame, is_past: Column, last_hour: Column) -> DataF
     """The ``usual`` total of every hour from the first arrival to the end of the forecast.
 
     It is the mean for that hour of the day, empty hours included, times the root of the weekday's
-    factor. Each weekday has been seen only a few times, and the root keeps one flash sale from
-    being forecast every week.
+    factor, which has been seen too few times to be trusted in full. Of a flood or a flash sale,
+    only the ``credible_share`` up to an ordinary busy hour counts.
     """
-    totals = (
+    same_hour = Window.partitionBy(utc_hour("hour_start"))
+    same_weekday = Window.partitionBy(F.weekday(utc_date("hour_start")))
+    ceiling = F.percentile("arrivals", _HIGHEST_USUAL_QUANTILE).over(same_hour)
+    totals = durable(
         past_counts.agg(F.min("hour_start").alias("first"))
         .select(every_hour("first", last_hour).alias("hour_start"))
         .unionByName(past_counts, allowMissingColumns=True)
         .groupBy("hour_start")
-        .agg(F.when(is_past, sum_or_zero("count")).alias("events"))
+        .agg(F.when(is_past, sum_or_zero("count")).alias("arrivals"))
+        .withColumn("events", F.when(is_past, F.least("arrivals", ceiling)))
     )
-    same_hour = Window.partitionBy(utc_hour("hour_start"))
-    same_weekday = Window.partitionBy(F.weekday(utc_date("hour_start")))
     daily = F.coalesce(F.avg("events").over(same_hour), totals.agg(F.avg("events")).scalar())
     expected = F.sum(F.when(is_past, F.col("daily"))).over(same_weekday)
     weekday = F.coalesce(ratio(F.sum("events").over(same_weekday), expected), F.lit(1.0))
     return totals.withColumn("daily", daily).select(
-        "hour_start", (F.col("daily") * F.sqrt(weekday)).alias("usual")
+        "hour_start",
+        (F.col("daily") * F.sqrt(weekday)).alias("usual"),
+        ratio("events", "arrivals").alias("credible_share"),
     )

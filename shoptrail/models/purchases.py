@@ -48,10 +48,8 @@ def predict_purchases(feed: DataFrame, cut_off: datetime) -> DataFrame:
         "dwell": F.log1p(credible_dwell),
         "dwell_unknown": dwell.isNull(),
     }
-    shown = ("session_id", "first_view_at", "purchased")
-    sessions = durable(
-        having(firsts, "view").withColumn("first_view_at", viewed_at).select(*shown, *named(features))
-    )
+    shown = ("session_id", viewed_at.alias("first_view_at"), "purchased")
+    sessions = durable(having(firsts, "view").select(*shown, *named(features)))
     is_past = F.col("first_view_at") < instant(cut_off)
     return with_probability(
         sessions.where(~is_past),

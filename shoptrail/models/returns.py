@@ -44,6 +44,6 @@ def predict_returns(
     )
     features = ("habit", "lapse", "segment")
     is_real = moment == moments[0]
-    return with_probability(
-        standings.where(is_real), standings.where(~is_real), features, "returned", "return_probability"
-    ).drop("moment", *features)
+    cases, training = standings.where(is_real), standings.where(~is_real)
+    scored = with_probability(cases, training, features, "returned", "return_probability")
+    return scored.drop("moment", *features)

@@ -34,5 +34,5 @@ def cluster_shoppers(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     if not axes:
         return users.withColumn("cluster", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+    return k_means.fit(points).transform(points).drop("features")

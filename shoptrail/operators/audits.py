@@ -1,4 +1,4 @@
-"""Checks on what the topics carry: volume, schema drift and agreement with the history table."""
+"""Checks on the topics: volume, routing, gaps, schema drift and agreement with history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,10 @@ from shoptrail.functions.arithmetic import or_zero, sum_or_zero
 from shoptrail.functions.clock import seconds_between, utc_date
 from shoptrail.functions.events import or_unknown
 from shoptrail.functions.json_text import field_kinds, skeleton
+from shoptrail.operators import sequences
 from shoptrail.operators.selection import having
-from shoptrail.operators.wire import decode_events, wire_name
+from shoptrail.operators.sequences import Sequences
+from shoptrail.operators.wire import ROUTING_COLUMNS, decode_events, route_events, wire_name
 from shoptrail.schemas import EVENT
 
 _MIB = 1024 * 1024
@@ -45,6 +47,43 @@ def delivery_stats(messages: DataFrame) -> DataFrame:
     )
 
 
+def routing_audit(messages: DataFrame) -> DataFrame:
+    """Decodable messages by their topic and the one they belong on, and how many have a wrong key.
+
+    A consumer of one topic misses a stray message, and a wrong key breaks its user's order.
+    """
+    events = decode_events(messages, "msg_value", ROUTING_COLUMNS).where("decoded")
+    found = events.select(F.struct("topic", "msg_key").alias("found"), *ROUTING_COLUMNS)
+    return (
+        route_events(found)
+        .groupBy("found.topic", F.col("topic").alias("expected_topic"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(~F.col("msg_key").eqNullSafe(F.col("found.msg_key"))).alias("wrong_keys"),
+        )
+    )
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Per partition, the offsets that are missing and the messages whose time runs backwards.
+
+    Gaps show lost or compacted messages. Times that run backwards make a watermark drop rows.
+    """
+    partition = ["topic", "msg_partition"]
+    log = messages.select(*partition, "msg_offset", "broker_ts")
+    steps = Sequences.of(log, partition, ["msg_offset"]).before(
+        previous=sequences.maximum("msg_offset"), newest_ts=sequences.maximum("broker_ts")
+    )
+    skipped = or_zero(F.col("msg_offset") - F.col("previous") - 1)
+    return steps.rows.groupBy(*partition).agg(
+        F.count("*").alias("messages"),
+        F.count_if(skipped > 0).alias("gaps"),
+        F.sum(skipped).alias("missing_offsets"),
+        F.max(skipped).alias("longest_gap"),
+        F.count_if(F.col("broker_ts") < F.col("newest_ts")).alias("out_of_time_order"),
+    )
+
+
 def reconcile(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Per date, the event ids found in the topics, in the history table or in both.
 

@@ -1,4 +1,4 @@
-"""What the dashboard shows: five expiring keys, their defaults, and the figures derived from them."""
+"""What the dashboard shows: five expiring keys, their defaults, and what follows from them."""
 
 from datetime import datetime, timedelta
 
@@ -57,7 +57,8 @@ def stored_values(
         .agg(*map(_newest_write, DEFAULT_VALUES))
     )
     series = Sequences.in_periods(newest, "refresh_at", period_start("refresh_at", HOUR))
-    return _unexpired(series.through(**{key: sequences.maximum(key) for key in DEFAULT_VALUES}).rows)
+    carried = series.through(**{key: sequences.maximum(key) for key in DEFAULT_VALUES})
+    return _unexpired(carried.rows)
 
 
 def values_at(writes: DataFrame, moment: datetime) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoptrail.functions.arithmetic import sum_or_zero, whole_quotient
 from shoptrail.functions.clock import HOUR, SECOND, micros, micros_between, utc_date
@@ -66,16 +65,11 @@ def delivery_conflicts(feed: DataFrame) -> DataFrame:
 
 
 def _content_digest() -> Column:
-    """64 bits, which need only tell apart the deliveries of one event.
-
-    The hash passes over nulls, so each value is followed by whether it is one, and nested values
-    go in as JSON.
-    """
-    parts = []
-    for field in EVENT:
-        is_nested = isinstance(field.dataType, T.StructType | T.ArrayType)
-        parts += [F.to_json(field.name) if is_nested else F.col(field.name), F.isnull(field.name)]
-    return F.xxhash64(*parts)
+    """64 bits, which need only tell apart the deliveries of one event."""
+    # JSON would cut times to milliseconds, and tell a zero from a negative zero.
+    comparable = {"ts": F.unix_micros("ts"), "product_rating": F.col("product_rating") + 0.0}
+    content = (comparable.get(name, F.col(name)).alias(name) for name in EVENT.names)
+    return F.xxhash64(F.to_json(F.struct(*content)))
 
 
 def delay_profile(feed: DataFrame) -> DataFrame:

@@ -157,7 +157,8 @@ def buyer_scores(history: DataFrame, users: DataFrame, as_of: date, grades: int
     def bars_passed(score: str) -> Column:
         return F.size(F.filter(F.col("bars")[score], lambda bar: merits[score] >= bar))
 
-    scale = placed.rows.withColumn("grade", grade).agg(F.struct(*(bars(n).alias(n) for n in merits)))
+    graded = placed.rows.withColumn("grade", grade)
+    scale = graded.agg(F.struct(*(bars(score).alias(score) for score in merits)))
     return (
         buyers.join(users.select("user_id", "user_segment"), "user_id", "left")
         .withColumn("bars", durable(scale).scalar())

@@ -9,6 +9,7 @@ from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import ColumnOrName, as_column
 from shoptrail.functions.events import is_type, on_type, or_unknown
 from shoptrail.operators.selection import having, of_type
+from shoptrail.runtime import parallelism
 from shoptrail.schemas import PURCHASE, SESSION_END
 
 # 2**14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
@@ -86,17 +87,21 @@ def hot_keys(feed: DataFrame, share: float = 0.005, error: float = 0.001) -> Dat
 
     A frequent-items sketch of m counters is off by at most 3.5/m of the rows. It is sized for half
     of ``error`` and read half an error below ``share``, so every such key is reported and none
-    below ``share - error``.
+    below ``share - error``. The tasks' sketches are merged in two steps, so that no one task
+    receives them all.
     """
     counters = math.ceil(3.5 / (error / 2))
     most_possible = math.ceil(1 / (share - error))
     keys = having(feed.unpivot([], list(_KEY_COLUMNS), "key_kind", "key_value"), "key_value")
-    leaders = F.call_function(
-        "approx_top_k", F.col("key_value"), F.lit(most_possible), F.lit(counters)
-    )
+    lane = F.spark_partition_id() % parallelism(feed.sparkSession)
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {counters})")
+    merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        keys.groupBy("key_kind")
-        .agg(leaders.alias("leaders"))
+        keys.withColumn("lane", lane)
+        .groupBy("key_kind", "lane")
+        .agg(sketch.alias("sketch"))
+        .groupBy("key_kind")
+        .agg(F.expr(f"approx_top_k_estimate({merged}, {most_possible})").alias("leaders"))
         .select("key_kind", F.inline("leaders").alias("key_value", "approx_events"))
         .withColumn("total_events", feed.agg(F.count("*")).scalar())
         .where(F.col("approx_events") >= F.col("total_events") * (share - error / 2))

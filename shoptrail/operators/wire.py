@@ -116,7 +116,7 @@ def _untyped(kind: T.DataType) -> T.DataType:
 
 
 def _parse_object(text: Column, shape: T.StructType) -> Column:
-    """The object in one pass or, if a nested field is of the wrong kind, with each one read apart."""
+    """The object in one pass or, if a nested field is of the wrong kind, each one apart."""
     nested = [field for field in shape if field.dataType != TEXT]
 
     def with_nested(flat: Column) -> Column:
@@ -141,6 +141,8 @@ def _convert(value: Column, kind: T.DataType) -> Column:
             return parse_iso(value)
         case T.BooleanType():
             return F.when(value.isin("true", "false"), value == "true")
+        case T.DoubleType():
+            return value.try_cast(kind)
         case T.NumericType():
             return parse_number(value, kind)
     return value

@@ -1,12 +1,13 @@
-"""What all plans share: default dates, the choice of an output folder, and inputs as streams."""
+"""What all plans share: default dates, an output folder, inputs as streams, and reports."""
 
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.runtime import scratch_folder
+from shoptrail.runtime import scratch_folder, side_by_side
 from shoptrail.schemas import DELIVERY, MESSAGE, narrowed
 from shoptrail.sources import feeds
 from shoptrail.sources.datasets import TABLES, table_path
@@ -20,6 +21,8 @@ START_OF_TODAY = datetime(2025, 4, 13)
 END_OF_TODAY = datetime(2025, 4, 14)
 START_OF_WEEK = datetime(2025, 4, 7)
 
+_LOGGED_ROWS = 100
+
 
 def output_folder(spark: SparkSession, location: str | None, purpose: str) -> Place:
     """The caller's location, or else a new folder that all executors share."""
@@ -44,14 +47,22 @@ def replay_feed(
     return feeds.replay(table, schema, order, folder / "input", finish)
 
 
-def replay_messages(data_dir: str, folder: Place) -> DataFrame:
+def replay_messages(data_dir: str, folder: Place, min_batch_bytes: int = 0) -> DataFrame:
     """The stored log of the topics as a stream in the order in which the broker received it."""
     table = Place(folder.spark, table_path(data_dir, "topic_messages"))
-    return feeds.replay(table, MESSAGE, feeds.BROKER_ORDER, folder / "input")
+    return feeds.replay(
+        table, MESSAGE, feeds.BROKER_ORDER, folder / "input", min_batch_bytes=min_batch_bytes
+    )
+
+
+def file_reports(folder: Place, **reports: DataFrame) -> None:
+    """Store what a job has to report as JSON under ``reports``, and log the head of each."""
 
+    def store(name: str, report: DataFrame) -> None:
+        path = (folder / "reports" / name).path
+        report.write.json(path, mode="overwrite")
+        if log.isEnabledFor(logging.INFO):
+            for (line,) in folder.spark.read.text(path).take(_LOGGED_ROWS):
+                log.info("%s: %s", name, line)
 
-def log_report(title: str, report: DataFrame, max_rows: int = 100) -> None:
-    """Write the head of a job's report to the log. Nothing is computed if nobody listens."""
-    if log.isEnabledFor(logging.INFO):
-        for row in report.take(max_rows):
-            log.info("%s: %s", title, row.asDict())
+    side_by_side(folder.spark, [partial(store, *report) for report in reports.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.wire import decode_events
-from shoptrail.plans.common import log_report, output_folder
+from shoptrail.plans.common import file_reports, output_folder
 from shoptrail.sources import event_files
 from shoptrail.sources.datasets import read_archive, read_history, read_messages
 from shoptrail.sources.topics import FolderTopics, open_topics
@@ -30,7 +30,7 @@ def replay_files_to_topics(
     files = event_files.restore_files(archive, folder / "files")
     topics = FolderTopics(folder / "topics")
     job = producers.replay_job(files, topics, folder / "replay", lines_per_second)
-    log_report("Replayed", job.drain())
+    file_reports(folder, lines=job.drain())
     sent = decode_events(topics.read(), "msg_value", ["event_id"]).select(
         F.col("sequence").alias("line_id"),
         F.lit("sent").alias("status"),

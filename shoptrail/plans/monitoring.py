@@ -11,6 +11,16 @@ def topic_delivery_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_stats(read_messages(spark, data_dir))
 
 
+def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that lie on another topic, or under another key, than their event calls for."""
+    return audits.routing_audit(read_messages(spark, data_dir))
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offsets and times that run backwards in each topic partition."""
+    return audits.offset_gaps(read_messages(spark, data_dir))
+
+
 def reconcile_topics_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the events that were not loaded or were stored otherwise than they were sent."""
     return audits.reconcile(read_messages(spark, data_dir), read_history(spark, data_dir))

@@ -72,7 +72,7 @@ def shoppers_active_now(
 def approx_reach_rollup(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Store a small sketch per day, and estimate users and sessions of longer periods from those."""
+    """Store a sketch per day, and estimate users and sessions of longer periods from those."""
     days = sketches.daily_reach(read_history(spark, data_dir))
     folder = output_folder(spark, location, "reach")
     summaries = ParquetTable(folder / "daily_reach", days.schema, ["event_date"])

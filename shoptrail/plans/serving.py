@@ -10,7 +10,7 @@ from shoptrail.functions.clock import HOUR, SECOND
 from shoptrail.operators import dashboard
 from shoptrail.plans.common import (
     END_OF_TODAY,
-    log_report,
+    file_reports,
     output_folder,
     replay_messages,
     watch_table,
@@ -34,8 +34,7 @@ def live_totals_snapshot(
     snapshot = Snapshot(folder / "snapshot")
     totals = LiveTotals(watch_table(spark, data_dir, "topic_messages"), snapshot, folder)
     totals.run()
-    log_report("Consumed", totals.intake_report())
-    log_report("Type", totals.type_report())
+    file_reports(folder, messages=totals.intake_report(), types=totals.type_report())
     entry = F.coalesce("name", F.lit("")).alias("entry")
     numbers = snapshot_numbers(snapshot.read())
     return numbers.select("metric_key", entry, "rank", "metric_value", "ttl_seconds")
@@ -49,7 +48,7 @@ def live_window_snapshot(
     snapshot = Snapshot(folder / "snapshot")
     metrics = LiveWindows(replay_messages(data_dir, folder), snapshot, folder)
     metrics.run()
-    log_report("Type", metrics.type_counts())
+    file_reports(folder, types=metrics.type_counts())
     return snapshot_numbers(snapshot.read()).select(
         "metric_key",
         F.coalesce("rank", F.lit(1)).alias("rank"),

@@ -13,7 +13,9 @@ earlier AS (
     LEFT JOIN hours p ON p.hour_start = h.hour_start - to_hours(24 * days)
     GROUP BY ALL
 ),
-baselines AS (SELECT *, if(list_count(counts) = 7, list_sort(counts)[4], NULL) AS middle FROM earlier)
+baselines AS (
+    SELECT *, if(list_count(counts) = 7, list_sort(counts)[4], NULL) AS middle FROM earlier
+)
 SELECT hour_start, event_count, middle AS baseline_median,
        list_sort([abs(n - middle) FOR n IN counts])[4] AS baseline_spread,
        CASE WHEN middle IS NULL THEN 'no_baseline'

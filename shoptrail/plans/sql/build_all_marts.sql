@@ -26,6 +26,7 @@ totals AS (
     UNION ALL
     SELECT 'daily_product_metrics', count(*), sum(amount) FROM product_days
     UNION ALL
-    SELECT 'top_products_daily', count(*), sum(amount) FROM product_days WHERE views > 0 AND rank <= 20
+    SELECT 'top_products_daily', count(*), sum(amount)
+    FROM product_days WHERE views > 0 AND rank <= 20
 )
 SELECT mart, row_count, coalesce(amount, 0)::DECIMAL(18, 2) AS revenue FROM totals

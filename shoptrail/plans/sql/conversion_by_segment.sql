@@ -1,6 +1,7 @@
 WITH events AS (
     SELECT * REPLACE (coalesce(user_segment, 'unknown') AS user_segment,
-                      coalesce(device, 'unknown') AS device, coalesce(country, 'unknown') AS country)
+                      coalesce(device, 'unknown') AS device,
+                      coalesce(country, 'unknown') AS country)
     FROM raw_events
 )
 SELECT user_segment, device, country, count(DISTINCT user_id) AS users,

@@ -1,5 +1,6 @@
 WITH stages(stage_no, stage, kind) AS (
-    VALUES (1, 'Sessions', 'session_start'), (2, 'Views', 'product_view'), (3, 'Carts', 'add_to_cart'),
+    VALUES (1, 'Sessions', 'session_start'), (2, 'Views', 'product_view'),
+           (3, 'Carts', 'add_to_cart'),
            (4, 'Checkouts', 'checkout_start'), (5, 'Purchases', 'purchase')
 ),
 counts AS (

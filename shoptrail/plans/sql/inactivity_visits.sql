@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true)
+    SELECT *,
+           coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE, true)
                   AS starts
     FROM raw_events WHERE user_id <> ''
 ),

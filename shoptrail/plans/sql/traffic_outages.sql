@@ -1,5 +1,6 @@
 WITH minutes AS (
-    SELECT date_trunc('minute', arrived_at) AS start, count(*) AS events FROM shop_events GROUP BY ALL
+    SELECT date_trunc('minute', arrived_at) AS start, count(*) AS events
+    FROM shop_events GROUP BY ALL
 ),
 gaps AS (
     SELECT lag(start) OVER w + INTERVAL 1 MINUTE AS silent_from, start AS resumed_at,

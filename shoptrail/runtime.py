@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Fused code for whole events outgrows the 8000 bytes that the JVM compiles in one method. With
+# this limit, Spark runs such a stage as smaller steps that are compiled.
+WIDE_ROW_TUNING = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(
     app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
@@ -24,6 +28,7 @@ def build_session(
         "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **WIDE_ROW_TUNING,
         **(settings or {}),
     }
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

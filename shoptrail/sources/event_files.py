@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.operators import sequences
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.wire import decode_events, encoded_event
-from shoptrail.runtime import broadcast_if_small, durable, parallelism
+from shoptrail.runtime import (
+    WIDE_ROW_TUNING,
+    broadcast_if_small,
+    durable,
+    parallelism,
+    session_settings,
+)
 from shoptrail.schemas import EVENT
 from shoptrail.sources.feeds import as_pattern, batch_bytes, date_in_name_order
 from shoptrail.sources.storage import Place
@@ -58,7 +64,8 @@ def export_events(events: DataFrame, location: str) -> str:
     Returns that folder. ``read_events`` gives every value back unchanged.
     """
     folder = Place(events.sparkSession, location) / "events"
-    events.select(encoded_event()).write.mode("overwrite").text(folder.path)
+    with session_settings(events.sparkSession, WIDE_ROW_TUNING):
+        events.select(encoded_event()).write.mode("overwrite").text(folder.path)
     return folder.path
 
 
@@ -77,7 +84,8 @@ def as_archived(rows: DataFrame, archive: DataFrame) -> DataFrame:
     in_order = Sequences.in_periods(origins, "line_id", F.shiftright("line_id", 16))
     numbered = in_order.through(line_no=sequences.count()).rows
     restored = rows.drop("file_name").withColumnRenamed("line_id", "line_no")
-    return numbered.join(restored, "line_no").drop("line_no")
+    # Both sides grow with the archive, and text compresses well enough to pass for small.
+    return numbered.hint("merge").join(restored, "line_no").drop("line_no")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

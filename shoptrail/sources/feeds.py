@@ -4,7 +4,9 @@ import logging
 import math
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +49,12 @@ def watch_folder(folder: Place, schema: T.StructType) -> DataFrame:
 
 
 def replay(
-    table: Place, schema: T.StructType, order: Sequence[str], staging: Place, finish: bool = False
+    table: Place,
+    schema: T.StructType,
+    order: Sequence[str],
+    staging: Place,
+    finish: bool = False,
+    min_batch_bytes: int = 0,
 ) -> DataFrame:
     """A stored table as a stream of bounded micro-batches, none overtaking an earlier one.
 
@@ -57,7 +64,7 @@ def replay(
     the first column of the order.
     """
     spark = table.spark
-    batches = math.ceil(table.size() / batch_bytes(spark))
+    batches = math.ceil(table.size() / max(batch_bytes(spark), min_batch_bytes))
     if batches > 1 and not staging.keeps_file_times():
         log.warning("Files under %s cannot be put in order; replaying in one batch", staging.path)
         batches = 1
@@ -78,8 +85,8 @@ def replay(
 def date_in_name_order(*folders: Place) -> None:
     """Set the times of freshly written files so that a file stream takes them by name."""
     files = [folder / name for folder in folders for name in folder.names()]
-    for second, file in enumerate(files, start=1):
-        file.set_modified_ms(second * 1000)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(Place.set_modified_ms, files, count(1000, 1000)))
 
 
 def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:

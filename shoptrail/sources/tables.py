@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.clock import utc_date
-from shoptrail.runtime import durable, parallelism
+from shoptrail.runtime import durable
 from shoptrail.schemas import BOOLEAN, DATE, LONG, combined, record
 from shoptrail.sources.storage import Place
 
 _COMPLETE = "_SUCCESS"
-_FOLDER_DATE = "utc_date"
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -72,16 +71,15 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. The caller makes sure that they are new."""
-        # A load can be too large to read once more for a sample, as cutting ranges would.
-        self._save(self._stored(rows).hint("rebalance", *self._folders), "append")
+        self._save(rows, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._save(self._in_ranges(rows), "overwrite", partitionOverwriteMode="static")
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates on which these rows fall, and leave all others as they are."""
-        self._save(self._in_ranges(rows), "overwrite", partitionOverwriteMode="dynamic")
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def register(self) -> None:
         """Create the catalog entry if it is absent, and let it see whatever is already stored."""
@@ -101,26 +99,16 @@ class ParquetTable:
     def _is_partitioned(self) -> bool:
         return self.dated_by is not None and self.schema[self.dated_by].dataType == DATE
 
-    @property
-    def _folders(self) -> list[str]:
-        if self.dated_by is None:
-            return []
-        return [self.dated_by if self._is_partitioned else _FOLDER_DATE]
-
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        rows = conform(rows, self.schema)
-        if _FOLDER_DATE in self._folders:
-            return rows.withColumn(_FOLDER_DATE, utc_date(self.dated_by))
-        return rows
-
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Every task gets the same share of a busy date, and every quiet date one file."""
-        tasks = parallelism(rows.sparkSession)
-        return self._stored(rows).repartitionByRange(tasks, *self._folders, *self.sorted_by)
-
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.sortWithinPartitions(*self._folders, *self.sorted_by).write
-        writer.options(**options).parquet(self.place.path, mode, self._folders)
+        rows, folders = conform(rows, self.schema), []
+        if self._is_partitioned:
+            folders = [self.dated_by]
+        elif self.dated_by:
+            rows, folders = rows.withColumn("utc_date", utc_date(self.dated_by)), ["utc_date"]
+        # Ranges give every task the same share of a busy date, and every quiet date one file.
+        order = [*folders, *self.sorted_by]
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        writer.options(**options).parquet(self.place.path, mode, folders)
         self._refresh_catalog()
 
     def _refresh_catalog(self) -> None:

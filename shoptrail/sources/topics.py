@@ -123,8 +123,9 @@ class KafkaTopics:
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
     """The topics at ``kafka://host:port[,host:port]``, or else in the folder of that name."""
-    servers = address.removeprefix("kafka://")
-    return FolderTopics(Place(spark, address)) if servers == address else KafkaTopics(spark, servers)
+    if address.startswith("kafka://"):
+        return KafkaTopics(spark, address.removeprefix("kafka://"))
+    return FolderTopics(Place(spark, address))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

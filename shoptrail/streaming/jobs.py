@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.functions.clock import HOUR, SECOND, interval_text
-from shoptrail.runtime import durable, parallelism, session_settings
+from shoptrail.runtime import WIDE_ROW_TUNING, durable, parallelism, session_settings
 from shoptrail.sources.feeds import without_ending
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog, BatchSink
@@ -185,6 +185,7 @@ def _settings(folder: Place, output_mode: str) -> dict[str, str]:
         f"{_STATE}.providerClass": _ROCKS_DB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **WIDE_ROW_TUNING,
     }
     if folder.is_mounted():
         # Without Hadoop's native library, the default starts several processes for each rename.

@@ -42,10 +42,9 @@ def tallies_job(
     table = KeyedTable(folder / "tallies", updates.schema, keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = (
-            batch.unionByName(table.read(before=batch_id))
-            .groupBy(*keys)
-            .agg(F.max("figures").alias("figures"), F.sum("distinct_values").alias("distinct_values"))
+        versions = batch.unionByName(table.read(before=batch_id))
+        merged = versions.groupBy(*keys).agg(
+            F.max("figures").alias("figures"), F.sum("distinct_values").alias("distinct_values")
         )
         table.replace(merged, batch_id)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.arithmetic import money_sum, sum_or_zero
-from shoptrail.functions.clock import utc_date
+from shoptrail.functions.clock import shifted, utc_date
 from shoptrail.functions.columns import first_by
 from shoptrail.functions.events import purchase_amount
 from shoptrail.operators import validation
@@ -88,11 +89,15 @@ class HistoryLoader:
 
     Only ids that the table lacks are written and stored rows never change, so any batch can be
     loaded again after a failure. Run one loader per table at a time.
+
+    Each batch is compared with every stored id. A loader of many small batches should promise that
+    ``repeats_within`` some span of the first load, which lets it skip all older files.
     """
 
     history: ParquetTable
     intake: Intake
     folder: Place
+    repeats_within: timedelta | None = None
 
     @cached_property
     def quarantine(self) -> BatchLog:
@@ -157,7 +162,11 @@ class HistoryLoader:
         A repeat can carry any time, so all dates are searched. The hashes of a batch of ordinary
         size are broadcast, which lets the table be scanned without being shuffled.
         """
-        stored = self.history.read().select(F.col("event_id").alias("stored_id"))
+        stored = self.history.read()
+        if self.repeats_within is not None:
+            oldest = shifted(F.current_timestamp(), -self.repeats_within)
+            stored = stored.where(F.col("ingestion_timestamp") >= oldest)
+        stored = stored.select(F.col("event_id").alias("stored_id"))
         if valid.count() > _MAX_BROADCAST_IDS:
             return stored
         hashes = F.broadcast(valid.select(F.xxhash64("event_id").alias("hash")))

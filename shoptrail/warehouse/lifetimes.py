@@ -66,7 +66,7 @@ class LifetimeTable:
         )
 
         gains = rollups.user_lifetimes(load).drop("total_sessions")
-        touched = self._users.read().join(gains.select("user_id"), "user_id", "left_semi")
+        touched = self._users.read(among=load.select("user_id"))
         merged = (
             touched.unionByName(gains, allowMissingColumns=True)
             .unionByName(new_sessions, allowMissingColumns=True)

@@ -76,19 +76,26 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def daily_totals(warehouse: Warehouse) -> DataFrame:
     """Per date, what each of the three stored activity marts holds."""
-
-    def by_date(name: str):
-        return warehouse.table(name).read().groupBy("metric_date")
-
-    users = by_date("daily_user_metrics").agg(
-        F.count("*").alias("user_rows"), F.sum("session_count").alias("user_sessions")
+    users = (
+        warehouse.table("daily_user_metrics")
+        .read()
+        .groupBy("metric_date")
+        .agg(F.count("*").alias("user_rows"), F.sum("session_count").alias("user_sessions"))
     )
-    hours = by_date("hourly_metrics").agg(
-        F.count("*").alias("hour_rows"),
-        F.sum("total_events").alias("events"),
-        F.max("unique_users").alias("peak_hour_users"),
+    hours = (
+        warehouse.table("hourly_metrics")
+        .read()
+        .groupBy(utc_date("metric_timestamp").alias("metric_date"))
+        .agg(
+            F.count("*").alias("hour_rows"),
+            F.sum("total_events").alias("events"),
+            F.max("unique_users").alias("peak_hour_users"),
+        )
     )
-    funnel = by_date("daily_conversion_funnel").agg(
-        F.sum("purchases_completed").alias("purchases"), money_sum("total_revenue").alias("revenue")
+    funnel = (
+        warehouse.table("daily_conversion_funnel")
+        .read()
+        .select("metric_date", "purchases_completed", "total_revenue")
+        .toDF("metric_date", "purchases", "revenue")
     )
     return users.join(hours, "metric_date", "full").join(funnel, "metric_date", "full")

@@ -53,6 +53,7 @@ _DIRT = [
     {"user_name": 7},
     {"campaign": {"event_type": "purchase", "tags": [1, "x:"]}},
 ]
+_FILE_NAMES = ["b", "_a", "x/y é"]
 _NO_OBJECTS = ["", " ", "timed out", "[]", "42", "null", "{}", '[{"event_type": "purchase"}]']
 
 
@@ -175,7 +176,7 @@ def _messages(dice: Random, feed: list[dict]) -> list[dict]:
 def _lines(dice: Random, feed: list[dict]) -> list[dict]:
     numbers = dice.sample(range(-100, 200_000), len(feed))
     return [
-        {"line_id": number, "file_name": dice.choice(["b", "_a", "x/y é"]), "line": _wire(dice, row)}
+        {"line_id": number, "file_name": dice.choice(_FILE_NAMES), "line": _wire(dice, row)}
         for number, row in zip(numbers, feed, strict=True)
     ]
 

@@ -13,6 +13,16 @@ from shoptrail.sources.storage import Place
 from tests import awkward, five_sessions
 from tests.building import write_folder
 
+# Thousands of tiny queries end sooner with a compact heap and without the optimising compiler.
+_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xms1g",
+    "-Xmn512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,8 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.log.level": "ERROR",
         SHARED_FOLDER_SETTING: str(scratch / "shared"),
         "spark.driver.memory": "6g",
-        # Hundreds of tiny queries end sooner without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("shoptrail-tests", settings)
     yield session

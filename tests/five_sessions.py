@@ -100,5 +100,5 @@ def tables() -> dict[str, list[dict]]:
         "shop_events": feed,
         "raw_events": [stored(row) for row in feed],
         "topic_messages": [message(n, text, feed[n - 1]["ts"]) for n, text in texts.items()],
-        "event_lines": [{"line_id": n, "file_name": "a", "line": text} for n, text in texts.items()],
+        "event_lines": [dict(line_id=n, file_name="a", line=text) for n, text in texts.items()],
     }

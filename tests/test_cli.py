@@ -23,13 +23,13 @@ def shoptrail(spark, capsys):
 
 
 def test_every_plan_is_offered_with_typed_options():
-    parser = build_parser()
+    parse = build_parser().parse_args
     for name, plan in PLANS.items():
-        assert parser.parse_args(["run", name, "data"]).function is plan
-    assert parser.parse_args("run abandoned_carts data --wait 2h".split()).wait == timedelta(hours=2)
-    assert parser.parse_args("rebuild feed tables --as-of 2024-01-30".split()).as_of == date(2024, 1, 30)
+        assert parse(["run", name, "data"]).function is plan
+    assert parse(["run", "abandoned_carts", "data", "--wait", "2h"]).wait == timedelta(hours=2)
+    assert parse(["rebuild", "feed", "tables", "--as-of", "2024-01-30"]).as_of == date(2024, 1, 30)
     with pytest.raises(SystemExit):
-        parser.parse_args("run abandoned_carts data --wait soon".split())
+        parse(["run", "abandoned_carts", "data", "--wait", "soon"])
 
 
 def test_a_plans_result_can_be_stored(spark, shoptrail, five_sessions_dir, tmp_path):
@@ -39,7 +39,8 @@ def test_a_plans_result_can_be_stored(spark, shoptrail, five_sessions_dir, tmp_p
 
 def test_from_event_files_to_sql(shoptrail, five_sessions_dir, tmp_path):
     topics, warehouse = tmp_path / "topics", tmp_path / "warehouse"
-    assert "|purchase|1|" in shoptrail("export", table_path(five_sessions_dir, "shop_events"), tmp_path)
+    feed = table_path(five_sessions_dir, "shop_events")
+    assert "|purchase|1|" in shoptrail("export", feed, tmp_path)
     assert "|30|0|" in shoptrail("replay", tmp_path / "events", topics, tmp_path / "replay")
     assert "|30|3|5|" in shoptrail("load", topics, warehouse, tmp_path / "load")
     assert "|2024-01-31|2|2|2|6|" in shoptrail("refresh", warehouse, "2024-01-01")
@@ -52,6 +53,7 @@ def test_from_a_feed_to_the_dashboard(shoptrail, five_sessions_dir, tmp_path):
     shoptrail("publish", table_path(five_sessions_dir, "shop_events"), topics, tmp_path / "publish")
     assert "|30|0|" in shoptrail("totals", topics, snapshot, tmp_path / "totals")
     assert "|1|Lamp|4|" in shoptrail("dashboard", snapshot)
-    assert "|s3|p2|2|999.99|1999.98|" in shoptrail("follow", "open_carts", topics, tmp_path / "carts")
+    carts = shoptrail("follow", "open_carts", topics, tmp_path / "carts")
+    assert "|s3|p2|2|999.99|1999.98|" in carts
     shoptrail("watch", topics, tmp_path / "watch")
     assert (tmp_path / "watch" / "checkpoint" / "commits" / "0").exists()

@@ -74,7 +74,8 @@ def test_baskets_of_many_tiles_lose_no_pair(spark):
     dice = Random(1)
     baskets = [dice.choices("abcdefghijklmnopq", k=size) for size in (1, 2, 3, 4, 9, 60, 60)]
     rows = [{"order": str(n), "product_id": p} for n, basket in enumerate(baskets) for p in basket]
-    tiles = affinity.basket_tiles(frame(spark, record(order=TEXT, product_id=TEXT), rows), "order", 3)
+    lines = frame(spark, record(order=TEXT, product_id=TEXT), rows)
+    tiles = affinity.basket_tiles(lines, "order", tile_size=3)
     pairs = tuples(affinity.shared_baskets(tiles), "product_a", "product_b", "baskets_both")
     expected = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
     assert pairs == sorted((*pair, count) for pair, count in expected.items())

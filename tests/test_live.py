@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import MINUTE, SECOND
 from shoptrail.operators import dashboard
 from shoptrail.plans import files, serving
-from shoptrail.schemas import LONG, MESSAGE, METRIC_WRITE, TIMESTAMP, record
+from shoptrail.schemas import MESSAGE
 from shoptrail.sources import feeds
 from shoptrail.sources.redis_mirror import RedisMirror
 from shoptrail.streaming.live import LiveTotals, LiveWindows
@@ -80,8 +80,7 @@ def test_an_older_window_never_replaces_a_newer_one(folder):
 def test_published_keys_are_mirrored_in_one_transaction(spark, folder):
     client = Mock()
     writer = Snapshot(folder, RedisMirror(client)).writer("test")
-    figures = frame(spark, record(at=TIMESTAMP, active_users=LONG), [{"at": NOON, "active_users": 7}])
-    writer.publish(figures, F.col("at"), {"active_users": 300})
+    writer.publish(spark.sql("SELECT 7 AS active_users"), F.now(), {"active_users": 300})
     assert client.pipeline.return_value.mock_calls == [
         call.set("realtime:active_users", "7", ex=300),
         call.execute(),
@@ -93,12 +92,14 @@ def test_the_panels_show_the_last_refresh(spark, tmp_path):
         "top_products": [{"name": f"n{rank}", "count": 20 - rank} for rank in range(1, 13)],
         "event_types": {"session_start": 1, "product_view": 2, "add_to_cart": 1},
     }
+    life = {"metric_time": NOON, "ttl_seconds": 5}
     writes = [
-        dict(zip(METRIC_WRITE.names, [n, NOON, f"realtime:{key}", json.dumps(value), 5], strict=True))
+        life | {"write_id": n, "metric_key": f"realtime:{key}", "metric_value": json.dumps(value)}
         for n, (key, value) in enumerate(values.items())
     ]
+    span = {"first": NOON - SECOND, "last": NOON + 5 * SECOND, "interval": 4 * SECOND}
     data_dir = write_folder(tmp_path, metric_writes=writes)
-    readings = serving.dashboard_readings(spark, data_dir, NOON - SECOND, NOON + 5 * SECOND, 4 * SECOND)
+    readings = serving.dashboard_readings(spark, data_dir, **span)
     assert tuples(readings, "top_product") == [("n1",), (None,)]
     assert tuples(spark.table("dashboard_top_products"))[-1] == (10, "n10", 10)
     assert tuples(spark.table("dashboard_event_types"))[0] == ("add_to_cart", "Add To Cart", 1, 25)

@@ -1,20 +1,23 @@
 """From event files through the topics into the history table, with failures on the way."""
 
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import DAY
 from shoptrail.runtime import session_settings
-from shoptrail.schemas import DELIVERY, MESSAGE
+from shoptrail.schemas import DELIVERY, HISTORY, MESSAGE
 from shoptrail.sources import event_files, feeds, topics
 from shoptrail.sources.tables import ParquetTable
 from shoptrail.sources.topics import RECEIVED, FolderTopics, KafkaTopics
 from shoptrail.streaming import loading, producers
 from shoptrail.warehouse.catalog import Warehouse
+from shoptrail.warehouse.history import adopt
 from tests import five_sessions
-from tests.building import delivery, frame, message, wire_text, write_file
+from tests.building import delivery, frame, message, stored, wire_text, write_file
 from tests.comparison import assert_same, records, tuples
 from tests.failures import crash_after_writing
 
@@ -83,7 +86,8 @@ def test_the_first_valid_copy_stays_whatever_comes_later(spark, folder):
 
     def job(name: str, *messages: dict):
         write_file((folder / "log" / name).path, MESSAGE, messages)
-        return loading.load_job(feeds.watch_folder(folder / "log", MESSAGE), history, folder / "job")
+        log = feeds.watch_folder(folder / "log", MESSAGE)
+        return loading.load_job(log, history, folder / "job")
 
     history = Warehouse(spark, folder.path).history
     invalid = copy(1, 1, device="x" * 21)
@@ -95,6 +99,16 @@ def test_the_first_valid_copy_stays_whatever_comes_later(spark, folder):
     assert quarantine == [(invalid["msg_value"], "too_long")]
 
 
+def test_a_loader_with_a_short_memory_compares_only_with_recent_loads(spark, folder):
+    events, now = [delivery(1, "search"), delivery(2, "search")], datetime.now(UTC)
+    history = Warehouse(spark, folder.path).history
+    adopt(history, frame(spark, HISTORY, map(stored, events, [now - 9 * DAY, now - DAY])))
+    write_file((folder / "log" / "1").path, MESSAGE, map(message, [1, 2], map(wire_text, events)))
+    messages = feeds.watch_folder(folder / "log", MESSAGE)
+    report = loading.load_job(messages, history, folder / "job", repeats_within=7 * DAY).drain()
+    assert tuples(report, "already_stored", "inserted") == [(1, 1)]
+
+
 def test_a_backfill_that_failed_halfway_is_completed(spark, folder, monkeypatch):
     history = Warehouse(spark, folder.path).history
     lines = event_files.read_lines(spark, write_lines(folder, "1.jsonl", LINES))

@@ -157,12 +157,20 @@ def test_the_forecast_beats_a_flat_one(spark, request, data, bound):
     trained = Counter(device for device, hour in counts.elements() if hour < CUT_OFF)
     rows = tuples(learning.forecast_hourly_traffic(spark, data_dir))
     assert len(rows) == 168 * len(trained)
-    assert all(actual == counts[device, hour] and guess >= 0 for device, hour, actual, guess in rows)
+    assert all(actual == counts[device, hour] for device, hour, actual, _ in rows)
+    assert min(guess for *_, guess in rows) >= 0
     error = sum(abs(actual - guess) for _, _, actual, guess in rows)
     flat_error = sum(abs(actual - trained[device] / hours) for device, _, actual, _ in rows)
     assert error < bound * flat_error
 
 
+def test_one_flood_is_not_forecast_again(spark):
+    hours = [CUT_OFF - timedelta(hours=back) for back in range(1, 24 * 14 + 1)]
+    rows = [delivery(n, "search", at) for n, at in enumerate(hours + hours[5:6] * 500)]
+    forecast = forecasts.forecast_traffic(frame(spark, DELIVERY, rows), CUT_OFF)
+    assert tuples(forecast, "forecast_events") == [(pytest.approx(1),)] * 168
+
+
 def test_the_forecast_ignores_the_week_that_it_is_for(spark, awkward_dir):
     feed = read_feed(spark, awkward_dir)
     blind = forecasts.forecast_traffic(feed.where(F.col("arrived_at") < instant(CUT_OFF)), CUT_OFF)

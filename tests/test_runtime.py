@@ -46,7 +46,7 @@ def test_settings_are_put_back_after_a_failure(spark):
 
 @pytest.mark.usefixtures("few_partitions")
 @pytest.mark.parametrize("keeps_times", [True, False])
-def test_no_batch_of_a_replay_overtakes_another(spark, awkward_dir, folder, monkeypatch, keeps_times):
+def test_a_replay_keeps_its_batches_in_order(spark, awkward_dir, folder, monkeypatch, keeps_times):
     if not keeps_times:
         monkeypatch.setattr(Place, "set_modified_ms", lambda *_: None)
     with runtime.session_settings(spark, {BATCH_BYTES_SETTING: "10000"}):

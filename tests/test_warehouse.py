@@ -47,7 +47,7 @@ def test_every_mart_is_declared_with_the_columns_of_its_plan(spark, five_session
         assert sorted(spark.table(f"declared.{name}").columns) == sorted(expected)
 
 
-def test_a_rebuild_replaces_all_rows_of_the_one_before(spark, awkward_dir, five_sessions_dir, folder):
+def test_a_rebuild_replaces_all_earlier_rows(spark, awkward_dir, five_sessions_dir, folder):
     mart_plans.build_all_marts(spark, awkward_dir, folder.path)
     mart_plans.build_all_marts(spark, five_sessions_dir, folder.path)
     for name in MARTS:
@@ -67,7 +67,7 @@ def test_a_refresh_rewrites_only_the_touched_dates(spark, five_sessions_dir, tmp
         assert_same(warehouse.table(name).read(), rebuilt)
 
 
-def test_a_merge_that_failed_halfway_counts_each_session_once(spark, awkward_dir, folder, monkeypatch):
+def test_a_failed_merge_counts_no_session_twice(spark, awkward_dir, folder, monkeypatch):
     history, load = read_history(spark, awkward_dir), datetime(2025, 4, 13)
     LifetimeTable(folder).merge(history.where("ingestion_timestamp < '2025-04-13'"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -93,7 +93,8 @@ def test_a_keyed_table_follows_a_dictionary_through_repeats_and_compaction(spark
     for step, (key, value) in enumerate(changes):
         row = {"key": key, "value": value, "deleted": value is None}
         for attempt in (row, row | {"value": -1}):
-            table.upsert(frame(spark, record(key=TEXT, value=LONG, deleted=BOOLEAN), [attempt]), step)
+            rows = frame(spark, record(key=TEXT, value=LONG, deleted=BOOLEAN), [attempt])
+            table.upsert(rows, step)
         assert dict(tuples(table.read(before=step))) == expected
         expected = {k: v for k, v in (expected | {key: value}).items() if v is not None}
     assert dict(tuples(table.read())) == expected == {"a": 5, None: 3}
@@ -103,8 +104,8 @@ def test_a_keyed_table_follows_a_dictionary_through_repeats_and_compaction(spark
 def test_a_batch_that_comes_again_adds_no_database_rows(spark, folder, monkeypatch):
     # A Parquet folder stands in for the database behind this made-up address.
     path = (folder / "table").path
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, *_, mode, **__: self.parquet(path, mode))
-    monkeypatch.setattr(DataFrameReader, "jdbc", lambda self, *_, **__: self.parquet(path))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda it, *_, mode, **__: it.parquet(path, mode))
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda it, *_, **__: it.parquet(path))
     table = JdbcMetricTable(spark, "jdbc:postgresql://db.invalid/shop")
     schema = record(window_start=TIMESTAMP, metric_name=TEXT, metric_value=DOUBLE)
     rows = [{"window_start": NOON, "metric_name": name, "metric_value": 1.0} for name in "ab"]

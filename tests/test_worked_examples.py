@@ -84,10 +84,10 @@ def test_other_prices_change_the_verdict(spark, five_sessions_dir):
     assert tuples(audit, "expected_total", "verdict") == [(D("48.60"), "shipping")]
 
 
-@pytest.mark.parametrize(("seconds", "sessions"), [(12, "s3 s4"), (11, "s1 s3 s4"), (0, "s1 s3 s4")])
-def test_a_purchase_at_the_very_end_of_the_wait_saves_the_cart(run, seconds, sessions):
+@pytest.mark.parametrize(("seconds", "ids"), [(12, "s3 s4"), (11, "s1 s3 s4"), (0, "s1 s3 s4")])
+def test_a_purchase_at_the_very_end_of_the_wait_saves_the_cart(run, seconds, ids):
     abandoned = run("abandoned_carts", "session_id", wait=timedelta(seconds=seconds))
-    assert [session for (session,) in abandoned] == sessions.split()
+    assert [session for (session,) in abandoned] == ids.split()
 
 
 def test_cart_adds_form_groups_without_a_category_in_the_top_list(run):
