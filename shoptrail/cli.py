@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shoptrail import commands
@@ -31,6 +32,7 @@ _READERS = {timedelta: span, date: date.fromisoformat, datetime: datetime.fromis
 def build_parser() -> argparse.ArgumentParser:
     """``shoptrail COMMAND ...`` for jobs, and ``shoptrail run PLAN DATA_DIR ...`` for plans."""
     parser = argparse.ArgumentParser(prog="shoptrail", description="Clickstream analytics on Spark")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark's own log [%(default)s]")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in public_functions(commands).values():
         _offer(choices, command)
@@ -43,12 +45,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run what the arguments name, and print or store its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     function, rows = arguments.pop("function"), arguments.pop("show")
     output = arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    result = function(build_session(), **arguments)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(arguments.pop("log_level"))
+    try:
+        result = function(spark, **arguments)
+    except (FileNotFoundError, ValueError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped\n")
     if output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

@@ -21,7 +21,7 @@ from shoptrail.sources.redis_mirror import RedisMirror
 from shoptrail.sources.storage import Place
 from shoptrail.sources.topics import open_topics
 from shoptrail.streaming import dedup, event_time, loading, metrics, producers, sessions, trends
-from shoptrail.streaming.jobs import print_stream
+from shoptrail.streaming.jobs import await_all, print_stream
 from shoptrail.streaming.live import LiveTotals, LiveWindows
 from shoptrail.streaming.service import LiveService
 from shoptrail.streaming.snapshot import Snapshot
@@ -68,8 +68,9 @@ def sql(
     today: date | None = None,
 ) -> DataFrame:
     """Run one SQL statement on the warehouse's tables, views and funnel function."""
-    Warehouse(spark, warehouse, database).set_up(today)
-    spark.catalog.setCurrentDatabase(database)
+    tables = Warehouse(spark, warehouse, database)
+    tables.set_up(today)
+    tables.use()
     return spark.sql(statement)
 
 
@@ -110,7 +111,7 @@ def backfill(spark: SparkSession, files: str, warehouse: str, state: str) -> Dat
     """Merge JSON Lines files straight into the history table."""
     history = Warehouse(spark, warehouse).history
     lines = event_files.read_lines(spark, files)
-    return loading.backfill(lines, history, Place(spark, state)).report()
+    return loading.backfill(lines, history, Place(spark, state))
 
 
 def ingest(spark: SparkSession, files: str, topics: str, warehouse: str, state: str) -> DataFrame:
@@ -201,7 +202,7 @@ def record(
 def watch(spark: SparkSession, topics: str, state: str, every: timedelta | None = None) -> None:
     """Print the running count of each event type on the console."""
     counts = traffic.type_counts(as_feed(open_topics(spark, topics).subscribe(), ["event_type"]))
-    print_stream(counts, Place(spark, state), "complete", every).awaitTermination()
+    await_all([print_stream(counts, Place(spark, state), "complete", every)])
 
 
 def dashboard(spark: SparkSession, snapshot: str) -> dict[str, DataFrame]:

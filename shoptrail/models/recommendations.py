@@ -72,7 +72,8 @@ def product_families(touches: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour")
         .agg(F.sum("count").cast("double").alias("moves"))
     )
-    own, other = (F.sum("moves").over(Window.partitionBy(end)) for end in ("product_id", "neighbour"))
+    own = F.sum("moves").over(Window.partitionBy("product_id"))
+    other = F.sum("moves").over(Window.partitionBy("neighbour"))
     by_chance = own * other / ties.agg(F.sum("moves")).scalar()
     strongest = (
         ties.withColumn("strength", F.col("moves") * F.log(F.col("moves") / by_chance))

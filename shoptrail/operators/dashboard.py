@@ -91,42 +91,26 @@ def readings(values: DataFrame) -> DataFrame:
     return _decoded(values).select("refresh_at", "ok", *named(shown))
 
 
-def panels(refresh: DataFrame) -> dict[str, DataFrame]:
-    """The tables behind one refresh's three charts."""
-    return {
-        "top_products": top_products_panel(refresh),
-        "event_types": event_types_panel(refresh),
-        "funnel": funnel_panel(refresh),
-    }
-
+def panels(refresh: DataFrame, n: int = 10) -> dict[str, DataFrame]:
+    """The tables behind one refresh's three charts. All are empty if a value is malformed.
 
-def top_products_panel(refresh: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` entries of one refresh's product list."""
-    entries = F.posexplode(F.slice("top_products", 1, n)).alias("place", "entry")
+    They are the first ``n`` products, the count and share of each event type, and the funnel with
+    its drop-offs, which is not drawn while no type has been counted.
+    """
+    values = _decoded(refresh).where("ok")
     product = _product(F.col("entry"))
-    return (
-        _decoded(refresh)
-        .where("ok")
-        .select(entries)
-        .select(
+    entries = values.select(F.posexplode(F.slice("top_products", 1, n)).alias("place", "entry"))
+    types = values.select(F.explode("event_types").alias("event_type", "event_count"))
+    stages = {stage: or_zero(F.col("stage_counts")[stage]) for stage in FUNNEL_TYPES}
+    return {
+        "top_products": entries.select(
             (F.col("place") + 1).alias("rank"),
             product["name"].alias("product_name"),
             parse_number(product["count"], LONG).alias("views"),
-        )
-    )
-
-
-def event_types_panel(refresh: DataFrame) -> DataFrame:
-    """One refresh's count per event type, with labels and shares."""
-    counts = F.explode("event_types").alias("event_type", "event_count")
-    return type_shares(_decoded(refresh).where("ok").select(counts))
-
-
-def funnel_panel(refresh: DataFrame) -> DataFrame:
-    """One refresh's funnel with its drop-offs; empty while no type has been counted."""
-    counted = _decoded(refresh).where(F.col("ok") & (F.size("event_types") > 0))
-    counts = {stage: or_zero(F.col("stage_counts")[stage]) for stage in FUNNEL_TYPES}
-    return dashboard_funnel(counted.select(*named(counts)))
+        ),
+        "event_types": type_shares(types),
+        "funnel": dashboard_funnel(values.where(F.size("event_types") > 0).select(*named(stages))),
+    }
 
 
 def _newest_write(key: str) -> Column:

@@ -1,20 +1,16 @@
-"""Shopper profiles and catalogue data attached to events.
-
-Neither table is forced into a broadcast: Spark does that only while its size is under the
-session's threshold. Profiles outgrow it, so their join is salted for busy accounts.
-"""
+"""Shopper profiles and catalogue data attached to events, on stored tables or on streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import lookup
+from shoptrail.operators.skew import join_dimension
 
 
 def enrich_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Overlay each event with its user's profile; what the profile lacks stays the event's own."""
     profiles = users.select("user_id", F.struct(*users.columns).alias("profile"))
     return (
-        lookup(events, profiles, ["user_id"])
+        join_dimension(events, profiles, "user_id")
         .withColumns(
             {
                 "known_user": F.col("profile.user_id").isNotNull(),
@@ -34,7 +30,7 @@ def enrich_products(events: DataFrame, products: DataFrame) -> DataFrame:
     """Fill what product events lack, such as the category of a cart add, from the catalogue."""
     listings = products.select("product_id", F.struct(*products.columns).alias("listing"))
     return (
-        events.join(listings, "product_id", "left")
+        join_dimension(events, listings, "product_id")
         .withColumns(
             {
                 "listed": F.col("listing.product_id").isNotNull(),

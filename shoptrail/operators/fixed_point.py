@@ -67,12 +67,17 @@ def _iterate(edges: DataFrame, constant: DataFrame, tolerance: float, max_passes
 
 def _walk(edges: DataFrame, state: DataFrame) -> DataFrame:
     """Add a column for the residual after each further step of the walk."""
-    is_loop = F.isnull("share")
+    is_loop, node = F.isnull("share"), F.col("target").alias("node")
+
+    def kept(name: str) -> Column:
+        return F.max(F.when(is_loop, F.col(name))).alias(name)
+
+    known = [kept("value")]
     for previous, step in pairwise(_STEPS):
-        known = (F.max(F.when(is_loop, F.col(name))).alias(name) for name in state.columns[1:])
+        known.append(kept(previous))
         state = (
             edges.join(state.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy(node)
             .agg(*known, sum_or_zero(F.col("share") * F.col(previous)).alias(step))
         )
     return state

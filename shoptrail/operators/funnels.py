@@ -1,14 +1,15 @@
 """Conversion funnels. Unless it says otherwise, a funnel counts events, so rates can pass 100."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import or_zero, percent, sum_or_zero
+from shoptrail.functions.arithmetic import money_sum, or_zero, percent, sum_or_zero
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.columns import ColumnOrName, named
-from shoptrail.functions.events import count_of, is_type, or_unknown, revenue
+from shoptrail.functions.events import count_of, on_type, or_unknown, revenue
 from shoptrail.operators import sequences
 from shoptrail.operators.selection import of_type, with_session
 from shoptrail.operators.sequences import Sequences
@@ -19,7 +20,6 @@ from shoptrail.schemas import (
     PRODUCT_VIEW,
     PURCHASE,
     SESSION_START,
-    TOTAL,
 )
 
 CONVERSION_TARGET_PCT = 10.0
@@ -122,36 +122,40 @@ def conversion_cube(history: DataFrame, target_pct: float = CONVERSION_TARGET_PC
         *(count_of(stage).alias(name) for name, stage in _BASES.items()),
         revenue().alias("revenue"),
     )
-    cube = per_user.cube(*dimensions).agg(
-        F.count_distinct("user_id").alias("users"),
-        *(sum_or_zero(name).alias(name) for name in _BASES),
-        sum_or_zero("revenue").cast(TOTAL).alias("revenue"),
+    sums = named({name: sum_or_zero(name) for name in _BASES} | {"revenue": money_sum("revenue")})
+    cube = per_user.cube(*dimensions).agg(F.count_distinct("user_id").alias("users"), *sums)
+    # Spark's cube of no rows has no grand total, so a blank row is added to it.
+    blank = history.sparkSession.range(0, 1, 1, 1).drop("id")
+    return (
+        cube.unionByName(blank, allowMissingColumns=True)
+        .groupBy(*dimensions)
+        .agg(sum_or_zero("users").alias("users"), *sums)
+        .withColumns(conversion_figures(*_BASES, target_pct))
     )
-    return cube.withColumns(conversion_figures(*_BASES, target_pct))
 
 
 def ordered_funnel(history: DataFrame) -> DataFrame:
     """Sessions, not events, that pass the five stages in order, and the mean time of each step.
 
     A stage is reached at its earliest event at or after the stage before. Sorting equal times by
-    stage lets five running minimums over one sort stand in for four self-joins.
+    stage lets running minimums over one sort stand in for four self-joins.
     """
     stage_no = F.array_position(F.lit(list(FUNNEL_TYPES)), F.col("event_type"))
     steps = of_type(with_session(history), *FUNNEL_TYPES).select(
         "session_id", "ts", "event_id", "event_type", stage_no.alias("step")
     )
     journeys = Sequences.of(steps, ["session_id"], ["ts", "step", "event_id"])
-    reached, is_open = [], F.lit(True)
-    for stage in FUNNEL_TYPES:
-        reached.append(f"{stage}_at")
-        arrival = F.when(is_type(stage) & is_open, F.col("ts"))
-        journeys = journeys.through(**{reached[-1]: sequences.minimum(arrival)})
-        is_open = F.col(reached[-1]).isNotNull()
-
-    per_session = journeys.rows.groupBy("session_id").agg(*(F.min(at).alias(at) for at in reached))
-    waits = [F.avg(seconds_between(start, end)) for start, end in zip(reached, reached[1:])]
+    arrivals = {SESSION_START: on_type(SESSION_START, "ts")}
+    for stage, following in pairwise(FUNNEL_TYPES):
+        journeys = journeys.through(**{f"{stage}_at": sequences.minimum(arrivals[stage])})
+        arrivals[following] = F.when(F.isnotnull(f"{stage}_at"), on_type(following, "ts"))
+
+    per_session = journeys.rows.groupBy("session_id").agg(
+        *(F.min(arrival).alias(stage) for stage, arrival in arrivals.items())
+    )
+    waits = [F.avg(seconds_between(*step)) for step in pairwise(FUNNEL_TYPES)]
     totals = per_session.agg(
-        *(F.count(at).alias(stage) for stage, at in zip(FUNNEL_TYPES, reached)),
+        *(F.count(stage).alias(stage) for stage in FUNNEL_TYPES),
         F.array(F.lit(None), *waits).alias("waits"),
     )
     return stage_rows(totals, {stage: stage for stage in FUNNEL_TYPES}).select(

@@ -13,6 +13,7 @@ from shoptrail.operators.ranking import best_first, share_of_total, top
 from shoptrail.operators.selection import during, fill_defaults, having, of_type
 from shoptrail.operators.sequences import Sequences
 from shoptrail.operators.sessions import EVENT_ORDER
+from shoptrail.operators.skew import join_dimension
 from shoptrail.schemas import PRODUCT_VIEW, TOTAL
 
 
@@ -26,8 +27,7 @@ def top_viewed_names(events: DataFrame, n: int = 10) -> DataFrame:
 def category_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Weekly sales of each catalogue category, with its share and its change on the week before."""
     weekly = (
-        having(lines, "ts")
-        .join(products.select("product_id", "category"), "product_id", "left")
+        join_dimension(having(lines, "ts"), products.select("product_id", "category"), "product_id")
         .groupBy(utc_week("ts").alias("week_start"), or_unknown("category").alias("category"))
         .agg(
             F.count_distinct("order_id").alias("orders"),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import parallelism
+from shoptrail.runtime import fits_broadcast, parallelism
 
 HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -52,3 +52,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     salted = rows.withColumn("_salt", F.spark_partition_id() % lanes)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left join with a stored table of one row per key: broadcast if it fits, else salted."""
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, "left")
+    return lookup(rows, dimension, [key])

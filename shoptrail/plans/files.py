@@ -53,8 +53,8 @@ def backfill_history_from_files(
     adopt(history, read_history(spark, data_dir))
     archive = read_archive(spark, data_dir)
     lines = event_files.read_lines(spark, event_files.restore_files(archive, folder / "files"))
-    loader = loading.backfill(event_files.as_archived(lines, archive), history, folder / "backfill")
-    return loader.report().withColumnRenamed("received", "lines")
+    report = loading.backfill(event_files.as_archived(lines, archive), history, folder / "backfill")
+    return report.withColumnRenamed("received", "lines")
 
 
 def files_to_daily_report(

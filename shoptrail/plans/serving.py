@@ -67,7 +67,9 @@ def stream_progress_monitor(
     monitor = ProgressMonitor(folder / "progress", partial(read_messages, spark, data_dir))
     messages = monitor.watch(replay_messages(data_dir, folder))
     with running(LiveWindows(messages, Snapshot(folder / "snapshot"), folder).jobs) as queries:
-        await_all(queries, between_polls=monitor.record)
+        while not await_all(queries, 5 * SECOND):
+            monitor.record(queries)
+    monitor.record(queries)
     return monitor.read()
 
 

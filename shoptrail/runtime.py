@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES_SETTING = "spark.shoptrail.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Fused code for whole events outgrows the 8000 bytes that the JVM compiles in one method. With
 # this limit, Spark runs such a stage as smaller steps that are compiled.
@@ -25,7 +27,6 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.checkpoint.compress": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **WIDE_ROW_TUNING,
@@ -86,12 +87,16 @@ def durable(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark narrow, already computed rows for broadcast if a count shows that they are few.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured as JSON, take at most ``spark.shoptrail.broadcastBytes``."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= limit
 
-    Beyond ``max_rows`` they are returned unmarked, and the join shuffles instead.
-    """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark already computed rows for broadcast if they fit; otherwise their join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:

@@ -37,10 +37,10 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     Spark fills bounded batches with the oldest files first. Files whose ages do not follow their
     names are therefore taken in one batch, which keeps their lines in order.
     """
-    reader = spark.readStream
-    if Place(spark, path).is_dated_in_name_order():
+    files, reader = Place(spark, path), spark.readStream
+    if files.is_dated_in_name_order():
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-    return _with_origin(reader.text(as_pattern(path)))
+    return _with_origin(reader.text(as_pattern(files)))
 
 
 def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:

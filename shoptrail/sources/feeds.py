@@ -35,12 +35,17 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(parallelism(spark) * _BYTES_PER_TASK)))
 
 
-def as_pattern(path: str) -> str:
-    """A glob that matches just this path. File streams take a single file only in that form."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    if re.search(r"[*?\[\]{},\\]", name):
-        return path
-    return f"{parent}{slash}{{{name}}}"
+def as_pattern(files: Place) -> str:
+    """A glob that matches just this path. File streams take a single file only in that form.
+
+    They also take a glob without matches for an empty stream, so a wrong path is refused here.
+    """
+    if re.search(r"[*?\[\]{}\\]", files.path):
+        return files.path
+    if not files.exists():
+        raise FileNotFoundError(f"There is nothing at {files.path}")
+    parent, slash, name = files.path.rstrip("/").rpartition("/")
+    return parent + slash + "{" + name.replace(",", "\\,") + "}"
 
 
 def watch_folder(folder: Place, schema: T.StructType) -> DataFrame:
@@ -76,8 +81,9 @@ def replay(
         return stream.unionByName(_file_stream(ending, schema)) if finish else stream
 
     tasks = parallelism(spark)
-    rows = spark.read.schema(schema).parquet(table.path)
-    write_once(rows.repartitionByRange(batches * tasks, *order), ranges)
+    # The split that a row came from breaks ties, so a mass of equal rows does not fill one range.
+    rows = spark.read.schema(schema).parquet(table.path).withColumn("split", F.spark_partition_id())
+    write_once(rows.repartitionByRange(batches * tasks, *order, "split").drop("split"), ranges)
     date_in_name_order(ranges, ending)
     return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=tasks)
 
@@ -95,4 +101,4 @@ def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:
 
 
 def _file_stream(files: Place, schema: T.StructType, **options: int) -> DataFrame:
-    return files.spark.readStream.schema(schema).options(**options).parquet(as_pattern(files.path))
+    return files.spark.readStream.schema(schema).options(**options).parquet(as_pattern(files))

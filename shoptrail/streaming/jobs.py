@@ -1,5 +1,6 @@
 """Starting, draining and stopping streaming jobs, and the pieces that all of them share."""
 
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
@@ -23,7 +24,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 CLOSING_DELAY = 10 * SECOND
 UPDATING_DELAY = 2 * HOUR
 
-_POLL_SECONDS = 5
+_POLL_SECONDS = 0.05
 _STATE = "spark.sql.streaming.stateStore"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
@@ -48,14 +49,8 @@ class StreamJob:
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often or, without that, until the backlog is used up."""
-        writer = (
-            self.stream.writeStream.queryName(self.folder.path)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self._write_adaptively)
-        )
-        with session_settings(self.folder.spark, _settings(self.folder, self.output_mode)):
-            return _triggered(writer, every).start()
+        writer = self.stream.writeStream.foreachBatch(self._write_adaptively)
+        return _start(writer, self.folder, self.output_mode, every)
 
     def followed_by(self, publish: Callable[[DataFrame], None]) -> Self:
         """The same job, handing its result to ``publish`` after every batch."""
@@ -90,16 +85,20 @@ def running(
         yield queries
 
 
-def await_all(
-    queries: Sequence[StreamingQuery],
-    between_polls: Callable[[Sequence[StreamingQuery]], None] | None = None,
-) -> None:
-    """Wait until all queries have ended, and raise as soon as any has failed."""
-    have_ended = False
-    while not have_ended:
-        have_ended = all([query.awaitTermination(_POLL_SECONDS) for query in queries])
-        if between_polls:
-            between_polls(queries)
+def await_all(queries: Sequence[StreamingQuery], patience: timedelta = timedelta.max) -> bool:
+    """Wait up to ``patience`` for all queries to end, and say whether they have.
+
+    A failure is raised at once. The waiting is done in Python, because Ctrl-C cannot cleanly break
+    a call into the JVM.
+    """
+    deadline = time.monotonic() + patience.total_seconds()
+    while True:
+        ended = [query for query in queries if not query.isActive]
+        for query in ended:
+            query.awaitTermination()
+        if len(ended) == len(queries) or time.monotonic() >= deadline:
+            return len(ended) == len(queries)
+        time.sleep(_POLL_SECONDS)
 
 
 def drain_together(jobs: Iterable[StreamJob], every: timedelta | None = None) -> None:
@@ -112,9 +111,8 @@ def print_stream(
     stream: DataFrame, folder: Place, output_mode: str = "update", every: timedelta | None = None
 ) -> StreamingQuery:
     """Show each batch of a stream on the console, untruncated."""
-    writer = stream.writeStream.format("console").outputMode(output_mode)
-    writer = writer.options(truncate="false", checkpointLocation=(folder / "checkpoint").path)
-    return _triggered(writer, every).start()
+    writer = stream.writeStream.format("console").option("truncate", "false")
+    return _start(writer, folder, output_mode, every)
 
 
 def on_arrival_clock(feed: DataFrame, delay: timedelta, clock: str = "arrived_at") -> DataFrame:
@@ -171,10 +169,16 @@ def appending_job(
     return StreamJob(folder, stream, "append", write, sink.read)
 
 
-def _triggered(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
-    if every is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=interval_text(every))
+def _start(
+    writer: DataStreamWriter, folder: Place, output_mode: str, every: timedelta | None
+) -> StreamingQuery:
+    trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
+    with session_settings(folder.spark, _settings(folder, output_mode)):
+        return writer.trigger(**trigger).start(
+            outputMode=output_mode,
+            queryName=folder.path,
+            checkpointLocation=(folder / "checkpoint").path,
+        )
 
 
 def _settings(folder: Place, output_mode: str) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Jobs that fill the four topics: from a live feed of typed events, or from event files."""
 
-import hashlib
 import logging
+import uuid
 from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame
@@ -112,5 +112,8 @@ def _report(receipts: BatchLog, before: int | None = None) -> DataFrame:
 
 
 def _batch_name(folder: Place, number: int) -> str:
-    """A name that a retry repeats and that no producer with another folder uses."""
-    return f"{hashlib.sha256(folder.path.encode()).hexdigest()[:16]}-{number}"
+    """A name that a retry repeats and that no other producer uses, not even a later one here."""
+    identity = folder / "producer_id"
+    if not identity.names():
+        (identity / uuid.uuid4().hex).make_folder()
+    return f"{identity.names()[0]}-{number}"

@@ -13,7 +13,7 @@ from shoptrail.operators import dashboard
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import ParquetTable
 from shoptrail.sources.topics import FolderTopics, Topics
-from shoptrail.streaming.jobs import running
+from shoptrail.streaming.jobs import await_all, running
 from shoptrail.streaming.live import LiveTotals
 from shoptrail.streaming.loading import load_job
 from shoptrail.streaming.monitor import ProgressMonitor
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def _log_reading(reading: DataFrame) -> None:
-    log.info("Dashboard: %s", reading.first())
+    log.info("Dashboard: %s", reading.first().asDict())
 
 
 class LiveService:
@@ -61,10 +61,8 @@ class LiveService:
             # A broker fixes what "newest" means in a consumer's first batch.
             consumers[-1].processAllAvailable()
             with running([self.producer]) as (producer,):
-                while not producer.awaitTermination(every / SECOND):
-                    for consumer in consumers:
-                        if consumer.exception():
-                            raise consumer.exception()
+                while not await_all([producer], every):
+                    await_all(consumers, patience=timedelta(0))
                     self.monitor.record([producer, *consumers])
                     show(self.reading())
             for consumer in consumers:

@@ -11,7 +11,7 @@ from shoptrail.schemas import BOOLEAN, DATE, INT, LONG, MONEY, TEXT, TIMESTAMP,
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import ParquetTable
 from shoptrail.warehouse.history import STORED_HISTORY
-from shoptrail.warehouse.views import VIEWS, create_views
+from shoptrail.warehouse.views import FUNNEL_FUNCTION, VIEWS, create_views
 
 
 class Layout(NamedTuple):
@@ -132,10 +132,7 @@ class Warehouse:
         return self.table(HISTORY_TABLE)
 
     def set_up(self, today: date | None = None) -> None:
-        """Create the database, tables, views and funnel function. Stored rows are never touched.
-
-        Spark looks for table functions only in the current database, so ``USE`` it first.
-        """
+        """Create the database, tables, views and funnel function. Stored rows are never touched."""
         if not self.database:
             raise ValueError("Setting up the SQL names of a warehouse needs a database")
         self.spark.sql(
@@ -146,6 +143,17 @@ class Warehouse:
             self.table(name).register()
         create_views(self.spark, self.history.catalog_name, today, self.database)
 
+    def use(self) -> None:
+        """Make plain names in this session's SQL mean this warehouse.
+
+        Spark takes no database in front of a table function, and prefers temporary views and
+        functions, so those that ``register_views`` made are dropped.
+        """
+        self.spark.catalog.setCurrentDatabase(self.database)
+        self.spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS {FUNNEL_FUNCTION}")
+        for name in VIEWS:
+            self.spark.catalog.dropTempView(name)
+
     def inventory(self) -> DataFrame:
         """Every table and view with the number of rows that SQL sees under its name."""
         kinds = dict.fromkeys(TABLES, "table") | dict.fromkeys(VIEWS, "view")

@@ -14,7 +14,7 @@ from shoptrail.functions.clock import shifted, utc_date
 from shoptrail.functions.columns import first_by
 from shoptrail.functions.events import purchase_amount
 from shoptrail.operators import validation
-from shoptrail.runtime import durable
+from shoptrail.runtime import durable, fits_broadcast
 from shoptrail.schemas import DATE, HISTORY, LONG, TEXT, TIMESTAMP, TOTAL, combined, record
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog, ParquetTable
@@ -22,7 +22,6 @@ from shoptrail.sources.tables import BatchLog, ParquetTable
 STORED_HISTORY = combined(HISTORY, record(event_date=DATE))
 
 _COUNTS = ("received", "rejected", "already_stored", "repeated", "inserted")
-_MAX_BROADCAST_IDS = 5_000_000
 
 
 def with_event_date(history: DataFrame) -> DataFrame:
@@ -90,8 +89,8 @@ class HistoryLoader:
     Only ids that the table lacks are written and stored rows never change, so any batch can be
     loaded again after a failure. Run one loader per table at a time.
 
-    Each batch is compared with every stored id. A loader of many small batches should promise that
-    ``repeats_within`` some span of the first load, which lets it skip all older files.
+    Each batch is compared with every stored id. If repeats are known to come within some span of
+    the first load, give it as ``repeats_within``, and all older files are skipped.
     """
 
     history: ParquetTable
@@ -125,10 +124,12 @@ class HistoryLoader:
         self._receipts.append(self._receipt(refused, events), batch_id)
         self.history.append(with_event_date(validation.stamp_ingestion(events.where("is_new"))))
 
-    def report(self) -> DataFrame:
-        """Per origin, the rows received so far and what became of them."""
+    def report(self, batch_id: int | None = None) -> DataFrame:
+        """Per origin, the rows received so far, or in one batch, and what became of them."""
+        log = self._receipts
+        receipts = log.read() if batch_id is None else log.read_batch(batch_id)
         sums = [F.sum(name).alias(name) for name in _COUNTS]
-        by_origin = self._receipts.read().groupBy(self.intake.origin)
+        by_origin = receipts.groupBy(self.intake.origin)
         return by_origin.agg(*sums, money_sum("inserted_revenue").alias("inserted_revenue"))
 
     def marked_history(self) -> DataFrame:
@@ -167,10 +168,11 @@ class HistoryLoader:
             oldest = shifted(F.current_timestamp(), -self.repeats_within)
             stored = stored.where(F.col("ingestion_timestamp") >= oldest)
         stored = stored.select(F.col("event_id").alias("stored_id"))
-        if valid.count() > _MAX_BROADCAST_IDS:
+        hashes = valid.select(F.xxhash64("event_id").alias("hash"))
+        if not fits_broadcast(hashes):
             return stored
-        hashes = F.broadcast(valid.select(F.xxhash64("event_id").alias("hash")))
-        return stored.join(hashes, F.xxhash64("stored_id") == F.col("hash"), "left_semi")
+        is_in_batch = F.xxhash64("stored_id") == F.col("hash")
+        return stored.join(F.broadcast(hashes), is_in_batch, "left_semi")
 
     def _receipt(self, refused: DataFrame, events: DataFrame) -> DataFrame:
         origin = self.intake.origin

@@ -82,7 +82,8 @@ _DAILY_REPORT = f"""
            cast(try_divide(cast(100 * purchases AS decimal(24, 2)), starts) AS decimal(18, 2))
                AS purchase_rate
     FROM {{history}}
-    GROUP BY event_date"""
+    GROUP BY event_date
+    ORDER BY event_date"""
 
 
 def create_views(

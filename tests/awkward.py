@@ -25,7 +25,7 @@ _TYPES = {
     "wishlist_add 2x": 1,
     None: 1,
 }
-_WORDS = ["a", "B", "unknown", "é", 'say "hi"\n', "～", "\U0001f600", "", None]
+_WORDS = ["a", "B", "unknown", "é", 'say "hi"\n', "\N{FULLWIDTH TILDE}", "\U0001f600", "", None]
 _QUERIES = ["Lamp", " lamp\t", "red  LAMP", "ÉTÉ", "été", " ", None]
 _REASONS = ["browsing_only", "cart_abandoned", "purchase_completed", None]
 _TEXT_COLUMNS = (

@@ -37,6 +37,12 @@ def test_a_plans_result_can_be_stored(spark, shoptrail, five_sessions_dir, tmp_p
     assert tuples(spark.read.parquet(str(tmp_path / "top"))) == [(1, "Lamp", 4)]
 
 
+def test_a_mistyped_path_is_an_error_and_not_an_empty_stream(shoptrail, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        shoptrail("replay", tmp_path / "evnets", tmp_path / "topics", tmp_path / "replay")
+    assert "nothing at" in capsys.readouterr().err
+
+
 def test_from_event_files_to_sql(shoptrail, five_sessions_dir, tmp_path):
     topics, warehouse = tmp_path / "topics", tmp_path / "warehouse"
     feed = table_path(five_sessions_dir, "shop_events")

@@ -18,7 +18,7 @@ from shoptrail.streaming.live import LiveTotals, LiveWindows
 from shoptrail.streaming.monitor import progress_rows
 from shoptrail.streaming.snapshot import Snapshot
 from tests import five_sessions
-from tests.building import NOON, delivery, frame, message, wire_text, write_file, write_folder
+from tests.building import NOON, delivery, message, wire_text, write_file, write_folder
 from tests.comparison import tuples
 from tests.failures import crash_after_writing
 

@@ -60,6 +60,13 @@ def test_a_replay_resumes_without_loss_or_repeats(folder):
     }
 
 
+def test_a_producer_is_known_by_its_folder_however_that_is_spelt(folder):
+    broker, path = FolderTopics(folder / "topics"), write_lines(folder, "a,b.jsonl", LINES)
+    crash_after_writing(producers.replay_job(f"{path}/a,b.jsonl", broker, folder / "job"))
+    producers.replay_job(f"{path}/a,b.jsonl", broker, folder / "./job").drain()
+    assert broker.read().count() == 30
+
+
 def test_a_replay_keeps_to_its_rate(folder, monkeypatch):
     pauses = []
     monkeypatch.setattr(producers, "sleep", pauses.append)
@@ -121,8 +128,9 @@ def test_a_backfill_that_failed_halfway_is_completed(spark, folder, monkeypatch)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
         patch.setattr(ParquetTable, "append", append_one_date)
         loading.backfill(lines, history, folder / "job")
-    report = loading.backfill(lines, history, folder / "job").report()
-    assert tuples(report, "file_name", "inserted") == [("1.jsonl", 30)]
+    for fate in ("inserted", "already_stored"):
+        report = loading.backfill(lines, history, folder / "job")
+        assert tuples(report, "file_name", "received", fate) == [("1.jsonl", 30, 30)]
     assert history.read().count() == history.read().select("event_id").distinct().count() == 30
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from shoptrail.plans import sql
 from shoptrail.plans.catalog import PLANS
-from shoptrail.runtime import session_settings
+from shoptrail.runtime import BROADCAST_BYTES_SETTING, session_settings
 from shoptrail.sources.feeds import BATCH_BYTES_SETTING
 from tests.comparison import assert_same, run_sql
 
@@ -26,8 +26,10 @@ def test_on_realistic_traffic(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("small_keys_are_hot")
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_rows_in_several_batches_and_a_foreign_time_zone(spark, awkward_dir, name):
+def test_on_awkward_rows(spark, awkward_dir, name):
+    # Huge tables' ways of working, in a time zone that is not even a whole hour from UTC.
     settings = {
+        BROADCAST_BYTES_SETTING: "0",
         BATCH_BYTES_SETTING: "20000",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -36,6 +38,15 @@ def test_on_awkward_rows_in_several_batches_and_a_foreign_time_zone(spark, awkwa
         check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["last_7_days_trend", "hourly_traffic_for_date", "event_type_breakdown"]
+)
+def test_listings_come_in_ascending_order(spark, awkward_dir, name):
+    keys = [row[0] for row in PLANS[name](spark, awkward_dir).collect()]
+    assert len(keys) > 1
+    assert keys == sorted(keys)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.usefixtures("few_partitions")
 @pytest.mark.parametrize("name", PLANS)

@@ -31,10 +31,11 @@ def test_a_cluster_never_gets_a_temporary_folder_of_one_machine(master):
         runtime.shared_folder(session)
 
 
-def test_only_rows_that_were_counted_as_few_are_marked_for_broadcast(spark):
-    rows = spark.range(3)
-    assert runtime.broadcast_if_small(rows, max_rows=2) is rows
-    assert runtime.broadcast_if_small(rows, max_rows=3) is not rows
+def test_a_broadcast_is_bounded_in_bytes_however_few_the_rows(spark):
+    narrow, wide = spark.range(3), spark.range(1).selectExpr("repeat('x', 100) AS name")
+    with runtime.session_settings(spark, {runtime.BROADCAST_BYTES_SETTING: "100"}):
+        assert runtime.broadcast_if_small(narrow) is not narrow
+        assert runtime.broadcast_if_small(wide) is wide
 
 
 def test_settings_are_put_back_after_a_failure(spark):

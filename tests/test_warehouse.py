@@ -17,6 +17,7 @@ from shoptrail.warehouse import marts
 from shoptrail.warehouse.catalog import MARTS, Warehouse
 from shoptrail.warehouse.history import adopt
 from shoptrail.warehouse.lifetimes import LifetimeTable
+from shoptrail.warehouse.views import register_views
 from tests.building import NOON, delivery, frame, stored
 from tests.comparison import assert_same, run_sql, tuples
 
@@ -34,7 +35,8 @@ def test_views_and_the_funnel_function_show_rows_loaded_later(spark, five_sessio
     for _ in range(2):
         adopt(warehouse.history, read_history(spark, five_sessions_dir))
     assert tuples(spark.table("later_rows.v_today_summary"), "total_events") == [(24,)]
-    spark.catalog.setCurrentDatabase("later_rows")
+    register_views(frame(spark, HISTORY, []))
+    warehouse.use()
     funnel = spark.sql("SELECT * FROM calculate_conversion_rate(date'2024-01-31')")
     spark.catalog.setCurrentDatabase("default")
     assert tuples(funnel)[1] == (2, "Views", 2, 200)

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal as D
 from pathlib import Path
+from random import Random
 
 from shoptrail.operators import audits, validation, wire
 from shoptrail.schemas import DELIVERY, EVENT, MESSAGE
@@ -33,7 +34,7 @@ def test_only_one_whole_utf8_json_object_decodes(spark):
     bad = [
         *(None, "", " ", "null", "42", '"{}"', "[]", "[{}]", "timed out"),
         *('{"a": 1', '{"a": "x', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}'),
-        *("{} {}", "{},{}", "{}x", "{}}", "{}]", '{},null],"seal":"0"}', "﻿{}"),
+        *("{} {}", "{},{}", "{}x", "{}}", "{}]", '{},null],"seal":"0"}', "\N{BOM}{}"),
         *('{"a": "\\x"}', '{"device": "\\x"}', '{"a": "\t"}', '{"location": {"city": }}'),
         *(b'{"a": "\xff"}', b'{"a": "\xed\xa0\x80"}', "{}".encode("utf-16")),
     ]
@@ -41,6 +42,24 @@ def test_only_one_whole_utf8_json_object_decodes(spark):
     assert verdicts == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
+def test_mangled_messages_decode_exactly_when_python_takes_them_for_an_object(spark):
+    def mangled(text: str) -> bytes:
+        body, at = text.encode(), dice.randrange(len(text) + 1)
+        noise = bytes(dice.choices(b'{}[]",:\\ 0.e-n\t\xc3', k=dice.randrange(3)))
+        return body[:at] + noise + body[at + dice.choice([0, 1, 2, 9, 999]) :]
+
+    def is_object(body: bytes) -> bool:
+        try:
+            return isinstance(json.loads(body.decode()), dict)
+        except ValueError:
+            return False
+
+    dice = Random(1)
+    text = '{"tax":1.5,"location":{"city":"A","x":[]},"items":[{"price":2}],"y":{"z":null}}'
+    bodies = [mangled(text) for _ in range(20_000)]
+    assert decoded(spark, bodies, "decoded") == list(map(is_object, bodies))
+
+
 def test_money_goes_to_the_nearest_cent_and_halves_away_from_zero(spark):
     cases = {"2.675": D("2.68"), "-2.675": D("-2.68"), '"1.005"': D("1.01"), "1e2": 100, "7": 7}
     cases |= {"99999999.994": D("99999999.99"), "12345678.905": D("12345678.91")}
