@@ -193,7 +193,10 @@ def record(
     every: timedelta | None = None,
     jdbc: str | None = None,
 ) -> DataFrame:
-    """Store each finished minute's metrics, in the job's folder or in a database."""
+    """Store each finished minute's metrics, in the job's folder or in a database.
+
+    A minute is finished once later traffic has arrived.
+    """
     sink = JdbcMetricTable(spark, jdbc) if jdbc else None
     feed = as_feed(open_topics(spark, topics).subscribe())
     return closing_job(feed, metrics.metric_rows(), Place(spark, state), sink=sink).drain(every)

@@ -16,18 +16,19 @@ HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_FEWEST_SHARES = 8
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
-    A key is hot if it has ``spark.shoptrail.hotKeyRows`` rows and alone would half fill a shuffle
-    partition, so there are at most two per partition. Sizes are estimated from a sample, which
+    A key is hot if it has ``spark.shoptrail.hotKeyRows`` rows and more than a shuffle partition's
+    share, so there are no more hot keys than partitions. Sizes are estimated from a sample, which
     steers how the work is spread and never what it returns.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    most = 2 * parallelism(spark)
+    most = max(parallelism(spark), _FEWEST_SHARES)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.select(fingerprint.alias("key")).sample(fraction, seed=1).rollup("key").count()

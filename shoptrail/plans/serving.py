@@ -16,7 +16,7 @@ from shoptrail.plans.common import (
     watch_table,
 )
 from shoptrail.sources.datasets import read_messages, read_table
-from shoptrail.streaming.jobs import await_all, running
+from shoptrail.streaming.jobs import await_all
 from shoptrail.streaming.live import LiveTotals, LiveWindows, snapshot_numbers
 from shoptrail.streaming.monitor import ProgressMonitor
 from shoptrail.streaming.snapshot import Snapshot
@@ -66,10 +66,10 @@ def stream_progress_monitor(
     folder = output_folder(spark, location, "monitor")
     monitor = ProgressMonitor(folder / "progress", partial(read_messages, spark, data_dir))
     messages = monitor.watch(replay_messages(data_dir, folder))
-    with running(LiveWindows(messages, Snapshot(folder / "snapshot"), folder).jobs) as queries:
-        while not await_all(queries, 5 * SECOND):
+    metrics = LiveWindows(messages, Snapshot(folder / "snapshot"), folder)
+    with monitor.running(metrics.jobs) as queries:
+        while not await_all(queries, patience=5 * SECOND):
             monitor.record(queries)
-    monitor.record(queries)
     return monitor.read()
 
 

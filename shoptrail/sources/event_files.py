@@ -80,9 +80,9 @@ def restore_files(archive: DataFrame, folder: Place) -> str:
 
 def as_archived(rows: DataFrame, archive: DataFrame) -> DataFrame:
     """Give rows that stem from ``restore_files`` the line_id and file_name of the archive."""
-    origins = archive.select("line_id", "file_name")
-    in_order = Sequences.in_periods(origins, "line_id", F.shiftright("line_id", 16))
-    numbered = in_order.through(line_no=sequences.count()).rows
+    origins = archive.select("line_id", "file_name", F.lit(1).alias("archive"))
+    in_order = Sequences.of(origins, ["archive"], ["line_id"])
+    numbered = in_order.through(line_no=sequences.count()).rows.drop("archive")
     restored = rows.drop("file_name").withColumnRenamed("line_id", "line_no")
     # Both sides grow with the archive, and text compresses well enough to pass for small.
     return numbered.hint("merge").join(restored, "line_no").drop("line_no")

@@ -4,9 +4,7 @@ import logging
 import math
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,19 +78,20 @@ def replay(
         stream = _file_stream(table, schema)
         return stream.unionByName(_file_stream(ending, schema)) if finish else stream
 
-    tasks = parallelism(spark)
+    # Parquet files can be split, so a range need only be small enough to keep all tasks writing.
+    per_batch = math.ceil(parallelism(spark) / batches)
     # The split that a row came from breaks ties, so a mass of equal rows does not fill one range.
     rows = spark.read.schema(schema).parquet(table.path).withColumn("split", F.spark_partition_id())
-    write_once(rows.repartitionByRange(batches * tasks, *order, "split").drop("split"), ranges)
+    write_once(rows.repartitionByRange(batches * per_batch, *order, "split").drop("split"), ranges)
     date_in_name_order(ranges, ending)
-    return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=tasks)
+    return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=per_batch)
 
 
 def date_in_name_order(*folders: Place) -> None:
     """Set the times of freshly written files so that a file stream takes them by name."""
     files = [folder / name for folder in folders for name in folder.names()]
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(Place.set_modified_ms, files, count(1000, 1000)))
+    for second, file in enumerate(files, start=1):
+        file.set_modified_ms(second * 1000)
 
 
 def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:

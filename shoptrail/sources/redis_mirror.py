@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,9 @@ class RedisMirror:
         return cls(redis.Redis.from_url(url))
 
     def __call__(self, entries: DataFrame) -> None:
-        """Set one row per key with its time to live, all in one transaction."""
+        """Set one row per key to expire when it does in the snapshot, all in one transaction."""
+        expires_ms = F.unix_millis("metric_time") + F.col("ttl_seconds").cast("bigint") * 1000
         transaction = self.client.pipeline(transaction=True)
-        for entry in entries.select("metric_key", "metric_value", "ttl_seconds").collect():
-            transaction.set(entry.metric_key, entry.metric_value or "", ex=entry.ttl_seconds)
+        for key, value, end in entries.select("metric_key", "metric_value", expires_ms).collect():
+            transaction.set(key, value or "", pxat=end)
         transaction.execute()

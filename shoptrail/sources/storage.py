@@ -65,7 +65,7 @@ class Place:
     def is_mounted(self) -> bool:
         """Whether this lies on a mounted file system, such as a local disk or NFS."""
         system, _ = self._hadoop()
-        return system.getScheme() == "file"
+        return system.getUri().getScheme() == "file"
 
     def absolute(self) -> str:
         """The full address, with scheme."""

@@ -24,6 +24,9 @@ BatchWriter = Callable[[DataFrame, int], None]
 CLOSING_DELAY = 10 * SECOND
 UPDATING_DELAY = 2 * HOUR
 
+# Counting the rows of state costs a read for every write, so only monitored jobs do it.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 _POLL_SECONDS = 0.05
 _STATE = "spark.sql.streaming.stateStore"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -188,6 +191,7 @@ def _settings(folder: Place, output_mode: str) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
         f"{_STATE}.providerClass": _ROCKS_DB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        COUNT_STATE_ROWS: "false",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **WIDE_ROW_TUNING,
     }

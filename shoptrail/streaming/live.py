@@ -100,8 +100,8 @@ class LiveWindows:
     """The newest minute's users, the newest minute's sales, and the most viewed products so far."""
 
     def __init__(self, messages: DataFrame, snapshot: Snapshot, folder: Place) -> None:
-        self._users_writer = snapshot.writer("window_users")
-        self._sales_writer = snapshot.writer("window_sales")
+        self._users_writer = snapshot.writer("window_users", renews=False)
+        self._sales_writer = snapshot.writer("window_sales", renews=False)
         self._users = windows.updating_job(
             decode_events(messages, "msg_value", ["user_id"]).where("decoded"),
             metrics.active_users(),

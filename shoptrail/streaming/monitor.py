@@ -2,15 +2,19 @@
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.runtime import session_settings
 from shoptrail.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, TOPIC_PARTITIONS, record
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog
+from shoptrail.streaming.jobs import COUNT_STATE_ROWS, StreamJob, running
 
 Offsets = dict[tuple[str, int], int | None]
 
@@ -55,6 +59,16 @@ class ProgressMonitor:
             highest.append(F.max(F.when(is_own, F.col("msg_offset"))).alias(f"{topic}/{number}"))
         return messages.observe(_POSITIONS, *highest)
 
+    @contextmanager
+    def running(
+        self, jobs: Iterable[StreamJob], every: timedelta | None = None
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run jobs that count their state, and record their last batches when the block ends."""
+        counting = session_settings(self._table.place.spark, {COUNT_STATE_ROWS: "true"})
+        with counting, running(jobs, every) as queries:
+            yield queries
+        self.record(queries)
+
     def record(self, queries: Iterable[StreamingQuery]) -> None:
         """Store the batches finished since the last call. Spark remembers 100 of them a query."""
         reports = [report for query in queries for report in self._new_reports(query)]

@@ -13,7 +13,7 @@ from shoptrail.operators import dashboard
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import ParquetTable
 from shoptrail.sources.topics import FolderTopics, Topics
-from shoptrail.streaming.jobs import await_all, running
+from shoptrail.streaming.jobs import await_all
 from shoptrail.streaming.live import LiveTotals
 from shoptrail.streaming.loading import load_job
 from shoptrail.streaming.monitor import ProgressMonitor
@@ -57,17 +57,16 @@ class LiveService:
 
         The dashboard is read and handed to ``show`` at each turn. If one job fails, all stop.
         """
-        with running([self.loader, self.totals.job], every) as consumers:
+        with self.monitor.running([self.loader, self.totals.job], every) as consumers:
             # A broker fixes what "newest" means in a consumer's first batch.
             consumers[-1].processAllAvailable()
-            with running([self.producer]) as (producer,):
+            with self.monitor.running([self.producer]) as (producer,):
                 while not await_all([producer], every):
                     await_all(consumers, patience=timedelta(0))
                     self.monitor.record([producer, *consumers])
                     show(self.reading())
             for consumer in consumers:
                 consumer.processAllAvailable()
-        self.monitor.record([producer, *consumers])
         self.totals.publish()
         show(self.reading())
 

@@ -20,9 +20,10 @@ Mirror = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class SnapshotWriter:
-    """One job's part of a snapshot."""
+    """One job's part of a snapshot. Unless it ``renews``, an unchanged value keeps its expiry."""
 
     table: KeyedTable
+    renews: bool = True
     mirror: Mirror | None = None
 
     def publish(self, figures: DataFrame, as_of: Column, lives: Mapping[str, int | None]) -> None:
@@ -41,7 +42,12 @@ class SnapshotWriter:
             F.current_timestamp().alias("metric_time"),
             as_of.alias("as_of"),
         )
-        newest = _newest(entries.unionByName(self.table.read()), "as_of", "write_id")
+        stored = self.table.read()
+        if not self.renews:
+            content = F.struct("metric_key", "metric_value", "as_of")
+            known = stored.select(content.alias("known"))
+            entries = entries.join(known, content == F.col("known"), "left_anti")
+        newest = _newest(entries.unionByName(stored), "as_of", "write_id")
         self.table.replace(newest, (self.table.last_step() or 0) + 1)
         if self.mirror:
             self.mirror(self.table.read())
@@ -57,9 +63,10 @@ class Snapshot:
     place: Place
     mirror: Mirror | None = None
 
-    def writer(self, name: str) -> SnapshotWriter:
+    def writer(self, name: str, renews: bool = True) -> SnapshotWriter:
         """The part that the job of this name writes."""
-        return SnapshotWriter(KeyedTable(self.place / name, _ENTRY, ["metric_key"]), self.mirror)
+        table = KeyedTable(self.place / name, _ENTRY, ["metric_key"])
+        return SnapshotWriter(table, renews, self.mirror)
 
     def read(self) -> DataFrame:
         """The last write of every key, expired or not, as ``operators.dashboard`` takes writes."""

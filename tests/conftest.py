@@ -37,6 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         "spark.buffer.pageSize": "1m",
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("shoptrail-tests", settings)
     yield session

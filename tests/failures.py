@@ -1,16 +1,43 @@
-"""A crash at the worst moment: a batch has been written, and Spark has not yet recorded that."""
+"""Failures that are made up for the tests."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from threading import Event, Thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.streaming.jobs import StreamJob
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Keep discarding all shuffle output, as the loss of every executor would.
+
+    The pauses grow, so that any job gets through in the end.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host, finished = environment.blockManager().blockManagerId().host(), Event()
+
+    def discard() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+            pause *= 1.2
+
+    thread = Thread(target=discard)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+
+
 def crash_after_writing(job: StreamJob) -> None:
-    """Run the job's next batch and fail, so that the next start gets the same batch again."""
+    """Write the job's next batch and fail before Spark records it, so that it comes again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         job.write_batch(batch, batch_id)

@@ -59,13 +59,14 @@ def test_totals_survive_a_crash_and_reach_the_dashboard(folder):
     assert shown(6 * MINUTE) == [(0, None, 0)]
 
 
-def test_an_older_window_never_replaces_a_newer_one(folder):
+def test_an_older_window_neither_replaces_nor_renews_a_newer_one(folder):
     def sale(number: int, at: datetime, amount: int) -> dict:
         event = delivery(number, "purchase", user_id=f"u{number}", total_amount=D(amount))
         return message(number, wire_text(event), at)
 
     snapshot = Snapshot(folder / "snapshot")
     LiveWindows(land(folder, "1", [sale(1, NOON, 10), sale(2, NOON, 5)]), snapshot, folder).run()
+    first_writes = tuples(snapshot.read())
     consumer = LiveWindows(land(folder, "2", [sale(3, NOON - MINUTE, 99)]), snapshot, folder)
     consumer.run()
     assert stored_values(snapshot) == {
@@ -74,15 +75,18 @@ def test_an_older_window_never_replaces_a_newer_one(folder):
         "avg_order_value": (7.5, 300),
         "top_products": ([], None),
     }
+    assert tuples(snapshot.read()) == first_writes
     assert tuples(consumer.type_counts()) == [("purchase", 3)]
 
 
 def test_published_keys_are_mirrored_in_one_transaction(spark, folder):
     client = Mock()
-    writer = Snapshot(folder, RedisMirror(client)).writer("test")
+    snapshot = Snapshot(folder, RedisMirror(client))
+    writer = snapshot.writer("test")
     writer.publish(spark.sql("SELECT 7 AS active_users"), F.now(), {"active_users": 300})
+    ((written_ms,),) = tuples(snapshot.read().select(F.unix_millis("metric_time")))
     assert client.pipeline.return_value.mock_calls == [
-        call.set("realtime:active_users", "7", ex=300),
+        call.set("realtime:active_users", "7", pxat=written_ms + 300_000),
         call.execute(),
     ]
 

@@ -7,11 +7,22 @@ from shoptrail.plans import sql
 from shoptrail.plans.catalog import PLANS
 from shoptrail.runtime import BROADCAST_BYTES_SETTING, session_settings
 from shoptrail.sources.feeds import BATCH_BYTES_SETTING
+from tests import awkward
+from tests.building import write_folder
 from tests.comparison import assert_same, run_sql
+from tests.failures import losing_shuffle_output
 
 # Columns that hold the time of the run.
 _CLOCK_COLUMNS = {"load_topics_into_history": ["ingestion_timestamp"]}
 
+# The ways of working on huge tables, in a time zone that is not even a whole hour from UTC.
+_HARD_SETTINGS = {
+    BROADCAST_BYTES_SETTING: "0",
+    BATCH_BYTES_SETTING: "20000",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def check(spark: SparkSession, name: str, data_dir: str) -> None:
     skipped = _CLOCK_COLUMNS.get(name, [])
@@ -27,14 +38,7 @@ def test_on_realistic_traffic(spark, sample_dir, name):
 @pytest.mark.usefixtures("small_keys_are_hot")
 @pytest.mark.parametrize("name", sql.names())
 def test_on_awkward_rows(spark, awkward_dir, name):
-    # Huge tables' ways of working, in a time zone that is not even a whole hour from UTC.
-    settings = {
-        BROADCAST_BYTES_SETTING: "0",
-        BATCH_BYTES_SETTING: "20000",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, _HARD_SETTINGS):
         check(spark, name, awkward_dir)
 
 
@@ -55,3 +59,12 @@ def test_on_empty_tables(spark, empty_dir, name):
         check(spark, name, empty_dir)
     else:
         PLANS[name](spark, empty_dir).collect()
+
+
+@pytest.mark.exhaustive
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize("name", sql.names())
+def test_on_other_awkward_rows_while_shuffle_output_gets_lost(spark, tmp_path, name):
+    data_dir = write_folder(tmp_path, **awkward.tables(seed=2))
+    with session_settings(spark, _HARD_SETTINGS), losing_shuffle_output(spark):
+        check(spark, name, data_dir)

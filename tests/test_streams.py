@@ -10,12 +10,13 @@ import pytest
 from shoptrail.commands import FEED_JOBS
 from shoptrail.functions.clock import DAY, HOUR, MICROSECOND, MINUTE, SECOND
 from shoptrail.plans import sql
+from shoptrail.runtime import session_settings
 from shoptrail.schemas import DELIVERY
 from shoptrail.sources import feeds
 from shoptrail.sources.datasets import read_users
 from shoptrail.sources.storage import Place
 from shoptrail.streaming import metrics, trends, windows
-from shoptrail.streaming.jobs import StreamJob, drain_together
+from shoptrail.streaming.jobs import COUNT_STATE_ROWS, StreamJob, drain_together
 from tests.building import NOON, delivery, read_rows, write_file
 from tests.comparison import assert_same, run_sql, tuples
 from tests.failures import crash_after_writing
@@ -140,8 +141,10 @@ def test_a_repeat_renews_the_memory_of_its_id_until_it_is_forgotten(folder):
     copies = [later(number, "search", span, event_id="e") for number, span in enumerate(spans)]
     assert landing.after(*copies, show=("delivery_id",)) == [(0,), (3,)]
     landing.after(later(8, "search", 60 * DAY))
-    query = landing.land(later(9, "search", 60 * DAY)).start()
+    with session_settings(folder.spark, {COUNT_STATE_ROWS: "true"}):
+        query = landing.land(later(9, "search", 60 * DAY)).start()
     query.awaitTermination()
+    # Two periods for each of the last two ids, and nothing of the first.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
 
 
