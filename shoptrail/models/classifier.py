@@ -8,20 +8,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.arithmetic import sum_or_zero
+from shoptrail.runtime import durable
+
 
 def with_probability(
     cases: DataFrame, training: DataFrame, features: Sequence[str], label: str, output: str
 ) -> DataFrame:
     """Learn the boolean ``label`` from ``training`` and add its probability to ``cases``.
 
-    Features are hashed, so missing and unseen values need no dictionary and no special case. If
-    the training rows show only one outcome, or none, every case gets their smoothed base rate.
+    Equal training rows are folded into one with a weight, so the optimiser's many passes cost the
+    same however much traffic there was. Features are hashed, so missing and unseen values need no
+    dictionary. If training shows only one outcome, or none, every case gets its smoothed base rate.
     """
-    positives, examples = training.agg(F.count_if(label), F.count("*")).first()
-    if positives in (0, examples):
-        return cases.withColumn(output, F.lit((positives + 1) / (examples + 2)))
+    examples = durable(training.groupBy(*features, F.col(label).cast("int").alias(label)).count())
+    weights = sum_or_zero(F.col(label) * F.col("count")), sum_or_zero("count")
+    positives, total = examples.agg(*weights).first()
+    if positives in (0, total):
+        return cases.withColumn(output, F.lit((positives + 1) / (total + 2)))
     hasher = FeatureHasher(numFeatures=1024, inputCols=list(features), outputCol="features")
-    labelled = hasher.transform(training).select("features", F.col(label).cast("double"))
-    model = LogisticRegression(labelCol=label, regParam=0.03, tol=1e-4).fit(labelled)
+    learner = LogisticRegression(labelCol=label, weightCol="count", regParam=0.03, tol=1e-4)
+    model = learner.fit(hasher.transform(examples))
     scored = model.transform(hasher.transform(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias(output))

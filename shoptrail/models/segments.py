@@ -1,5 +1,7 @@
 """Shopper segments learnt from behaviour, as an alternative to the declared ones."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,15 +10,16 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import named
 from shoptrail.functions.events import count_of
 from shoptrail.operators.selection import with_user
-from shoptrail.runtime import durable
+from shoptrail.runtime import durable, side_by_side
 from shoptrail.schemas import ADD_TO_CART, PRODUCT_VIEW, PURCHASE
 
 
-def cluster_shoppers(history: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_shoppers(history: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Each user's sessions, views, cart adds and purchases, and their k-means ``cluster``.
 
     Counts are taken as logarithms, so that the guest account does not claim the scale, and then
-    standardised, so that all four weigh the same.
+    standardised, so that all four weigh the same. Users with equal counts are fitted as one
+    weighted point, which makes it cheap to try several ``starts`` and keep the tightest result.
     """
     counts = {
         "sessions": F.count_distinct("session_id"),
@@ -33,6 +36,9 @@ def cluster_shoppers(history: DataFrame, clusters: int = 4, seed: int = 1) -> Da
     ]
     if not axes:
         return users.withColumn("cluster", F.lit(0))
-    points = users.withColumn("features", array_to_vector(F.array(*axes)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    return k_means.fit(points).transform(points).drop("features")
+    point = array_to_vector(F.array(*axes))
+    profiles = durable(users.groupBy(*counts).count()).withColumn("features", point)
+    k_means = KMeans(k=clusters, maxIter=100, tol=1e-3, weightCol="count", predictionCol="cluster")
+    fits = [partial(k_means.fit, profiles, {k_means.seed: seed}) for seed in range(starts)]
+    model = min(side_by_side(users.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return model.transform(users.withColumn("features", point)).drop("features")

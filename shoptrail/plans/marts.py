@@ -1,4 +1,4 @@
-"""Setting up the warehouse and keeping its tables current. Results are read back from storage."""
+"""Setting up the warehouse and keeping its tables current."""
 
 import uuid
 from datetime import date, datetime
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import instant, utc_date
 from shoptrail.operators import rollups, shoppers
 from shoptrail.plans.common import START_OF_TODAY, TODAY, output_folder
+from shoptrail.runtime import durable
+from shoptrail.schemas import USER
 from shoptrail.sources.datasets import read_feed, read_history, read_users
 from shoptrail.sources.tables import ParquetTable
 from shoptrail.warehouse import marts
@@ -125,11 +127,11 @@ def merge_user_profiles(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Write a copy of the shopper table that is updated from events and has the missing users."""
-    merged = shoppers.merge_profiles(read_users(spark, data_dir), read_history(spark, data_dir))
+    users, history = read_users(spark, data_dir), read_history(spark, data_dir)
+    merged = durable(shoppers.merge_profiles(users, history))
     folder = output_folder(spark, location, "profiles")
-    table = ParquetTable(folder / "merged_users", merged.schema, ["user_id"])
-    table.replace(merged)
-    return table.read().select(
+    ParquetTable(folder / "merged_users", USER, ["user_id"]).replace(merged)
+    return merged.select(
         *("user_id", "change", "name", "email"),
         *("user_segment", "device", "city", "country", "join_date"),
     )

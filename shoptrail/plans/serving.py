@@ -17,9 +17,9 @@ from shoptrail.plans.common import (
 )
 from shoptrail.sources.datasets import read_messages, read_table
 from shoptrail.streaming.jobs import await_all
-from shoptrail.streaming.live import LiveTotals, LiveWindows, snapshot_numbers
+from shoptrail.streaming.live import LiveTotals, LiveWindows
 from shoptrail.streaming.monitor import ProgressMonitor
-from shoptrail.streaming.snapshot import Snapshot
+from shoptrail.streaming.snapshot import Snapshot, as_numbers
 
 REFRESH_INTERVAL = 2 * SECOND
 FIRST_REFRESH = END_OF_TODAY - 3 * HOUR
@@ -36,7 +36,7 @@ def live_totals_snapshot(
     totals.run()
     file_reports(folder, messages=totals.intake_report(), types=totals.type_report())
     entry = F.coalesce("name", F.lit("")).alias("entry")
-    numbers = snapshot_numbers(snapshot.read())
+    numbers = as_numbers(snapshot.read())
     return numbers.select("metric_key", entry, "rank", "metric_value", "ttl_seconds")
 
 
@@ -49,7 +49,7 @@ def live_window_snapshot(
     metrics = LiveWindows(replay_messages(data_dir, folder), snapshot, folder)
     metrics.run()
     file_reports(folder, types=metrics.type_counts())
-    return snapshot_numbers(snapshot.read()).select(
+    return as_numbers(snapshot.read()).select(
         "metric_key",
         F.coalesce("rank", F.lit(1)).alias("rank"),
         F.col("id").alias("product_id"),

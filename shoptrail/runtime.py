@@ -5,11 +5,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES_SETTING = "spark.shoptrail.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -99,9 +102,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so the last tasks of one leave no cores idle."""
     in_this_job_group = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(action) for action in in_this_job_group]:
-            outcome.result()
+        outcomes = [pool.submit(action) for action in in_this_job_group]
+    return [outcome.result() for outcome in outcomes]

@@ -177,12 +177,12 @@ class KeyedTable:
         steps = self._live_steps(before)
         if not steps:
             return no_rows(spark, self.schema)
-        stored = combined(self.schema, record(step=LONG, deleted=BOOLEAN))
+        stored = combined(self.schema, record(_step=LONG, deleted=BOOLEAN))
         rows = spark.read.schema(stored).parquet(*((self.place / name).path for name in steps))
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         if len(steps) > 1:
-            newest = F.max_by(F.struct(*stored.names), "step").alias("row")
+            newest = F.max_by(F.struct(*stored.names), "_step").alias("row")
             rows = rows.groupBy(*self.keys).agg(newest).select("row.*")
         return rows.where(~F.col("deleted")).select(*self.schema.names)
 
@@ -231,7 +231,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, step: int, kind: str) -> None:
         stored = conform(rows, combined(self.schema.toNullable(), record(deleted=BOOLEAN)))
         target = self.place / f"{step:020d}-{kind}"
-        if _write_batch(stored.withColumn("step", F.lit(step).cast(LONG)), target):
+        if _write_batch(stored.withColumn("_step", F.lit(step).cast(LONG)), target):
             self._written_here.append(target)
         # By now two whole copies have replaced the oldest step, so even slow readers are past it.
         while len(self._written_here) > 2 * self.compact_after + 1:

@@ -28,7 +28,6 @@ UPDATING_DELAY = 2 * HOUR
 COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 _POLL_SECONDS = 0.05
-_STATE = "spark.sql.streaming.stateStore"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _ROCKS_DB = f"{_STREAMING}.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -153,23 +152,10 @@ def computed_once(write_batch: BatchWriter) -> BatchWriter:
     return write
 
 
-def appending_job(
-    stream: DataFrame,
-    folder: Place,
-    sink: BatchSink | None = None,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> StreamJob:
-    """Append each batch of final rows to ``sink``, by default a table in the job's folder.
-
-    ``finish`` is a last step that a stream cannot take but a batch can, such as a ranking.
-    """
-    sink = sink or BatchLog(folder / "output", finish(stream).schema)
-    append = computed_once(sink.append)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append(finish(batch), batch_id)
-
-    return StreamJob(folder, stream, "append", write, sink.read)
+def appending_job(stream: DataFrame, folder: Place, sink: BatchSink | None = None) -> StreamJob:
+    """Append each batch of final rows to ``sink``, by default a table in the job's folder."""
+    sink = sink or BatchLog(folder / "output", stream.schema)
+    return StreamJob(folder, stream, "append", computed_once(sink.append), sink.read)
 
 
 def _start(
@@ -189,8 +175,8 @@ def _settings(folder: Place, output_mode: str) -> dict[str, str]:
     spark = folder.spark
     tuning = {
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
-        f"{_STATE}.providerClass": _ROCKS_DB,
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         COUNT_STATE_ROWS: "false",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **WIDE_ROW_TUNING,

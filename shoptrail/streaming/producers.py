@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import sum_or_zero
 from shoptrail.operators.wire import ROUTING_COLUMNS, decode_events, encoded_event, route_events
 from shoptrail.runtime import durable
-from shoptrail.schemas import LINE, LONG, combined, record
+from shoptrail.schemas import LINE, LONG, TEXT, combined, record
 from shoptrail.sources.event_files import number_lines, stream_lines
 from shoptrail.sources.feeds import without_ending
 from shoptrail.sources.storage import Place
@@ -55,7 +55,7 @@ def replay_job(
     all files.
     """
     receipts = BatchLog(folder / "receipts", combined(_RECEIPT, record(burst=LONG)))
-    failed_lines = BatchLog(folder / "failed_lines", LINE)
+    failed_lines = BatchLog(folder / "failed_lines", combined(LINE, record(reject_reason=TEXT)))
     wanted_burst = F.col("sent") + F.col("failed") + 1
     if lines_per_second:
         wanted_burst = F.lit(lines_per_second * _SECONDS_PER_BURST).cast(LONG)
@@ -96,6 +96,7 @@ def _routed(lines: DataFrame) -> DataFrame:
         "msg_key",
         F.when(is_sent, F.col("line").cast("binary")).alias("msg_value"),
         F.when(~is_sent, F.col("line")).alias("line"),
+        F.when(~is_sent, "undecodable").alias("reject_reason"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import last_by, stacked
-from shoptrail.schemas import METRIC_PREFIX, METRIC_WRITE, TIMESTAMP, combined, record
+from shoptrail.schemas import METRIC_PREFIX, METRIC_WRITE, TIMESTAMP, TOTAL, combined, record
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import KeyedTable, no_rows
 
@@ -82,6 +82,36 @@ def json_list(ranked: DataFrame, **fields: str) -> Column:
     return ranked.agg(F.to_json(in_order)).scalar()
 
 
+def as_numbers(entries: DataFrame) -> DataFrame:
+    """Snapshot entries as one row per number: single values, top products and type counts.
+
+    The columns are metric_key, ttl_seconds, rank, name, id, category and metric_value.
+    """
+    key, text = F.col("metric_key"), F.col("metric_value")
+    is_list, is_map = key == METRIC_PREFIX + "top_products", key == METRIC_PREFIX + "event_types"
+    items = (
+        F.when(is_list, F.from_json(text, "array<map<string, string>>"))
+        .when(is_map, _named_counts(F.from_json(text, "map<string, string>")))
+        .otherwise(F.array(F.create_map(F.lit("count"), text)))
+    )
+    return entries.select("*", F.posexplode(items).alias("place", "item")).select(
+        "metric_key",
+        "ttl_seconds",
+        F.when(is_list, F.col("place") + 1).alias("rank"),
+        "item.name",
+        "item.id",
+        "item.category",
+        F.col("item.count").cast(TOTAL).alias("metric_value"),
+    )
+
+
+def _named_counts(counts: Column) -> Column:
+    return F.transform(
+        F.map_entries(counts),
+        lambda entry: F.create_map(F.lit("name"), entry["key"], F.lit("count"), entry["value"]),
+    )
+
+
 def _newest(entries: DataFrame, *order: str) -> DataFrame:
     entry = last_by(F.struct(*_ENTRY.names), *order)
     return entries.groupBy("metric_key").agg(entry.alias("entry")).select("entry.*")

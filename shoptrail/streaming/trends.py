@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_sum
-from shoptrail.functions.clock import DAY, HOUR, MINUTE, interval_text, period_start
+from shoptrail.functions.clock import DAY, HOUR, MINUTE, interval_text, micros, period_start
 from shoptrail.functions.events import filled, or_unknown, revenue
 from shoptrail.operators.ranking import best_first, rank_within
 from shoptrail.operators.selection import of_type, with_product
@@ -15,7 +15,13 @@ from shoptrail.operators.sketches import distinct_sketch
 from shoptrail.schemas import PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import KeyedTable
-from shoptrail.streaming.jobs import CLOSING_DELAY, StreamJob, appending_job, on_arrival_clock
+from shoptrail.streaming.jobs import (
+    CLOSING_DELAY,
+    StreamJob,
+    appending_job,
+    computed_once,
+    on_arrival_clock,
+)
 
 
 def trending_job(
@@ -26,23 +32,43 @@ def trending_job(
     slide: timedelta = MINUTE,
     delay: timedelta = CLOSING_DELAY,
 ) -> StreamJob:
-    """The ``n`` most viewed products of each sliding window.
+    """The ``n`` most viewed products of each sliding window, whose length is a number of slides.
 
-    All counts of a window leave the state in the batch that closes it, so its list is ranked and
-    written in one piece.
+    Views are counted once, per ``slide``. When such a step closes, the list of every window that
+    holds it is ranked anew and replaced whole, for which the last few steps are kept at hand.
     """
-    views = with_product(of_type(on_arrival_clock(feed, delay), PRODUCT_VIEW))
-    window = F.window("arrived_at", interval_text(length), interval_text(slide))
     # With the name among the keys and not under max(), views are counted without being sorted.
-    counts = views.groupBy(window, "product_id", "product_name").count()
-
-    def ranked(closed: DataFrame) -> DataFrame:
-        products = closed.groupBy(F.col("window.start").alias("window_start"), "product_id").agg(
-            F.max("product_name").alias("product_name"), F.sum("count").alias("view_count")
+    product = ("product_id", "product_name")
+    steps = (
+        with_product(of_type(on_arrival_clock(feed, delay), PRODUCT_VIEW))
+        .groupBy(F.window("arrived_at", interval_text(slide)), *product)
+        .count()
+        .select(F.unix_micros("window.start").alias("step"), *product, "count")
+    )
+    step, reach = F.col("step"), micros(length - slide)
+
+    def ranked(counts: DataFrame, first_start: int) -> DataFrame:
+        starts = F.explode(F.sequence(step - reach, step, F.lit(micros(slide))))
+        products = (
+            counts.withColumn("start", starts)
+            .where(F.col("start") >= first_start)
+            .withColumn("window_start", F.timestamp_micros("start"))
+            .repartition("window_start")
+            .groupBy("window_start", "product_id")
+            .agg(F.max("product_name").alias("product_name"), F.sum("count").alias("view_count"))
         )
         return rank_within(products, "window_start", best_first("view_count", "product_id"), n)
 
-    return appending_job(counts, folder, finish=ranked)
+    last_steps = KeyedTable(folder / "last_steps", steps.schema, ["step", *product])
+    lists = KeyedTable(folder / "lists", ranked(steps, 0).schema, ["window_start", "rank"])
+
+    def write(closed: DataFrame, batch_id: int) -> None:
+        oldest, newest = closed.agg(F.min(step), F.max(step)).first()
+        known = closed.union(last_steps.read(before=batch_id))
+        lists.upsert(ranked(known, oldest - reach), batch_id)
+        last_steps.replace(known.where(step > newest - reach), batch_id)
+
+    return StreamJob(folder, steps, "append", computed_once(write), lists.read)
 
 
 def segment_revenue_job(
