@@ -32,6 +32,9 @@ def build_session(
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Every micro-batch runs the same few queries, so all jobs share their generated code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         **WIDE_ROW_TUNING,
         **(settings or {}),
     }
