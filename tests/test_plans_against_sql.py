@@ -24,10 +24,10 @@ _HARD_SETTINGS = {
 }
 
 
-def check(spark: SparkSession, name: str, data_dir: str) -> None:
+def check(spark: SparkSession, name: str, data_dir: str, **options: str) -> None:
     skipped = _CLOCK_COLUMNS.get(name, [])
     expected = run_sql(sql.load(name), data_dir).drop_columns(skipped)
-    assert_same(PLANS[name](spark, data_dir).drop(*skipped), expected)
+    assert_same(PLANS[name](spark, data_dir, **options).drop(*skipped), expected)
 
 
 @pytest.mark.parametrize("name", sql.names())
@@ -42,6 +42,15 @@ def test_on_awkward_rows(spark, awkward_dir, name):
         check(spark, name, awkward_dir)
 
 
+@pytest.mark.usefixtures("few_partitions")
+@pytest.mark.parametrize(
+    "name", ["load_topics_into_history", "files_to_daily_report", "stream_metric_history"]
+)
+def test_a_second_run_in_the_same_location_changes_nothing(spark, awkward_dir, tmp_path, name):
+    for _ in range(2):
+        check(spark, name, awkward_dir, location=str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "name", ["last_7_days_trend", "hourly_traffic_for_date", "event_type_breakdown"]
 )
