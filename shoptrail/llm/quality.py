@@ -30,7 +30,7 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # The kinds of byte whose shares of a text are features.
 _BYTE_CLASSES = (
-    string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    bytes(range(128, 256)),
     string.ascii_uppercase.encode(),
     string.digits.encode(),
     string.punctuation.encode(),
@@ -46,18 +46,21 @@ _IN_CLASS = np.array([[byte in kind for kind in _BYTE_CLASSES] for byte in range
 _WORD_LENGTH_STEPS = (2, 4, 8, 16)
 _REPEAT_WIDTHS = (1, 3)
 _WORD_BUCKETS = 64
-_STYLE_FEATURES = len(_BYTE_CLASSES) + len(_WORD_LENGTH_STEPS) + len(_REPEAT_WIDTHS) + 2
-# Hashed words are many and noisy, so they get less say than a measure of style.
-_EMPHASIS = np.repeat([1.0, 0.1], [_STYLE_FEATURES, _WORD_BUCKETS])
+# Shares are taken as if a text were this much longer, so an accident in a short one weighs little.
+_EXTRA_WORDS, _EXTRA_BYTES = 10, 60
+_FEATURES = len(_BYTE_CLASSES) + len(_WORD_LENGTH_STEPS) + len(_REPEAT_WIDTHS) + _WORD_BUCKETS + 2
 # A feature that hardly varies is not blown up to the size of the others.
 _LEAST_SPREAD = 0.05
 
-_STEPS = 300
-_LEARNING_RATE = 0.05
+_HIDDEN_UNITS = 16
+_STEPS = 400
+_BATCH_ROWS = 4096
+_LEARNING_RATE = 0.02
 _RANKING_DECAY = 1e-2
-_RISK_DECAY = 1e-4
+_RISK_DECAY = 1e-3
 _SCORE_BINS = 1024
-_PRIOR_CONFIDENCE = 0.1
+# The chance that the bound by which the prior is chosen does not hold.
+_BOUND_FAILURE = 1e-6
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -79,23 +82,31 @@ def features(texts: pa.Array) -> np.ndarray:
     return np.column_stack(
         [
             np.log1p(tokens.sizes) / 10,
-            np.sqrt(byte_counts @ _IN_CLASS / np.maximum(text.sizes, 1)[:, None]),
-            np.sqrt(word_counts / np.maximum(tokens.sizes, 1)[:, None]),
+            byte_counts @ _IN_CLASS / (text.sizes[:, None] + _EXTRA_BYTES),
+            word_counts / (tokens.sizes[:, None] + _EXTRA_WORDS),
         ]
     ).astype(np.float32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear scorer over ``features``, and the estimated share of good documents."""
+    """A network with one hidden layer, and the estimated share of good documents.
+
+    Each hidden unit responds to one kind of flaw, and can only lower the margin from ``bias``.
+    """
 
     weights: np.ndarray
+    offsets: np.ndarray
     bias: float
     prior: float = 0.5
 
+    def flaws(self, rows: np.ndarray) -> np.ndarray:
+        """The hidden units for each row of features."""
+        return np.maximum(rows @ self.weights + self.offsets, 0)
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1 for each row of features; higher is better."""
-        return _sigmoid((rows * self.weights).sum(axis=1) + self.bias)
+        return _sigmoid(self.bias - self.flaws(rows).sum(axis=1))
 
     def score(self, spark: SparkSession, text: Column) -> Column:
         """The score of a whole text. A null text scores as an empty one."""
@@ -141,7 +152,7 @@ def fit_quality_model(
         positives = corpus.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
         positives = sample(work.keep(positives))
         if len(positives) < 2:
-            return QualityModel(np.zeros(len(_EMPHASIS)), np.inf, prior=1.0)
+            return QualityModel(np.zeros((_FEATURES, 0)), np.zeros(0), np.inf, prior=1.0)
         trainer = _Trainer(sample(corpus), *_moments(corpus))
         ranker = trainer.descend(positives[::2], _ranking_slopes, _RANKING_DECAY)
         if prior is None:
@@ -168,7 +179,7 @@ def estimate_prior(positive_counts: np.ndarray, corpus_counts: np.ndarray) -> fl
     cut is the one with the lowest upper confidence bound on this ratio.
     """
     positives, corpus = np.cumsum(positive_counts[::-1]), np.cumsum(corpus_counts[::-1])
-    doubt = np.sqrt(np.log(4 / _PRIOR_CONFIDENCE) / (2 * np.array([positives[-1], corpus[-1]])))
+    doubt = np.sqrt(np.log(4 / _BOUND_FAILURE) / (2 * np.array([positives[-1], corpus[-1]])))
     reached = positives > 0
     positives, corpus = positives[reached] / positives[-1], corpus[reached] / corpus[-1]
     best = np.argmin((corpus + doubt.sum()) / positives)
@@ -206,23 +217,41 @@ class _Trainer:
     def descend(
         self, positives: np.ndarray, slopes: Slopes, decay: float, start: QualityModel | None = None
     ) -> QualityModel:
-        """Full-batch Adam on standardised features; the last parameter is the bias."""
-        sides = [
-            np.column_stack([(rows - self.mean) / self.scale, np.ones(len(rows))])
-            for rows in (positives, self.unlabelled)
-        ]
-        point = speed = spread = np.zeros(len(self.mean) + 1)
+        """Adam on mini-batches of standardised features, from fixed random numbers."""
+        chance = np.random.default_rng(0)
+        sides = [(rows - self.mean) / self.scale for rows in (positives, self.unlabelled)]
+        point = chance.normal(0, 0.1, (len(self.mean) + 1) * _HIDDEN_UNITS + 1)
         if start:
-            point = np.append(start.weights * self.scale, start.bias + start.weights @ self.mean)
+            offsets = start.offsets + self.mean @ start.weights
+            point = np.r_[(start.weights * self.scale[:, None]).ravel(), offsets, start.bias]
+        speed = spread = np.zeros_like(point)
         for step in range(1, _STEPS + 1):
-            by_margin = slopes(*(_sigmoid(side @ point) for side in sides))
-            gradient = sum(slope @ side for slope, side in zip(by_margin, sides))
-            gradient[:-1] += decay * point[:-1]
+            batches = [
+                side if len(side) <= _BATCH_ROWS else chance.choice(side, _BATCH_ROWS)
+                for side in sides
+            ]
+            gradient = _gradient(_model_at(point), batches, slopes, decay)
             speed, spread = 0.9 * speed + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
             stride = speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             point = point - _LEARNING_RATE * (1 - step / _STEPS) * stride
-        weights = point[:-1] / self.scale
-        return QualityModel(weights, point[-1] - weights @ self.mean)
+        model = _model_at(point)
+        weights = model.weights / self.scale[:, None]
+        return QualityModel(weights, model.offsets - self.mean @ weights, model.bias)
+
+
+def _model_at(point: np.ndarray) -> QualityModel:
+    layer = point[:-1].reshape(-1, _HIDDEN_UNITS)
+    return QualityModel(layer[:-1], layer[-1], point[-1])
+
+
+def _gradient(
+    model: QualityModel, sides: list[np.ndarray], slopes: Slopes, decay: float
+) -> np.ndarray:
+    by_margin = np.concatenate(slopes(*map(model.scores, sides)))
+    rows = np.concatenate(sides)
+    by_unit = -by_margin[:, None] * (model.flaws(rows) > 0)
+    by_weight = rows.T @ by_unit + decay * model.weights
+    return np.r_[by_weight.ravel(), by_unit.sum(axis=0), by_margin.sum()]
 
 
 def _moments(corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -233,10 +262,10 @@ def _moments(corpus: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             rows = _matrix(batch["features"]).astype(float)
             sums += np.concatenate([(rows**power).sum(axis=0) for power in range(3)])
 
-    sums = sum_over_tasks(corpus.select("features"), add, 3 * len(_EMPHASIS))
+    sums = sum_over_tasks(corpus.select("features"), add, 3 * _FEATURES)
     count, total, squares = np.split(sums, 3)
     mean = total / count
-    return mean, np.sqrt(squares / count - mean**2 + _LEAST_SPREAD**2) / _EMPHASIS
+    return mean, np.sqrt(squares / count - mean**2 + _LEAST_SPREAD**2)
 
 
 def _score_histogram(corpus: DataFrame, model: QualityModel) -> np.ndarray:
@@ -252,7 +281,7 @@ def _bin_counts(scores: np.ndarray) -> np.ndarray:
 
 
 def _matrix(packed: pa.Array) -> np.ndarray:
-    return Ragged.of_bytes(packed).values.view(np.float32).reshape(-1, len(_EMPHASIS))
+    return Ragged.of_bytes(packed).values.view(np.float32).reshape(-1, _FEATURES)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
