@@ -2,9 +2,11 @@
 
 ``topics`` is a ``kafka://host:port`` address or a folder. ``state`` is a folder of the job's own,
 from which it resumes. A job that is given ``every`` runs until it is interrupted; without it, the
-job ends with its backlog.
+job ends with its backlog. Batches are bounded by ``spark.shoptrail.batchBytes`` unless a
+``batch_limit`` is given. ``limits`` raises length limits, as in ``device=50,user_name=200``.
 """
 
+import inspect
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +15,24 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import instant
 from shoptrail.operators import dashboard as dashboard_values
 from shoptrail.operators import traffic
+from shoptrail.operators.validation import raised_limits
 from shoptrail.operators.wire import as_feed
 from shoptrail.schemas import DELIVERY
 from shoptrail.sources import event_files, feeds
 from shoptrail.sources.database import JdbcMetricTable
 from shoptrail.sources.redis_mirror import RedisMirror
 from shoptrail.sources.storage import Place
-from shoptrail.sources.topics import open_topics
+from shoptrail.sources.topics import RECEIVED, open_topics
 from shoptrail.streaming import dedup, event_time, loading, metrics, producers, sessions, trends
-from shoptrail.streaming.jobs import await_all, print_stream
+from shoptrail.streaming.jobs import CLOSING_DELAY, StreamJob, await_all, print_stream
 from shoptrail.streaming.live import LiveTotals, LiveWindows
 from shoptrail.streaming.service import LiveService
 from shoptrail.streaming.snapshot import Snapshot
 from shoptrail.streaming.windows import closing_job, updating_job
-from shoptrail.warehouse import marts
+from shoptrail.warehouse import backup, compaction, marts
 from shoptrail.warehouse.catalog import Warehouse
 from shoptrail.warehouse.lifetimes import LifetimeTable
+from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.views import daily_report
 
 DEFAULT_DATABASE = "shop"
@@ -40,7 +44,9 @@ FEED_JOBS = {
     "cart_abandonment": lambda feed, at: updating_job(feed, metrics.cart_abandonment(), at),
     "event_rate": lambda feed, at: updating_job(feed, metrics.event_rate(), at),
     "sliding_activity": lambda feed, at: updating_job(feed, metrics.sliding_activity(), at),
-    "volume_alarms": lambda feed, at: closing_job(feed, metrics.volume_alarms(), at),
+    "volume_alarms": lambda feed, at, delay=CLOSING_DELAY: closing_job(
+        feed, metrics.volume_alarms(), at, delay=delay
+    ),
     "trending_products": trends.trending_job,
     "approx_users": trends.approx_users_job,
     "event_time": event_time.event_time_job,
@@ -98,15 +104,39 @@ def load(
     state: str,
     batch_limit: int | None = None,
     every: timedelta | None = None,
-    repeats_within: timedelta | None = None,
+    limits: str = "",
 ) -> dict[str, DataFrame]:
     """Add the unread events of the topics to the history table."""
     messages = open_topics(spark, topics).subscribe(batch_limit)
     history = Warehouse(spark, warehouse).history
-    job = loading.load_job(messages, history, Place(spark, state), repeats_within=repeats_within)
+    job = loading.load_job(messages, history, Place(spark, state), limits=raised_limits(limits))
     return {"messages": job.drain(every), "history": job.side_outputs["table_stats"]()}
 
 
+def reload(spark: SparkSession, warehouse: str, state: str, limits: str) -> DataFrame:
+    """Load what the loader with this state has refused again, under raised length limits."""
+    history, folder = Warehouse(spark, warehouse).history, Place(spark, state)
+    loader = loading.message_loader(RECEIVED, history, folder, limits=raised_limits(limits))
+    Quarantine(loader).reload()
+    return Quarantine(loader).fates().groupBy("fate", "reject_reason").count()
+
+
+def update(
+    spark: SparkSession,
+    topics: str,
+    warehouse: str,
+    state: str,
+    as_of: date | None = None,
+    batch_limit: int | None = None,
+    limits: str = "",
+) -> dict[str, DataFrame]:
+    """Load the unread events, and bring all six marts up to date with whatever is stored."""
+    reports = load(spark, topics, warehouse, state, batch_limit, limits=limits)
+    tables = Warehouse(spark, warehouse)
+    marts.catch_up(tables, as_of or _today())
+    return reports | {"marts": marts.control_totals(tables)}
+
+
 def backfill(spark: SparkSession, files: str, warehouse: str, state: str) -> DataFrame:
     """Merge JSON Lines files straight into the history table."""
     history = Warehouse(spark, warehouse).history
@@ -131,20 +161,43 @@ def rebuild(spark: SparkSession, feed: str, warehouse: str, as_of: date | None =
     """Replace all six marts from a Parquet folder of typed events, by default as of today."""
     tables = Warehouse(spark, warehouse)
     events = spark.read.schema(DELIVERY).parquet(feed)
-    marts.rebuild_all(tables, events, as_of or datetime.now(UTC).date())
+    marts.rebuild_all(tables, events, as_of or _today())
     return marts.control_totals(tables)
 
 
-def refresh(spark: SparkSession, warehouse: str, loaded_since: datetime) -> DataFrame:
-    """Bring the activity marts and the user lifetimes up to date with recently loaded history."""
+def refresh(
+    spark: SparkSession, warehouse: str, loaded_since: datetime, as_of: date | None = None
+) -> DataFrame:
+    """Bring all six marts and the user lifetimes up to date with recently loaded history."""
     tables = Warehouse(spark, warehouse)
     history = tables.history.read()
-    is_new = F.col("ingestion_timestamp") >= instant(loaded_since)
-    marts.refresh(tables, history, history.where(is_new))
+    new = history.where(F.col("ingestion_timestamp") >= instant(loaded_since))
+    marts.refresh_all(tables, marts.dates_of(new), as_of or _today())
     LifetimeTable(Place(spark, warehouse) / "user_lifetimes").merge(history)
     return marts.daily_totals(tables)
 
 
+def compact(
+    spark: SparkSession, warehouse: str, file_bytes: int = compaction.DEFAULT_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files in each date of the history table."""
+    return compaction.compact(Warehouse(spark, warehouse).history, file_bytes)
+
+
+def dump(spark: SparkSession, warehouse: str, target: str, today: date | None = None) -> DataFrame:
+    """Write the warehouse's definitions and rows to text files."""
+    if not Place(spark, warehouse).exists():
+        raise FileNotFoundError(f"There is nothing at {warehouse}")
+    return backup.dump(Warehouse(spark, warehouse), Place(spark, target), today)
+
+
+def restore(
+    spark: SparkSession, source: str, warehouse: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Make a new warehouse from a dump."""
+    return backup.restore(Place(spark, source), Warehouse(spark, warehouse, database))
+
+
 def totals(
     spark: SparkSession,
     topics: str,
@@ -152,9 +205,10 @@ def totals(
     state: str,
     every: timedelta | None = None,
     redis: str | None = None,
+    batch_limit: int | None = None,
 ) -> dict[str, DataFrame]:
     """Keep the dashboard's five keys current with totals since the earliest message."""
-    messages = open_topics(spark, topics).subscribe()
+    messages = open_topics(spark, topics).subscribe(batch_limit)
     consumer = LiveTotals(messages, _snapshot(spark, snapshot, redis), Place(spark, state))
     consumer.run(every)
     return {"messages": consumer.intake_report(), "types": consumer.type_report()}
@@ -177,13 +231,25 @@ def windows(
 
 
 def follow(
-    spark: SparkSession, job: str, topics: str, state: str, every: timedelta | None = None
-) -> DataFrame:
-    """Run one live job on the topics, such as revenue, volume_alarms or cart_alerts."""
+    spark: SparkSession,
+    job: str,
+    topics: str,
+    state: str,
+    every: timedelta | None = None,
+    batch_limit: int | None = None,
+    delay: timedelta | None = None,
+) -> dict[str, DataFrame]:
+    """Run one live job on the topics, such as revenue, volume_alarms or cart_alerts.
+
+    ``delay`` is how long a job whose rows are final waits for stragglers.
+    """
     if job not in FEED_JOBS:
         raise ValueError(f"There is no job {job!r}; choose from {', '.join(FEED_JOBS)}")
-    feed = as_feed(open_topics(spark, topics).subscribe())
-    return FEED_JOBS[job](feed, Place(spark, state)).drain(every)
+    feed = as_feed(open_topics(spark, topics).subscribe(batch_limit))
+    options = {} if delay is None else {"delay": delay}
+    if not options.keys() <= inspect.signature(FEED_JOBS[job]).parameters.keys():
+        raise ValueError(f"The job {job} takes rows of any age and has no delay")
+    return _drained(FEED_JOBS[job](feed, Place(spark, state), **options), every)
 
 
 def record(
@@ -192,14 +258,17 @@ def record(
     state: str,
     every: timedelta | None = None,
     jdbc: str | None = None,
-) -> DataFrame:
+    batch_limit: int | None = None,
+    delay: timedelta = CLOSING_DELAY,
+) -> dict[str, DataFrame]:
     """Store each finished minute's metrics, in the job's folder or in a database.
 
-    A minute is finished once later traffic has arrived.
+    A minute is finished once traffic from ``delay`` after its end has arrived.
     """
     sink = JdbcMetricTable(spark, jdbc) if jdbc else None
-    feed = as_feed(open_topics(spark, topics).subscribe())
-    return closing_job(feed, metrics.metric_rows(), Place(spark, state), sink=sink).drain(every)
+    feed = as_feed(open_topics(spark, topics).subscribe(batch_limit))
+    job = closing_job(feed, metrics.metric_rows(), Place(spark, state), delay=delay, sink=sink)
+    return _drained(job, every)
 
 
 def watch(spark: SparkSession, topics: str, state: str, every: timedelta | None = None) -> None:
@@ -230,5 +299,16 @@ def serve(
     return service.report()
 
 
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
+def _drained(job: StreamJob, every: timedelta | None) -> dict[str, DataFrame]:
+    tables = {"result": job.drain(every)}
+    if late := job.side_outputs.get("late_arrivals"):
+        tables["late arrivals"] = late().agg(F.count("*").alias("rows"))
+    return tables
+
+
 def _snapshot(spark: SparkSession, path: str, redis: str | None = None) -> Snapshot:
     return Snapshot(Place(spark, path), RedisMirror.connect(redis) if redis else None)

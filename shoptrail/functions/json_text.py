@@ -40,6 +40,19 @@ def parse_whole(text: Column, kind: T.DataType) -> Column:
     return using(parsed, unwrap)
 
 
+def quote_fractions(text: Column, names: Iterable[str]) -> Column:
+    """JSON text in which numbers with a fraction or an exponent are strings, under these names.
+
+    The parser would pass them through a double, which changes their digits. A name that is spelt
+    with escapes counts as one of the names. Broken text stays broken.
+    """
+    name = "|".join([*sorted(names), r"(?:\w*+\\u00\w\w)++\w*+"])
+    number = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+    # The look-ahead spares trying every name at quotes that no number follows.
+    pattern = rf'("(?=[\w\\]++"\s*+:\s*+-?\d++[.eE])(?:{name})"\s*+:\s*+)({number})'
+    return F.regexp_replace(text, pattern, '$1"$2"')
+
+
 def text_fields(names: Iterable[str]) -> T.StructType:
     """A struct that takes any JSON value under each name, so no field can spoil another."""
     return record(**dict.fromkeys(names, TEXT))
@@ -53,7 +66,8 @@ def parse_number(text: Column, kind: T.DataType) -> Column:
     """
     number = F.when(text.rlike(_NUMBER), text)
     if isinstance(kind, T.IntegralType):
-        return F.regexp_replace(number, r"\.0*\s*\z", "").try_cast(kind)
+        exact = number.try_cast("decimal(38, 18)")
+        return using(exact, lambda value: F.when(value % 1 == 0, value.try_cast(kind)))
     return number.try_cast(kind)
 
 

@@ -17,7 +17,7 @@ from shoptrail.functions.events import (
     or_unknown,
 )
 from shoptrail.operators import sequences
-from shoptrail.operators.deliveries import first_deliveries
+from shoptrail.operators.deliveries import few_first_deliveries
 from shoptrail.operators.ranking import share_of_total
 from shoptrail.operators.selection import having, of_type
 from shoptrail.operators.sequences import Sequences
@@ -34,7 +34,7 @@ def cart_values(feed: DataFrame) -> DataFrame:
     Every add is a line of its own, and removals are not subtracted.
     """
     has_report = F.col("cart_value").isNotNull()
-    events = first_deliveries(
+    events = few_first_deliveries(
         feed,
         ["session_id", "delivery_id", "event_type", "product_price", "quantity", "cart_value"],
         F.col("session_id").isNotNull() & (is_type(ADD_TO_CART) | has_report),
@@ -59,7 +59,7 @@ def abandoned_carts(feed: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFram
     purchase is also shown to the period before its own, each period judges its last add, and the
     last period with an add speaks for the session. Adds and purchases are never paired.
     """
-    events = first_deliveries(
+    events = few_first_deliveries(
         feed,
         ["session_id", "ts", "delivery_id", "event_type", "user_id", "product_price", "quantity"],
         F.col("ts").isNotNull()
@@ -118,7 +118,7 @@ def checkout_losses(feed: DataFrame) -> DataFrame:
     its last ``session_end`` names.
     """
     order = ("ts", "delivery_id")
-    events = first_deliveries(
+    events = few_first_deliveries(
         feed,
         ["session_id", *order, "event_type", "shipping_method", "cart_value", "abandonment_stage"],
         is_filled("session_id") & is_type(CHECKOUT_START, PURCHASE, SESSION_END),

@@ -10,7 +10,7 @@ from shoptrail.functions.clock import HOUR, SECOND, micros, micros_between, utc_
 from shoptrail.operators import sequences
 from shoptrail.operators.selection import having
 from shoptrail.operators.sequences import Sequences
-from shoptrail.runtime import durable
+from shoptrail.runtime import durable, fits_broadcast
 from shoptrail.schemas import EVENT
 
 _SHOWN_COLUMNS = (
@@ -46,6 +46,29 @@ def first_deliveries(
     return having(firsts, "event").select("event.*")
 
 
+def few_first_deliveries(feed: DataFrame, columns: Sequence[str], where: Column) -> DataFrame:
+    """``first_deliveries`` for a filter that only a small part of the feed meets.
+
+    The filter reaches the scan, and only its candidates are sorted. They are confirmed against each
+    event's lowest delivery id, from two columns of the feed. If the candidates' hashes are few
+    enough to broadcast, the ids of all other events are not even shuffled.
+    """
+    deliveries = having(feed, "event_id")
+    candidates = deliveries.where(where)
+    hashes = candidates.select(F.xxhash64("event_id").alias("hash"))
+    if fits_broadcast(hashes):
+        is_candidate = F.xxhash64("event_id") == F.col("hash")
+        deliveries = deliveries.join(F.broadcast(hashes), is_candidate, "left_semi")
+    lowest = deliveries.groupBy("event_id").agg(F.min("delivery_id").alias("lowest"))
+    firsts = candidates.groupBy("event_id").agg(
+        F.min("delivery_id").alias("own"),
+        F.min_by(F.struct(*columns), "delivery_id").alias("event"),
+    )
+    # An equality would become a second join key, and both sides would be shuffled again.
+    confirmed = firsts.hint("shuffle_hash").join(lowest, "event_id").where("own <= lowest")
+    return confirmed.select("event.*")
+
+
 def delivery_conflicts(feed: DataFrame) -> DataFrame:
     """Each event's first delivery, how often it came, and whether any repeat said otherwise.
 

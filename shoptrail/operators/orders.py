@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import money_sum
 from shoptrail.functions.events import is_type, line_value
 from shoptrail.functions.text import order_number
-from shoptrail.operators.deliveries import first_deliveries
+from shoptrail.operators.deliveries import few_first_deliveries
 from shoptrail.operators.selection import having, of_type
 from shoptrail.operators.skew import lookup
 from shoptrail.runtime import durable
@@ -33,10 +33,10 @@ class Pricing:
         return {"subtotal": subtotal, "tax": tax, "shipping": shipping, "total_amount": total}
 
 
-def order_lines(feed: DataFrame) -> DataFrame:
-    """One row per line of every purchase, numbered from 1, with the values as they were sent."""
-    purchases = first_deliveries(
-        feed, ["event_id", "order_id", "user_id", "ts", "items"], is_type(PURCHASE)
+def order_lines(feed: DataFrame, where: Column | bool = True) -> DataFrame:
+    """One row per line of each purchase that meets ``where``, numbered from 1, as it was sent."""
+    purchases = few_first_deliveries(
+        feed, ["event_id", "order_id", "user_id", "ts", "items"], is_type(PURCHASE) & where
     )
     return purchases.select("*", F.posexplode("items").alias("place", "line")).select(
         "event_id",
@@ -55,11 +55,12 @@ def order_lines(feed: DataFrame) -> DataFrame:
 def assemble_orders(feed: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
     """The cart of each session that reached checkout, as one nested and priced order.
 
-    Adds without a price or quantity are left out. Only carts that become an order are gathered.
+    Adds without a price or quantity are left out. Only carts that become an order are gathered,
+    each task joining and collecting its own share of a busy session.
     """
     is_line = is_type(ADD_TO_CART) & line_value("product_price", "quantity").isNotNull()
     product = ["product_id", "product_name", "product_price", "quantity"]
-    events = first_deliveries(
+    events = few_first_deliveries(
         feed,
         ["session_id", "ts", "delivery_id", "event_type", *product],
         F.col("session_id").isNotNull() & (is_line | is_type(CHECKOUT_START)),
@@ -72,10 +73,10 @@ def assemble_orders(feed: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
         line_value("product_price", "quantity").alias("subtotal"),
     )
     in_order = F.struct(F.col("ts").isNull(), "ts", "delivery_id", line.alias("line"))
+    events = durable(events)
     checkouts = of_type(events, CHECKOUT_START).select("session_id").distinct()
     return (
-        of_type(events, ADD_TO_CART)
-        .join(checkouts, "session_id", "left_semi")
+        lookup(of_type(events, ADD_TO_CART), checkouts, ["session_id"], "left_semi")
         .groupBy("session_id")
         .agg(
             order_number("session_id").alias("order_id"),
@@ -93,7 +94,7 @@ def audit_prices(feed: DataFrame, pricing: Pricing = Pricing()) -> DataFrame:
     that an earlier purchase already used.
     """
     expected = pricing.amounts(F.col("lines_total"))
-    purchases = first_deliveries(
+    purchases = few_first_deliveries(
         feed, ["event_id", "delivery_id", "order_id", "items", *expected], is_type(PURCHASE)
     )
     lines_total = F.aggregate(

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_sum, rounded_percent, rounded_ratio, sum_or_zero
 from shoptrail.functions.clock import HOUR, SECOND, period_start, utc_date
 from shoptrail.functions.columns import named
 from shoptrail.functions.events import count_of, is_type, on_type, revenue
-from shoptrail.operators.deliveries import first_deliveries
+from shoptrail.operators.deliveries import few_first_deliveries, first_deliveries
 from shoptrail.operators.ranking import best_first, rank_within
 from shoptrail.operators.selection import of_type, through_date, with_product
 from shoptrail.operators.sessions import EVENT_ORDER
@@ -26,10 +26,13 @@ _PRODUCT_TYPES = (PRODUCT_VIEW, ADD_TO_CART, PURCHASE)
 _PRODUCT_COLUMNS = ("product_id", "product_name", "product_category", "order_id", "items")
 
 
-def product_events(feed: DataFrame) -> DataFrame:
+def product_events(feed: DataFrame, only: Column | None = None) -> DataFrame:
     """What the product marts need of a feed: each timed view, cart add and purchase, once."""
     is_used = F.col("ts").isNotNull() & is_type(*_PRODUCT_TYPES)
-    return first_deliveries(feed, ["ts", "event_type", "user_id", *_PRODUCT_COLUMNS], is_used)
+    columns = ["delivery_id", "ts", "event_type", "user_id", *_PRODUCT_COLUMNS]
+    if only is None:
+        return first_deliveries(feed, columns, is_used)
+    return few_first_deliveries(feed, columns, is_used & only)
 
 
 def complete_events(feed: DataFrame) -> DataFrame:
@@ -134,27 +137,29 @@ def user_cohorts(events: DataFrame, as_of: date, active_days: int = 30) -> DataF
     )
 
 
+def product_touches(events: DataFrame) -> DataFrame:
+    """One row per view, cart add and purchased ``line`` that names a product."""
+    is_sale = is_type(PURCHASE)
+    rows = of_type(events, *_PRODUCT_TYPES)
+    lines = rows.withColumn("line", F.explode_outer(on_type(PURCHASE, "items")))
+    product = {
+        name: F.when(is_sale, F.col("line")[name]).otherwise(F.col(name))
+        for name in ("product_id", "product_name")
+    }
+    return with_product(lines.withColumns(product))
+
+
 def product_days(events: DataFrame) -> DataFrame:
     """Views, cart adds and sales per day and product: the common base of both product marts.
 
     A purchase names its products only in its lines, so sales are credited through those.
     """
     is_sale = is_type(PURCHASE)
-    touches = (
-        of_type(events, *_PRODUCT_TYPES)
-        .withColumn("line", F.explode_outer(on_type(PURCHASE, "items")))
-        .withColumns(
-            {
-                name: F.when(is_sale, F.col("line")[name]).otherwise(F.col(name))
-                for name in ("product_id", "product_name")
-            }
-        )
-    )
     # A viewer or an order is one "party"; folding per party makes both distinct counts plain ones.
     party = F.coalesce(on_type(PRODUCT_VIEW, "user_id"), on_type(PURCHASE, "order_id"))
     day = utc_date("ts").alias("metric_date")
     parties = (
-        with_product(touches)
+        product_touches(events)
         .groupBy(day, "product_id", "event_type", party.alias("party"))
         .agg(
             F.max("product_name").alias("name"),

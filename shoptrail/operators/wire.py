@@ -12,7 +12,13 @@ from pyspark.sql import types as T
 from shoptrail.functions.clock import format_iso, parse_iso
 from shoptrail.functions.columns import ColumnOrName, as_column, using
 from shoptrail.functions.events import filled, is_type
-from shoptrail.functions.json_text import STRICT, parse_number, parse_whole, text_fields
+from shoptrail.functions.json_text import (
+    STRICT,
+    parse_number,
+    parse_whole,
+    quote_fractions,
+    text_fields,
+)
 from shoptrail.schemas import (
     ADD_TO_CART,
     EVENT,
@@ -45,7 +51,7 @@ def with_wire_object(rows: DataFrame, payload: str, columns: Iterable[str]) -> D
     """
     shape = record(**{wire_name(name): _untyped(EVENT[name].dataType) for name in columns})
     parsed = _parse_object(F.col("wire_text"), shape)
-    texts = rows.withColumn("wire_text", utf8_text(payload))
+    texts = rows.withColumn("wire_text", quote_fractions(utf8_text(payload), _field_names(EVENT)))
     return texts.select(*rows.columns, F.explode_outer(F.array(parsed)).alias("wire"))
 
 
@@ -70,16 +76,10 @@ def decode_events(rows: DataFrame, payload: str, columns: Sequence[str] = EVENT.
 def as_feed(messages: DataFrame, columns: Sequence[str] = EVENT.names) -> DataFrame:
     """The decodable messages of a subscription as a feed, arriving at the broker's time.
 
-    A delivery is numbered by its producer's sequence. Messages of other producers are numbered by
-    their millisecond, with 20 bits of their place in the log to tell those of one apart.
+    A delivery is numbered by its position in the log, whichever producer sent it.
     """
-    place = F.pmod(F.hash("topic", "msg_partition") + F.col("msg_offset"), F.lit(1 << 20))
-    number = F.coalesce("sequence", F.shiftleft(F.unix_millis("broker_ts"), 20) + place)
-    return (
-        decode_events(messages, "msg_value", columns)
-        .where("decoded")
-        .select(number.alias("delivery_id"), F.col("broker_ts").alias("arrived_at"), *columns)
-    )
+    origin = F.col("position").alias("delivery_id"), F.col("broker_ts").alias("arrived_at")
+    return decode_events(messages, "msg_value", columns).where("decoded").select(*origin, *columns)
 
 
 def encoded_event() -> Column:
@@ -106,6 +106,16 @@ def route_events(events: DataFrame) -> DataFrame:
     return events.withColumns({"topic": topic, "msg_key": filled(key).cast("binary")})
 
 
+def _field_names(kind: T.DataType) -> set[str]:
+    match kind:
+        case T.StructType():
+            nested = (name for field in kind for name in _field_names(field.dataType))
+            return {*kind.names, *nested}
+        case T.ArrayType():
+            return _field_names(kind.elementType)
+    return set()
+
+
 def _untyped(kind: T.DataType) -> T.DataType:
     match kind:
         case T.StructType():

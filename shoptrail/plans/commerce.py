@@ -3,7 +3,9 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import DAY, instant
 from shoptrail.operators import affinity, carts, orders, products
 from shoptrail.plans.common import TODAY
 from shoptrail.sources.datasets import read_feed, read_history, read_products
@@ -58,4 +60,6 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """For how many days each product's stock will last at the past week's rate of sales."""
-    return products.stock_cover(order_lines(spark, data_dir), read_products(spark, data_dir), as_of)
+    in_week = F.col("ts").between(instant(as_of - 6 * DAY), instant(as_of + DAY))
+    lines = orders.order_lines(read_feed(spark, data_dir), in_week)
+    return products.stock_cover(lines, read_products(spark, data_dir), as_of, days=7)

@@ -39,20 +39,16 @@ def replay_feed(
     folder: Place,
     columns: Sequence[str] = DELIVERY.names,
     order: Sequence[str] = feeds.FEED_ORDER,
-    finish: bool = False,
-) -> DataFrame:
-    """Columns of the stored feed as a stream, by default in order of arrival."""
+) -> feeds.Replay:
+    """Columns of the stored feed, by default in order of arrival."""
     table = Place(folder.spark, table_path(data_dir, "shop_events"))
-    schema = narrowed(DELIVERY, *columns, *order)
-    return feeds.replay(table, schema, order, folder / "input", finish)
+    return feeds.Replay(table, narrowed(DELIVERY, *columns, *order), order, folder / "input")
 
 
-def replay_messages(data_dir: str, folder: Place, min_batch_bytes: int = 0) -> DataFrame:
-    """The stored log of the topics as a stream in the order in which the broker received it."""
+def replay_messages(data_dir: str, folder: Place, batch_bytes: int | None = None) -> feeds.Replay:
+    """The stored log of the topics, in the order in which the broker received it."""
     table = Place(folder.spark, table_path(data_dir, "topic_messages"))
-    return feeds.replay(
-        table, MESSAGE, feeds.BROKER_ORDER, folder / "input", min_batch_bytes=min_batch_bytes
-    )
+    return feeds.Replay(table, MESSAGE, feeds.BROKER_ORDER, folder / "input", batch_bytes)
 
 
 def file_reports(folder: Place, **reports: DataFrame) -> None:

@@ -3,19 +3,27 @@
 import uuid
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import instant, utc_date
+from shoptrail.functions.clock import HOUR, instant, period_start, utc_date
 from shoptrail.operators import rollups, shoppers
-from shoptrail.plans.common import START_OF_TODAY, TODAY, output_folder
-from shoptrail.runtime import durable
+from shoptrail.plans.common import (
+    START_OF_TODAY,
+    TODAY,
+    file_reports,
+    output_folder,
+    replay_messages,
+)
+from shoptrail.runtime import broadcast_if_small, durable
 from shoptrail.schemas import USER
 from shoptrail.sources.datasets import read_feed, read_history, read_users
-from shoptrail.sources.tables import ParquetTable
-from shoptrail.warehouse import marts
+from shoptrail.sources.storage import Place
+from shoptrail.sources.tables import ParquetTable, write_once
+from shoptrail.streaming import loading
+from shoptrail.warehouse import backup, compaction, marts
 from shoptrail.warehouse.catalog import Warehouse
-from shoptrail.warehouse.history import adopt
+from shoptrail.warehouse.history import adopt, with_event_date
 from shoptrail.warehouse.lifetimes import LifetimeTable
 
 
@@ -102,11 +110,83 @@ def refresh_marts_after_load(
     is_new = F.col("ingestion_timestamp") >= instant(loaded_since)
     marts.store(warehouse, marts.activity_marts(history.where(~is_new)))
     marts.refresh(warehouse, history, history.where(is_new))
-    change = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
-    changes = history.groupBy(utc_date("ts").alias("metric_date")).agg(
-        change.otherwise("kept").alias("change")
+    return _changes(history, is_new).join(marts.daily_totals(warehouse), "metric_date", "right")
+
+
+def refresh_product_marts(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    arrived_since: datetime = START_OF_TODAY,
+) -> DataFrame:
+    """Build the product marts from the older feed, apply its newest stretch, and read them back."""
+    warehouse, feed = _warehouse(spark, location), read_feed(spark, data_dir)
+    first_new = F.min(F.when(F.col("arrived_at") >= instant(arrived_since), F.col("delivery_id")))
+    (cut,) = feed.agg(F.coalesce(first_new, F.max("delivery_id") + 1, F.lit(0))).first()
+    events, is_new = durable(rollups.product_events(feed)), F.col("delivery_id") >= cut
+    marts.store(warehouse, marts.product_marts(events.where(~is_new)))
+    marts.refresh_products(warehouse, feed, cut)
+
+    key = ["metric_date", "product_id"]
+    figures = ("unique_viewers", "total_views", "cart_adds", "purchases", "units_sold")
+    return (
+        warehouse.table("daily_product_metrics")
+        .read()
+        .join(warehouse.table("top_products_daily").read().select(*key, "rank"), key, "left")
+        .join(_changes(rollups.product_touches(events), is_new), "metric_date")
+        .select(*key, "change", *figures, "total_revenue", "rank")
+    )
+
+
+def topics_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    as_of: date = TODAY,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Load the topics into a warehouse of the history, refresh its marts, and sum up each date."""
+    folder = output_folder(spark, location, "topics-to-marts")
+    warehouse = Warehouse(spark, folder.path)
+    adopt(warehouse.history, read_history(spark, data_dir))
+    marts.catch_up(warehouse, as_of)
+    replay = replay_messages(data_dir, folder, batch_bytes)
+    job = loading.load_job(replay.stream(), warehouse.history, folder / "load")
+    file_reports(folder, messages=replay.run(job.drain))
+    marts.catch_up(warehouse, as_of)
+    return marts.daily_overview(warehouse)
+
+
+def compact_history(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    file_bytes: int = compaction.DEFAULT_FILE_BYTES,
+) -> DataFrame:
+    """Store the history as hourly loads leave it, compact it, and add file counts to its rows."""
+    history = _warehouse(spark, location).history
+    _store_as_hourly_loads(history, read_history(spark, data_dir))
+    report = compaction.compact(history, file_bytes)
+    rows = history.read().join(broadcast_if_small(report), "event_date")
+    return rows.select(*history.schema.names, *report.columns[1:])
+
+
+def backup_and_restore_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = TODAY
+) -> DataFrame:
+    """Fill a warehouse, dump it to text, restore it elsewhere, and return the restored history."""
+    folder = output_folder(spark, location, "backup")
+    source, copy = (
+        Warehouse(spark, (folder / name).path, f"shoptrail_{uuid.uuid4().hex}")
+        for name in ("source", "restored")
     )
-    return changes.join(marts.daily_totals(warehouse), "metric_date", "right")
+    if not backup.is_dump(folder / "dump"):
+        adopt(source.history, read_history(spark, data_dir))
+        marts.catch_up(source, as_of)
+        source.set_up(as_of)
+        file_reports(folder, dumped=backup.dump(source, folder / "dump", as_of))
+    file_reports(folder, restored=backup.restore(folder / "dump", copy))
+    return copy.history.read().drop("event_date")
 
 
 def upsert_user_lifetimes(
@@ -145,3 +225,21 @@ def _fill(mart: str, rows: DataFrame, location: str | None) -> DataFrame:
     table = _warehouse(rows.sparkSession, location).table(mart)
     table.replace(rows)
     return table.read()
+
+
+def _changes(events: DataFrame, is_new: Column) -> DataFrame:
+    change = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
+    by_date = events.groupBy(utc_date("ts").alias("metric_date"))
+    return by_date.agg(change.otherwise("kept").alias("change"))
+
+
+def _store_as_hourly_loads(history: ParquetTable, rows: DataFrame) -> None:
+    """Add the rows that the table lacks, in files that mix neither dates nor hours of loading."""
+    loads = Place(history.place.spark, f"{history.place.path}_loads")
+    hour = F.unix_seconds(period_start("ingestion_timestamp", HOUR))
+    new = with_event_date(rows).join(history.read(), "event_id", "left_anti")
+    by_load = new.withColumn("hour", hour).hint("rebalance", "event_date", "hour")
+    write_once(by_load, loads, "event_date", "hour")
+    for file in loads.files():
+        *_, day, load, name = file.split("/")
+        Place(loads.spark, file).move_to(history.place / day / f"{load.replace('=', '-')}-{name}")

@@ -1,7 +1,6 @@
 """The live path to the dashboard: consumers of the topics, their snapshot, and reads of it."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +14,11 @@ from shoptrail.plans.common import (
     replay_messages,
     watch_table,
 )
-from shoptrail.sources.datasets import read_messages, read_table
+from shoptrail.schemas import METRIC_PREFIX
+from shoptrail.sources.datasets import read_table
 from shoptrail.streaming.jobs import await_all
-from shoptrail.streaming.live import LiveTotals, LiveWindows
-from shoptrail.streaming.monitor import ProgressMonitor
+from shoptrail.streaming.live import LiveThroughput, LiveTotals, LiveWindows
+from shoptrail.streaming.monitor import ProgressMonitor, StoredLogExtents
 from shoptrail.streaming.snapshot import Snapshot, as_numbers
 
 REFRESH_INTERVAL = 2 * SECOND
@@ -43,13 +43,15 @@ def live_totals_snapshot(
 def live_window_snapshot(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Run the windowed metrics on the topics, and list the newest value of each."""
+    """Run the windowed metrics on the topics, and list the newest users, sales and top list."""
     folder = output_folder(spark, location, "live-windows")
     snapshot = Snapshot(folder / "snapshot")
-    metrics = LiveWindows(replay_messages(data_dir, folder), snapshot, folder)
-    metrics.run()
+    replay = replay_messages(data_dir, folder)
+    metrics = LiveWindows(replay.stream(), snapshot, folder)
+    replay.run(metrics.run)
     file_reports(folder, types=metrics.type_counts())
-    return as_numbers(snapshot.read()).select(
+    entries = snapshot.read().where(F.col("metric_key") != METRIC_PREFIX + "events_per_second")
+    return as_numbers(entries).select(
         "metric_key",
         F.coalesce("rank", F.lit(1)).alias("rank"),
         F.col("id").alias("product_id"),
@@ -59,17 +61,33 @@ def live_window_snapshot(
     )
 
 
+def publish_window_throughput(
+    spark: SparkSession, data_dir: str, location: str | None = None, batch_bytes: int | None = None
+) -> DataFrame:
+    """Publish ten-second throughput to the snapshot, and say when each value is shown."""
+    folder = output_folder(spark, location, "throughput")
+    replay = replay_messages(data_dir, folder, batch_bytes)
+    snapshot = Snapshot(folder / "snapshot")
+    throughput = LiveThroughput(replay.stream(), snapshot, folder / "throughput")
+    replay.run(throughput.job.drain)
+    return throughput.timeline()
+
+
 def stream_progress_monitor(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Run the windowed metrics under the monitor: rates, state, late rows and lag per batch."""
     folder = output_folder(spark, location, "monitor")
-    monitor = ProgressMonitor(folder / "progress", partial(read_messages, spark, data_dir))
-    messages = monitor.watch(replay_messages(data_dir, folder))
-    metrics = LiveWindows(messages, Snapshot(folder / "snapshot"), folder)
-    with monitor.running(metrics.jobs) as queries:
-        while not await_all(queries, patience=5 * SECOND):
-            monitor.record(queries)
+    replay = replay_messages(data_dir, folder)
+    monitor = ProgressMonitor(folder / "progress", StoredLogExtents(replay.table))
+    metrics = LiveWindows(monitor.watch(replay.stream()), Snapshot(folder / "snapshot"), folder)
+
+    def drain() -> None:
+        with monitor.running(metrics.jobs) as queries:
+            while not await_all(queries, patience=5 * SECOND):
+                monitor.record(queries)
+
+    replay.run(drain)
     return monitor.read()
 
 

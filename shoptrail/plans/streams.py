@@ -1,18 +1,24 @@
 """The streaming jobs, each run over the stored feed from its first arrival to its last.
 
-Each names the columns that it needs, so that putting a large feed in order moves no others.
+Each names the columns that it needs, so that putting a large feed in order moves no others. Run
+again in the same location, each takes up the files that have landed since.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import MINUTE, SECOND
 from shoptrail.operators.carts import DEFAULT_WAIT
-from shoptrail.plans.common import output_folder, replay_feed, watch_table
+from shoptrail.plans.common import file_reports, output_folder, replay_feed, watch_table
+from shoptrail.schemas import DELIVERY
 from shoptrail.sources.datasets import read_users
+from shoptrail.sources.feeds import FEED_ORDER
 from shoptrail.streaming import dedup, event_time, metrics, sessions, trends, windows
+from shoptrail.streaming.jobs import StreamJob
 
 _CART_COLUMNS = ("session_id", "event_type", "product_id", "product_price", "quantity")
 
@@ -60,24 +66,24 @@ def stream_volume_anomalies(
     high: int = 10_000,
 ) -> DataFrame:
     """One alarm for each finished minute with too few or too many events."""
-    return _closing(spark, data_dir, location, metrics.volume_alarms(low, high), ["user_id"])
+    job = partial(windows.closing_job, metric=metrics.volume_alarms(low, high))
+    return _replay(spark, data_dir, location, job, ["user_id"])
 
 
 def stream_metric_history(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The per-minute metrics, stored as rows of time, name and value."""
-    columns = ["event_type", "user_id", "total_amount"]
-    return _closing(spark, data_dir, location, metrics.metric_rows(), columns)
+    job = partial(windows.history_job, metric=metrics.metric_rows(), keys=["metric_name"])
+    return _replay(spark, data_dir, location, job, ["event_type", "user_id", "total_amount"])
 
 
 def stream_trending_products(
     spark: SparkSession, data_dir: str, location: str | None = None, n: int = 10
 ) -> DataFrame:
     """The most viewed products of the last five minutes, every minute."""
-    folder = output_folder(spark, location, "trending")
-    feed = replay_feed(data_dir, folder, ["event_type", "product_id", "product_name"], finish=True)
-    return trends.trending_job(feed, folder, n).drain()
+    job = partial(trends.trending_job, n=n)
+    return _replay(spark, data_dir, location, job, ["event_type", "product_id", "product_name"])
 
 
 def stream_segment_revenue(
@@ -93,26 +99,21 @@ def stream_approx_active_users(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Estimated distinct users of the last 24 hours, every hour."""
-    folder = output_folder(spark, location, "reach")
-    feed = replay_feed(data_dir, folder, ["user_id"], finish=True)
-    return trends.approx_users_job(feed, folder).drain()
+    return _replay(spark, data_dir, location, trends.approx_users_job, ["user_id"])
 
 
 def stream_event_time_windows(
     spark: SparkSession, data_dir: str, location: str | None = None, grace: timedelta = 10 * SECOND
 ) -> DataFrame:
     """Counts per minute of event time, with events later than ``grace`` set aside."""
-    folder = output_folder(spark, location, "event-time")
-    return event_time.event_time_job(replay_feed(data_dir, folder), folder, grace=grace).drain()
+    return _replay(spark, data_dir, location, partial(event_time.event_time_job, grace=grace))
 
 
 def stream_dedup_events(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """The deliveries whose event had not arrived in the seven days before."""
-    folder = output_folder(spark, location, "dedup")
-    passed = dedup.dedup_job(replay_feed(data_dir, folder), folder).drain()
-    return passed.select(
+    return _replay(spark, data_dir, location, dedup.dedup_job).select(
         "delivery_id", "event_id", "arrived_at", "ts", "event_type", "user_id", "total_amount"
     )
 
@@ -121,26 +122,22 @@ def stream_session_summaries(
     spark: SparkSession, data_dir: str, location: str | None = None, quiet: timedelta = 30 * MINUTE
 ) -> DataFrame:
     """A summary of each session, made once it has been ``quiet`` for a while."""
-    folder = output_folder(spark, location, "sessions")
     columns = ["session_id", "user_id", "ts", "event_type", "reason"]
-    feed = replay_feed(data_dir, folder, columns, finish=True)
-    return sessions.summaries_job(feed, folder, quiet).drain()
+    return _replay(spark, data_dir, location, partial(sessions.summaries_job, quiet=quiet), columns)
 
 
 def stream_abandoned_cart_alerts(
     spark: SparkSession, data_dir: str, location: str | None = None, wait: timedelta = DEFAULT_WAIT
 ) -> DataFrame:
     """An alert for each cart add that no purchase follows in time."""
-    folder = output_folder(spark, location, "cart-alerts")
-    feed = replay_feed(data_dir, folder, [*_CART_COLUMNS, "user_id"], finish=True)
-    return sessions.cart_alerts_job(feed, folder, wait).drain()
+    job = partial(sessions.cart_alerts_job, wait=wait)
+    return _replay(spark, data_dir, location, job, [*_CART_COLUMNS, "user_id"])
 
 
 def stream_open_carts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """What lies in each cart after all adds, removals and purchases."""
-    folder = output_folder(spark, location, "open-carts")
-    feed = replay_feed(data_dir, folder, [*_CART_COLUMNS, "event_id"], order=["delivery_id"])
-    return sessions.open_carts_job(feed, folder).drain()
+    columns = [*_CART_COLUMNS, "event_id"]
+    return _replay(spark, data_dir, location, sessions.open_carts_job, columns, ["delivery_id"])
 
 
 def _updating(
@@ -150,17 +147,24 @@ def _updating(
     metric: windows.WindowMetric,
     columns: list[str],
 ) -> DataFrame:
-    folder = output_folder(spark, location, "windows")
-    return windows.updating_job(replay_feed(data_dir, folder, columns), metric, folder).drain()
+    return _replay(spark, data_dir, location, partial(windows.updating_job, metric=metric), columns)
 
 
-def _closing(
+def _replay(
     spark: SparkSession,
     data_dir: str,
     location: str | None,
-    metric: windows.WindowMetric,
-    columns: list[str],
+    build: Callable[..., StreamJob],
+    columns: Sequence[str] = DELIVERY.names,
+    order: Sequence[str] = FEED_ORDER,
 ) -> DataFrame:
-    folder = output_folder(spark, location, "windows")
-    feed = replay_feed(data_dir, folder, columns, finish=True)
-    return windows.closing_job(feed, metric, folder).drain()
+    """Run a job over the feed, and return its result as if the feed ended here."""
+    folder = output_folder(spark, location, "stream")
+    replay = replay_feed(data_dir, folder, columns, order)
+    job = build(replay.stream(), folder=folder)
+    result = replay.run(job.drain)
+    if "settled" not in job.side_outputs:
+        return result
+    late = job.side_outputs["late_arrivals"]().agg(F.count("*").alias("rows"))
+    file_reports(folder, late_arrivals=late)
+    return job.side_outputs["settled"]()

@@ -1,6 +1,7 @@
 """JSON Lines event files: one wire event per line, read in the order of file names and lines."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from shoptrail.runtime import (
     session_settings,
 )
 from shoptrail.schemas import EVENT
-from shoptrail.sources.feeds import as_pattern, batch_bytes, date_in_name_order
+from shoptrail.sources.feeds import as_pattern, batch_bytes, file_reader
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import write_once
 
+_MARK = "\N{BYTE ORDER MARK}"
+_ROW_IDS_PER_PARTITION = 1 << 33
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, blank or broken ones too, as line_id, file_name and line."""
-    return number_lines(_with_origin(spark.read.text(path)))
+
+def read_lines(spark: SparkSession, path: str | list[str], after: int = 0) -> DataFrame:
+    """Every line, blank or broken ones too, as line_id (above ``after``), file_name and line."""
+    return _number_lines(_with_origin(spark.read.text(path)), after)
 
 
 def read_events(spark: SparkSession, path: str, columns: Sequence[str] = EVENT.names) -> DataFrame:
@@ -31,31 +35,30 @@ def read_events(spark: SparkSession, path: str, columns: Sequence[str] = EVENT.n
     return decode_events(spark.read.text(path), "value", columns).where("decoded").select(*columns)
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of files as they land. Pass each batch to ``number_lines``.
-
-    Spark fills bounded batches with the oldest files first. Files whose ages do not follow their
-    names are therefore taken in one batch, which keeps their lines in order.
-    """
-    files, reader = Place(spark, path), spark.readStream
-    if files.is_dated_in_name_order():
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-    return _with_origin(reader.text(as_pattern(files)))
+def stream_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` of files as they land. Their content is not read."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = file_reader(spark).load(as_pattern(Place(spark, path)), "binaryFile", schema)
+    return files.select("path", "length")
 
 
-def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Number freshly scanned lines from ``after + 1``, by file name and then by place in the file.
+def in_portions(files: DataFrame, known: Container[str]) -> list[list[str]]:
+    """A batch of ``stream_files`` by name, in lists of at most ``spark.shoptrail.batchBytes``.
 
-    Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the size of all earlier blocks, so the text itself is never sorted or shuffled.
+    A larger file is a list of its own. For a name that looks like a pattern, Spark lists the whole
+    folder again, so repeats and the ``known`` files of earlier portions are left out.
     """
-    block = ["file_name", "file_path", "block_start"]
-    scanned = durable(lines.withColumn("scan_no", F.monotonically_increasing_id()))
-    last_line_id = F.sum(F.count("*")).over(Window.orderBy(*block)) + after
-    shifts = durable(scanned.groupBy(*block).agg((last_line_id - F.max("scan_no")).alias("shift")))
-    return scanned.join(broadcast_if_small(shifts), block).select(
-        (F.col("scan_no") + F.col("shift")).alias("line_id"), "file_name", "line"
-    )
+    sizes = {re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path): size for path, size in files.collect()}
+    portions, limit, room = [], batch_bytes(files.sparkSession), -1
+    for path in sorted(sizes, key=lambda path: path.split("/")[::-1]):
+        if path in known:
+            continue
+        if sizes[path] > room:
+            portions.append([])
+            room = limit
+        portions[-1].append(path)
+        room -= sizes[path]
+    return portions
 
 
 def export_events(events: DataFrame, location: str) -> str:
@@ -72,9 +75,11 @@ def export_events(events: DataFrame, location: str) -> str:
 def restore_files(archive: DataFrame, folder: Place) -> str:
     """Write a table of lines out as files that read in ``line_id`` order, and return their path."""
     ranges = archive.repartitionByRange(parallelism(folder.spark), "line_id")
-    lines = ranges.sortWithinPartitions("line_id").select("line")
-    if write_once(lines, folder, file_format="text") and folder.keeps_file_times():
-        date_in_name_order(folder)
+    is_first = (F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0).alias("is_first")
+    lines = ranges.sortWithinPartitions("line_id").select("line", is_first)
+    # Readers skip one byte-order mark at the start of a file, so a line's own needs another.
+    guard = F.when(F.col("is_first") & F.col("line").startswith(_MARK), _MARK)
+    write_once(lines.select(F.concat_ws("", guard, "line")), folder, file_format="text")
     return folder.path
 
 
@@ -88,6 +93,21 @@ def as_archived(rows: DataFrame, archive: DataFrame) -> DataFrame:
     return numbered.hint("merge").join(restored, "line_no").drop("line_no")
 
 
+def _number_lines(lines: DataFrame, after: int) -> DataFrame:
+    """Number freshly scanned lines from ``after + 1``, by file name and then by place in the file.
+
+    Large files are read in blocks by many tasks. A line's number is its place in its block plus
+    the size of all earlier blocks, so the text itself is never sorted or shuffled.
+    """
+    block = ["file_name", "file_path", "block_start"]
+    scanned = durable(lines.withColumn("scan_no", F.monotonically_increasing_id()))
+    last_line_id = F.sum(F.count("*")).over(Window.orderBy(*block)) + after
+    shifts = durable(scanned.groupBy(*block).agg((last_line_id - F.max("scan_no")).alias("shift")))
+    return scanned.join(broadcast_if_small(shifts), block).select(
+        (F.col("scan_no") + F.col("shift")).alias("line_id"), "file_name", "line"
+    )
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line"),

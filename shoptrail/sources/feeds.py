@@ -1,25 +1,21 @@
 """Stored tables read as streams: a live folder as it fills, or history replayed in order."""
 
-import logging
 import math
 import re
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from shoptrail.functions.clock import instant
 from shoptrail.runtime import parallelism
-from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import write_once
+from shoptrail.sources.storage import Journal, Place
+from shoptrail.sources.tables import is_complete, write_once
 
-log = logging.getLogger(__name__)
-
-# A row that arrives at this time is no event. It says that the feed is over, which finishes
-# every window, session and wait that is still open.
-END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
+Result = TypeVar("Result")
 
 FEED_ORDER = ("arrived_at", "delivery_id")
 BROKER_ORDER = ("broker_ts", "topic", "msg_partition", "msg_offset")
@@ -46,58 +42,82 @@ def as_pattern(files: Place) -> str:
     return parent + slash + "{" + name.replace(",", "\\,") + "}"
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams that, unlike Spark's default, also takes files with old dates."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def watch_folder(folder: Place, schema: T.StructType) -> DataFrame:
     """The rows of Parquet files as they land, oldest file first, in bounded micro-batches."""
-    return _file_stream(folder, schema, maxBytesPerTrigger=batch_bytes(folder.spark))
-
-
-def replay(
-    table: Place,
-    schema: T.StructType,
-    order: Sequence[str],
-    staging: Place,
-    finish: bool = False,
-    min_batch_bytes: int = 0,
-) -> DataFrame:
-    """A stored table as a stream of bounded micro-batches, none overtaking an earlier one.
-
-    A table that fits in one batch is streamed from where it lies. Of a larger one, the columns in
-    ``schema`` are first cut into ranges of ``order`` under ``staging``; replaying with the same
-    staging folder reuses them. With ``finish``, the stream ends with the ``END_OF_FEED`` row, on
-    the first column of the order.
+    reader = file_reader(folder.spark).option("maxBytesPerTrigger", batch_bytes(folder.spark))
+    return reader.schema(schema).parquet(as_pattern(folder))
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A stored table, which may gain files, as a stream of bounded micro-batches in ``order``.
+
+    Each run cuts the files that no earlier run has seen into ranges under ``staging``, and shows
+    the stream one range at a time. Neither the table's size nor the times of files play a part,
+    and settings may change between runs. Files that land later come after all earlier ones.
     """
-    spark = table.spark
-    batches = math.ceil(table.size() / max(batch_bytes(spark), min_batch_bytes))
-    if batches > 1 and not staging.keeps_file_times():
-        log.warning("Files under %s cannot be put in order; replaying in one batch", staging.path)
-        batches = 1
-    ranges, ending = staging / "1-ranges", staging / "2-ending"
-    if finish:
-        write_once(spark.range(0, 1, 1, 1).select(instant(END_OF_FEED).alias(order[0])), ending)
-    if batches <= 1:
-        stream = _file_stream(table, schema)
-        return stream.unionByName(_file_stream(ending, schema)) if finish else stream
-
-    # Parquet files can be split, so a range need only be small enough to keep all tasks writing.
-    per_batch = math.ceil(parallelism(spark) / batches)
-    # The split that a row came from breaks ties, so a mass of equal rows does not fill one range.
-    rows = spark.read.schema(schema).parquet(table.path).withColumn("split", F.spark_partition_id())
-    write_once(rows.repartitionByRange(batches * per_batch, *order, "split").drop("split"), ranges)
-    date_in_name_order(ranges, ending)
-    return _file_stream(staging / "?-*", schema, maxFilesPerTrigger=per_batch)
-
-
-def date_in_name_order(*folders: Place) -> None:
-    """Set the times of freshly written files so that a file stream takes them by name."""
-    files = [folder / name for folder in folders for name in folder.names()]
-    for second, file in enumerate(files, start=1):
-        file.set_modified_ms(second * 1000)
-
-
-def without_ending(feed: DataFrame, clock: str = "arrived_at") -> DataFrame:
-    """The feed's real rows."""
-    return feed.where(F.col(clock) < instant(END_OF_FEED))
-
-
-def _file_stream(files: Place, schema: T.StructType, **options: int) -> DataFrame:
-    return files.spark.readStream.schema(schema).options(**options).parquet(as_pattern(files))
+
+    table: Place
+    schema: T.StructType
+    order: Sequence[str]
+    staging: Place
+    batch_limit: int | None = None
+
+    def stream(self) -> DataFrame:
+        """The stream, which gets its rows while ``run`` lasts."""
+        released = (self.staging / "released").make_folder()
+        reader = file_reader(self.table.spark).schema(self.schema)
+        return reader.option("recursiveFileLookup", "true").parquet(released.path)
+
+    def run(self, drain: Callable[[], Result]) -> Result:
+        """Call ``drain`` once for each batch, and return what it gave last.
+
+        It must run every job on the stream to the end of what is there.
+        """
+        waiting, released = self._stage(), self.staging / "released"
+        if not waiting or released.names():
+            result = drain()
+        for name, batch in waiting.items():
+            batch.move_to(released / name)
+            result = drain()
+        return result
+
+    def _stage(self) -> dict[str, Place]:
+        """Cut new files into batches, and list the batches that are not yet released."""
+        if not self.table.exists():
+            raise FileNotFoundError(f"There is nothing at {self.table.path}")
+        journal, files = Journal(self.staging / "loads"), self.table.files()
+        loads = journal.notes()
+        for load in loads:
+            for file, size in load["files"].items():
+                if files.pop(file, size) != size:
+                    raise ValueError(f"{file} has changed since it was replayed; add new files")
+        if files:
+            limit = self.batch_limit or batch_bytes(self.table.spark)
+            loads.append({"files": files, "batches": math.ceil(sum(files.values()) / limit) or 1})
+            journal.append(loads[-1])
+
+        waiting = {}
+        for number, load in enumerate(loads):
+            folder = self.staging / "staged" / str(number)
+            if not is_complete(folder):
+                self._cut(load["files"], load["batches"], folder)
+            for name in folder.names():
+                waiting[name.replace("range=", f"{number}-")] = folder / name
+        return waiting
+
+    def _cut(self, files: dict[str, int], batches: int, folder: Place) -> None:
+        reader = self.table.spark.read.schema(self.schema)
+        if self.table.absolute() not in files:
+            reader = reader.option("basePath", self.table.path)
+        per_batch = math.ceil(sum(files.values()) / batches / _BYTES_PER_TASK) or 1
+        # The split that a row came from breaks ties, so a mass of equal rows does not fill a range.
+        rows = reader.parquet(*files).withColumn("split", F.spark_partition_id())
+        ranges = rows.repartitionByRange(batches * per_batch, *self.order, "split")
+        batch = F.format_string("%08d", F.floor(F.spark_partition_id() / per_batch))
+        write_once(ranges.select(*self.schema.names, batch.alias("range")), folder, "range")

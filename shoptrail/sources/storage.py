@@ -3,8 +3,10 @@
 They go through Hadoop, so a path may name any store that the cluster can read.
 """
 
+import json
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -49,18 +51,19 @@ class Place:
         system, path = self._hadoop()
         return system.getFileStatus(path).getModificationTime()
 
-    def set_modified_ms(self, moment: int) -> None:
-        """Set the time of the last change."""
+    def files(self) -> dict[str, int]:
+        """The address and size of this file, or of every data file below this folder."""
         system, path = self._hadoop()
-        system.setTimes(path, moment, -1)
-
-    def is_dated_in_name_order(self) -> bool:
-        """Whether this is a folder in which every file is newer than the one named before it."""
-        system, path = self._hadoop()
-        if not system.isDirectory(path):
-            return False
-        times = ((self / name).modified_ms() for name in self.names())
-        return all(earlier < later for earlier, later in pairwise(times))
+        found = {}
+        for status in system.listStatus(path) if system.exists(path) else ():
+            address = status.getPath().toString()
+            if address.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                found |= Place(self.spark, address).files()
+            else:
+                found[address] = status.getLen()
+        return found
 
     def is_mounted(self) -> bool:
         """Whether this lies on a mounted file system, such as a local disk or NFS."""
@@ -72,13 +75,35 @@ class Place:
         system, path = self._hadoop()
         return system.makeQualified(path).toString()
 
-    def keeps_file_times(self) -> bool:
-        """Whether files in this folder keep a time that is set. Most object stores ignore it."""
-        probe = self / "_clock"
-        system, path = probe._hadoop()
-        system.createNewFile(path)
-        probe.set_modified_ms(1000)
-        return probe.modified_ms() == 1000
+    def move_to(self, target: Self) -> None:
+        """Give it a name that is not yet taken. On a real file system this is one step."""
+        system, path = self._hadoop()
+        _, destination = target._hadoop()
+        system.mkdirs(destination.getParent())
+        if target.exists() or not system.rename(path, destination):
+            raise FileExistsError(f"{self.path} cannot be moved to {target.path}")
+
+    def read_note(self) -> dict:
+        """What ``write_note`` stored here."""
+        system, path = self._hadoop()
+        stream = system.open(path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_note(self, note: dict) -> dict:
+        """Store a small JSON file, whole or not at all, and return it. An earlier one stands."""
+        if not self.exists():
+            draft = Place(self.spark, self.path.rpartition("/")[0]) / f"_{uuid.uuid4().hex}"
+            system, path = draft._hadoop()
+            stream = system.create(path)
+            try:
+                stream.write(json.dumps(note, indent=1).encode())
+            finally:
+                stream.close()
+            draft.move_to(self)
+        return self.read_note()
 
     def remove(self) -> None:
         """Delete it with all that is below. Only for what the caller itself has just written."""
@@ -88,3 +113,35 @@ class Place:
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Notes that a job leaves for its later runs, numbered from 0. They never change."""
+
+    place: Place
+
+    def __len__(self) -> int:
+        beyond = 1
+        while self._file(beyond - 1).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda number: not self._file(number).exists())
+
+    def append(self, note: dict) -> int:
+        """Add a note and return its number."""
+        number = len(self)
+        if self._file(number).write_note(note) != note:
+            raise FileExistsError(f"Another job is writing to {self.place.path}")
+        return number
+
+    def last(self) -> dict:
+        """The newest note; empty if there is none."""
+        size = len(self)
+        return self._file(size - 1).read_note() if size else {}
+
+    def notes(self, start: int = 0) -> list[dict]:
+        """The notes from a number on."""
+        return [self._file(number).read_note() for number in range(start, len(self))]
+
+    def _file(self, number: int) -> Place:
+        return self.place / f"{number}.json"

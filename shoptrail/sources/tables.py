@@ -1,8 +1,10 @@
 """Parquet tables that jobs write to. Repeating a write never doubles rows."""
 
+import json
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +25,27 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def small_table(spark: SparkSession, schema: T.StructType, rows: list[dict]) -> DataFrame:
+    """A few rows of a report as a DataFrame, made without starting Python on an executor."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(schema))
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
+
+
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
 
+def is_complete(folder: Place) -> bool:
+    """Whether ``write_once`` has finished this folder."""
+    return (folder / _COMPLETE).exists()
+
+
 def write_once(
     rows: DataFrame, target: Place, *partition_by: str, file_format: str = "parquet"
 ) -> bool:
     """Write a folder unless an earlier attempt completed it, and say whether this one did."""
-    if (target / _COMPLETE).exists():
+    if is_complete(target):
         return False
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.option("partitionOverwriteMode", "static").mode("overwrite")
@@ -81,6 +94,16 @@ class ParquetTable:
         """Replace the dates on which these rows fall, and leave all others as they are."""
         self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
+    def replace_dates_in_files(self, rows: DataFrame, files: Mapping[str, int]) -> None:
+        """``replace_dates`` for a table with a date column, in at most so many files per date."""
+        counts = F.create_map(*(F.lit(part) for item in files.items() for part in item))
+        file = F.pmod(F.xxhash64(*self.sorted_by), counts[F.col(self.dated_by).cast("string")])
+        dealt = conform(rows, self.schema).repartition(sum(files.values()), self.dated_by, file)
+        writer = dealt.sortWithinPartitions(self.dated_by, *self.sorted_by).write
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        writer.parquet(self.place.path, "overwrite", self.dated_by)
+        self._refresh_catalog()
+
     def register(self) -> None:
         """Create the catalog entry if it is absent, and let it see whatever is already stored."""
         spark = self.place.spark
@@ -140,10 +163,12 @@ class BatchLog:
         """Store the rows of one batch."""
         _write_batch(rows.select(*self.schema.names), self.place / f"batch_id={batch_id}")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        folder = self.place / f"batch_id={batch_id}"
-        return self.place.spark.read.schema(self.schema).parquet(folder.path)
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        """The rows of these stored batches."""
+        if not batch_ids:
+            return no_rows(self.place.spark, self.schema)
+        folders = ((self.place / f"batch_id={batch_id}").path for batch_id in batch_ids)
+        return self.place.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before one."""
@@ -222,7 +247,7 @@ class KeyedTable:
         live = []
         for name in reversed(self.place.names()):
             is_earlier = before is None or _step_number(name) < before
-            if is_earlier and (self.place / name / _COMPLETE).exists():
+            if is_earlier and is_complete(self.place / name):
                 live.append(name)
                 if name.endswith("whole"):
                     break
@@ -238,5 +263,40 @@ class KeyedTable:
             self._written_here.popleft().remove()
 
 
+@dataclass(frozen=True)
+class PeriodLog:
+    """A ``BatchLog`` that knows which batches hold each value of its ``period`` column.
+
+    A micro-batch thereby reads only the few earlier ones that share its periods, however long the
+    log is, and a row that is weeks late still finds all that it has to be merged with.
+    """
+
+    place: Place
+    schema: T.StructType
+    period: str
+
+    @cached_property
+    def _log(self) -> BatchLog:
+        return BatchLog(self.place / "rows", self.schema)
+
+    @cached_property
+    def _index(self) -> KeyedTable:
+        schema = combined([self.schema[self.period]], record(batch=LONG))
+        return KeyedTable(self.place / "index", schema, schema.names)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of one batch, and return them as stored."""
+        self._log.append(rows, batch_id)
+        stored = self._log.read_batches(batch_id)
+        entries = stored.select(self.period).distinct().withColumn("batch", F.lit(batch_id))
+        self._index.upsert(entries, batch_id)
+        return stored
+
+    def read(self, before: int | None, periods: DataFrame) -> DataFrame:
+        """All rows of those earlier batches that hold any of the periods."""
+        entries = self._index.read(before, among=periods.select(self.period))
+        return self._log.read_batches(*entries.agg(F.collect_set("batch")).first()[0])
+
+
 def _step_number(folder_name: str) -> int:
     return int(folder_name.partition("-")[0])

@@ -2,19 +2,29 @@
 
 Both kinds take rows of topic, msg_key, msg_value and sequence, the producer's own running number,
 and hand consumers the same columns with the partition, offset and time that the log gave them.
+``position`` orders messages over all topics and producers.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators import sequences
+from shoptrail.operators.sequences import Sequences
 from shoptrail.schemas import LONG, MESSAGE, TEXT, TOPIC_PARTITIONS, combined, record
-from shoptrail.sources.storage import Place
+from shoptrail.sources.feeds import batch_bytes
+from shoptrail.sources.storage import Journal, Place
 from shoptrail.sources.tables import write_once
 
-RECEIVED = combined(MESSAGE, record(sequence=LONG))
+RECEIVED = combined(MESSAGE, record(sequence=LONG, position=LONG))
+
+# The first and the last offset of each topic partition.
+Extents = dict[tuple[str, int], tuple[int, int]]
+
+_MESSAGE_BYTES = 512
 
 # Producer settings under which the broker keeps each key's order and drops a resent message.
 KAFKA_PRODUCER_OPTIONS = {
@@ -30,10 +40,13 @@ class Topics(Protocol):
     """Somewhere to send messages and to receive them from."""
 
     def send(self, messages: DataFrame, batch_name: str) -> None:
-        """Append one batch of messages, each key's in the order of their sequence."""
+        """Append one batch of messages, each key's in the order of their sequence.
+
+        They are read more than once, so make them ``durable`` first if they are costly.
+        """
 
     def subscribe(self, batch_limit: int | None = None, newcomer: Place | None = None) -> DataFrame:
-        """All four topics as one stream.
+        """All four topics as one stream, by default in batches of ``spark.shoptrail.batchBytes``.
 
         It starts at the earliest message. A consumer that gives its own folder as ``newcomer``
         skips what was there when it first joined, though never what came while it was stopped.
@@ -44,29 +57,50 @@ class Topics(Protocol):
 class FolderTopics:
     """Topics as Parquet folders. A batch is stored once, so a resumed producer repeats nothing.
 
-    A message's offset is its sequence, and ``batch_limit`` counts files.
+    A batch first claims its offsets, so they rise over all producers, and is shown to consumers
+    only when it is complete. Messages that bring a ``broker_ts`` keep it. ``batch_limit`` counts
+    files.
     """
 
     place: Place
 
     def send(self, messages: DataFrame, batch_name: str) -> None:
         """Append one batch of messages, unless a batch of that name is already there."""
-        partitions = F.create_map(*(F.lit(x) for item in TOPIC_PARTITIONS.items() for x in item))
+        target = self.place / f"batch={batch_name}"
+        if target.exists():
+            return
+        if "broker_ts" not in messages.columns:
+            messages = messages.withColumn("broker_ts", F.current_timestamp())
         spread = F.when(F.col("msg_key").isNull(), F.col("sequence")).otherwise(F.hash("msg_key"))
-        logged = messages.withColumns(
-            {
-                "msg_partition": F.pmod(spread, partitions[F.col("topic")]).cast("int"),
-                "msg_offset": F.col("sequence"),
-                "broker_ts": F.current_timestamp(),
-            }
+        partition = F.pmod(spread, _choose(TOPIC_PARTITIONS, F.col("topic"))).cast("int")
+        routed = messages.select(
+            *("topic", "broker_ts", "msg_key", "msg_value", "sequence"),
+            partition.alias("msg_partition"),
+            F.concat_ws("/", "topic", partition).alias("lane"),
         )
-        write_once(logged.select(*RECEIVED.names), self.place / f"batch={batch_name}", "topic")
+        next_offsets, shift = self._claim(routed)
+        numbered = Sequences.of(routed, ["lane"], ["sequence"]).through(place=sequences.count())
+        places = {
+            "msg_offset": _choose(next_offsets, F.col("lane")) + F.col("place") - 1,
+            "position": F.col("sequence") + shift,
+        }
+        draft = self.place / "_drafts" / uuid.uuid4().hex
+        write_once(numbered.rows.withColumns(places).select(*RECEIVED.names), draft, "topic")
+        draft.move_to(target)
+
+    def extents(self) -> Extents:
+        """The offsets that are taken so far, known without reading a message."""
+        offsets = self._claims.last().get("offsets", {})
+        lanes = ((*lane.rsplit("/", 1), size) for lane, size in offsets.items())
+        return {(topic, int(number)): (0, size - 1) for topic, number, size in lanes}
 
     def subscribe(self, batch_limit: int | None = None, newcomer: Place | None = None) -> DataFrame:
         """All four topics as one stream."""
         reader = self.place.spark.readStream.schema(_FOLDER_LAYOUT)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
+        else:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.place.spark))
         messages = reader.parquet(self.place.make_folder().path).select(*RECEIVED.names)
         if newcomer is None:
             return messages
@@ -78,6 +112,29 @@ class FolderTopics:
         reader = self.place.spark.read.schema(_FOLDER_LAYOUT)
         return reader.parquet(self.place.make_folder().path).select(*RECEIVED.names)
 
+    @property
+    def _claims(self) -> Journal:
+        return Journal(self.place / "_claims")
+
+    def _claim(self, routed: DataFrame) -> tuple[dict[str, int], int]:
+        """Each partition's first free offset, and what turns a sequence into a position."""
+        lanes = routed.groupBy("lane").agg(F.count("*"), F.min("sequence"), F.max("sequence"))
+        lanes = lanes.toDF("name", "size", "first", "last").collect()
+        taken = {"offsets": {}, "position": 0} | self._claims.last()
+        starts = {lane.name: taken["offsets"].get(lane.name, 0) for lane in lanes}
+        shift = taken["position"] + 1 - min((lane.first for lane in lanes), default=1)
+        if lanes:
+            ends = {lane.name: starts[lane.name] + lane.size for lane in lanes}
+            position = max(lane.last for lane in lanes) + shift
+            claim = {"offsets": taken["offsets"] | ends, "position": position}
+            self._claims.append(claim | {"by": uuid.uuid4().hex})
+        return starts, shift
+
+
+def _choose(numbers: dict[str, int], key: Column) -> Column:
+    entries = F.create_map(*(F.lit(part) for item in numbers.items() for part in item))
+    return entries.cast("map<string, long>")[key]
+
 
 # Columns that live in folder names come last, in the order in which the folders nest.
 _FOLDER_LAYOUT = combined(
@@ -110,15 +167,14 @@ class KafkaTopics:
 
     def consumer_options(self, batch_limit: int | None, newcomer: Place | None) -> dict[str, str]:
         """Options of the Kafka source. A checkpoint, once there, overrides the starting offsets."""
-        options = {
+        by_size = max(1, batch_bytes(self.spark) // _MESSAGE_BYTES)
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(TOPIC_PARTITIONS),
             "startingOffsets": "earliest" if newcomer is None else "latest",
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(batch_limit or by_size),
         }
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
-        return options
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
@@ -140,7 +196,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
     lane = F.when(F.col("msg_key").isNull(), F.col("sequence"))
     return (
-        messages.repartition("topic", "msg_key", lane)
+        messages.repartition("msg_key", lane)
         .sortWithinPartitions("sequence")
         .select(
             "topic",
@@ -152,8 +208,14 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Records of the Kafka source as messages. Other producers' messages have no sequence."""
+    """Records of the Kafka source as messages. Other producers' messages have no sequence.
+
+    A broker has no order across partitions but time, so a position is the millisecond with 20 bits
+    that tell its messages apart.
+    """
     header = F.get(F.filter("headers", lambda found: found["key"] == "sequence"), 0)
+    sequence = header["value"].cast("string").try_cast(LONG)
+    place = F.coalesce(sequence, F.hash("topic", "partition") + F.col("offset"))
     return records.select(
         "topic",
         F.col("partition").alias("msg_partition"),
@@ -161,5 +223,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_ts"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        header["value"].cast("string").try_cast(LONG).alias("sequence"),
+        sequence.alias("sequence"),
+        (F.shiftleft(F.unix_millis("timestamp"), 20) + F.pmod(place, 1 << 20)).alias("position"),
     )

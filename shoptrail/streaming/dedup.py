@@ -5,11 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import HOUR, interval_text, shifted
-from shoptrail.sources.feeds import without_ending
+from shoptrail.functions.clock import HOUR, interval_text, period_start, shifted
+from shoptrail.operators import sequences
+from shoptrail.operators.selection import having
+from shoptrail.operators.sequences import Sequences
+from shoptrail.runtime import broadcast_if_small, durable
+from shoptrail.sources.feeds import FEED_ORDER
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog
 from shoptrail.streaming.jobs import UPDATING_DELAY, StreamJob, on_arrival_clock, stamped
+from shoptrail.streaming.lateness import ArrivalClock
 
 TOPIC_RETENTION = 168 * HOUR
 
@@ -23,35 +28,56 @@ def dedup_job(
     """Append every delivery whose event id had not arrived within ``memory`` before it.
 
     A repeat that is dropped still renews the memory of its id. Deliveries without an event id all
-    pass. The state holds only ids and times; payloads travel beside it and meet the decision in
-    the same batch, so nothing is delayed.
+    pass. The state holds only ids and times and names the few ids that came more than once; the
+    payloads of all others pass without being grouped. What does not pass goes to ``repeats``.
+
+    A delivery that is more than ``delay`` late is beyond the state, and passes unless the output
+    holds its event. If an earlier copy comes after a later one has passed, ``settled`` swaps them.
     """
-    payloads = without_ending(feed).select(
-        *_identity(), "arrived_at", F.struct(*feed.columns).alias("row")
-    )
-    decisions = _passing(on_arrival_clock(feed, delay), memory)
-    stream = decisions.withColumn("passes", F.lit(True)).unionByName(
-        payloads, allowMissingColumns=True
-    )
+    contested = _contested(on_arrival_clock(feed, delay), memory)
+    payloads = feed.select(F.struct(*feed.columns).alias("row"))
+    stream = contested.unionByName(payloads, allowMissingColumns=True)
+    clock = ArrivalClock(feed, folder, timedelta(0))
     output = BatchLog(folder / "events", feed.schema)
+    repeats = BatchLog(folder / "repeats", feed.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy(*decisions.columns).agg(
-            F.min_by("row", "row.delivery_id").alias("row"), F.bool_or("passes").alias("passes")
-        )
-        output.append(arrivals.where("passes").select("row.*"), batch_id)
+        batch = durable(batch)
+        rows = having(batch, "row").select("row.*")
+        tick = clock.advance(rows, batch_id)
+        is_beyond_state = tick.was_closed(shifted("arrived_at", delay))
+        keys = {"identity": _identity(), "period": period_start("arrived_at", memory)}
+        verdicts = broadcast_if_small(durable(having(batch, "period").drop("row")))
+        judged = rows.withColumns(keys).join(verdicts, list(keys), "left")
+        is_doubtful = F.col("deliveries").isNotNull() | is_beyond_state
+        doubtful = durable(judged.where(is_doubtful))
+
+        winners = doubtful.where(~is_beyond_state & (F.col("arrived_at") == F.col("passes_at")))
+        if tick.has_late_rows and not doubtful.where(is_beyond_state).isEmpty():
+            passed = output.read(before=batch_id).select(_identity().alias("identity"))
+            unseen = doubtful.where(is_beyond_state).join(passed, "identity", "left_anti")
+            winners = winners.unionByName(_passing(durable(unseen), memory))
+        first = F.min_by(F.struct(*feed.columns), F.struct(*FEED_ORDER)).alias("row")
+        winners = durable(winners.groupBy(*keys).agg(first).select("row.*"))
+        repeats.append(doubtful.join(winners, "delivery_id", "left_anti"), batch_id)
+        output.append(judged.where(~is_doubtful).select(*feed.columns).union(winners), batch_id)
 
-    return StreamJob(folder, stream, "update", write, output.read)
+    def settled() -> DataFrame:
+        if not clock.has_late_rows():
+            return output.read()
+        return _passing(output.read().union(repeats.read()), memory)
 
+    side_outputs = clock.side_outputs(settled) | {"repeats": repeats.read}
+    return StreamJob(folder, stream, "update", write, output.read, side_outputs)
 
-def _identity() -> list[Column]:
+
+def _identity() -> Column:
     """A delivery without an event id repeats only itself."""
-    own_id = F.when(F.isnull("event_id"), F.col("delivery_id"))
-    return [F.col("event_id"), own_id.alias("stand_in_id")]
+    return F.coalesce(F.concat(F.lit("e"), "event_id"), F.col("delivery_id").cast("string"))
 
 
-def _passing(arrivals: DataFrame, memory: timedelta) -> DataFrame:
-    """The identity and time of each arrival that passes, in the batch in which it comes.
+def _contested(arrivals: DataFrame, memory: timedelta) -> DataFrame:
+    """The ids of a batch that have come more than once, and when their passing delivery came.
 
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy, and would forget sooner or
     later depending on where batches end. Instead time is cut into periods as long as the memory.
@@ -61,18 +87,24 @@ def _passing(arrivals: DataFrame, memory: timedelta) -> DataFrame:
     arrived_at = F.col("arrived_at")
     two_periods = F.window(arrived_at, interval_text(2 * memory), interval_text(memory))
     is_current = arrived_at >= shifted("window.start", memory)
-    first_batch = F.min(F.when(is_current, F.col("batch_stamp")))
-    periods = (
+    first_at = F.min(F.when(is_current, arrived_at))
+    is_new = F.min(F.when(is_current, F.col("batch_stamp"))) == F.max("batch_stamp")
+    is_remembered = first_at <= shifted(F.max(F.when(~is_current, arrived_at)), memory)
+    passes_at = F.when(is_new & ~is_remembered.eqNullSafe(True), first_at)
+    return (
         stamped(arrivals)
-        .select("*", two_periods)
-        .groupBy("window", *_identity())
-        .agg(
-            F.min(F.when(is_current, arrived_at)).alias("first_at"),
-            F.max(F.when(~is_current, arrived_at)).alias("last_before"),
-            (first_batch == F.max("batch_stamp")).alias("is_new"),
-        )
-    )
-    is_remembered = (F.col("first_at") <= shifted("last_before", memory)).eqNullSafe(True)
-    return periods.where(F.col("is_new") & ~is_remembered).select(
-        "event_id", "stand_in_id", F.col("first_at").alias("arrived_at")
+        .select("batch_stamp", arrived_at, _identity().alias("identity"), two_periods)
+        .groupBy("window", "identity")
+        .agg(passes_at.alias("passes_at"), F.count("*").alias("deliveries"))
+        .where(F.col("deliveries") > 1)
+        .withColumn("period", shifted("window.start", memory))
+        .drop("window")
     )
+
+
+def _passing(deliveries: DataFrame, memory: timedelta) -> DataFrame:
+    """The same rule over stored deliveries."""
+    in_order = Sequences.of(deliveries.withColumn("id", _identity()), ["id"], FEED_ORDER)
+    rows = in_order.before(previous=sequences.maximum("arrived_at")).rows
+    is_repeat = (F.col("arrived_at") <= shifted("previous", memory)).eqNullSafe(True)
+    return rows.where(~is_repeat).select(*deliveries.columns)

@@ -10,66 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import or_zero
-from shoptrail.functions.clock import MINUTE, SECOND, interval_text, period_start, shifted
+from shoptrail.functions.clock import MINUTE, SECOND, period_start, shifted
 from shoptrail.functions.events import purchase_amount
-from shoptrail.operators.selection import having
 from shoptrail.schemas import TOTAL
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog, KeyedTable
-from shoptrail.streaming.jobs import UPDATING_DELAY, StreamJob, computed_once, on_arrival_clock
-from shoptrail.streaming.windows import WindowMetric
+from shoptrail.sources.tables import BatchLog
+from shoptrail.streaming.jobs import StreamJob
+from shoptrail.streaming.windows import WindowMetric, WindowTotals
 
 
 def event_time_job(
-    feed: DataFrame,
-    folder: Place,
-    length: timedelta = MINUTE,
-    grace: timedelta = 10 * SECOND,
-    delay: timedelta = UPDATING_DELAY,
+    feed: DataFrame, folder: Place, length: timedelta = MINUTE, grace: timedelta = 10 * SECOND
 ) -> StreamJob:
     """Events, users and revenue per window of ``ts``, from rows that arrive within ``grace`` of it.
 
-    Later rows are only counted, and kept whole in the side output ``late_events``. Spark follows
-    the slower of two watermarks, so the one on arrivals decides when a window's state is freed.
+    Later rows are only counted, and kept whole in the side output ``late_events``. The order in
+    which rows reach the job plays no part.
     """
-    metric = WindowMetric(
-        length,
-        {"on_time_events": F.lit(1), "revenue": purchase_amount()},
-        {"active_users": F.col("user_id")},
-    )
-    closes_at = shifted(period_start("ts", length), length + grace)
-    on_time = (
-        feed.where(F.col("arrived_at") <= closes_at)
-        .withColumn("closes_at", closes_at)
-        .withWatermark("closes_at", interval_text(delay))
-    )
-    late = (
-        on_arrival_clock(feed, delay)
-        .where(F.col("arrived_at") > closes_at)
-        .select(closes_at.alias("closes_at"), F.struct(*feed.columns).alias("late_row"))
-    )
-    additions = metric.tally_by(on_time, "closes_at").where("is_new")
-    stream = additions.unionByName(late, allowMissingColumns=True)
-
-    def per_window(rows: DataFrame) -> DataFrame:
-        start = shifted("closes_at", -(length + grace)).alias("window_start")
-        return rows.groupBy(start).agg(*metric.totals(), F.count("late_row").alias("late_events"))
-
-    windows = KeyedTable(folder / "windows", per_window(stream).schema, ["window_start"])
+    is_late = F.col("arrived_at") > shifted(period_start("ts", length), length + grace)
+    sums = {
+        "on_time_events": (~is_late).cast("int"),
+        "late_events": is_late.cast("int"),
+        "revenue": F.when(~is_late, purchase_amount()),
+    }
+
+    def report(totals: DataFrame) -> DataFrame:
+        counts = ("on_time_events", "late_events", "active_users")
+        revenue = or_zero("revenue").cast(TOTAL).alias("revenue")
+        return totals.select("window_start", *counts, revenue)
+
+    users = {"active_users": F.when(~is_late, F.col("user_id"))}
+    totals = WindowTotals(feed, WindowMetric(length, sums, users, report=report), folder, "ts")
     late_events = BatchLog(folder / "late_events", feed.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        late_events.append(having(batch, "late_row").select("late_row.*"), batch_id)
-        windows.add(per_window(batch), batch_id)
-
-    def result() -> DataFrame:
-        return windows.read().select(
-            "window_start",
-            or_zero("on_time_events").alias("on_time_events"),
-            "late_events",
-            "active_users",
-            or_zero("revenue").cast(TOTAL).alias("revenue"),
-        )
+        late_events.append(batch.where(is_late), batch_id)
+        totals.add(batch, batch_id)
 
-    side_outputs = {"late_events": late_events.read}
-    return StreamJob(folder, stream, "update", computed_once(write), result, side_outputs)
+    return StreamJob(folder, feed, "append", write, totals.read, {"late_events": late_events.read})

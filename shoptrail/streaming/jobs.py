@@ -13,14 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.functions.clock import HOUR, SECOND, interval_text
 from shoptrail.runtime import WIDE_ROW_TUNING, durable, parallelism, session_settings
-from shoptrail.sources.feeds import without_ending
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog, BatchSink
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# How far a row may trail the newest arrival. Where results wait for it, it has to be short.
-# Where they are updated at once, a long allowance costs only state.
+# How far a row may trail the newest arrival and still take the ordinary path. Where results wait
+# for it, it has to be short. Where they are updated at once, a long allowance costs only state.
 CLOSING_DELAY = 10 * SECOND
 UPDATING_DELAY = 2 * HOUR
 
@@ -40,6 +38,9 @@ class StreamJob:
     The checkpoint and the outputs lie together in ``folder``. Building the same job on the same
     folder again carries on where it stopped. A stateful stream commits its state as its rows are
     read, so ``write_batch`` has to read them all, and just once; ``computed_once`` sees to that.
+
+    A job whose written rows are final has two side outputs: ``settled`` is what it would return if
+    the stream ended now and no row had been late, and ``late_arrivals`` holds the rows that were.
     """
 
     folder: Place
@@ -118,13 +119,13 @@ def print_stream(
 
 
 def on_arrival_clock(feed: DataFrame, delay: timedelta, clock: str = "arrived_at") -> DataFrame:
-    """The feed's real rows under a watermark that trails the newest arrival by ``delay``.
+    """The feed under a watermark that trails the newest arrival by ``delay``.
 
     Spark would push later filters below the watermark, and a job that looks only at purchases
     would then see time stand still between them. Nothing is pushed below an observation.
     """
     watched = feed.withWatermark(clock, interval_text(delay))
-    return without_ending(watched.observe("arrivals", F.count("*").alias("rows")), clock)
+    return watched.observe("arrivals", F.count("*").alias("rows"))
 
 
 def stamped(stream: DataFrame) -> DataFrame:
@@ -152,12 +153,6 @@ def computed_once(write_batch: BatchWriter) -> BatchWriter:
     return write
 
 
-def appending_job(stream: DataFrame, folder: Place, sink: BatchSink | None = None) -> StreamJob:
-    """Append each batch of final rows to ``sink``, by default a table in the job's folder."""
-    sink = sink or BatchLog(folder / "output", stream.schema)
-    return StreamJob(folder, stream, "append", computed_once(sink.append), sink.read)
-
-
 def _start(
     writer: DataStreamWriter, folder: Place, output_mode: str, every: timedelta | None
 ) -> StreamingQuery:

@@ -1,6 +1,6 @@
-"""The two consumers that keep the dashboard's snapshot current from the four topics.
+"""The consumers that keep the dashboard's snapshot current from the four topics.
 
-Both use the broker's time as their clock and count every JSON object, repeats included.
+All use the broker's time as their clock and count every JSON object, repeats included.
 """
 
 from datetime import timedelta
@@ -9,13 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_sum, rounded_ratio, sum_or_zero
-from shoptrail.functions.clock import MINUTE, SECOND, micros, micros_between, period_start
+from shoptrail.functions.clock import (
+    DAY,
+    MINUTE,
+    SECOND,
+    micros,
+    micros_between,
+    period_start,
+    shifted,
+)
 from shoptrail.functions.events import filled, on_type, or_unknown, purchase_amount
+from shoptrail.operators import sequences
 from shoptrail.operators.ranking import best_first, top
 from shoptrail.operators.selection import fill_defaults
 from shoptrail.operators.traffic import type_shares
 from shoptrail.operators.wire import decode_events
-from shoptrail.schemas import PRODUCT_VIEW, PURCHASE, TOTAL
+from shoptrail.schemas import METRIC_PREFIX, PRODUCT_VIEW, PURCHASE, TOTAL
 from shoptrail.sources.storage import Place
 from shoptrail.streaming import metrics, windows
 from shoptrail.streaming.jobs import StreamJob, drain_together
@@ -96,13 +105,47 @@ class LiveTotals:
         self._writer.publish(figures, F.col("last_at"), TOTALS_LIVES)
 
 
+class LiveThroughput:
+    """Events per second in ten-second windows, of which the snapshot holds the newest."""
+
+    _METRIC = "events_per_second"
+    _LENGTH = 10 * SECOND
+
+    def __init__(self, messages: DataFrame, snapshot: Snapshot, folder: Place) -> None:
+        def report(totals: DataFrame) -> DataFrame:
+            rate = (F.col("events") / (self._LENGTH / SECOND)).alias(self._METRIC)
+            return totals.select(shifted("window_start", self._LENGTH).alias("shown_from"), rate)
+
+        writer = snapshot.writer("window_throughput", renews=False)
+        events = decode_events(messages, "msg_value", ["event_type"]).where("decoded")
+        metric = windows.WindowMetric(self._LENGTH, {"events": F.lit(1)}, report=report)
+        job = windows.updating_job(events.select("broker_ts"), metric, folder, "broker_ts")
+        self.job = job.followed_by(
+            lambda rates: writer.publish(rates, F.col("shown_from"), {self._METRIC: WINDOW_LIFE})
+        )
+
+    def timeline(self) -> DataFrame:
+        """When the dashboard shows each value by the broker's clock, and whether it then lapses."""
+        expiry = shifted("shown_from", WINDOW_LIFE * SECOND)
+        backwards = self.job.result().withColumn("age", -F.unix_micros("shown_from"))
+        day = -F.unix_micros(period_start("shown_from", DAY))
+        series = sequences.Sequences.in_periods(backwards, "age", day)
+        return series.before(next_from=sequences.minimum("shown_from")).rows.select(
+            "shown_from",
+            F.least(expiry, "next_from").alias("shown_until"),
+            F.lit(METRIC_PREFIX + self._METRIC).alias("metric_key"),
+            F.col(self._METRIC).alias("metric_value"),
+            F.coalesce(expiry < F.col("next_from"), F.lit(True)).alias("lapses"),
+        )
+
+
 class LiveWindows:
-    """The newest minute's users, the newest minute's sales, and the most viewed products so far."""
+    """The newest minute's users and sales, throughput, and the most viewed products so far."""
 
     def __init__(self, messages: DataFrame, snapshot: Snapshot, folder: Place) -> None:
         self._users_writer = snapshot.writer("window_users", renews=False)
         self._sales_writer = snapshot.writer("window_sales", renews=False)
-        self._users = windows.updating_job(
+        self._users = windows.newest_window_job(
             decode_events(messages, "msg_value", ["user_id"]).where("decoded"),
             metrics.active_users(),
             folder / "users",
@@ -116,11 +159,12 @@ class LiveWindows:
         }
         tallies = tallies_job(events, kinds, ["minute"], folder / "sales")
         self._sales = tallies.followed_by(self._publish_sales)
+        self.throughput = LiveThroughput(messages, snapshot, folder / "throughput")
 
     @property
     def jobs(self) -> list[StreamJob]:
         """The streaming jobs behind the metrics."""
-        return [self._users, self._sales]
+        return [self._users, self._sales, self.throughput.job]
 
     def run(self, every: timedelta | None = None) -> None:
         """Start all metrics, and stop all at the end of the backlog or when one fails."""

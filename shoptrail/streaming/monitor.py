@@ -7,13 +7,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.runtime import session_settings
-from shoptrail.schemas import DOUBLE, INT, LONG, TEXT, TIMESTAMP, TOPIC_PARTITIONS, record
+from shoptrail.schemas import DOUBLE, INT, LONG, MESSAGE, TEXT, TIMESTAMP, TOPIC_PARTITIONS, record
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog
+from shoptrail.sources.tables import BatchLog, small_table
+from shoptrail.sources.topics import Extents
 from shoptrail.streaming.jobs import COUNT_STATE_ROWS, StreamJob, running
 
 Offsets = dict[tuple[str, int], int | None]
@@ -33,28 +33,48 @@ _PROGRESS = record(
     topic=TEXT,
     msg_partition=INT,
     consumed_offset=LONG,
+    first_offset=LONG,
     latest_offset=LONG,
 )
 
 
+class StoredLogExtents:
+    """The extents of a message log in Parquet files, reading each file only once."""
+
+    def __init__(self, log: Place) -> None:
+        self._log = log
+        self._read: set[str] = set()
+        self._extents: Extents = {}
+
+    def __call__(self) -> Extents:
+        if new := self._log.files().keys() - self._read:
+            messages = self._log.spark.read.schema(MESSAGE).parquet(*new)
+            ends = F.min("msg_offset"), F.max("msg_offset")
+            for *key, low, high in messages.groupBy("topic", "msg_partition").agg(*ends).collect():
+                first, last = self._extents.get(tuple(key), (low, high))
+                self._extents[tuple(key)] = min(first, low), max(last, high)
+            self._read |= new
+        return self._extents
+
+
 class ProgressMonitor:
     """Copies the progress reports that Spark keeps of a query's latest batches into a table.
 
     Kafka's own reports name the offsets consumed and available. For a log in files, give
-    ``read_log`` and pass each consumer's messages through ``watch``.
+    ``extents`` and pass each consumer's messages through ``watch``.
     """
 
-    def __init__(self, folder: Place, read_log: Callable[[], DataFrame] | None = None) -> None:
+    def __init__(self, folder: Place, extents: Callable[[], Extents] = dict) -> None:
         self._table = BatchLog(folder, _PROGRESS)
         self._writes = len(folder.names())
-        self._read_log = read_log
+        self._extents = extents
         self._recorded: dict[str, int] = {}
 
     def watch(self, messages: DataFrame) -> DataFrame:
         """The same stream, noting the highest offset that each batch takes from each partition."""
         declared = {(topic, n) for topic, size in TOPIC_PARTITIONS.items() for n in range(size)}
         highest = []
-        for topic, number in sorted(declared | set(self._latest_offsets())):
+        for topic, number in sorted(declared | set(self._extents())):
             is_own = (F.col("topic") == topic) & (F.col("msg_partition") == number)
             highest.append(F.max(F.when(is_own, F.col("msg_offset"))).alias(f"{topic}/{number}"))
         return messages.observe(_POSITIONS, *highest)
@@ -74,22 +94,24 @@ class ProgressMonitor:
         reports = [report for query in queries for report in self._new_reports(query)]
         if not reports:
             return
-        latest = self._latest_offsets()
-        rows = json.dumps([row for report in reports for row in progress_rows(report, latest)])
-        one_row = self._table.place.spark.range(0, 1, 1, 1)
-        parsed = F.from_json(F.lit(rows), T.ArrayType(_PROGRESS))
-        self._table.append(one_row.select(F.inline(parsed)), self._writes)
+        extents = self._extents()
+        rows = [row for report in reports for row in progress_rows(report, extents)]
+        self._table.append(small_table(self._table.place.spark, _PROGRESS, rows), self._writes)
         self._writes += 1
 
     def read(self) -> DataFrame:
-        """One row per stream, batch and topic partition, with the ``lag`` in offsets."""
+        """One row per stream, batch and topic partition, with the ``lag`` in offsets.
+
+        Where nothing has been consumed yet, the lag counts from the partition's first offset.
+        """
+        done = F.coalesce("consumed_offset", F.col("first_offset") - 1)
         partition = ("stream", "topic", "msg_partition")
         so_far = Window.partitionBy(*partition).orderBy("batch_no")
         return (
             self._table.read()
             .dropDuplicates([*partition, "batch_no"])
             .withColumn("consumed_offset", F.max("consumed_offset").over(so_far))
-            .withColumn("lag", F.col("latest_offset") - F.col("consumed_offset"))
+            .withColumn("lag", F.zeroifnull(F.col("latest_offset") - done))
         )
 
     def _new_reports(self, query: StreamingQuery) -> Iterator[dict]:
@@ -100,14 +122,8 @@ class ProgressMonitor:
                 self._recorded[query.id] = report["batchId"]
                 yield report
 
-    def _latest_offsets(self) -> Offsets:
-        if self._read_log is None:
-            return {}
-        heads = self._read_log().groupBy("topic", "msg_partition").agg(F.max("msg_offset"))
-        return {(topic, number): offset for topic, number, offset in heads.collect()}
-
 
-def progress_rows(report: dict, latest: Offsets) -> Iterator[dict]:
+def progress_rows(report: dict, extents: Extents) -> Iterator[dict]:
     """One of Spark's progress reports as a row per topic partition, or one row if it has none."""
     operators = report["stateOperators"]
     batch = {
@@ -127,15 +143,17 @@ def progress_rows(report: dict, latest: Offsets) -> Iterator[dict]:
         topic, _, number = name.rpartition("/")
         consumed[topic, int(number)] = offset
     consumed |= _broker_offsets(report, "endOffset")
-    latest = latest | _broker_offsets(report, "latestOffset")
+    latest = _broker_offsets(report, "latestOffset")
     if not consumed:
         yield batch
     for (topic, number), offset in consumed.items():
+        first, last = extents.get((topic, number), (None, None))
         yield batch | {
             "topic": topic,
             "msg_partition": number,
             "consumed_offset": offset,
-            "latest_offset": latest.get((topic, number)),
+            "first_offset": first,
+            "latest_offset": latest.get((topic, number), last),
         }
 
 

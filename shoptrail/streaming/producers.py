@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import sum_or_zero
 from shoptrail.operators.wire import ROUTING_COLUMNS, decode_events, encoded_event, route_events
-from shoptrail.runtime import durable
+from shoptrail.runtime import scratch_folder
 from shoptrail.schemas import LINE, LONG, TEXT, combined, record
-from shoptrail.sources.event_files import number_lines, stream_lines
-from shoptrail.sources.feeds import without_ending
+from shoptrail.sources.event_files import in_portions, read_lines, stream_files
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog
+from shoptrail.sources.tables import BatchLog, write_once
 from shoptrail.sources.topics import Topics
 from shoptrail.streaming.jobs import StreamJob
 
@@ -22,11 +21,13 @@ log = logging.getLogger(__name__)
 
 _RECEIPT = record(sent=LONG, failed=LONG, bytes_sent=LONG)
 _SECONDS_PER_BURST = 5
+_ALL_LINES = 2**62
+_FAILED = -1
 
 
 def publish_job(feed: DataFrame, topics: Topics, folder: Place) -> StreamJob:
     """Send every row of a feed as a wire event. The result is the count of messages and bytes."""
-    messages = route_events(without_ending(feed)).select(
+    messages = route_events(feed).select(
         "topic",
         "msg_key",
         encoded_event().cast("binary").alias("msg_value"),
@@ -52,35 +53,55 @@ def replay_job(
 
     Lines that hold no JSON object go to the side output ``failed_lines``. The result is the count
     of messages sent, lines failed and bytes sent. A message's sequence is its line's number over
-    all files.
+    all files. Files that land together are taken by name, a bounded portion at a time.
     """
-    receipts = BatchLog(folder / "receipts", combined(_RECEIPT, record(burst=LONG)))
+    spark = folder.spark
+    receipts = BatchLog(folder / "receipts", _RECEIPT)
     failed_lines = BatchLog(folder / "failed_lines", combined(LINE, record(reject_reason=TEXT)))
-    wanted_burst = F.col("sent") + F.col("failed") + 1
-    if lines_per_second:
-        wanted_burst = F.lit(lines_per_second * _SECONDS_PER_BURST).cast(LONG)
+    portion_counts: list[int] = []
+    sent_files: set[str] = set()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = _report(receipts, before=batch_id).first()
+    def send(files: list[str], portion: int, burst_lines: int, stage: Place) -> None:
+        earlier = _report(receipts, before=portion).first()
         done = earlier.sent + earlier.failed
-        lines = durable(_routed(number_lines(batch, after=done)))
-        failed_lines.append(lines.where(~F.col("decoded")), batch_id)
-
-        # A retry must cut the batch where the first attempt did, even if the rate has changed.
-        receipt = _receipt(lines, F.col("decoded")).withColumn("burst", wanted_burst)
-        receipts.append(receipt, batch_id)
-        plan = receipts.read_batch(batch_id).first()
-        last = done + plan.sent + plan.failed
-        messages = lines.where("decoded").withColumnRenamed("line_id", "sequence")
-        for first in range(done + 1, last + 1, plan.burst):
-            started, size = monotonic(), min(plan.burst, last - first + 1)
-            burst = messages.where(F.col("sequence").between(first, first + size - 1))
-            topics.send(burst, _batch_name(folder, first))
+        # With a folder per burst, every line is written once and read for its own burst only.
+        burst = F.call_function("div", F.col("line_id") - done - 1, F.lit(burst_lines))
+        lines = _routed(read_lines(spark, files, after=done))
+        lines = lines.withColumn("burst", F.when(F.col("decoded"), burst).otherwise(_FAILED))
+        write_once(lines, stage, "burst")
+        lines = spark.read.schema(lines.schema).parquet(stage.path)
+        failed_lines.append(lines.where(F.col("burst") == _FAILED), portion)
+        receipts.append(_receipt(lines, F.col("decoded")), portion)
+        sent, failed, size = receipts.read_batches(portion).first()
+
+        messages = lines.withColumnRenamed("line_id", "sequence")
+        for number, skipped in enumerate(range(0, sent + failed, burst_lines)):
+            started, count = monotonic(), min(burst_lines, sent + failed - skipped)
+            name = _batch_name(folder, done + skipped + 1)
+            topics.send(messages.where(F.col("burst") == number), name)
             if lines_per_second:
-                sleep(max(0.0, started + size / lines_per_second - monotonic()))
-        log.info("Sent %d messages, %d bytes; %d failed", plan.sent, plan.bytes_sent, plan.failed)
+                sleep(max(0.0, started + count / lines_per_second - monotonic()))
+        log.info("Sent %d messages, %d bytes; %d failed", sent, size, failed)
 
-    stream = stream_lines(folder.spark, path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A retry must cut the batch where the first attempt did, even if settings have changed.
+        for number in range(len(portion_counts), batch_id):
+            portions = (folder / "plans" / str(number)).read_note()["portions"]
+            portion_counts.append(len(portions))
+            sent_files.update(*portions)
+        plan = {
+            "portions": in_portions(batch, sent_files),
+            "burst_lines": (lines_per_second or 0) * _SECONDS_PER_BURST or _ALL_LINES,
+        }
+        plan = (folder / "plans" / str(batch_id)).write_note(plan)
+        for portion, files in enumerate(plan["portions"], start=sum(portion_counts)):
+            stage = Place(spark, scratch_folder(spark, "bursts"))
+            try:
+                send(files, portion, plan["burst_lines"], stage)
+            finally:
+                stage.remove()
+
+    stream = stream_files(spark, path)
     side_outputs = {"failed_lines": failed_lines.read}
     return StreamJob(folder, stream, "append", write, lambda: _report(receipts), side_outputs)
 

@@ -42,8 +42,8 @@ class LiveService:
         folder: Place,
         lines_per_second: int | None = None,
     ) -> None:
-        read_log = topics.read if isinstance(topics, FolderTopics) else None
-        self.monitor = ProgressMonitor(folder / "progress", read_log)
+        extents = topics.extents if isinstance(topics, FolderTopics) else dict
+        self.monitor = ProgressMonitor(folder / "progress", extents)
         self.snapshot = Snapshot(folder / "snapshot")
         self.producer = replay_job(files, topics, folder / "replay", lines_per_second)
         self.loader = load_job(self.monitor.watch(topics.subscribe()), history, folder / "load")

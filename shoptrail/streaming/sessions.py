@@ -2,60 +2,63 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import (
-    MINUTE,
-    interval_text,
-    micros,
-    shifted,
-    whole_seconds_between,
-)
-from shoptrail.functions.columns import last_by
-from shoptrail.functions.events import is_type, line_value, or_unknown
+from shoptrail.functions.clock import MINUTE, period_start, shifted, whole_seconds_between
+from shoptrail.functions.events import line_value, on_type, or_unknown
 from shoptrail.operators import carts
 from shoptrail.operators.selection import having, of_type
+from shoptrail.operators.skew import lookup
 from shoptrail.runtime import durable
 from shoptrail.schemas import ADD_TO_CART, LONG, MONEY, PURCHASE, SESSION_END, TEXT, record
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog, KeyedTable
-from shoptrail.streaming.jobs import (
-    CLOSING_DELAY,
-    StreamJob,
-    appending_job,
-    computed_once,
-    is_first_sighting,
-    on_arrival_clock,
-    stamped,
-)
+from shoptrail.sources.tables import BatchLog, KeyedTable, PeriodLog
+from shoptrail.streaming.jobs import CLOSING_DELAY, StreamJob, stamped
+from shoptrail.streaming.lateness import ArrivalClock
 
 _CART_LINE = record(session_id=TEXT, product_id=TEXT, quantity=LONG, price=MONEY)
 
+# How each figure of a session's stretch follows from those of its parts.
+_STRETCH_FIGURES = {
+    "first_arrival": F.min,
+    "last_arrival": F.max,
+    "opening": F.min,
+    "ending": F.max,
+    "event_count": F.sum,
+    "first_ts": F.min,
+    "last_ts": F.max,
+}
+
 
 def summaries_job(
     feed: DataFrame, folder: Place, quiet: timedelta = 30 * MINUTE, delay: timedelta = CLOSING_DELAY
 ) -> StreamJob:
     """A summary of each stretch of a session, written once nothing has arrived for ``quiet``.
 
-    A ``session_end`` closes nothing, since events are often delivered after it. Stretches are
-    merged within each task before the shuffle, so a crawler's session arrives as a few rows.
+    A ``session_end`` closes nothing, since events are often delivered after it. Rows for a stretch
+    that is already written become a summary of their own, which ``settled`` merges with it.
     """
-    stretch = F.session_window("arrived_at", interval_text(quiet))
-    reason = last_by("reason", "delivery_id", where=is_type(SESSION_END))
-    summaries = (
-        having(on_arrival_clock(feed, delay), "session_id")
-        .groupBy("session_id", stretch)
-        .agg(
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.min_by("user_id", "delivery_id").alias("user_id"),
-            F.count("*").alias("event_count"),
-            whole_seconds_between(F.min("ts"), F.max("ts")).alias("duration_seconds"),
-            or_unknown(reason).alias("exit_reason"),
-        )
-    )
-    return appending_job(summaries.drop("session_window"), folder)
+    schema = _join_stretches(_as_stretches(feed), quiet).schema
+    clock = ArrivalClock(feed, folder, delay)
+    ongoing = KeyedTable(folder / "open", schema, ["session_id", "first_arrival"])
+    closed = BatchLog(folder / "closed", schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        is_over = clock.advance(batch, batch_id).is_closed(shifted("last_arrival", quiet))
+        # Rows of one period cannot be a pause apart, so a crawler's are folded before the shuffle.
+        period = period_start("first_arrival", max(quiet, timedelta.resolution))
+        parts = _merge(_as_stretches(batch).withColumn("part", period))
+        stretches = durable(_join_stretches(parts.union(ongoing.read(before=batch_id)), quiet))
+        closed.append(stretches.where(is_over), batch_id)
+        ongoing.replace(stretches.where(~is_over), batch_id)
+
+    def settled() -> DataFrame:
+        stretches = closed.read().union(ongoing.read())
+        return _summaries(_join_stretches(stretches, quiet) if clock.has_late_rows() else stretches)
+
+    side_outputs = clock.side_outputs(settled)
+    return StreamJob(folder, feed, "append", write, lambda: _summaries(closed.read()), side_outputs)
 
 
 def cart_alerts_job(
@@ -68,60 +71,146 @@ def cart_alerts_job(
 
     A stream-stream join would pair every add of a busy session with every purchase of it. Instead
     the adds that are still waiting are kept in a table, which holds one ``wait`` of traffic, and
-    each batch settles those that it can.
+    each batch settles those that it can. An add of any age is judged by the stored purchases. A
+    late purchase cannot take back a written alert, but removes it from ``settled``.
     """
-    fields = ["delivery_id", "arrived_at", "event_type", "session_id", "user_id", "product_id"]
-    entry = F.struct(*fields, line_value("product_price", "quantity").alias("line_value"))
-    matters = is_type(ADD_TO_CART, PURCHASE) & F.col("session_id").isNotNull()
-    # Every row moves the clock on, also those that are neither adds nor purchases.
-    stream = feed.select("arrived_at", F.when(matters, entry).alias("entry"))
-    due_at = shifted("arrived_at", wait)
+    length, due_at = max(wait, MINUTE), shifted("arrived_at", wait)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return having(of_type(rows, ADD_TO_CART, PURCHASE), "session_id").select(
+            *("delivery_id", "arrived_at", "event_type", "session_id", "user_id", "product_id"),
+            line_value("product_price", "quantity").alias("line_value"),
+            period_start("arrived_at", length).alias("period"),
+        )
 
     def as_alerts(adds: DataFrame) -> DataFrame:
         subject = ("delivery_id", "session_id", "user_id", "product_id")
         return adds.select(*subject, due_at.alias("due_at"), "line_value")
 
-    waiting = KeyedTable(folder / "waiting", stream.select("entry.*").schema, ["delivery_id"])
-    alerts = BatchLog(folder / "alerts", as_alerts(stream.select("entry.*")).schema)
+    schema, clock = entries(feed).schema, ArrivalClock(feed, folder, delay)
+    seen = PeriodLog(folder / "seen", schema, "period")
+    waiting = KeyedTable(folder / "waiting", schema, ["delivery_id"])
+    alerts = BatchLog(folder / "alerts", schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        if newest is None:
-            return
-        settled_until = F.timestamp_micros(F.lit(newest - micros(delay)))
-        arrivals = having(batch, "entry").select("entry.*")
-        known = durable(arrivals.union(waiting.read(before=batch_id)).distinct())
+        is_due = clock.advance(batch, batch_id).is_closed(due_at)
+        arrivals = seen.append(entries(batch).distinct(), batch_id)
+        periods = F.explode(F.array("period", shifted("period", length)))
+        earlier = seen.read(batch_id, arrivals.withColumn("period", periods))
+        new = arrivals.join(earlier, "delivery_id", "left_anti")
+        known = durable(new.union(waiting.read(before=batch_id)).union(of_type(earlier, PURCHASE)))
         unbought = durable(carts.unbought_adds(known, "arrived_at", wait))
-        alerts.append(as_alerts(unbought.where(due_at < settled_until)), batch_id)
-        # The newest purchases stay too, since an add from just before them may still be under way.
-        fresh = of_type(known, PURCHASE).where(F.col("arrived_at") >= settled_until)
-        waiting.replace(unbought.where(due_at >= settled_until).union(fresh), batch_id)
+        alerts.append(unbought.where(is_due), batch_id)
+        waiting.replace(unbought.where(~is_due), batch_id)
 
-    return StreamJob(folder, stream, "append", write, alerts.read)
+    def settled() -> DataFrame:
+        adds = alerts.read().union(waiting.read())
+        if clock.has_late_rows():
+            known = adds.union(of_type(entries(clock.late.read()), PURCHASE))
+            adds = carts.unbought_adds(known, "arrived_at", wait)
+        return as_alerts(adds)
+
+    side_outputs = clock.side_outputs(settled)
+    return StreamJob(folder, feed, "append", write, lambda: as_alerts(alerts.read()), side_outputs)
 
 
 def open_carts_job(feed: DataFrame, folder: Place) -> StreamJob:
-    """A table of what lies in each cart now. The feed must come in ``delivery_id`` order.
+    """A table of what lies in each cart now, with changes applied in ``delivery_id`` order.
 
     Only an event's first delivery applies, however late its repeat comes, so the state remembers
-    every event id. Feed it from ``dedup_job`` where a bounded memory is enough.
+    a few numbers for every event id. Cart changes travel beside it and are logged. If deliveries
+    come out of order, the carts that they concern are built again from that log.
     """
     fields = ("delivery_id", "session_id", "event_type", "product_id", "quantity", "product_price")
-    change = F.when(carts.changes_cart(), F.struct(*fields))
-    events = (
-        stamped(having(feed, "event_id"))
+    events = having(feed, "event_id")
+    stamp = F.col("batch_stamp")
+    # This batch brought an earlier delivery of an event that was already known.
+    overrules = (F.min_by(stamp, "delivery_id") == F.max(stamp)) & (F.min(stamp) < F.max(stamp))
+    repeats = (
+        stamped(events)
         .groupBy("event_id")
-        .agg(F.min_by(change, "delivery_id").alias("change"), is_first_sighting().alias("is_new"))
+        .agg(F.min("delivery_id"), overrules, F.count("*"))
+        .toDF("event_id", "first_id", "overrules", "deliveries")
+        .where(F.col("deliveries") > 1)
+        .drop("deliveries")
     )
-    changes = having(events.where("is_new"), "change").select("change.*")
+    changes = events.where(carts.changes_cart()).select("event_id", *fields)
+    stream = repeats.unionByName(changes, allowMissingColumns=True)
+    log = BatchLog(folder / "changes", stream.schema)
     table = KeyedTable(folder / "carts", _CART_LINE, ["session_id", "product_id"])
+    marks = folder / "applied"
+
+    def disturbed_sessions(entries: DataFrame, new: DataFrame, batch_id: int) -> DataFrame | None:
+        """The sessions whose applied changes this batch precedes or voids, if there are any."""
+        applied = (marks / str(batch_id - 1)).read_note()["until"] if batch_id else None
+        applied = F.lit(applied).cast(LONG)
+        (until,) = new.agg(F.greatest(F.max("delivery_id"), applied)).first()
+        (marks / str(batch_id)).write_note({"until": until})
+        behind = new.where(F.col("delivery_id") <= applied).select("event_id")
+        events = behind.union(entries.where("overrules").select("event_id"))
+        if not batch_id or events.isEmpty():
+            return None
+        return durable(log.read().join(events, "event_id").select("session_id").dropna().distinct())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        touched = table.read(before=batch_id, among=batch.select("session_id"))
-        lines = carts.apply_cart_changes(touched, batch)
+        log.append(batch, batch_id)
+        entries = log.read_batches(batch_id)
+        new = durable(_first_changes(entries))
+        sessions = disturbed_sessions(entries, new, batch_id)
+        if sessions is not None:
+            # A purchase before everything else empties these carts for their whole history.
+            reset = {"event_type": F.lit(PURCHASE), "delivery_id": F.lit(-(2**63))}
+            again = lookup(_first_changes(log.read()), sessions, ["session_id"], "left_semi")
+            again = again.unionByName(sessions.withColumns(reset), allowMissingColumns=True)
+            new = durable(new.unionByName(again).distinct())
+        touched = table.read(before=batch_id, among=new.select("session_id"))
+        lines = carts.apply_cart_changes(touched, new)
         table.upsert(lines.withColumn("deleted", F.col("quantity") == 0), batch_id)
 
     def result() -> DataFrame:
         return table.read().withColumn("line_value", line_value("price", "quantity"))
 
-    return StreamJob(folder, changes, "update", computed_once(write), result)
+    return StreamJob(folder, stream, "update", write, result)
+
+
+def _first_changes(entries: DataFrame) -> DataFrame:
+    """The logged changes, each once, whose event is not known to have an earlier delivery."""
+    firsts = having(entries, "first_id").select(F.col("event_id").alias("repeated_id"), "first_id")
+    is_repeat = F.expr("event_id = repeated_id AND delivery_id > first_id")
+    changes = having(entries, "delivery_id").drop("first_id", "overrules").distinct()
+    return changes.join(firsts, is_repeat, "left_anti")
+
+
+def _as_stretches(rows: DataFrame) -> DataFrame:
+    """Each row as a stretch of its own."""
+    figures = {
+        "first_arrival": F.col("arrived_at"),
+        "last_arrival": F.col("arrived_at"),
+        "opening": F.struct("delivery_id", "user_id"),
+        "ending": on_type(SESSION_END, F.struct("delivery_id", "reason")),
+        "event_count": F.lit(1),
+        "first_ts": F.col("ts"),
+        "last_ts": F.col("ts"),
+    }
+    return having(rows, "session_id").withColumns(figures).select("session_id", *figures)
+
+
+def _join_stretches(stretches: DataFrame, quiet: timedelta) -> DataFrame:
+    """Merge the stretches of a session that are at most ``quiet`` apart."""
+    in_order = Window.partitionBy("session_id").orderBy("first_arrival")
+    reached = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("opens", F.col("first_arrival") > shifted(reached, quiet))
+    return _merge(marked.withColumn("part", F.count_if("opens").over(in_order)))
+
+
+def _merge(stretches: DataFrame) -> DataFrame:
+    figures = (combine(name).alias(name) for name, combine in _STRETCH_FIGURES.items())
+    return stretches.groupBy("session_id", "part").agg(*figures).drop("part")
+
+
+def _summaries(stretches: DataFrame) -> DataFrame:
+    return stretches.select(
+        *("session_id", "first_arrival", "last_arrival", "opening.user_id", "event_count"),
+        whole_seconds_between("first_ts", "last_ts").alias("duration_seconds"),
+        or_unknown("ending.reason").alias("exit_reason"),
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import money_sum
@@ -12,16 +12,11 @@ from shoptrail.functions.events import filled, or_unknown, revenue
 from shoptrail.operators.ranking import best_first, rank_within
 from shoptrail.operators.selection import of_type, with_product
 from shoptrail.operators.sketches import distinct_sketch
+from shoptrail.runtime import durable
 from shoptrail.schemas import PRODUCT_VIEW, PURCHASE
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import KeyedTable
-from shoptrail.streaming.jobs import (
-    CLOSING_DELAY,
-    StreamJob,
-    appending_job,
-    computed_once,
-    on_arrival_clock,
-)
+from shoptrail.sources.tables import KeyedTable, PeriodLog
+from shoptrail.streaming.jobs import StreamJob
 
 
 def trending_job(
@@ -30,45 +25,43 @@ def trending_job(
     n: int = 10,
     length: timedelta = 5 * MINUTE,
     slide: timedelta = MINUTE,
-    delay: timedelta = CLOSING_DELAY,
 ) -> StreamJob:
     """The ``n`` most viewed products of each sliding window, whose length is a number of slides.
 
-    Views are counted once, per ``slide``. When such a step closes, the list of every window that
-    holds it is ranked anew and replaced whole, for which the last few steps are kept at hand.
+    Views are counted once, per ``slide``. The list of every window that a batch touches, however
+    old, is ranked anew from those counts and replaced whole.
     """
-    # With the name among the keys and not under max(), views are counted without being sorted.
-    product = ("product_id", "product_name")
-    steps = (
-        with_product(of_type(on_arrival_clock(feed, delay), PRODUCT_VIEW))
-        .groupBy(F.window("arrived_at", interval_text(slide)), *product)
-        .count()
-        .select(F.unix_micros("window.start").alias("step"), *product, "count")
-    )
     step, reach = F.col("step"), micros(length - slide)
 
-    def ranked(counts: DataFrame, first_start: int) -> DataFrame:
-        starts = F.explode(F.sequence(step - reach, step, F.lit(micros(slide))))
+    def per_step(events: DataFrame) -> DataFrame:
+        start = F.unix_micros(period_start("arrived_at", slide)).alias("step")
+        # With the name among the keys and not under max(), views are counted without a sort.
+        views = with_product(of_type(events, PRODUCT_VIEW))
+        return views.groupBy(start, "product_id", "product_name").count()
+
+    def steps_until(last: Column) -> Column:
+        return F.explode(F.sequence(step - reach, last, F.lit(micros(slide))))
+
+    def ranked(counts: DataFrame) -> DataFrame:
         products = (
-            counts.withColumn("start", starts)
-            .where(F.col("start") >= first_start)
-            .withColumn("window_start", F.timestamp_micros("start"))
-            .repartition("window_start")
+            counts.withColumn("window_start", F.timestamp_micros("step"))
             .groupBy("window_start", "product_id")
             .agg(F.max("product_name").alias("product_name"), F.sum("count").alias("view_count"))
         )
         return rank_within(products, "window_start", best_first("view_count", "product_id"), n)
 
-    last_steps = KeyedTable(folder / "last_steps", steps.schema, ["step", *product])
-    lists = KeyedTable(folder / "lists", ranked(steps, 0).schema, ["window_start", "rank"])
+    steps = PeriodLog(folder / "steps", per_step(feed).schema, "step")
+    lists = KeyedTable(folder / "lists", ranked(per_step(feed)).schema, ["window_start", "rank"])
 
-    def write(closed: DataFrame, batch_id: int) -> None:
-        oldest, newest = closed.agg(F.min(step), F.max(step)).first()
-        known = closed.union(last_steps.read(before=batch_id))
-        lists.upsert(ranked(known, oldest - reach), batch_id)
-        last_steps.replace(known.where(step > newest - reach), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = steps.append(per_step(batch), batch_id)
+        touched = counts.select(step).distinct()
+        nearby = steps.read(batch_id, touched.withColumn("step", steps_until(step + reach)))
+        spread = counts.union(nearby).withColumn("step", steps_until(step))
+        starts = touched.withColumn("step", steps_until(step)).distinct()
+        lists.upsert(ranked(spread.join(starts, "step", "left_semi")), batch_id)
 
-    return StreamJob(folder, steps, "append", computed_once(write), lists.read)
+    return StreamJob(folder, feed, "append", write, lists.read)
 
 
 def segment_revenue_job(
@@ -101,25 +94,31 @@ def segment_revenue_job(
 
 
 def approx_users_job(
-    feed: DataFrame,
-    folder: Place,
-    length: timedelta = DAY,
-    slide: timedelta = HOUR,
-    delay: timedelta = CLOSING_DELAY,
+    feed: DataFrame, folder: Place, length: timedelta = DAY, slide: timedelta = HOUR
 ) -> StreamJob:
-    """Estimated distinct users of each long sliding window, in at most 16 KiB of state apiece.
+    """Estimated distinct users of each long sliding window, from at most 16 KiB per ``slide``.
 
-    Events go into one sketch per ``slide``. Only those sketches, not the events, are copied into
-    the many windows that overlap.
+    Events of any age go into the stored sketch of their slide. Only those sketches, not the events,
+    are copied into the many windows that overlap.
     """
-    steps = (
-        on_arrival_clock(feed, delay)
-        .groupBy(F.window("arrived_at", interval_text(slide)))
-        .agg(F.count("*").alias("events"), distinct_sketch(filled("user_id")).alias("users"))
-    )
-    windows = steps.groupBy(F.window("window", interval_text(length), interval_text(slide))).agg(
-        F.sum("events").alias("events"),
-        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
-    )
-    start = F.col("window.start").alias("window_start")
-    return appending_job(windows.select(start, "events", "approx_users"), folder)
+    merged = F.sum("events").alias("events"), F.hll_union_agg("users").alias("users")
+
+    def per_step(events: DataFrame) -> DataFrame:
+        return events.groupBy(period_start("arrived_at", slide).alias("step")).agg(
+            F.count("*").alias("events"), distinct_sketch(filled("user_id")).alias("users")
+        )
+
+    steps = KeyedTable(folder / "steps", per_step(feed).schema, ["step"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = durable(per_step(batch))
+        known = new.union(steps.read(before=batch_id, among=new.select("step")))
+        steps.upsert(known.groupBy("step").agg(*merged), batch_id)
+
+    def result() -> DataFrame:
+        window = F.window("step", interval_text(length), interval_text(slide))
+        start = F.col("window.start").alias("window_start")
+        users = F.hll_sketch_estimate("users").alias("approx_users")
+        return steps.read().groupBy(window).agg(*merged).select(start, "events", users)
+
+    return StreamJob(folder, feed, "append", write, result)

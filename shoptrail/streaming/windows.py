@@ -1,32 +1,34 @@
 """Sums and exact distinct counts per time window, on stored tables and on streams.
 
 Spark refuses ``count_distinct`` on a stream, and a set per window would put all users of a minute
-into one row. So the state holds one small row per window and id, and those rows are counted.
+into one row. So one small row is kept per window and id, and those rows are counted.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import interval_text
+from shoptrail.functions.clock import MICROSECOND, interval_text, shifted
 from shoptrail.functions.columns import named, stacked
 from shoptrail.operators.selection import having
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchSink, KeyedTable
+from shoptrail.sources.tables import BatchLog, BatchSink, KeyedTable, PeriodLog
 from shoptrail.streaming.jobs import (
     CLOSING_DELAY,
     UPDATING_DELAY,
     StreamJob,
-    appending_job,
+    computed_once,
     is_first_sighting,
     on_arrival_clock,
     stamped,
 )
+from shoptrail.streaming.lateness import ArrivalClock
 
 _SUMS = ""
+_TALLY_KEY = ["window", "counter", "member"]
 
 
 @dataclass(frozen=True)
@@ -45,34 +47,26 @@ class WindowMetric:
     report: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
     def tally(self, events: DataFrame, clock: str) -> DataFrame:
-        """The first of two aggregations, keyed by ``window``."""
+        """One row per ``window`` and counted id, and one per window and micro-batch for sums."""
         if self.where is not None:
             events = events.where(self.where)
-        spans = interval_text(self.length), interval_text(self.slide or self.length)
-        return self.tally_by(events.select("*", F.window(clock, *spans)), "window")
-
-    def tally_by(self, events: DataFrame, key: str) -> DataFrame:
-        """One row per key and counted id, and one per key and micro-batch for the sums."""
+        window = F.window(clock, *map(interval_text, (self.length, self.slide or self.length)))
         members = {_SUMS: F.col("batch_stamp").cast("string"), **self.distinct}
         each = stacked((F.lit(name), member) for name, member in members.items())
-        entries = stamped(events).select(
-            key, "batch_stamp", *named(self.sums), each.alias("counter", "member")
+        entries = stamped(events.select("*", window)).select(
+            "window", "batch_stamp", *named(self.sums), each.alias("counter", "member")
         )
         sums = (F.sum(name).alias(name) for name in self.sums)
-        grouped = having(entries, "member").groupBy(key, "counter", "member")
+        grouped = having(entries, "member").groupBy(*_TALLY_KEY)
         return grouped.agg(*sums, is_first_sighting().alias("is_new"))
 
-    def totals(self) -> list[Column]:
-        """The second aggregation, over the rows of ``tally``."""
+    def per_window(self, tallies: DataFrame) -> DataFrame:
+        """The rows of ``tally`` as one row of totals per window_start."""
         counter = F.col("counter")
-        return [
+        totals = tallies.groupBy("window").agg(
             *(F.count_if(counter == name).alias(name) for name in self.distinct),
             *(F.sum(F.when(counter == _SUMS, F.col(name))).alias(name) for name in self.sums),
-        ]
-
-    def per_window(self, tallies: DataFrame) -> DataFrame:
-        """The rows of ``tally`` as one row of totals per window_start."""
-        totals = tallies.groupBy("window").agg(*self.totals())
+        )
         return totals.select(F.col("window.start").alias("window_start"), *totals.columns[1:])
 
 
@@ -81,25 +75,56 @@ def measure(events: DataFrame, metric: WindowMetric, clock: str = "arrived_at")
     return metric.report(metric.per_window(metric.tally(events, clock)))
 
 
+class WindowTotals:
+    """The stored totals of every window, into which rows of any age are folded exactly.
+
+    The ids that a window has counted lie in the job's folder and not in Spark's state, so old
+    windows cost nothing until a late row needs them.
+    """
+
+    def __init__(self, feed: DataFrame, metric: WindowMetric, folder: Place, clock: str) -> None:
+        self._metric, self._clock = metric, clock
+        tallies = metric.tally(feed, clock).drop("is_new")
+        self._tallies = PeriodLog(folder / "tallies", tallies.schema, "window")
+        self._totals = KeyedTable(
+            folder / "windows", metric.per_window(tallies).schema, ["window_start"]
+        )
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold a batch in, and return the window_start of each window that it touches."""
+        tallies = self._metric.tally(batch, self._clock).drop("is_new")
+        additions = tallies
+        if self._metric.distinct:
+            tallies = self._tallies.append(tallies, batch_id)
+            counted = self._tallies.read(batch_id, tallies).where(F.col("counter") != _SUMS)
+            additions = tallies.join(counted, _TALLY_KEY, "left_anti")
+        self._totals.add(self._metric.per_window(additions), batch_id)
+        return tallies.select(F.col("window.start").alias("window_start"))
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The metric's rows for all windows, or for some."""
+        return self._metric.report(self._totals.read(among=among))
+
+
 def updating_job(
-    feed: DataFrame,
-    metric: WindowMetric,
-    folder: Place,
-    clock: str = "arrived_at",
-    delay: timedelta = UPDATING_DELAY,
+    feed: DataFrame, metric: WindowMetric, folder: Place, clock: str = "arrived_at"
 ) -> StreamJob:
-    """Keep a table of all windows, open ones too, writing those that each batch changes.
+    """Keep a table of all windows, open ones too, writing those that each batch changes."""
+    totals = WindowTotals(feed, metric, folder, clock)
+    return StreamJob(folder, feed, "append", totals.add, totals.read)
 
-    Every row of state is new in exactly one batch, so adding the new ones to the stored totals
-    counts each id and each event once.
-    """
-    additions = metric.tally(on_arrival_clock(feed, delay, clock), clock).where("is_new")
-    table = KeyedTable(folder / "windows", metric.per_window(additions).schema, ["window_start"])
+
+def history_job(
+    feed: DataFrame, metric: WindowMetric, folder: Place, keys: Sequence[str] = ()
+) -> StreamJob:
+    """Keep the metric's published rows in a table, in which a row's newest values stand."""
+    totals = WindowTotals(feed, metric, folder, "arrived_at")
+    history = KeyedTable(folder / "history", totals.read().schema, ["window_start", *keys])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.add(metric.per_window(batch), batch_id)
+        computed_once(history.upsert)(totals.read(among=totals.add(batch, batch_id)), batch_id)
 
-    return StreamJob(folder, additions, "update", write, lambda: metric.report(table.read()))
+    return StreamJob(folder, feed, "append", write, history.read)
 
 
 def closing_job(
@@ -110,5 +135,41 @@ def closing_job(
     delay: timedelta = CLOSING_DELAY,
     sink: BatchSink | None = None,
 ) -> StreamJob:
-    """Write each window's rows once, when the window is over."""
-    return appending_job(measure(on_arrival_clock(feed, delay, clock), metric, clock), folder, sink)
+    """Write each window's rows once, when it is over, by default to a table in the job's folder."""
+    totals = WindowTotals(feed, metric, folder, clock)
+    arrivals = ArrivalClock(feed, folder, delay, clock)
+    sink = sink or BatchLog(folder / "output", totals.read().schema)
+    last_moment = shifted("window_start", metric.length - MICROSECOND)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals.add(batch, batch_id)
+        tick = arrivals.advance(batch, batch_id)
+        closes = tick.is_closed(last_moment) & ~tick.was_closed(last_moment)
+        computed_once(sink.append)(totals.read().where(closes), batch_id)
+
+    return StreamJob(folder, feed, "append", write, sink.read, arrivals.side_outputs(totals.read))
+
+
+def newest_window_job(
+    feed: DataFrame,
+    metric: WindowMetric,
+    folder: Place,
+    clock: str = "arrived_at",
+    delay: timedelta = UPDATING_DELAY,
+) -> StreamJob:
+    """Keep only the newest window's totals, with ids in Spark's state under a watermark.
+
+    A row behind the watermark cannot belong to the newest window, so its loss changes nothing.
+    Every row of state is new in exactly one batch, in which it is added to the totals.
+    """
+    additions = metric.tally(on_arrival_clock(feed, delay, clock), clock).where("is_new")
+    schema = metric.per_window(additions).schema
+    table = KeyedTable(folder / "windows", schema, ["window_start"])
+    sums = [F.sum(name).alias(name) for name in schema.names[1:]]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = metric.per_window(batch).union(table.read(before=batch_id))
+        totals = known.groupBy("window_start").agg(*sums)
+        table.replace(totals.orderBy(F.desc("window_start")).limit(1), batch_id)
+
+    return StreamJob(folder, additions, "update", write, lambda: metric.report(table.read()))

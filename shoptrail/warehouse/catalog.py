@@ -94,8 +94,8 @@ MARTS = {
         ),
     ),
     "top_products_daily": Layout(
-        None,
-        ("metric_date", "rank"),
+        "metric_date",
+        ("rank",),
         record(
             metric_date=DATE, rank=INT, **_PRODUCT, **_counts("views", "purchases"), revenue=TOTAL
         ),
@@ -131,14 +131,18 @@ class Warehouse:
         """The history table."""
         return self.table(HISTORY_TABLE)
 
-    def set_up(self, today: date | None = None) -> None:
-        """Create the database, tables, views and funnel function. Stored rows are never touched."""
+    def create_database(self) -> None:
+        """Make the database known to the session's catalog, unless it is."""
         if not self.database:
             raise ValueError("Setting up the SQL names of a warehouse needs a database")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{path}}",
             path=Place(self.spark, self.location).absolute(),
         )
+
+    def set_up(self, today: date | None = None) -> None:
+        """Create the database, tables, views and funnel function. Stored rows are never touched."""
+        self.create_database()
         for name in TABLES:
             self.table(name).register()
         create_views(self.spark, self.history.catalog_name, today, self.database)

@@ -1,26 +1,41 @@
 """Loading the history table: every valid event once, every invalid one set aside with a reason."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.arithmetic import money_sum, sum_or_zero
-from shoptrail.functions.clock import shifted, utc_date
+from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import first_by
-from shoptrail.functions.events import purchase_amount
+from shoptrail.functions.events import is_type, purchase_amount
 from shoptrail.operators import validation
-from shoptrail.runtime import durable, fits_broadcast
-from shoptrail.schemas import DATE, HISTORY, LONG, TEXT, TIMESTAMP, TOTAL, combined, record
+from shoptrail.operators.wire import decode_events
+from shoptrail.runtime import durable, side_by_side
+from shoptrail.schemas import (
+    DATE,
+    EVENT,
+    HISTORY,
+    LONG,
+    PURCHASE,
+    TEXT,
+    TIMESTAMP,
+    TOTAL,
+    combined,
+    narrowed,
+    record,
+)
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import BatchLog, ParquetTable
+from shoptrail.warehouse.stored_ids import StoredIds
 
 STORED_HISTORY = combined(HISTORY, record(event_date=DATE))
 
+_PURCHASE_KEY = ["event_id", "ingestion_timestamp", "event_date"]
 _COUNTS = ("received", "rejected", "already_stored", "repeated", "inserted")
 
 
@@ -47,6 +62,20 @@ def adopt(history: ParquetTable, rows: DataFrame) -> None:
     history.append(with_event_date(rows).join(history.read(), "event_id", "left_anti"))
 
 
+def with_order_lines(history: ParquetTable, events: DataFrame) -> DataFrame:
+    """Rows of a stored history table, with the ``items`` that the loader kept of each purchase."""
+    is_sale = is_type(PURCHASE)
+    sales = events.where(is_sale).join(_order_items(history).read(), _PURCHASE_KEY, "left")
+    return events.where(~is_sale).unionByName(sales, allowMissingColumns=True)
+
+
+def _order_items(history: ParquetTable) -> ParquetTable:
+    """The side table of order lines. Those of a load that failed match no row of the history."""
+    schema = combined(narrowed(EVENT, "items"), narrowed(STORED_HISTORY, *_PURCHASE_KEY))
+    place = Place(history.place.spark, f"{history.place.path}_items")
+    return ParquetTable(place, schema, ["event_id"], "event_date")
+
+
 def split_messages(messages: DataFrame, folder: Place) -> tuple[DataFrame, DataFrame]:
     """Store messages as accepted events or as refused ones, in one pass, and return the two.
 
@@ -89,14 +118,17 @@ class HistoryLoader:
     Only ids that the table lacks are written and stored rows never change, so any batch can be
     loaded again after a failure. Run one loader per table at a time.
 
-    Each batch is compared with every stored id. If repeats are known to come within some span of
-    the first load, give it as ``repeats_within``, and all older files are skipped.
+    A repeat can carry any time, so each batch is compared with every stored id.
     """
 
     history: ParquetTable
     intake: Intake
     folder: Place
-    repeats_within: timedelta | None = None
+    limits: Mapping[str, int] = field(default_factory=validation.LENGTH_LIMITS.copy)
+
+    @cached_property
+    def _stored_ids(self) -> StoredIds:
+        return StoredIds(self.history)
 
     @cached_property
     def quarantine(self) -> BatchLog:
@@ -112,22 +144,47 @@ class HistoryLoader:
 
     def load(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Decode, check and store one batch."""
-        payload = self.intake.payload
-        screened = validation.screen_events(rows, payload)
-        only_if_refused = F.when(F.col("reject_reason").isNotNull(), F.col(payload))
-        screened = durable(screened.withColumn(payload, only_if_refused))
-        refused = validation.rejected(screened)
-        events = durable(self._sort_out(validation.accepted(screened)))
-
+        screened = self.screen(rows)
+        refused, events = validation.rejected(screened), self.sort_out(screened)
         # The receipt goes first: a retry would find its own rows already stored.
-        self.quarantine.append(refused, batch_id)
-        self._receipts.append(self._receipt(refused, events), batch_id)
-        self.history.append(with_event_date(validation.stamp_ingestion(events.where("is_new"))))
+        records = (self.quarantine, refused), (self._receipts, self._receipt(refused, events))
+        side_by_side(self.folder.spark, [partial(log.append, it, batch_id) for log, it in records])
+        self.store(events)
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """Decode and check rows once. Only refused rows and purchases keep their payload."""
+        payload = self.intake.payload
+        screened = validation.screen_events(rows, payload, self.limits)
+        is_needed = F.col("reject_reason").isNotNull() | is_type(PURCHASE)
+        return durable(screened.withColumn(payload, F.when(is_needed, F.col(payload))))
+
+    def sort_out(self, screened: DataFrame) -> DataFrame:
+        """One row per valid event and origin: its first copy, its copies, and its standing."""
+        valid, order = validation.accepted(screened), self.intake.order
+        event = F.struct(*validation.STORED_COLUMNS, self.intake.payload)
+        firsts = valid.groupBy("event_id", self.intake.origin).agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct(*order)).alias("place"),
+            first_by(event, *order).alias("event"),
+        )
+        is_first = F.row_number().over(Window.partitionBy("event_id").orderBy("place")) == 1
+        is_stored = F.col("stored_id").isNotNull()
+        stored = self._stored_ids.among(valid).toDF("stored_id")
+        standing = is_stored.alias("is_stored"), (is_first & ~is_stored).alias("is_new")
+        joined = firsts.join(stored, F.col("event_id") == F.col("stored_id"), "left")
+        return durable(joined.select(self.intake.origin, "copies", "place", "event.*", *standing))
+
+    def store(self, events: DataFrame) -> None:
+        """Append the new events of ``sort_out``, after their order lines."""
+        new = validation.stamp_ingestion(events.where("is_new"), datetime.now(UTC))
+        sales = decode_events(new.where(is_type(PURCHASE)), self.intake.payload, ["items"])
+        _order_items(self.history).append(with_event_date(sales))
+        self.history.append(with_event_date(new))
 
     def report(self, batch_id: int | None = None) -> DataFrame:
         """Per origin, the rows received so far, or in one batch, and what became of them."""
         log = self._receipts
-        receipts = log.read() if batch_id is None else log.read_batch(batch_id)
+        receipts = log.read() if batch_id is None else log.read_batches(batch_id)
         sums = [F.sum(name).alias(name) for name in _COUNTS]
         by_origin = receipts.groupBy(self.intake.origin)
         return by_origin.agg(*sums, money_sum("inserted_revenue").alias("inserted_revenue"))
@@ -138,42 +195,6 @@ class HistoryLoader:
         is_new = F.col("ingestion_timestamp").between(began, F.current_timestamp())
         return self.history.read().select(*HISTORY.names, is_new.eqNullSafe(True).alias("is_new"))
 
-    def _sort_out(self, valid: DataFrame) -> DataFrame:
-        """One row per event and origin: its first copy, the number of copies, and its standing."""
-        order = self.intake.order
-        firsts = valid.groupBy("event_id", self.intake.origin).agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct(*order)).alias("place"),
-            first_by(F.struct(*validation.STORED_COLUMNS), *order).alias("event"),
-        )
-        is_first = F.row_number().over(Window.partitionBy("event_id").orderBy("place")) == 1
-        is_stored = F.col("stored_id").isNotNull()
-        stored = self._stored_ids(valid)
-        return firsts.join(stored, F.col("event_id") == F.col("stored_id"), "left").select(
-            self.intake.origin,
-            "copies",
-            "event.*",
-            is_stored.alias("is_stored"),
-            (is_first & ~is_stored).alias("is_new"),
-        )
-
-    def _stored_ids(self, valid: DataFrame) -> DataFrame:
-        """The stored ids that may recur in the batch.
-
-        A repeat can carry any time, so all dates are searched. The hashes of a batch of ordinary
-        size are broadcast, which lets the table be scanned without being shuffled.
-        """
-        stored = self.history.read()
-        if self.repeats_within is not None:
-            oldest = shifted(F.current_timestamp(), -self.repeats_within)
-            stored = stored.where(F.col("ingestion_timestamp") >= oldest)
-        stored = stored.select(F.col("event_id").alias("stored_id"))
-        hashes = valid.select(F.xxhash64("event_id").alias("hash"))
-        if not fits_broadcast(hashes):
-            return stored
-        is_in_batch = F.xxhash64("stored_id") == F.col("hash")
-        return stored.join(F.broadcast(hashes), is_in_batch, "left_semi")
-
     def _receipt(self, refused: DataFrame, events: DataFrame) -> DataFrame:
         origin = self.intake.origin
         rejected, copies = F.count_if(F.col("copies").isNull()), sum_or_zero("copies")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.arithmetic import money_sum, sum_or_zero
 from shoptrail.functions.clock import instant
 from shoptrail.operators import rollups
+from shoptrail.operators.skew import lookup
+from shoptrail.runtime import broadcast_if_small, durable
 from shoptrail.schemas import DATE, LONG, MONEY, TEXT, TIMESTAMP, TOTAL, record
-from shoptrail.sources.storage import Place
+from shoptrail.sources.storage import Journal, Place
 from shoptrail.sources.tables import BatchLog, KeyedTable
 
 _LIFETIME = record(
@@ -22,18 +24,21 @@ _LIFETIME = record(
     total_purchases=LONG,
     lifetime_revenue=TOTAL,
     first_purchase=record(ts=TIMESTAMP, event_id=TEXT, total_amount=MONEY),
-    first_merge=LONG,
-    last_merge=LONG,
+    first_load=TIMESTAMP,
+    last_load=TIMESTAMP,
 )
 _SESSION = record(user_id=TEXT, session_id=TEXT)
+_LOADED_AT = "ingestion_timestamp"
+_LOAD_TIMES = ("first_load", "last_load")
+_LOAD = record(ingestion_timestamp=TIMESTAMP, count=LONG)
 
 
 @dataclass(frozen=True)
 class LifetimeTable:
     """One row per user, beside the sessions already counted, since a session can span loads.
 
-    A merge is numbered by the newest ``ingestion_timestamp`` that it takes in, and takes only rows
-    newer than the merge before. Offering the same rows again therefore changes nothing.
+    The rows of one ``ingestion_timestamp`` are a load, and the table knows how many of each it has
+    taken in. So a load counts once, whenever it turns up, and offering it again changes nothing.
     """
 
     folder: Place
@@ -46,52 +51,66 @@ class LifetimeTable:
     def _sessions(self) -> BatchLog:
         return BatchLog(self.folder / "sessions", _SESSION)
 
+    @cached_property
+    def _loads(self) -> BatchLog:
+        return BatchLog(self.folder / "loads", _LOAD)
+
     def merge(self, history: DataFrame) -> None:
-        """Fold in the rows loaded since the last merge, writing only the users that they touch."""
-        previous = self._users.last_step()
-        loaded_at = F.col("ingestion_timestamp")
-        load = history
-        if previous is not None:
-            load = history.where(loaded_at > F.timestamp_micros(F.lit(previous)))
-        number = load.agg(F.unix_micros(F.max(loaded_at))).first()[0]
-        if number is None:
+        """Fold in the loads that are new in the whole history, writing only the users they touch.
+
+        If a load has grown since it was taken in, its users are counted again from all their rows.
+        """
+        previous, attempts = self._users.last_step(), Journal(self.folder / "attempts")
+        merges = [] if previous is None else attempts.notes(previous)[0]["after"] + [previous]
+        taken = self._loads.read_batches(*merges[-1:]).withColumnRenamed("count", "taken")
+        loads = history.groupBy(_LOADED_AT).count().join(taken, _LOADED_AT, "full")
+        loads = durable(loads.fillna(0, ["count", "taken"]))
+        grown = loads.where(F.col("count") > F.col("taken"))
+        if grown.isEmpty():
             return
 
-        # Sessions left by a merge that failed before its users were written do not count yet.
-        counted = self._sessions.read(before=0 if previous is None else previous + 1)
+        def rows_of(some: DataFrame) -> DataFrame:
+            oldest = F.lit(some.agg(F.unix_micros(F.min(_LOADED_AT))).first()[0]).cast(LONG)
+            recent = history.where(F.col(_LOADED_AT) >= F.timestamp_micros(oldest))
+            return recent.join(broadcast_if_small(some), _LOADED_AT, "left_semi")
+
+        # What a merge leaves counts only once its users are written, so each attempt has a number.
+        number = attempts.append({"after": merges})
+        self._loads.append(loads.withColumn("count", F.greatest("count", "taken")), number)
+        load = rows_of(grown)
         sessions = load.select(*_SESSION.names).distinct()
+        counted = self._sessions.read_batches(*merges)
         self._sessions.append(sessions.join(counted, _SESSION.names, "left_anti"), number)
-        new_sessions = self._sessions.read_batch(number).select(
-            "user_id", F.lit(1).alias("total_sessions")
-        )
+        new_sessions = self._sessions.read_batches(number).withColumn("total_sessions", F.lit(1))
+
+        again = durable(rows_of(grown.where(F.col("taken") > 0)).select("user_id").distinct())
+        stored = self._users.read(among=load.select("user_id"))
+        if not again.isEmpty():
+            whole = lookup(history, again, ["user_id"], "left_semi")
+            load = lookup(load, again, ["user_id"], "left_anti").unionByName(whole)
+            emptied = stored.join(again, "user_id").select("user_id", "total_sessions")
+            stored = stored.join(again, "user_id", "left_anti").unionByName(emptied, True)
 
         gains = rollups.user_lifetimes(load).drop("total_sessions")
-        touched = self._users.read(among=load.select("user_id"))
-        merged = (
-            touched.unionByName(gains, allowMissingColumns=True)
-            .unionByName(new_sessions, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.min("cohort_date").alias("cohort_date"),
-                F.max("last_session_date").alias("last_session_date"),
-                sum_or_zero("total_sessions").alias("total_sessions"),
-                F.sum("total_purchases").alias("total_purchases"),
-                money_sum("lifetime_revenue").alias("lifetime_revenue"),
-                F.min("first_purchase").alias("first_purchase"),
-                F.coalesce(F.min("first_merge"), F.lit(number)).alias("first_merge"),
-                F.lit(number).alias("last_merge"),
-            )
+        times = load.select("user_id", *(F.col(_LOADED_AT).alias(name) for name in _LOAD_TIMES))
+        parts = stored, gains, new_sessions, times
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        totals = merged.groupBy("user_id").agg(
+            *(F.min(name).alias(name) for name in ("cohort_date", "first_purchase", "first_load")),
+            *(F.max(name).alias(name) for name in ("last_session_date", "last_load")),
+            *(sum_or_zero(name).alias(name) for name in ("total_sessions", "total_purchases")),
+            money_sum("lifetime_revenue").alias("lifetime_revenue"),
         )
-        self._users.upsert(merged, number)
+        self._users.upsert(totals, number)
 
     def read(self, changes_since: datetime = datetime.min) -> DataFrame:
         """The table, with the ``change`` that loads from a moment on have made to each user."""
-        mark = F.unix_micros(instant(changes_since))
+        mark = instant(changes_since)
         change = (
-            F.when(F.col("last_merge") < mark, "kept")
-            .when(F.col("first_merge") < mark, "updated")
+            F.when(F.col("last_load") < mark, "kept")
+            .when(F.col("first_load") < mark, "updated")
             .otherwise("inserted")
         )
         users = rollups.with_first_purchase(self._users.read())
-        totals = [name for name in users.columns[1:] if not name.endswith("_merge")]
+        totals = users.drop("user_id", *_LOAD_TIMES).columns
         return users.select("user_id", change.alias("change"), *totals)

@@ -1,18 +1,22 @@
 """Filling the marts: all at once from the feed, or just the dates that a load has touched."""
 
-from collections.abc import Mapping
+import hashlib
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.arithmetic import money_sum
-from shoptrail.functions.clock import utc_date
+from shoptrail.functions.arithmetic import money_sum, sum_or_zero
+from shoptrail.functions.clock import instant, utc_date
+from shoptrail.functions.columns import named
 from shoptrail.operators import rollups
 from shoptrail.runtime import durable, side_by_side
+from shoptrail.sources.storage import Journal, Place
 from shoptrail.warehouse.catalog import MARTS, Warehouse
-from shoptrail.warehouse.history import with_event_date
+from shoptrail.warehouse.history import with_event_date, with_order_lines
 
 _REVENUE_COLUMNS = {"user_cohorts": "lifetime_revenue", "top_products_daily": "revenue"}
 
@@ -26,6 +30,15 @@ def activity_marts(events: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def product_marts(events: DataFrame) -> dict[str, DataFrame]:
+    """The two marts that need the ``items`` of purchases too. They also go date by date."""
+    days = durable(rollups.product_days(events))
+    return {
+        "daily_product_metrics": rollups.daily_product_metrics(days),
+        "top_products_daily": rollups.top_products_daily(days),
+    }
+
+
 def store(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> None:
     """Replace each named mart whole."""
     writes = [partial(warehouse.table(name).replace, rows) for name, rows in marts.items()]
@@ -35,14 +48,8 @@ def store(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> None:
 def rebuild_all(warehouse: Warehouse, feed: DataFrame, as_of: date) -> None:
     """Replace all six marts from the same events, which are de-duplicated only once."""
     events = durable(rollups.complete_events(feed))
-    product_days = durable(rollups.product_days(events))
-    marts = {
-        **activity_marts(events),
-        "user_cohorts": rollups.user_cohorts(events, as_of),
-        "daily_product_metrics": rollups.daily_product_metrics(product_days),
-        "top_products_daily": rollups.top_products_daily(product_days),
-    }
-    store(warehouse, marts)
+    cohorts = {"user_cohorts": rollups.user_cohorts(events, as_of)}
+    store(warehouse, activity_marts(events) | product_marts(events) | cohorts)
 
 
 def refresh(warehouse: Warehouse, history: DataFrame, load: DataFrame) -> list[date]:
@@ -51,15 +58,59 @@ def refresh(warehouse: Warehouse, history: DataFrame, load: DataFrame) -> list[d
     ``history`` must already include the load. Distinct counts cannot be added to, so a touched
     date is rebuilt whole; that also makes a second refresh change nothing.
     """
-    dates = sorted(row[0] for row in load.select(utc_date("ts")).distinct().collect())
+    dates = dates_of(load)
     if dates:
         touched = with_event_date(history).where(F.col("event_date").isin(dates))
-        marts = activity_marts(touched).items()
-        writes = [partial(warehouse.table(name).replace_dates, rows) for name, rows in marts]
-        side_by_side(warehouse.spark, writes)
+        _replace_dates(warehouse, activity_marts(touched))
+    return dates
+
+
+def refresh_products(warehouse: Warehouse, feed: DataFrame, first_delivery: int) -> list[date]:
+    """Recompute the product marts for the dates that deliveries from one on add to.
+
+    ``feed`` is the whole feed, so a repeat of an older event touches no date. Returns the dates.
+    """
+    new = rollups.product_events(feed, F.col("delivery_id") >= first_delivery)
+    dates = dates_of(rollups.product_touches(new))
+    if dates:
+        in_span = (F.col("ts") >= instant(dates[0])) & utc_date("ts").isin(dates)
+        _replace_dates(warehouse, product_marts(rollups.product_events(feed, in_span)))
+    return dates
+
+
+def refresh_all(warehouse: Warehouse, dates: Collection[date | str], as_of: date) -> None:
+    """Recompute five marts on these dates from the stored events and lines, and all cohorts."""
+    history = warehouse.history.read()
+    if dates:
+        touched = history.where(F.col("event_date").cast("string").isin(*map(str, dates)))
+        sold = with_order_lines(warehouse.history, touched)
+        _replace_dates(warehouse, activity_marts(touched) | product_marts(sold))
+    store(warehouse, {"user_cohorts": rollups.user_cohorts(history, as_of)})
+
+
+def catch_up(warehouse: Warehouse, as_of: date) -> list[str]:
+    """Make all six marts follow the history table, and return the dates that were rewritten.
+
+    Those are the dates whose files have changed since the last time that this succeeded.
+    """
+    journal = Journal(Place(warehouse.spark, warehouse.location) / "_mart_refreshes")
+    last, digests = journal.last(), defaultdict(hashlib.sha256)
+    for file in sorted(warehouse.history.read().inputFiles()):
+        *_, folder, name = file.split("/")
+        digests[folder.partition("=")[2]].update(name.encode())
+    state = {day: digest.hexdigest() for day, digest in digests.items()}
+    dates = sorted(day for day, _ in state.items() - last.get("dates", {}).items())
+    if dates or last.get("as_of") != str(as_of):
+        refresh_all(warehouse, dates, as_of)
+        journal.append({"dates": state, "as_of": str(as_of)})
     return dates
 
 
+def dates_of(events: DataFrame) -> list[date]:
+    """The UTC dates on which these events happened."""
+    return sorted(row[0] for row in events.select(utc_date("ts")).distinct().collect())
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Each stored mart's number of rows and its revenue, to check one against another."""
 
@@ -99,3 +150,41 @@ def daily_totals(warehouse: Warehouse) -> DataFrame:
         .toDF("metric_date", "purchases", "revenue")
     )
     return users.join(hours, "metric_date", "full").join(funnel, "metric_date", "full")
+
+
+def daily_overview(warehouse: Warehouse) -> DataFrame:
+    """Per date, a figure or two from each of the six stored marts."""
+    day, one = F.col("metric_date"), F.lit(1)
+    figures = {
+        "hourly_metrics": {"day": utc_date("metric_timestamp"), "events": F.col("total_events")},
+        "daily_user_metrics": {"day": day, "users": one},
+        "daily_conversion_funnel": {"day": day, "revenue": F.col("total_revenue")},
+        "user_cohorts": {
+            "day": F.col("cohort_date"),
+            "cohort_users": one,
+            "cohort_revenue": F.col("lifetime_revenue"),
+        },
+        "daily_product_metrics": {
+            "day": day,
+            "units_sold": F.col("units_sold"),
+            "line_revenue": F.col("total_revenue"),
+        },
+        "top_products_daily": {"day": day, "top": F.when(F.col("rank") == 1, F.col("product_id"))},
+    }
+    parts = (warehouse.table(name).read().select(*named(own)) for name, own in figures.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy(F.col("day").alias("metric_date")).agg(
+        sum_or_zero("events").alias("events"),
+        sum_or_zero("users").alias("users"),
+        money_sum("revenue").alias("revenue"),
+        sum_or_zero("cohort_users").alias("cohort_users"),
+        money_sum("cohort_revenue").alias("cohort_revenue"),
+        sum_or_zero("units_sold").alias("units_sold"),
+        money_sum("line_revenue").alias("line_revenue"),
+        F.max("top").alias("top_product_id"),
+    )
+
+
+def _replace_dates(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> None:
+    writes = [partial(warehouse.table(name).replace_dates, rows) for name, rows in marts.items()]
+    side_by_side(warehouse.spark, writes)

@@ -94,9 +94,14 @@ def create_views(
     They go into ``database``, or else last for the session. Without a fixed ``today`` they follow
     the UTC clock. The week's trend starts at midnight seven days back and has no upper bound.
     """
-    for name in VIEWS:
-        _create(spark, "VIEW", name, _view_body(name, history, today), database)
-    _create(spark, "FUNCTION", FUNNEL_FUNCTION, _funnel_body(history), database)
+    for definition in definitions(history, today):
+        define(spark, *definition, database)
+
+
+def definitions(history: str, today: date | None = None) -> list[tuple[str, str, str]]:
+    """The kind, name and SQL body of the three views and the funnel function."""
+    views = [("VIEW", name, _view_body(name, history, today)) for name in VIEWS]
+    return [*views, ("FUNCTION", FUNNEL_FUNCTION, _funnel_body(history))]
 
 
 def register_views(history: DataFrame, today: date | None = None) -> None:
@@ -107,14 +112,14 @@ def register_views(history: DataFrame, today: date | None = None) -> None:
 def session_view(history: DataFrame, name: str, today: date | None = None) -> DataFrame:
     """Offer one of the views to this session's SQL, and return its rows."""
     spark = history.sparkSession
-    _create(spark, "VIEW", name, _view_body(name, _named_for_session(history), today))
+    define(spark, "VIEW", name, _view_body(name, _named_for_session(history), today))
     return spark.table(name)
 
 
 def session_funnel(history: DataFrame, day: date) -> DataFrame:
     """Offer the funnel function to this session's SQL, and return its rows for one day."""
     spark = history.sparkSession
-    _create(spark, "FUNCTION", FUNNEL_FUNCTION, _funnel_body(_named_for_session(history)))
+    define(spark, "FUNCTION", FUNNEL_FUNCTION, _funnel_body(_named_for_session(history)))
     return spark.sql(f"SELECT * FROM {FUNNEL_FUNCTION}(date'{day}')")
 
 
@@ -123,9 +128,10 @@ def daily_report(history: DataFrame) -> DataFrame:
     return history.sparkSession.sql(_DAILY_REPORT, history=with_event_date(history))
 
 
-def _create(
+def define(
     spark: SparkSession, kind: str, name: str, body: str, database: str | None = None
 ) -> None:
+    """Create or replace a view or function, in a database or else for the session."""
     target = f"{kind} {database}.{name}" if database else f"TEMPORARY {kind} {name}"
     spark.sql(f"CREATE OR REPLACE {target} {body}")
 

@@ -52,6 +52,12 @@ def test_from_event_files_to_sql(shoptrail, five_sessions_dir, tmp_path):
     assert "|2024-01-31|2|2|2|6|" in shoptrail("refresh", warehouse, "2024-01-01")
     summary = shoptrail("sql", warehouse, "SELECT * FROM v_today_summary", "--today", "2024-01-30")
     assert "|3|4|24|1|58.60|" in summary
+    assert "|2024-01-31|1|" in shoptrail("compact", warehouse)
+    assert "|user_cohorts|3|58.60|" in shoptrail("update", topics, warehouse, tmp_path / "load")
+    assert "|fate|" in shoptrail("reload", warehouse, tmp_path / "load", "device=50")
+    assert "|raw_events|30|" in shoptrail("dump", warehouse, tmp_path / "dump")
+    restored = shoptrail("restore", tmp_path / "dump", tmp_path / "copy", "--database", "copied")
+    assert "|raw_events|30|" in restored
 
 
 def test_from_a_feed_to_the_dashboard(shoptrail, five_sessions_dir, tmp_path):

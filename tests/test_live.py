@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime
 from decimal import Decimal as D
+from pathlib import Path
 from unittest.mock import Mock, call
 
 import pytest
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import MINUTE, SECOND
 from shoptrail.operators import dashboard
 from shoptrail.plans import files, serving
+from shoptrail.runtime import session_settings
 from shoptrail.schemas import MESSAGE
 from shoptrail.sources import feeds
 from shoptrail.sources.redis_mirror import RedisMirror
 from shoptrail.streaming.live import LiveTotals, LiveWindows
-from shoptrail.streaming.monitor import progress_rows
+from shoptrail.streaming.monitor import StoredLogExtents, progress_rows
 from shoptrail.streaming.snapshot import Snapshot
 from tests import five_sessions
 from tests.building import NOON, delivery, message, wire_text, write_file, write_folder
@@ -74,6 +76,7 @@ def test_an_older_window_neither_replaces_nor_renews_a_newer_one(folder):
         "revenue_last_minute": (15, 300),
         "avg_order_value": (7.5, 300),
         "top_products": ([], None),
+        "events_per_second": (0.2, 300),
     }
     assert tuples(snapshot.read()) == first_writes
     assert tuples(consumer.type_counts()) == [("purchase", 3)]
@@ -111,7 +114,9 @@ def test_the_panels_show_the_last_refresh(spark, tmp_path):
 
 
 def test_the_monitor_sees_rows_state_and_lag(spark, five_sessions_dir):
-    progress = serving.stream_progress_monitor(spark, five_sessions_dir).where("lag IS NOT NULL")
+    progress = serving.stream_progress_monitor(spark, five_sessions_dir)
+    assert progress.where("lag IS NULL").isEmpty()
+    progress = progress.where("latest_offset IS NOT NULL")
     columns = ("stream", "topic", "input_rows", "late_rows_dropped", "consumed_offset", "lag")
     assert tuples(progress.where("state_rows > 0"), *columns) == [
         ("sales", "page_views", 30, 0, 30, 0),
@@ -119,6 +124,37 @@ def test_the_monitor_sees_rows_state_and_lag(spark, five_sessions_dir):
     ]
 
 
+def test_a_partition_that_is_not_yet_read_lags_by_all_its_messages(spark, tmp_path):
+    log = [message(offset, "{}") for offset in range(5)]
+    log += [message(offset, "{}", NOON + MINUTE, topic="sessions") for offset in range(40, 45)]
+    data_dir = write_folder(tmp_path, topic_messages=log)
+    half = (tmp_path / "topic_messages.parquet").stat().st_size // 2 + 1
+    with session_settings(spark, {feeds.BATCH_BYTES_SETTING: str(half)}):
+        progress = serving.stream_progress_monitor(spark, data_dir)
+    own = progress.where("stream = 'sales' AND topic = 'sessions' AND msg_partition = 0")
+    assert tuples(own, "batch_no", "consumed_offset", "lag") == [(0, None, 5), (1, 44, 0)]
+
+
+def test_the_monitor_reads_each_file_of_a_log_once(folder):
+    extents = StoredLogExtents(folder / "log")
+    land(folder, "1", [message(3, "{}")])
+    assert extents() == {("page_views", 0): (3, 3)}
+    # Corrupted on purpose: reading it again would fail.
+    Path(folder.path, "log", "1").write_text("x")
+    write_file((folder / "log" / "2").path, MESSAGE, [message(9, "{}")])
+    assert extents() == {("page_views", 0): (3, 9)}
+
+
+def test_a_throughput_lapses_only_if_it_expires_before_the_next(spark, tmp_path):
+    log = [message(n, "{}", NOON + n * SECOND) for n in (0, 9, 300, 610)] + [message(1, "{")]
+    timeline = serving.publish_window_throughput(spark, write_folder(tmp_path, topic_messages=log))
+    assert tuples(timeline, "shown_until", "metric_value", "lapses") == [
+        (NOON + 310 * SECOND, 0.2, False),
+        (NOON + 610 * SECOND, 0.1, True),
+        (NOON + 920 * SECOND, 0.1, True),
+    ]
+
+
 def test_the_monitor_takes_offsets_from_a_brokers_own_report():
     source = {"description": "KafkaV2[Subscribe]", "endOffset": {"sessions": {"1": 40}}}
     report = {

@@ -1,5 +1,6 @@
 """From event files through the topics into the history table, with failures on the way."""
 
+import os
 import time
 from datetime import UTC, datetime
 from pathlib import Path
@@ -8,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY
+from shoptrail.operators.wire import as_feed
 from shoptrail.runtime import session_settings
-from shoptrail.schemas import DELIVERY, HISTORY, MESSAGE
+from shoptrail.schemas import DELIVERY, HISTORY, LINE, MESSAGE
 from shoptrail.sources import event_files, feeds, topics
+from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import ParquetTable
 from shoptrail.sources.topics import RECEIVED, FolderTopics, KafkaTopics
-from shoptrail.streaming import loading, producers
+from shoptrail.streaming import loading, producers, sessions
+from shoptrail.streaming.jobs import StreamJob
 from shoptrail.warehouse.catalog import Warehouse
 from shoptrail.warehouse.history import adopt
 from tests import five_sessions
@@ -51,7 +55,7 @@ def test_a_replay_resumes_without_loss_or_repeats(folder):
     job = producers.replay_job(path, broker, folder / "job")
     assert tuples(job.drain()) == [(30, 2, len("".join(LINES)))]
     assert tuples(job.side_outputs["failed_lines"](), "line_id") == [(21,), (22,)]
-    assert [body.decode() for _, body in tuples(broker.read(), "msg_offset", "msg_value")] == LINES
+    assert [body.decode() for _, body in tuples(broker.read(), "position", "msg_value")] == LINES
     assert dict(tuples(broker.read().groupBy("topic").count())) == {
         "page_views": 14,
         "cart_events": 5,
@@ -77,6 +81,74 @@ def test_a_replay_keeps_to_its_rate(folder, monkeypatch):
     assert broker.read().count() == 30
 
 
+def test_a_burst_reads_only_its_own_lines(folder, monkeypatch):
+    def send(_, messages, name) -> None:
+        files = [row[0] for row in messages.select(F.input_file_name()).distinct().collect()]
+        read.append(folder.spark.read.parquet(*files).count())
+
+    read = []
+    monkeypatch.setattr(producers, "sleep", lambda seconds: None)
+    monkeypatch.setattr(FolderTopics, "send", send)
+    path = write_lines(folder, "1.jsonl", LINES)
+    producers.replay_job(path, FolderTopics(folder / "topics"), folder / "job", 1).drain()
+    assert read == [5] * 6
+
+
+def test_files_go_by_name_in_bounded_portions_whatever_their_ages(spark, folder):
+    for number in range(3):
+        path = write_lines(folder, f"{number} [x].jsonl", LINES[10 * number :][:10])
+        os.utime(Path(path, f"{number} [x].jsonl"), (1e9, 1e9 - number * 1e7))
+    broker = FolderTopics(folder / "topics")
+    with session_settings(spark, {feeds.BATCH_BYTES_SETTING: "100"}):
+        producers.replay_job(path, broker, folder / "job").drain()
+    assert len(broker.place.names()) == 3
+    assert [body.decode() for _, body in tuples(broker.read(), "position", "msg_value")] == LINES
+
+
+def test_a_byte_order_mark_survives_wherever_files_are_cut(spark, folder):
+    line = "\N{BYTE ORDER MARK}{}"
+    archive = frame(spark, LINE, [{"line_id": n, "file_name": "a", "line": line} for n in range(8)])
+    lines = event_files.read_lines(spark, event_files.restore_files(archive, folder / "files"))
+    assert tuples(lines, "line") == [(line,)] * 8
+
+
+def test_a_consumer_between_a_crash_and_its_retry_gets_each_message_once(folder, monkeypatch):
+    broker, path, counts = FolderTopics(folder / "topics"), write_lines(folder, "1", LINES[:10]), []
+    producer = producers.replay_job(path, broker, folder / "job")
+    consumer = StreamJob(
+        folder, broker.subscribe(), "append", lambda rows, _: counts.append(rows.count()), list
+    )
+    move = Place.move_to
+
+    def fail_at_the_last_step(place: Place, target: Place) -> None:
+        if "batch=" in target.path:
+            raise OSError("made-up crash")
+        move(place, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Place, "move_to", fail_at_the_last_step)
+        producer.drain()
+    for job in (consumer, producer, consumer):
+        job.drain()
+    assert counts == [10]
+
+
+def test_a_second_producer_carries_on_where_the_log_ends(folder):
+    broker = FolderTopics(folder / "topics")
+    add = delivery(2, "add_to_cart", product_id="p1", quantity=1)
+    runs = [[delivery(1, "search"), add], [delivery(3, "purchase"), delivery(4, "search")]]
+    for number, events in enumerate(runs):
+        path = write_lines(folder, str(number), list(map(wire_text, events)))
+        producers.replay_job(f"{path}/{number}", broker, folder / f"job{number}").drain()
+    assert tuples(broker.read(), "position", "topic", "msg_offset") == [
+        (1, "page_views", 0),
+        (2, "cart_events", 0),
+        (3, "purchases", 0),
+        (4, "page_views", 1),
+    ]
+    assert sessions.open_carts_job(as_feed(broker.subscribe()), folder / "carts").drain().isEmpty()
+
+
 def test_publishing_resumes_without_loss_or_repeats(folder):
     broker, feed = FolderTopics(folder / "topics"), folder / "feed"
     write_file((feed / "1").path, DELIVERY, five_sessions.deliveries())
@@ -106,14 +178,14 @@ def test_the_first_valid_copy_stays_whatever_comes_later(spark, folder):
     assert quarantine == [(invalid["msg_value"], "too_long")]
 
 
-def test_a_loader_with_a_short_memory_compares_only_with_recent_loads(spark, folder):
+def test_a_repeat_is_known_however_long_ago_it_was_loaded(spark, folder):
     events, now = [delivery(1, "search"), delivery(2, "search")], datetime.now(UTC)
     history = Warehouse(spark, folder.path).history
     adopt(history, frame(spark, HISTORY, map(stored, events, [now - 9 * DAY, now - DAY])))
     write_file((folder / "log" / "1").path, MESSAGE, map(message, [1, 2], map(wire_text, events)))
     messages = feeds.watch_folder(folder / "log", MESSAGE)
-    report = loading.load_job(messages, history, folder / "job", repeats_within=7 * DAY).drain()
-    assert tuples(report, "already_stored", "inserted") == [(1, 1)]
+    report = loading.load_job(messages, history, folder / "job").drain()
+    assert tuples(report, "already_stored", "inserted") == [(2, 0)]
 
 
 def test_a_backfill_that_failed_halfway_is_completed(spark, folder, monkeypatch):
@@ -143,7 +215,8 @@ def test_messages_keep_key_order_and_sequence_on_their_way_through_kafka_records
     assert own_order == [f"m{n}".encode() for n in range(27, -1, -3)]
 
     logged = sent.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
-    assert_same(topics.from_kafka_records(logged).drop("broker_ts"), messages.drop("broker_ts"))
+    by_broker = ("broker_ts", "position")
+    assert_same(topics.from_kafka_records(logged).drop(*by_broker), messages.drop(*by_broker))
 
 
 def test_an_address_names_a_broker_or_a_folder(spark, folder):
@@ -151,5 +224,6 @@ def test_an_address_names_a_broker_or_a_folder(spark, folder):
     broker = topics.open_topics(spark, "kafka://one:9092,two:9092")
     assert broker == KafkaTopics(spark, "one:9092,two:9092")
     assert broker.consumer_options(1000, None)["maxOffsetsPerTrigger"] == "1000"
+    assert "maxOffsetsPerTrigger" in broker.consumer_options(None, None)
     assert broker.consumer_options(None, None)["startingOffsets"] == "earliest"
     assert broker.consumer_options(None, folder)["startingOffsets"] == "latest"

@@ -11,6 +11,7 @@ from shoptrail.sources.datasets import read_history
 from shoptrail.warehouse import views
 from shoptrail.warehouse.catalog import Warehouse
 from shoptrail.warehouse.history import adopt
+from shoptrail.warehouse.stored_ids import StoredIds
 
 
 @pytest.fixture
@@ -36,10 +37,7 @@ def steps(plan: str, name: str) -> int:
         ("session_summary", 1),
         ("session_outcomes", 1),
         ("product_price_history", 1),
-        ("order_lines", 1),
-        ("cart_values", 2),
         ("ordered_session_funnel", 2),
-        ("abandoned_carts", 3),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(spark, five_sessions_dir, explain, name, shuffles):
@@ -48,6 +46,37 @@ def test_one_scan_few_shuffles_and_no_python(spark, five_sessions_dir, explain,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles", "pushed"),
+    [
+        ("order_lines", 2, r"EqualTo\(event_type,purchase\)"),
+        ("stock_cover", 3, r"EqualTo\(event_type,purchase\).*GreaterThanOrEqual\(ts,"),
+        ("cart_values", 3, r"EqualTo\(event_type,add_to_cart\)"),
+        ("abandoned_carts", 4, r"In\(event_type,"),
+    ],
+)
+def test_rare_events_are_picked_at_the_scan_and_the_feed_is_not_sorted(
+    spark, five_sessions_dir, explain, name, shuffles, pushed
+):
+    plan = explain(PLANS[name](spark, five_sessions_dir))
+    assert re.search(f"PushedFilters: .*{pushed}", plan)
+    unfiltered = re.findall(r"PushedFilters: \[IsNotNull\(event_id\)\]\nReadSchema: (.*)", plan)
+    assert unfiltered == ["struct<delivery_id:bigint,event_id:string>"]
+    assert re.search(r"HashAggregate\nInput \[2\]: \[delivery_id#\w+, event_id#\w+\]", plan)
+    assert steps(plan, "Exchange") == shuffles
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+
+
+def test_stored_ids_are_neither_shuffled_nor_sorted(spark, five_sessions_dir, tmp_path, explain):
+    table, history = Warehouse(spark, str(tmp_path)).history, read_history(spark, five_sessions_dir)
+    adopt(table, history)
+    known = StoredIds(table).among(history)
+    plan = explain(known)
+    assert "Bucketed: true" in plan
+    assert (steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 0)
+    assert known.count() == 30
+
+
 def test_filters_and_columns_reach_the_scan(spark, five_sessions_dir, explain):
     plan = explain(PLANS["hourly_traffic_for_date"](spark, five_sessions_dir))
     assert "GreaterThanOrEqual(ts," in plan

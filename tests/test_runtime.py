@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shoptrail import runtime
 from shoptrail.plans.common import replay_feed
 from shoptrail.sources.feeds import BATCH_BYTES_SETTING
-from shoptrail.sources.storage import Place
 from shoptrail.streaming.jobs import StreamJob
 from tests.building import read_rows
 
@@ -46,19 +45,16 @@ def test_settings_are_put_back_after_a_failure(spark):
 
 
 @pytest.mark.usefixtures("few_partitions")
-@pytest.mark.parametrize("keeps_times", [True, False])
-def test_a_replay_keeps_its_batches_in_order(spark, awkward_dir, folder, monkeypatch, keeps_times):
-    if not keeps_times:
-        monkeypatch.setattr(Place, "set_modified_ms", lambda *_: None)
-    with runtime.session_settings(spark, {BATCH_BYTES_SETTING: "10000"}):
-        feed = replay_feed(awkward_dir, folder, columns=[])
+def test_a_replay_keeps_its_batches_bounded_and_in_order(spark, awkward_dir, folder):
+    replay = replay_feed(awkward_dir, folder, columns=[])
     batches = []
 
     def note(batch, _) -> None:
         batches.append(sorted(batch.select(F.unix_micros("arrived_at"), "delivery_id").collect()))
 
-    StreamJob(folder, feed, "append", note, lambda: None).drain()
+    with runtime.session_settings(spark, {BATCH_BYTES_SETTING: str(replay.table.size() // 4)}):
+        replay.run(StreamJob(folder, replay.stream(), "append", note, lambda: None).drain)
     rows = [row for batch in batches for row in batch]
     assert rows == sorted(rows)
     assert len(rows) == len(read_rows(awkward_dir, "shop_events"))
-    assert (len(batches) > 1) == keeps_times
+    assert max(map(len, batches)) < len(rows) / 3

@@ -23,8 +23,6 @@ from tests.failures import crash_after_writing
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
-THE_END = {"arrived_at": feeds.END_OF_FEED}
-
 
 class Landing:
     """A folder of deliveries with a job on it, which is built and started anew for every run."""
@@ -73,7 +71,9 @@ def test_a_crash_and_restarts_change_nothing(folder, awkward_dir, jobs, job, pla
     landing = Landing(folder, jobs[job])
     landing.land(*rows[:251]).drain()
     crash_after_writing(landing.land(*rows[251:577]))
-    result = landing.land(*rows[577:], THE_END).drain()
+    last = landing.land(*rows[577:])
+    last.drain()
+    result = last.side_outputs.get("settled", last.result)()
     expected = run_sql(sql.load(plan), awkward_dir)
     assert_same(result.select(*expected.column_names), expected)
 
@@ -91,6 +91,15 @@ def test_an_alarm_waits_for_the_end_of_its_minute(folder):
     assert landing.after(later(3, "search", 2 * MINUTE)) == [(NOON, 2, 1, "low")]
 
 
+def test_a_row_for_a_written_alarm_is_reported_and_counted_but_raises_nothing(folder):
+    landing = Landing(folder, FEED_JOBS["volume_alarms"])
+    landing.after(delivery(1, "search"), later(2, "search", DAY))
+    job = landing.land(delivery(3, "search", user_id="u2"))
+    assert tuples(job.drain()) == [(NOON, 1, 1, "low")]
+    assert tuples(job.side_outputs["late_arrivals"](), "delivery_id") == [(3,)]
+    assert tuples(job.side_outputs["settled"]()) == [(NOON, 2, 2, "low"), (NOON + DAY, 1, 1, "low")]
+
+
 def test_other_events_move_the_clock_of_a_job_that_counts_only_views(folder):
     landing = Landing(folder, FEED_JOBS["trending_products"])
     rows = delivery(1, "product_view", product_id="p1"), later(2, "search", HOUR)
@@ -100,7 +109,8 @@ def test_other_events_move_the_clock_of_a_job_that_counts_only_views(folder):
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(folder):
     landing, show = Landing(folder, FEED_JOBS["session_summaries"]), ("event_count", "exit_reason")
     assert landing.after(delivery(1, "session_end", reason="browsing_only")) == []
-    rows = later(2, "search", 30 * MINUTE), later(3, "search", HOUR + MICROSECOND), THE_END
+    rows = [later(2, "search", 30 * MINUTE), later(3, "search", HOUR + MICROSECOND)]
+    rows.append(later(4, "search", DAY, session_id=None))
     assert landing.after(*rows, show=show) == [(1, "unknown"), (2, "browsing_only")]
 
 
@@ -125,6 +135,14 @@ def test_cart_lines_are_inserted_updated_and_deleted(folder):
     assert landing.after(delivery(4, "purchase"), repeat) == []
 
 
+def test_an_earlier_delivery_of_another_type_takes_a_cart_add_back(folder):
+    landing = Landing(folder, FEED_JOBS["open_carts"])
+    add = delivery(5, "add_to_cart", product_id="p1", quantity=1)
+    assert landing.after(add, show=("quantity",)) == [(1,)]
+    assert landing.after(add, show=("quantity",)) == [(1,)]
+    assert landing.after(delivery(1, "search", event_id=add["event_id"])) == []
+
+
 def test_a_clock_from_next_year_makes_nobody_late(folder):
     landing = Landing(folder, FEED_JOBS["event_time"])
     landing.after(delivery(1, "search", ts=NOON + 400 * DAY))
@@ -148,6 +166,14 @@ def test_a_repeat_renews_the_memory_of_its_id_until_it_is_forgotten(folder):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
 
 
+def test_an_event_far_behind_the_state_still_passes_once(folder):
+    landing, show = Landing(folder, FEED_JOBS["dedup"]), ("delivery_id",)
+    for number in (1, 2, 3):
+        landing.after(later(number, "search", (number - 1) * 60 * DAY))
+    stragglers = [delivery(4, "search")] * 2 + [delivery(5, "search", event_id="e001")]
+    assert landing.after(*stragglers, show=show) == [(1,), (2,), (3,), (4,)]
+
+
 def test_when_one_job_fails_the_others_stop(spark, folder):
     healthy = Landing(folder, FEED_JOBS["revenue"]).land(delivery(1, "purchase"))
     feed = feeds.watch_folder(folder / "feed", DELIVERY)

@@ -81,6 +81,15 @@ def test_a_failed_merge_counts_no_session_twice(spark, awkward_dir, folder, monk
     assert_same(LifetimeTable(folder).read(changes_since=load), expected)
 
 
+def test_old_loads_and_the_rest_of_a_load_are_merged_later(spark, awkward_dir, folder):
+    history = read_history(spark, awkward_dir)
+    part = history.where("ingestion_timestamp >= '2025-04-13' AND hash(event_id) % 2 = 0")
+    for rows in (part, history):
+        LifetimeTable(folder).merge(rows)
+    expected = run_sql(sql.load("upsert_user_lifetimes"), awkward_dir)
+    assert_same(LifetimeTable(folder).read(changes_since=datetime(2025, 4, 13)), expected)
+
+
 def test_merging_profiles_again_changes_nothing(spark, awkward_dir):
     history = read_history(spark, awkward_dir)
     once = shoppers.merge_profiles(read_users(spark, awkward_dir), history).select(*USER.names)

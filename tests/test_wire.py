@@ -8,7 +8,7 @@ from random import Random
 
 from shoptrail.operators import audits, validation, wire
 from shoptrail.schemas import DELIVERY, EVENT, MESSAGE
-from shoptrail.sources import event_files
+from shoptrail.sources import event_files, topics
 from shoptrail.sources.datasets import read_feed, read_messages
 from shoptrail.warehouse.history import split_messages
 from tests.building import NOON, delivery, frame, message, wire_text
@@ -67,6 +67,15 @@ def test_money_goes_to_the_nearest_cent_and_halves_away_from_zero(spark):
     assert_field(spark, "total_amount", "total_amount", cases | dict.fromkeys(no_amounts))
 
 
+def test_unquoted_numbers_keep_their_digits(spark):
+    ids = ["12345678.5", "1.50", "1.5", "1e2", "-0.0"]
+    assert_field(spark, "user_id", "user_id", {text: text for text in ids})
+    assert_field(spark, "user\\u005fid", "user_id", {"1.50": "1.50", '{"a":1.5}': '{"a":1.5}'})
+    assert_field(spark, "query", "query", {'"\\"tax\\":1.5,"': '"tax":1.5,'})
+    assert_field(spark, "total_amount", "total_amount", {"1.00499999999999999999": D("1.00")})
+    assert_field(spark, "quantity", "quantity", {"10000000.0": 10**7, "1e2": 100})
+
+
 def test_integers_must_be_whole_and_fit_32_bits(spark):
     cases = {"2147483647": 2**31 - 1, "-2147483648": -(2**31), "3.0": 3, '"4"': 4}
     cases |= dict.fromkeys(["2147483648", "1.5", "true", "1" * 30])
@@ -186,6 +195,9 @@ def test_exported_lines_omit_nulls_but_keep_empty_values(spark, tmp_path):
 def test_messages_without_a_sequence_are_numbered_in_order_of_arrival(spark):
     times = [NOON, NOON, NOON.replace(second=1), NOON.replace(second=2)]
     log = frame(spark, MESSAGE, map(message, [8, 9, 1, 2], ["{}", "{}", "{}", "["], times))
-    feed = records(wire.as_feed(log.selectExpr("*", "bigint(null) AS sequence"), ["event_id"]))
+    no_headers = "cast(null AS array<struct<key: string, value: binary>>) AS headers"
+    received = log.toDF("topic", "partition", "offset", "timestamp", "key", "value")
+    messages = topics.from_kafka_records(received.selectExpr("*", no_headers))
+    feed = records(wire.as_feed(messages, ["event_id"]))
     by_number = {row["delivery_id"]: row["arrived_at"] for row in feed}
     assert [by_number[number] for number in sorted(by_number)] == times[:3]
