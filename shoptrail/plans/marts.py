@@ -235,7 +235,7 @@ def _changes(events: DataFrame, is_new: Column) -> DataFrame:
 
 def _store_as_hourly_loads(history: ParquetTable, rows: DataFrame) -> None:
     """Add the rows that the table lacks, in files that mix neither dates nor hours of loading."""
-    loads = Place(history.place.spark, f"{history.place.path}_loads")
+    loads = Place(history.place.spark, f"{history.place.path}_loads-{uuid.uuid4().hex}")
     hour = F.unix_seconds(period_start("ingestion_timestamp", HOUR))
     new = with_event_date(rows).join(history.read(), "event_id", "left_anti")
     by_load = new.withColumn("hour", hour).hint("rebalance", "event_date", "hour")
@@ -243,3 +243,4 @@ def _store_as_hourly_loads(history: ParquetTable, rows: DataFrame) -> None:
     for file in loads.files():
         *_, day, load, name = file.split("/")
         Place(loads.spark, file).move_to(history.place / day / f"{load.replace('=', '-')}-{name}")
+    loads.remove()

@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,6 +22,8 @@ _JVM_OPTIONS = (
     "-XX:MetaspaceSize=512m",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:TieredStopAtLevel=1",
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
 )
 
 
