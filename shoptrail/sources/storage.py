@@ -80,8 +80,10 @@ class Place:
         system, path = self._hadoop()
         _, destination = target._hadoop()
         system.mkdirs(destination.getParent())
-        if target.exists() or not system.rename(path, destination):
-            raise FileExistsError(f"{self.path} cannot be moved to {target.path}")
+        if target.exists():
+            raise FileExistsError(f"There already is something at {target.path}")
+        if not system.rename(path, destination):
+            raise OSError(f"{self.path} cannot be moved to {target.path}")
 
     def read_note(self) -> dict:
         """What ``write_note`` stored here."""
@@ -127,9 +129,9 @@ class Journal:
             beyond *= 2
         return bisect_left(range(beyond), True, key=lambda number: not self._file(number).exists())
 
-    def append(self, note: dict) -> int:
-        """Add a note and return its number."""
-        number = len(self)
+    def append(self, note: dict, number: int | None = None) -> int:
+        """Add a note and return its number. If the expected ``number`` is taken, this fails."""
+        number = len(self) if number is None else number
         if self._file(number).write_note(note) != note:
             raise FileExistsError(f"Another job is writing to {self.place.path}")
         return number

@@ -6,6 +6,7 @@ and hand consumers the same columns with the partition, offset and time that the
 """
 
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -120,15 +121,19 @@ class FolderTopics:
         """Each partition's first free offset, and what turns a sequence into a position."""
         lanes = routed.groupBy("lane").agg(F.count("*"), F.min("sequence"), F.max("sequence"))
         lanes = lanes.toDF("name", "size", "first", "last").collect()
-        taken = {"offsets": {}, "position": 0} | self._claims.last()
-        starts = {lane.name: taken["offsets"].get(lane.name, 0) for lane in lanes}
-        shift = taken["position"] + 1 - min((lane.first for lane in lanes), default=1)
-        if lanes:
+        while lanes:
+            number = len(self._claims)
+            taken = {"offsets": {}, "position": 0} | self._claims.last()
+            starts = {lane.name: taken["offsets"].get(lane.name, 0) for lane in lanes}
             ends = {lane.name: starts[lane.name] + lane.size for lane in lanes}
+            shift = taken["position"] + 1 - min(lane.first for lane in lanes)
             position = max(lane.last for lane in lanes) + shift
             claim = {"offsets": taken["offsets"] | ends, "position": position}
-            self._claims.append(claim | {"by": uuid.uuid4().hex})
-        return starts, shift
+            # Where another producer was quicker, the claim is made again behind that one's.
+            with suppress(FileExistsError):
+                self._claims.append(claim | {"by": uuid.uuid4().hex}, number)
+                return starts, shift
+        return {}, 0
 
 
 def _choose(numbers: dict[str, int], key: Column) -> Column:

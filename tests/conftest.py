@@ -43,6 +43,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("shoptrail-tests", settings)
+    # Checksum files would double the number of files that the tests create.
+    file_system = getattr(session._jvm, "org.apache.hadoop.fs.FileSystem")
+    file_system.getLocal(session._jsc.hadoopConfiguration()).setWriteChecksum(False)
     yield session
     session.stop()
 
