@@ -58,6 +58,8 @@ _BATCH_ROWS = 4096
 _LEARNING_RATE = 0.02
 _RANKING_DECAY = 1e-2
 _RISK_DECAY = 1e-3
+# Over the root of the number of positives, this zeroes the weights that only chance supports.
+_SPARSITY = 0.04
 _SCORE_BINS = 1024
 # The chance that the bound by which the prior is chosen does not hold.
 _BOUND_FAILURE = 1e-6
@@ -225,12 +227,15 @@ class _Trainer:
             offsets = start.offsets + self.mean @ start.weights
             point = np.r_[(start.weights * self.scale[:, None]).ravel(), offsets, start.bias]
         speed = spread = np.zeros_like(point)
+        sparsity = _SPARSITY / np.sqrt(len(positives))
         for step in range(1, _STEPS + 1):
             batches = [
                 side if len(side) <= _BATCH_ROWS else chance.choice(side, _BATCH_ROWS)
                 for side in sides
             ]
-            gradient = _gradient(_model_at(point), batches, slopes, decay)
+            model = _model_at(point)
+            pull = decay * model.weights + sparsity * np.sign(model.weights)
+            gradient = _gradient(model, batches, slopes, pull)
             speed, spread = 0.9 * speed + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
             stride = speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             point = point - _LEARNING_RATE * (1 - step / _STEPS) * stride
@@ -245,12 +250,12 @@ def _model_at(point: np.ndarray) -> QualityModel:
 
 
 def _gradient(
-    model: QualityModel, sides: list[np.ndarray], slopes: Slopes, decay: float
+    model: QualityModel, sides: list[np.ndarray], slopes: Slopes, pull: np.ndarray
 ) -> np.ndarray:
     by_margin = np.concatenate(slopes(*map(model.scores, sides)))
     rows = np.concatenate(sides)
     by_unit = -by_margin[:, None] * (model.flaws(rows) > 0)
-    by_weight = rows.T @ by_unit + decay * model.weights
+    by_weight = rows.T @ by_unit + pull
     return np.r_[by_weight.ravel(), by_unit.sum(axis=0), by_margin.sum()]
 
 
