@@ -28,7 +28,8 @@ def test_every_wording_is_found_as_a_wrapped_comment_amid_code(name):
 def test_the_cosine_is_that_of_term_counts_times_rarity():
     index = TemplateIndex({"A": ["license alpha alpha"], "B": ["license beta"]}, 0.5)
     common, rare = math.log(2), math.log(3)
-    cosine = (common**2 + 2 * rare**2) / math.hypot(common, 2 * rare) / math.hypot(common, rare, rare)
+    norms = math.hypot(common, 2 * rare) * math.hypot(common, rare, rare)
+    cosine = (common**2 + 2 * rare**2) / norms
     assert index.best_match("Alpha licence, unheard")[1:] == (pytest.approx(cosine), "A")
 
 
