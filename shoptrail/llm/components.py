@@ -1,4 +1,4 @@
-"""Connected components: union-find inside tasks, and rounds of shuffles between them."""
+"""Connected components: union-find inside tasks, and repeated shuffles between them."""
 
 from collections.abc import Iterator
 from itertools import islice
@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     links = work.keep(links.select("node", "parent").distinct())
     while not _are_stars(links):
-        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "above")
+        above = work.keep(links.groupBy("node").agg(F.min("parent")).toDF("parent", "above"))
         jumped = lookup(links, above, ["parent"]).select(
             "node", F.coalesce("above", "parent").alias("parent")
         )

@@ -126,7 +126,8 @@ def near_duplicates(
             .agg(F.min("doc_id").alias("member"), F.any_value("buckets").alias("buckets"))
         )
         postings = originals.select(F.explode("buckets").alias("bucket"), "member")
-        members = gather_buckets(postings, work).join(docs.toDF("member", "text"), "member")
+        members = gather_buckets(postings, work).hint("shuffle_hash")
+        members = members.join(docs.toDF("member", "text"), "member")
         groups = _group(Neighbourhoods(members, comparison, work), work)
 
         of_set = _with_component(originals.select("digest", "member"), groups)
@@ -146,7 +147,7 @@ def drop_near_duplicates(
     """The rows that ``near_duplicates`` keeps, one for each group, with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
     dropped = near_duplicates(docs, banding, threshold).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(dropped.hint("shuffle_hash"), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _group(neighbourhoods: Neighbourhoods, work: Workspace) -> DataFrame:

@@ -81,15 +81,17 @@ def gather_buckets(postings: DataFrame, work: Workspace) -> DataFrame:
     the least leader of that leader's buckets. This reaches two steps, so chance collisions cannot
     chain into one giant group. Members that share no bucket are left out.
     """
-    leaders = (
+    # Against a stored table, Spark can also split the keys that are large but not worth a salt.
+    leaders = work.keep(
         postings.groupBy("bucket")
         .agg(F.min("member").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    led = lookup(postings, leaders, ["bucket"], "inner").select("leader", "member").distinct()
-    led = work.keep(led)
-    hubs = led.groupBy("member").agg(F.min("leader")).toDF("leader", "hub")
-    return lookup(led, hubs, ["leader"], "inner").select("hub", "member").distinct()
+    led = lookup(postings, leaders.hint("shuffle_hash"), ["bucket"], "inner")
+    led = work.keep(led.select("leader", "member").distinct())
+    hubs = work.keep(led.groupBy("member").agg(F.min("leader")).toDF("leader", "hub"))
+    gathered = lookup(led, hubs.hint("shuffle_hash"), ["leader"], "inner")
+    return gathered.select("hub", "member").distinct()
 
 
 @dataclass(frozen=True)
