@@ -68,6 +68,8 @@ def _cleaned(docs: DataFrame, threshold: float, counters: int) -> DataFrame:
         matched = _matched(Neighbourhoods(members, comparison, work), work)
         survivors = stored(_survivors(firsts, matched), "surviving-lines")
 
+    # Line numbers compress so well that Spark would broadcast a table of unknown size in memory.
+    survivors = survivors.hint("shuffle_hash")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(survivors, "doc_id", "left")
     # A generator makes Spark cut each text once, whatever is done with the parts later.
     cut = rows.select("row", F.inline(F.array(using(F.split("row.text", "\n"), _cut))))
@@ -108,7 +110,8 @@ def _with_text(members: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = members.groupBy("member.doc_id").agg(
         F.collect_list(F.struct("hub", "member")).alias("wanted")
     )
-    return texts.join(wanted, "doc_id").select(F.inline(using(F.split("text", "\n"), fetch)))
+    joined = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    return joined.select(F.inline(using(F.split("text", "\n"), fetch)))
 
 
 def _word_sets(lines: pa.Array) -> Ragged:
