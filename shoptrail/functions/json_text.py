@@ -46,10 +46,10 @@ def quote_fractions(text: Column, names: Iterable[str]) -> Column:
     The parser would pass them through a double, which changes their digits. A name that is spelt
     with escapes counts as one of the names. Broken text stays broken.
     """
-    name = "|".join([*sorted(names), r"(?:\w*+\\u00\w\w)++\w*+"])
-    number = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
-    # The look-ahead spares trying every name at quotes that no number follows.
-    pattern = rf'("(?=[\w\\]++"\s*+:\s*+-?\d++[.eE])(?:{name})"\s*+:\s*+)({number})'
+    name = "|".join([*sorted(names), r"[\w\\]{0,150}\\u00\w{2,30}"])
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}])"
+    # Few colons are followed by such a number, and only at those is the name looked at.
+    pattern = rf'(:(?=\s*+-?\d++[.eE])(?<="(?:{name})"\s{{0,99}}:)\s*+)({number})'
     return F.regexp_replace(text, pattern, '$1"$2"')
 
 

@@ -22,6 +22,7 @@ BROKER_ORDER = ("broker_ts", "topic", "msg_partition", "msg_offset")
 
 BATCH_BYTES_SETTING = "spark.shoptrail.batchBytes"
 _BYTES_PER_TASK = 128 * 1024 * 1024
+_LEAST_RANGE_BYTES = 512 * 1024
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -115,7 +116,8 @@ class Replay:
         reader = self.table.spark.read.schema(self.schema)
         if self.table.absolute() not in files:
             reader = reader.option("basePath", self.table.path)
-        per_batch = math.ceil(sum(files.values()) / batches / _BYTES_PER_TASK) or 1
+        worthwhile = math.ceil(sum(files.values()) / batches / _LEAST_RANGE_BYTES) or 1
+        per_batch = min(worthwhile, parallelism(self.table.spark))
         # The split that a row came from breaks ties, so a mass of equal rows does not fill a range.
         rows = reader.parquet(*files).withColumn("split", F.spark_partition_id())
         ranges = rows.repartitionByRange(batches * per_batch, *self.order, "split")

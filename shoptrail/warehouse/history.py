@@ -144,11 +144,12 @@ class HistoryLoader:
 
     def load(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Decode, check and store one batch."""
-        screened = self.screen(rows)
+        spark = self.folder.spark
+        screened, _ = side_by_side(spark, [partial(self.screen, rows), self._stored_ids.catch_up])
         refused, events = validation.rejected(screened), self.sort_out(screened)
         # The receipt goes first: a retry would find its own rows already stored.
         records = (self.quarantine, refused), (self._receipts, self._receipt(refused, events))
-        side_by_side(self.folder.spark, [partial(log.append, it, batch_id) for log, it in records])
+        side_by_side(spark, [partial(log.append, it, batch_id) for log, it in records])
         self.store(events)
 
     def screen(self, rows: DataFrame) -> DataFrame:

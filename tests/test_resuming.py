@@ -54,12 +54,11 @@ def growing(spark, awkward_dir, tmp_path) -> GrowingFolder:
 @pytest.mark.parametrize(
     "plan",
     [
-        *("stream_active_users", "stream_metric_history", "stream_trending_products"),
+        *("stream_active_users", "stream_metric_history", "stream_open_carts"),
         *("stream_dedup_events", "stream_session_summaries", "stream_abandoned_cart_alerts"),
-        *("stream_open_carts", "live_window_snapshot"),
         *sweep("stream_revenue_per_minute", "stream_cart_abandonment_rate", "stream_event_rate"),
         *sweep("stream_sliding_activity", "stream_volume_anomalies", "stream_event_time_windows"),
-        *sweep("publish_window_throughput"),
+        *sweep("stream_trending_products", "live_window_snapshot", "publish_window_throughput"),
     ],
 )
 def test_the_oldest_file_may_land_last(growing, plan):
