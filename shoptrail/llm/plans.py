@@ -13,7 +13,7 @@ from shoptrail.llm import (
     secret_scan,
     sentence_pieces,
 )
-from shoptrail.llm.tables import read_table, text_or_empty
+from shoptrail.llm.tables import read_table
 from shoptrail.llm.tokens import vocabulary_path
 from shoptrail.llm.vectors import quantize
 
@@ -106,14 +106,8 @@ def sentence_piece_ids(
     """Every document's SentencePiece ids, and whether they decode to its text again."""
     path = model_path or vocabulary_path(PIECE_MODEL)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = sentence_pieces.encode_pieces(docs, path).select(
-        "doc_id", "ids", F.sha2(text_or_empty(), 256).alias("text_sha256")
-    )
-    return sentence_pieces.decode_pieces(encoded, path, into="decoded").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"),
+    return sentence_pieces.encode_and_check(docs, path).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip"
     )
 
 

@@ -5,10 +5,11 @@ The ``sentencepiece`` package only reads the model and normalises text; the sear
 
 import math
 import re
+import sys
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -27,8 +28,37 @@ from shoptrail.llm.tokens import WordMemory, share_vocabulary
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10
 
-_REMEMBERED_STEPS = 1 << 17
-_BYTES_AT_ONCE = 512 * 1024
+_REMEMBERED_STEPS = 500_000
+# So many bytes or ids are worked on at a time.
+_PORTION = 256 * 1024
+
+
+class _Lazy(dict):
+    """A function's results by argument, computed when first looked up."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: str) -> object:
+        self[key] = value = self._compute(key)
+        return value
+
+
+def _remembering(compute: Callable[[str, str], object]) -> _Lazy:
+    """A table with ``table[a][b] == compute(a, b)``, which starts anew when it is full."""
+    size = 0
+
+    def fill(first: str, second: str) -> object:
+        nonlocal size
+        size = (size + 1) % _REMEMBERED_STEPS
+        if not size:
+            table.clear()
+        return compute(first, second)
+
+    table = _Lazy(lambda first: _Lazy(partial(fill, first)))
+    return table
 
 
 class Lattice(ABC):
@@ -47,11 +77,11 @@ class Lattice(ABC):
             if model.is_byte(number):
                 self._byte_ids.append(number)
             elif not (model.is_control(number) or model.is_unknown(number)):
-                piece = model.id_to_piece(number)
+                piece = sys.intern(model.id_to_piece(number))
                 self.scores[piece], self._ids[piece] = model.get_score(number), number
         self.longest = max(map(len, self.scores))
         self._beginnings = {piece[:end] for piece in self.scores for end in range(len(piece))}
-        self._step = lru_cache(_REMEMBERED_STEPS)(self._read)
+        self._steps = _remembering(self._read)
 
     def stream(self, chunks: Iterable[str]) -> Iterator[list[str]]:
         """Yield runs of pieces as soon as every path that can still win goes through them."""
@@ -70,8 +100,7 @@ class Lattice(ABC):
     def encode(self, text: str) -> list[int]:
         """The ids of normalised text. Unknown characters become bytes, or else one unknown id."""
         size, known, ids = self.longest, self._ids, []
-        chunks = (text[at : at + size] for at in range(0, len(text), size))
-        for run in self.stream(chunks):
+        for run in self.stream([text[at : at + size] for at in range(0, len(text), size)]):
             for piece in run:
                 if piece in known:
                     ids.append(known[piece])
@@ -84,8 +113,8 @@ class Lattice(ABC):
     def _read(self, window: str, character: str) -> tuple[str, tuple[str, ...]]:
         """The text that a later piece may still cover, and the pieces that end here, by length."""
         text = window + character
-        tails = [text[start:] for start in range(len(text) + 1)]
-        pieces = (*(tail for tail in tails[:-2] if tail in self.scores), character)
+        tails = [sys.intern(text[start:]) for start in range(len(text) + 1)]
+        pieces = (*(tail for tail in tails[:-2] if tail in self.scores), tails[-2])
         return next(tail for tail in tails if tail in self._beginnings), pieces
 
     @abstractmethod
@@ -105,7 +134,7 @@ class UnigramLattice(Lattice):
             return totals[-len(piece)] + self.scores.get(piece, self._unknown_score)
 
         for character in chunk:
-            window, pieces = self._step(window, character)
+            window, pieces = self._steps[window][character]
             pointers.append(max(pieces, key=total))
             totals.append(total(pointers[-1]))
         return window
@@ -121,14 +150,14 @@ class MergeLattice(Lattice):
 
     def __init__(self, model: SentencePieceProcessor) -> None:
         super().__init__(model)
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._survive_merging)
+        self._may_follow = _remembering(self._survive_merging)
 
     def _advance(self, window: str, chunk: str, pointers: list[str], totals: deque) -> str:
-        step, may_follow = self._step, self._may_follow
+        steps, may_follow = self._steps, self._may_follow
         for character in chunk:
-            window, pieces = step(window, character)
+            window, pieces = steps[window][character]
             for piece in pieces:
-                if piece == character or may_follow(pointers[-len(piece)], piece):
+                if piece == character or may_follow[pointers[-len(piece)]][piece]:
                     pointers.append(piece)
                     break
         return window
@@ -164,18 +193,28 @@ def encode_pieces(docs: DataFrame, model_path: str, into: str = "ids") -> DataFr
     content = share_vocabulary(docs.sparkSession, model_path)
 
     def encode(arrays: Arrays) -> Arrays:
-        model = memory = None
-        for texts in arrays:
-            model = model or SentencePieceProcessor(model_proto=content.value)
-            memory = memory or _word_memory(lattice_of(model))
-            parts = portions(Ragged.of_bytes(texts).sizes, _BYTES_AT_ONCE)
-            normalised = (model.normalize(texts[part].to_pylist()) for part in parts)
-            yield memory(pa.concat_arrays([pa.array(part) for part in normalised])).to_lists()
+        return map(_Codec(content.value).encode, arrays)
 
     ids = map_column(docs.sparkSession, text_or_empty(), encode, "array<int>")
     return docs.withColumn(into, ids)
 
 
+def encode_and_check(docs: DataFrame, model_path: str) -> DataFrame:
+    """``encode_pieces``, adding also ``round_trip``: whether the ids decode to the text again."""
+    content = share_vocabulary(docs.sparkSession, model_path)
+
+    def check(arrays: Arrays) -> Arrays:
+        codec = _Codec(content.value)
+        for texts in arrays:
+            ids = codec.encode(texts)
+            yield pc.make_struct(ids, pc.equal(codec.decode(ids), texts), field_names=["ids", "ok"])
+
+    found = map_column(docs.sparkSession, text_or_empty(), check, "ids array<int>, ok boolean")
+    both = docs.select(F.struct("*").alias("row"), found.alias("found"))
+    row = F.col("row").withField("ids", both.found.ids).withField("round_trip", both.found.ok)
+    return both.select(row.alias("row")).select("row.*")
+
+
 def decode_pieces(
     rows: DataFrame, model_path: str, source: str = "ids", into: str = "text"
 ) -> DataFrame:
@@ -188,14 +227,36 @@ def decode_pieces(
     content = share_vocabulary(rows.sparkSession, model_path)
 
     def decode(arrays: Arrays) -> Arrays:
-        speller = None
-        for lists in arrays:
-            speller = speller or _Speller(SentencePieceProcessor(model_proto=content.value))
-            yield speller(lists)
+        return map(_Codec(content.value).decode, arrays)
 
     return rows.withColumn(into, map_column(rows.sparkSession, F.col(source), decode, "string"))
 
 
+class _Codec:
+    """One task's model. The tables for each direction are built when first needed."""
+
+    def __init__(self, content: bytes) -> None:
+        self._model = SentencePieceProcessor(model_proto=content)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        parts = portions(Ragged.of_bytes(texts).sizes, _PORTION)
+        normalised = [pa.array(self._model.normalize(texts[part].to_pylist())) for part in parts]
+        normalised = pa.concat_arrays(normalised)
+        return self._memory(normalised).to_lists()
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _PORTION)
+        return pa.concat_arrays([self._speller(lists[part]) for part in parts])
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return _word_memory(lattice_of(self._model))
+
+    @cached_property
+    def _speller(self) -> "_Speller":
+        return _Speller(self._model)
+
+
 class _Speller:
     def __init__(self, model: SentencePieceProcessor) -> None:
         def spell(number: int) -> bytes:
@@ -237,8 +298,13 @@ def _word_memory(lattice: Lattice) -> WordMemory:
         return marks[:0] if spans_words else marks[np.diff(marks, prepend=-4) != 3]
 
     def encode(words: pa.Array) -> pa.Array:
-        texts = words.to_numpy(zero_copy_only=False)
-        return pa.array([lattice.encode(text) for text in texts], pa.list_(pa.int32()))
+        # In sorted order, neighbours take the same steps while those are in the processor's cache.
+        order, ids, ends = pc.sort_indices(words), [], [0]
+        for text in words.take(order).to_numpy(zero_copy_only=False):
+            ids += lattice.encode(text)
+            ends.append(len(ids))
+        encoded = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
+        return encoded.take(pc.sort_indices(order))
 
     return WordMemory(find_cuts, encode)
 

@@ -50,6 +50,8 @@ class WordMemory:
         is_cut[self._find_cuts(text.values)] = is_cut[text.offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._look_up(Ragged(text.values, cuts).to_bytes())
+        # Arrow would hold on to the hash table's memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text.offsets)]
         return Ragged(ids.values.to_numpy(), offsets.astype(np.int64))
 

@@ -25,7 +25,8 @@ UNIGRAM_MODEL = SentencePieceProcessor(
 )
 MERGES, UNIGRAMS = lattice_of(MODEL), lattice_of(UNIGRAM_MODEL)
 
-_PARTS = ["the", "inter", "nation", "al", "a", "aaaa", " ", " " * 9, "=", "=" * 7, "\n", "<s>", "梦"]
+_PARTS = ["the", "inter", "nation", "al", "a", "aaaa", " ", " " * 9]
+_PARTS += ["=", "=" * 7, "\n", "<s>", "梦"]
 _TEXTS = st.lists(st.sampled_from(_PARTS) | st.text(max_size=3), max_size=40).map("".join)
 
 
@@ -78,5 +79,8 @@ def test_odd_ids_are_decoded(spark):
     assert texts == ["", "", "Hello", " ⁇ ", " ⁇ ", " ⁇ ", "Hello\N{REPLACEMENT CHARACTER}"]
 
 
-def test_no_texts_give_no_rows(spark):
-    assert decode_pieces(encode_pieces(table(spark, DOCUMENT, [], "ids"), PATH), PATH).count() == 0
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
+def test_decoding_undoes_encoding(spark, texts):
+    encoded = encode_pieces(table(spark, DOCUMENT, enumerate(texts), "ids"), PATH)
+    decoded = decode_pieces(encoded.drop("text"), PATH)
+    assert tuples(decoded, "doc_id", "text") == list(enumerate(text or "" for text in texts))
