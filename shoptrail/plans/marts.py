@@ -15,7 +15,7 @@ from shoptrail.plans.common import (
     output_folder,
     replay_messages,
 )
-from shoptrail.runtime import broadcast_if_small, durable
+from shoptrail.runtime import broadcast_if_small, durable, parallelism
 from shoptrail.schemas import USER
 from shoptrail.sources.datasets import read_feed, read_history, read_users
 from shoptrail.sources.storage import Place
@@ -238,7 +238,8 @@ def _store_as_hourly_loads(history: ParquetTable, rows: DataFrame) -> None:
     loads = Place(history.place.spark, f"{history.place.path}_loads-{uuid.uuid4().hex}")
     hour = F.unix_seconds(period_start("ingestion_timestamp", HOUR))
     new = with_event_date(rows).join(history.read(), "event_id", "left_anti")
-    by_load = new.withColumn("hour", hour).hint("rebalance", "event_date", "hour")
+    order = ("event_date", "hour", "event_id")
+    by_load = new.withColumn("hour", hour).repartitionByRange(parallelism(loads.spark), *order)
     write_once(by_load, loads, "event_date", "hour")
     for file in loads.files():
         *_, day, load, name = file.split("/")
