@@ -141,7 +141,7 @@ def scan_licenses(
         .withField("license_path", verdict["path"])
         .withField("inherited", F.col("own").isNull() & F.col("above").isNotNull())
     )
-    joined = lookup(scanned, _nearest_license_files(scanned), ["directory"])
+    joined = lookup(scanned, _nearest_license_files(scanned).hint("shuffle_hash"), ["directory"])
     return joined.select(row.alias("row")).select("row.*")
 
 
@@ -152,6 +152,7 @@ def _nearest_license_files(scanned: DataFrame) -> DataFrame:
         scanned.where("passes_on")
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.min_by("own", preference).alias("above"))
+        .hint("shuffle_hash")
     )
     directories = scanned.select("directory").dropna().distinct()
     ancestors = directories.withColumn("ancestor", F.explode(_prefixes(F.col("directory"))))
