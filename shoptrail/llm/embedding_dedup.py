@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.components import UnionFind, connected_components
-from shoptrail.llm.ragged import Ragged
 from shoptrail.llm.tables import Workspace, one_row_per_id, stored
 from shoptrail.llm.tasks import Batches, Columns, map_groups, sum_over_tasks
 from shoptrail.llm.vectors import is_finite
@@ -77,16 +76,18 @@ def similar_embeddings(
 def principal_axes(rows: DataFrame) -> np.ndarray:
     """A rotation whose first columns carry most of the length of all unit ``vector`` values.
 
-    The vectors are not centred, since that would change their cosines.
+    It is for the usual number of dimensions, so one stray vector cannot inflate it. The vectors are
+    not centred, since that would change their cosines.
     """
-    (width,) = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    (width,) = rows.agg(F.coalesce(F.mode(F.size("vector")), F.lit(1))).first()
 
     def add(batches: Batches, moments: np.ndarray) -> None:
         for batch in batches:
-            units = _units(_matrix(batch["vector"], width))
+            units = _units(_matrix(batch["vector"]))
             moments += (units.T @ units).ravel()
 
-    moments = sum_over_tasks(rows.select("vector"), add, width * width)
+    usual = rows.select("vector").where(F.size("vector") == width)
+    moments = sum_over_tasks(usual, add, width * width)
     return np.linalg.eigh(moments.reshape(width, width)).eigenvectors[:, ::-1].copy()
 
 
@@ -142,9 +143,11 @@ def _compare_tile(axes: Broadcast, threshold: float, tile: pa.RecordBatch) -> Co
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     ours, theirs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    vectors = _matrix(tile["vector"], len(axes.value))
+    vectors = _matrix(tile["vector"])
     squares = (vectors**2).sum(axis=1)
-    rotated = _units(vectors) @ axes.value
+    rotated = _units(vectors)
+    if vectors.shape[1] == len(axes.value):
+        rotated = rotated @ axes.value
 
     groups, links = UnionFind(len(nodes)), np.zeros(len(nodes), np.int64)
     for left, right, cosines in close_pairs(rotated[ours], rotated[theirs], threshold - _ROUNDING):
@@ -162,9 +165,9 @@ def _compare_tile(axes: Broadcast, threshold: float, tile: pa.RecordBatch) -> Co
     return nodes[linked], links[linked], nodes[groups.roots[linked]]
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows, scaled by powers of two so that their squares are safely in range."""
-    rows = Ragged.of_lists(vectors).padded(width)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Equally long vectors as rows, scaled by powers of two to keep their squares in range."""
+    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
