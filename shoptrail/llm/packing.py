@@ -114,7 +114,8 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     lanes = counts.select("length", "lane", (so_far - F.col("count")).alias("before"))
     # Only equal rows tie, so a task that is run again hands out the same ranks.
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row")) - 1
-    ranked = rows.join(lanes, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane)
+    ranked = rows.join(lanes.hint("shuffle_hash"), ["length", "lane"])
+    ranked = ranked.withColumn("rank", F.col("before") + in_lane)
 
     rank, each = F.col("rank"), F.col("per_sequence")
     placed = ranked.join(slots, "length").where(
