@@ -7,7 +7,7 @@ windows into slices.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.runtime import fits_broadcast, parallelism
@@ -19,6 +19,11 @@ _SIGHTINGS_OF_A_HOT_KEY = 100
 _FEWEST_SHARES = 8
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The fewest rows of a key that is worth splitting."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
@@ -27,7 +32,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     steers how the work is spread and never what it returns.
     """
     spark = rows.sparkSession
-    min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    min_rows = hot_key_rows(spark)
     most = max(parallelism(spark), _FEWEST_SHARES)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     fingerprint = F.xxhash64(*keys)
