@@ -22,6 +22,7 @@ from shoptrail.llm.verification import (
     gather_buckets,
 )
 from shoptrail.llm.words import words
+from shoptrail.operators.skew import hot_key_rows
 
 DEFAULT_COUNTERS = 1 << 20
 
@@ -57,7 +58,7 @@ def drop_repeated_lines(
 
 def _cleaned(docs: DataFrame, threshold: float, counters: int) -> DataFrame:
     """Each input ``row`` with its new text, and the line numbers that were ``removed``."""
-    filters = PrefixFilter(exact_threshold(threshold))
+    filters = PrefixFilter(exact_threshold(threshold), hot_key_rows(docs.sparkSession))
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     with Workspace(docs.sparkSession, "line-dedup") as work:
@@ -95,8 +96,8 @@ def _first_occurrences(texts: DataFrame, filters: PrefixFilter, counters: int) -
                 *filters.describe(tokens, grades.value),
             )
 
-    schema = "digest binary, doc_id long, line int, size int, prefix array<int>, bitmap array<long>"
-    lines = map_batches(texts, describe, schema)
+    described = "size int, prefix array<int>, rare int, bitmap array<long>"
+    lines = map_batches(texts, describe, f"digest binary, doc_id long, line int, {described}")
     first = F.min(F.struct(*lines.columns[1:]))
     return lines.groupBy("digest").agg(first.alias("first")).select("first.*")
 

@@ -1,7 +1,8 @@
 """The candidate search of an exact Jaccard join of lines.
 
-It applies the prefix, length and positional filters of PPJoin (Xiao et al., 2008) and a bitmap
-bound (Sandes et al., 2017). None of them ever rejects a pair that reaches the threshold.
+It applies the prefix, length and positional filters of PPJoin (Xiao et al., 2008), a longer prefix
+for lines of common words (Wang et al., 2012) and a bitmap bound (Sandes et al., 2017). None of
+them ever rejects a pair that reaches the threshold.
 """
 
 import math
@@ -25,8 +26,7 @@ from shoptrail.llm.tasks import (
     sum_over_tasks,
     text_portions,
 )
-from shoptrail.llm.words import words
-from shoptrail.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
+from shoptrail.llm.words import mix, words
 from shoptrail.runtime import parallelism
 
 _GRADE_BITS = 8
@@ -34,7 +34,9 @@ _GRADE_BITS = 8
 _TOKENS_PER_BITMAP_WORD = 80
 _DOUBLINGS = 6
 _POSTINGS_PER_SHARD = 250_000
-_SIGHTINGS_OF_A_HOT_TOKEN = 100
+_SIGHTINGS_OF_A_HOT_KEY = 100
+# Prefixes up to this length are paired, which gives a line at most 136 keys of two tokens.
+_PAIRED_PREFIX = 16
 _PAIRS_AT_ONCE = 200_000
 _CROWD = 8
 
@@ -50,50 +52,88 @@ def grade_tokens(docs: DataFrame, counters: int) -> np.ndarray:
         for batch in text_portions(batches):
             np.add.at(counts, (words(batch["text"]).values % counters).view(np.int64), 1.0)
 
-    counts = sum_over_tasks(docs.select("text"), count, counters)
-    return np.minimum(4 * np.log2(1 + counts), 2**_GRADE_BITS - 1).astype(np.uint8)
+    return _grade(sum_over_tasks(docs.select("text"), count, counters))
 
 
 @dataclass(frozen=True)
 class PrefixFilter:
-    """The filters for one threshold, as they run inside tasks."""
+    """The filters for one threshold, as they run inside tasks.
+
+    A token that the corpus holds ``common_count`` times is too common to be a key by itself.
+    """
 
     threshold: Fraction
+    common_count: int
 
     def describe(self, lines: Ragged, grades: np.ndarray) -> Columns:
-        """Each line's ``size``, its rarest tokens as ``prefix``, and its ``bitmap``."""
+        """Each line's ``size``, ``prefix``, count of ``rare`` prefix tokens, and ``bitmap``.
+
+        The prefix holds the rarest tokens, two more than a similar line can lack.
+        """
         grade = grades[(lines.values % len(grades)).view(np.int64)].astype(np.uint64)
         graded = grade << (64 - _GRADE_BITS) | lines.values >> _GRADE_BITS
         sets = Ragged(graded, lines.offsets).distinct()
         sizes = sets.sizes
-        prefixes = sets.heads(sizes - self._shortest_partner(sizes) + 1)
+        prefixes = sets.heads(np.minimum(self._spare(sizes) + 2, sizes))
+        rare = prefixes.totals(prefixes.values >> (64 - _GRADE_BITS) < _grade(self.common_count))
         tokens = Ragged(prefixes.values.astype(np.int32), prefixes.offsets)
-        return sizes, tokens.to_lists(), _bitmaps(sets).to_lists()
+        return sizes, tokens.to_lists(), rare, _bitmaps(sets).to_lists()
+
+    def keys(self, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the key and the size of the longest possible partner for every posting.
+
+        Two similar lines meet under their first shared token. If that is common and both are
+        short, they meet under their first two instead, which far fewer other lines have.
+        """
+        prefixes, sizes = Ragged.of_lists(lines["prefix"]), lines["size"].to_numpy()
+        owners, places, spare = prefixes.owners(), prefixes.places(), self._spare(sizes)
+        tokens = mix(prefixes.values.astype(np.uint64))
+        is_common = places >= lines["rare"].to_numpy()[owners]
+
+        firsts = np.flatnonzero(is_common & (spare < _PAIRED_PREFIX)[owners])
+        following = prefixes.offsets[owners[firsts] + 1] - firsts - 1
+        seconds = ranges(firsts + 1, following)
+        pairs = mix(np.repeat(tokens[firsts], following) + tokens[seconds])
+
+        may_share_just_one = self._shortest_partner(sizes) == 1
+        may_meet_long = self._spare(self._longest_partner(sizes, 0)) >= _PAIRED_PREFIX
+        stands_alone = ~is_common | (may_share_just_one | may_meet_long)[owners]
+        singles = np.flatnonzero(stands_alone & (places <= spare[owners]))
+
+        rows = np.append(owners[singles], owners[seconds])
+        skipped = np.append(places[singles], places[seconds] - 1)
+        keys = np.append(tokens[singles], pairs).view(np.int64)
+        return rows, keys, self._longest_partner(sizes[rows], skipped)
+
+    def list_keys(self, batches: Batches) -> Iterator[Columns]:
+        """The key, ``doc_id`` and ``line`` of every posting."""
+        for batch in batches:
+            rows, keys, _ = self.keys(batch)
+            yield keys, batch["doc_id"].take(rows), batch["line"].take(rows)
 
     def post(self, shards: int, hot: list[int], batches: Batches) -> Iterator[Columns]:
-        """One posting per prefix token, parcelled by shard and by bitmap width.
+        """One posting per key that is not hot, parcelled by shard and by bitmap width.
 
         A pair meets at the width of its smaller line, so some lines also go to narrower ones.
         """
         for batch in batches:
-            prefixes, bitmaps = Ragged.of_lists(batch["prefix"]), Ragged.of_lists(batch["bitmap"])
-            sizes, owners = batch["size"].to_numpy(), prefixes.owners()
-            longest = self._longest_partner(sizes[owners], prefixes.places())
-            narrowest = _bitmap_words(self._shortest_partner(sizes))
-            is_cool = ~np.isin(prefixes.values, hot)
+            owners, keys, longest = self.keys(batch)
+            bitmaps = Ragged.of_lists(batch["bitmap"])
+            narrowest = _bitmap_words(self._shortest_partner(batch["size"].to_numpy()))
+            is_cool, homes = ~np.isin(keys, hot), keys % shards
             for width in (2**doubling for doubling in range(_DOUBLINGS + 1)):
                 fits = (narrowest <= width) & (width <= bitmaps.sizes)
                 chosen = np.flatnonzero(fits[owners] & is_cool)
                 if not len(chosen):
                     continue
-                chosen = chosen[np.argsort(prefixes.values[chosen] % shards)]
+                chosen = chosen[np.argsort(homes[chosen])]
                 postings = np.empty(len(chosen), _posting_type(width))
-                postings["token"], postings["longest"] = prefixes.values[chosen], longest[chosen]
+                postings["token"], postings["longest"] = keys[chosen] >> 32, longest[chosen]
                 for name in ("doc_id", "line", "size"):
                     postings[name] = batch[name].to_numpy()[owners[chosen]]
                 folded = _fold(bitmaps.take(np.flatnonzero(fits)), width)
                 postings["bitmap"] = folded[(np.cumsum(fits) - 1)[owners[chosen]]]
-                targets, starts = np.unique(postings["token"] % shards, return_index=True)
+                targets, starts = np.unique(homes[chosen], return_index=True)
                 parcels = [_wrap(part) for part in np.split(postings, starts[1:])]
                 yield targets, np.full(len(targets), width), parcels
 
@@ -115,10 +155,14 @@ class PrefixFilter:
         """The length filter."""
         return -(-sizes.astype(np.int64) * self.threshold.numerator // self.threshold.denominator)
 
-    def _longest_partner(self, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The positional filter: the tokens before the first shared one add no overlap."""
+    def _spare(self, sizes: np.ndarray) -> np.ndarray:
+        """The prefix filter: a similar line lacks at most so many of a line's tokens."""
+        return sizes - self._shortest_partner(sizes)
+
+    def _longest_partner(self, sizes: np.ndarray, skipped: np.ndarray | int) -> np.ndarray:
+        """The positional filter: the tokens that a key skips add no overlap."""
         part, whole = self.threshold.as_integer_ratio()
-        return (sizes - places) * (part + whole) // part - sizes
+        return (sizes.astype(np.int64) - skipped) * (part + whole) // part - sizes
 
     def _group(self, postings: np.ndarray) -> UnionFind:
         """Unite postings that pass all filters. They must be sorted by token and size.
@@ -159,35 +203,40 @@ class PrefixFilter:
 def candidate_buckets(lines: DataFrame, filters: PrefixFilter) -> DataFrame:
     """Rows (``bucket``, ``member``) in which any two similar lines share a bucket.
 
-    ``lines`` is a stored table of ``doc_id``, ``line`` and the columns of ``describe``. A token
-    that is in more prefixes than a task may hold skips the filters and is one bucket.
+    ``lines`` is a stored table of ``doc_id``, ``line`` and the columns of ``describe``. A key that
+    more lines have than a task may hold skips the filters and is one bucket.
     """
-    (postings,) = lines.agg(F.zeroifnull(F.sum(F.size("prefix")))).first()
+    common = F.size("prefix") - F.col("rare")
+    pairs = F.when(F.size("prefix") <= _PAIRED_PREFIX + 1, common * (common - 1) / 2).otherwise(0)
+    (postings,) = lines.agg(F.zeroifnull(F.sum(F.size("prefix") + pairs))).first()
     shards = max(parallelism(lines.sparkSession), math.ceil(postings / _POSTINGS_PER_SHARD))
-    hot = _hot_tokens(lines, postings / shards, shards)
+    hot = _hot_keys(lines, filters, max(postings / shards, filters.common_count), shards)
     parcels = map_batches(
         lines, partial(filters.post, shards, hot), "shard long, width long, postings binary"
     )
     schema = "doc_id long, line int, first_doc long, first_line int"
-    member = F.struct("doc_id", "line").alias("member")
     found = map_groups(parcels, ["shard", "width"], filters.search, schema).select(
-        F.xxhash64("first_doc", "first_line").alias("bucket"), member
+        F.xxhash64("first_doc", "first_line").alias("bucket"), "doc_id", "line"
     )
     if hot:
-        tokens = lines.select(F.explode("prefix").alias("bucket"), member)
-        found = found.unionByName(tokens.where(F.col("bucket").isin(hot)))
-    return found.distinct()
-
-
-def _hot_tokens(lines: DataFrame, share: float, shards: int) -> list[int]:
-    """Tokens with more postings than a shard's share. The sample steers work, never results."""
-    fewest = int(lines.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    limit = max(share, fewest)
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_TOKEN / limit)
-    sighted = lines.select("prefix").sample(fraction, seed=1).select(F.explode("prefix"))
-    counts = sighted.toDF("token").groupBy("token").count()
-    hot = counts.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"), "token")
-    return [row.token for row in hot.limit(shards).collect()]
+        found = found.union(_keyed(lines, filters).where(F.col("key").isin(hot)))
+    return found.select("bucket", F.struct("doc_id", "line").alias("member")).distinct()
+
+
+def _keyed(lines: DataFrame, filters: PrefixFilter) -> DataFrame:
+    return map_batches(lines.drop("bitmap"), filters.list_keys, "key long, doc_id long, line int")
+
+
+def _hot_keys(lines: DataFrame, filters: PrefixFilter, postings: float, most: int) -> list[int]:
+    """Keys with at least so many postings. The sample steers work, never results."""
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / postings)
+    counts = _keyed(lines.sample(fraction, seed=1), filters).groupBy("key").count()
+    hot = counts.where(F.col("count") >= postings * fraction).orderBy(F.desc("count"), "key")
+    return [row.key for row in hot.limit(most).collect()]
+
+
+def _grade(counts: np.ndarray | int) -> np.ndarray:
+    return np.minimum(4 * np.log2(1 + counts), 2**_GRADE_BITS - 1).astype(np.uint8)
 
 
 def _bitmap_words(sizes: np.ndarray) -> np.ndarray:

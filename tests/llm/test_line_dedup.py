@@ -1,5 +1,6 @@
 """Line de-duplication against a comparison of every line with every earlier one."""
 
+import math
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -35,15 +36,22 @@ def documents() -> list[tuple[int, str | None]]:
     return list(enumerate(texts + ODD_TEXTS * 2, start=-5))
 
 
+def described(filters: prefix_filter.PrefixFilter, lines: list[str]) -> pa.RecordBatch:
+    """With these grades, no token counts as seen ten times, three in seven as seen once."""
+    columns = filters.describe(words(pa.array(lines)), np.arange(7, dtype=np.uint8))
+    numbers = np.arange(len(lines))
+    names = ["doc_id", "line", "size", "prefix", "rare", "bitmap"]
+    return pa.record_batch([numbers, numbers, *columns], names)
+
+
+@pytest.mark.parametrize("common_count", [10, 1, 0])
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
-def test_the_filters_lose_no_pair_and_prune_most_others(threshold, monkeypatch):
+def test_the_filters_lose_no_pair_and_prune_most_others(threshold, common_count, monkeypatch):
     monkeypatch.setattr(prefix_filter, "_PAIRS_AT_ONCE", 1)
-    lines, filters = related_lines(), prefix_filter.PrefixFilter(threshold)
-    size, prefix, bitmap = filters.describe(words(pa.array(lines)), np.arange(7, dtype=np.uint8))
+    lines, filters = related_lines(), prefix_filter.PrefixFilter(threshold, common_count)
     numbers = np.arange(len(lines))
-    described = dict(doc_id=numbers, line=numbers, size=size, prefix=prefix, bitmap=bitmap)
     buckets = [set() for _ in lines]
-    for _, widths, parcels in filters.post(1, [], [pa.record_batch(described)]):
+    for _, widths, parcels in filters.post(1, [], [described(filters, lines)]):
         found, _, firsts, _ = filters.search(pa.record_batch(dict(width=widths, postings=parcels)))
         for line, first in zip(found, firsts):
             buckets[line].add(first)
@@ -60,6 +68,33 @@ def test_the_filters_lose_no_pair_and_prune_most_others(threshold, monkeypatch):
     assert len(candidates) < len(pairs) / 2
 
 
+@pytest.mark.parametrize("common_count", [1, 0])
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(4, 5)])
+def test_a_line_meets_the_partner_that_lacks_all_its_rarest_words(threshold, common_count):
+    vocabulary = [f"w{number}" for number in range(130)]
+    hashes = dict(zip(vocabulary, words(pa.array(vocabulary)).values.tolist()))
+    vocabulary.sort(key=lambda word: (hashes[word] % 7, hashes[word]))
+    filters = prefix_filter.PrefixFilter(threshold, common_count)
+    for size in range(1, len(vocabulary) + 1):
+        sizes = np.array([size, math.ceil(size * threshold)])
+        lines = [" ".join(vocabulary[-count:]) for count in sizes]
+        rows, keys, longest = filters.keys(described(filters, lines))
+        admits = longest >= sizes[1 - rows]
+        assert {*keys[admits & (rows == 0)]} & {*keys[admits & (rows == 1)]}, size
+
+
+def test_lines_of_only_common_words_meet_few_others():
+    chance = random.Random(4)
+    lines = [prose(chance, 8, 2000) for _ in range(20_000)]
+
+    def meetings(common_count: int) -> int:
+        filters = prefix_filter.PrefixFilter(Fraction(4, 5), common_count)
+        _, counts = np.unique(filters.keys(described(filters, lines))[1], return_counts=True)
+        return (counts * (counts - 1)).sum()
+
+    assert meetings(common_count=0) < meetings(common_count=10) / 100
+
+
 def test_a_worked_example(spark):
     rows = [
         (2, "a b c d e f\n\nE D C B A\nx y z\n"),
