@@ -2,11 +2,12 @@
 
 Buckets that overlap are gathered into neighbourhoods, so a text travels about once however many
 buckets it is in. A neighbourhood is compared in a tile of bounded size. A larger one is cut into
-slices, which settles most of its members; the rest then meet every member in further tiles.
+slices, which settles most near copies. Counting words then rules out the members that merely share
+boilerplate, and only the rest meet every member in further tiles.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.ragged import Ragged
 from shoptrail.llm.tables import Workspace
-from shoptrail.llm.tasks import Columns, map_groups
+from shoptrail.llm.tasks import Batches, Columns, map_batches, map_groups, text_portions
 from shoptrail.operators.skew import lookup
 from shoptrail.runtime import parallelism
 
@@ -113,6 +114,17 @@ class Comparison:
         pairs = similar_pairs(self.to_sets(tile["text"]), asks, self.threshold)
         return [tile["member"].take(rows) for rows in self.report(*pairs)]
 
+    def first_holders(self, batches: Batches) -> Iterator[Columns]:
+        """Per portion: each salted element, its first ``holder``, and what that one can spare."""
+        part, whole = self.threshold.as_integer_ratio()
+        for batch in text_portions(batches):
+            sets = self.to_sets(batch["text"])
+            owners = sets.owners()
+            salted = sets.values.view(np.int64) ^ batch["salt"].to_numpy()[owners]
+            elements, firsts = np.unique(salted, return_index=True)
+            rows = owners[firsts]
+            yield elements, batch["holder"].take(rows), sets.sizes[rows] * (whole - part) // whole
+
 
 class Neighbourhoods:
     """Rows (``hub``, ``member``, ``text``), ready to be compared within each hub.
@@ -147,9 +159,37 @@ class Neighbourhoods:
         """The rows (``hub``, ``member``) that have not yet met their whole neighbourhood."""
         return lookup(self._members.select("hub", "member"), self._large, ["hub"], "left_semi")
 
+    def hopeful(self, strays: DataFrame) -> DataFrame:
+        """The rows of enough of these sliced members that each of their links has an end there.
+
+        Members are lined up with the strays last, and a link is found from its later end. A stray
+        that is the first to hold more elements than it can spare is like no one before it. Strays
+        that fit one slice all stay, since they take only a single pass over their neighbourhood.
+        """
+        keys = ["hub", "member"]
+        strays = self._work.keep(self._members.join(strays, keys, "left_semi"))
+        crowded = self._work.keep(_slice_counts(strays, "slices").where(F.col("slices") > 1))
+        if crowded.isEmpty():
+            return strays
+        marks = strays.select(*keys, F.lit(True).alias("is_stray")).hint("shuffle_hash")
+        members = lookup(self._members, crowded, ["hub"], "left_semi").join(marks, keys, "left")
+        lined_up = members.select(
+            F.struct(F.col("is_stray").isNotNull().alias("is_stray"), *keys).alias("holder"),
+            F.xxhash64("hub").alias("salt"),
+            "text",
+        ).sortWithinPartitions("holder")
+        holder = lined_up.schema["holder"].dataType.simpleString()
+        held = map_batches(
+            lined_up, self._comparison.first_holders, f"element long, holder {holder}, spare long"
+        )
+        firsts = held.groupBy("element").agg(F.min(F.struct("holder", "spare")).alias("first"))
+        originals = firsts.groupBy("first").count().where(F.col("count") > F.col("first.spare"))
+        originals = originals.select("first.holder.*").hint("shuffle_hash")
+        return self._work.keep(strays.join(originals, keys, "left_anti"))
+
     def compare_with_all(self, strays: DataFrame) -> DataFrame:
         """Links between these sliced members and all members of their neighbourhoods."""
-        strays = self._work.keep(self._members.join(strays, ["hub", "member"], "left_semi"))
+        strays = self.hopeful(strays)
         grids = self._work.keep(_slice_counts(strays, "stray_slices").join(self._large, "hub"))
         across, down = F.col("slices"), F.col("stray_slices")
         asking = lookup(strays, grids, ["hub"], "inner").withColumns(
