@@ -30,9 +30,10 @@ _INVISIBLE = "\0\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{ZERO WIDTH JOINER}\N{WORD
 _UTF8_OF_THOSE = "\xc2[\xa0\xad]|[\xe2\xe3\xef][\x80-\xbf]{2}"
 _UNICODE = re.compile(
     r"[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}|\\x[0-9A-Fa-f]{2}"
-    r"""|\\["'/\\]|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&[a-z]{2,8};"""
+    r"""|\\["'/\\nr]|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&[a-z]{2,8};"""
     f"|[{_LOOKALIKES}]|[{_INVISIBLE}]+|{_UTF8_OF_THOSE}"
 )
+_LINE_BREAKS = {r"\n": "\n", r"\r": "\r"}
 # The shortest secret has 16 characters, which take 22 in base64.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{22,}")
 _WRAPPED = re.compile(r"[A-Za-z0-9+/]{60}\r?\n[A-Za-z0-9+/]")
@@ -100,6 +101,8 @@ def _url(layer: Layer, allowance: Allowance) -> Iterator[Layer]:
 
 def _unicode(layer: Layer, allowance: Allowance) -> Iterator[Layer]:
     def plain(escape: str) -> str:
+        if escape in _LINE_BREAKS:
+            return _LINE_BREAKS[escape]
         if escape[0] in "\\%":
             return chr(int(escape[2:].strip("{}"), 16)) if len(escape) > 2 else escape[1]
         if escape[0] == "&":
