@@ -80,7 +80,7 @@ class Replay:
 
         It must run every job on the stream to the end of what is there.
         """
-        waiting, released = self._stage(), self.staging / "released"
+        waiting, released = self.stage(), self.staging / "released"
         if not waiting or released.names():
             result = drain()
         for name, batch in waiting.items():
@@ -88,8 +88,11 @@ class Replay:
             result = drain()
         return result
 
-    def _stage(self) -> dict[str, Place]:
-        """Cut new files into batches, and list the batches that are not yet released."""
+    def stage(self) -> dict[str, Place]:
+        """Cut new files into batches, and list the batches that are not yet released.
+
+        ``run`` does this itself; call it earlier to do it beside other work.
+        """
         if not self.table.exists():
             raise FileNotFoundError(f"There is nothing at {self.table.path}")
         journal, files = Journal(self.staging / "loads"), self.table.files()

@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from functools import partial
 from time import monotonic, sleep
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.arithmetic import sum_or_zero
 from shoptrail.operators.wire import ROUTING_COLUMNS, decode_events, encoded_event, route_events
-from shoptrail.runtime import scratch_folder
+from shoptrail.runtime import scratch_folder, side_by_side
 from shoptrail.schemas import LINE, LONG, TEXT, combined, record
 from shoptrail.sources.event_files import in_portions, read_lines, stream_files
 from shoptrail.sources.storage import Place
@@ -70,8 +71,9 @@ def replay_job(
         lines = lines.withColumn("burst", F.when(F.col("decoded"), burst).otherwise(_FAILED))
         write_once(lines, stage, "burst")
         lines = spark.read.schema(lines.schema).parquet(stage.path)
-        failed_lines.append(lines.where(F.col("burst") == _FAILED), portion)
-        receipts.append(_receipt(lines, F.col("decoded")), portion)
+        set_aside = partial(failed_lines.append, lines.where(F.col("burst") == _FAILED), portion)
+        account = partial(receipts.append, _receipt(lines, F.col("decoded")), portion)
+        side_by_side(spark, [set_aside, account])
         sent, failed, size = receipts.read_batches(portion).first()
 
         messages = lines.withColumnRenamed("line_id", "sequence")
