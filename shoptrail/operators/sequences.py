@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName, as_column, last_by, named
 from shoptrail.operators.skew import find_hot_keys
-from shoptrail.runtime import durable, parallelism
+from shoptrail.runtime import durable, parallelism, tasks_for
 
 # Slices are hashed to tasks, and several small ones per task even out better than one large one.
 _SLICES_PER_TASK = 2
@@ -80,23 +80,28 @@ class Sequences:
     keys: Sequence[str]
     order: Sequence[str]
     few_slices: bool = False
+    spread_over: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int = 0) -> Self:
         """Look for hot keys and cut them into even slices; all other keys stay whole.
 
-        The rows are read more than once, so make them ``durable`` first if they are costly.
+        The rows are read more than once, so make them ``durable`` first if they are costly. Given
+        their ``size`` in bytes, more rows are sorted by more tasks instead of by larger ones.
         """
-        is_hot = find_hot_keys(rows, keys)
+        tasks = tasks_for(rows.sparkSession, size)
+        spread_over = tasks if tasks > parallelism(rows.sparkSession) else None
+        is_hot = find_hot_keys(rows, keys, tasks)
         if is_hot is None:
-            return cls(rows, keys, order)
+            return cls(rows, keys, order, spread_over=spread_over)
         cut = (
             rows.where(is_hot)
-            .repartitionByRange(_SLICES_PER_TASK * parallelism(rows.sparkSession), *keys, *order)
+            .repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
         whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNCUT))
-        return cls(whole.unionByName(durable(cut)), keys, order, few_slices=True)
+        sliced = whole.unionByName(durable(cut))
+        return cls(sliced, keys, order, few_slices=True, spread_over=spread_over)
 
     @classmethod
     def in_periods(cls, rows: DataFrame, time: str, period: Column) -> Self:
@@ -120,7 +125,10 @@ class Sequences:
         is_sliced = _SLICE in self.sliced_rows.columns
         group = [*self.keys, _SLICE] if is_sliced else self.keys
         frame = _running(group, self.order, last_row)
-        scanned = self.sliced_rows.withColumns(
+        rows = self.sliced_rows
+        if self.spread_over:
+            rows = rows.repartition(self.spread_over, *group)
+        scanned = rows.withColumns(
             {name: fold.over_rows(fold.value).over(frame) for name, fold in folds.items()}
         )
         if is_sliced:
@@ -131,7 +139,7 @@ class Sequences:
             }
             scanned = scanned.join(self._carried(folds), same_slice, "left")
             scanned = scanned.withColumns(merged).drop("_into", "_carried")
-        return replace(self, sliced_rows=scanned)
+        return replace(self, sliced_rows=scanned, spread_over=None)
 
     def _carried(self, folds: Mapping[str, Fold]) -> DataFrame:
         """For each slice, the folds over all earlier slices of its key."""

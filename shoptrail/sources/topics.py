@@ -10,9 +10,10 @@ from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.arithmetic import sum_or_zero
 from shoptrail.operators import sequences
 from shoptrail.operators.sequences import Sequences
 from shoptrail.schemas import LONG, MESSAGE, TEXT, TOPIC_PARTITIONS, combined, record
@@ -26,6 +27,8 @@ RECEIVED = combined(MESSAGE, record(sequence=LONG, position=LONG))
 Extents = dict[tuple[str, int], tuple[int, int]]
 
 _MESSAGE_BYTES = 512
+# What a message takes in memory besides its key and value.
+_ENVELOPE_BYTES = 128
 
 # Producer settings under which the broker keeps each key's order and drops a resent message.
 KAFKA_PRODUCER_OPTIONS = {
@@ -79,8 +82,12 @@ class FolderTopics:
             partition.alias("msg_partition"),
             F.concat_ws("/", "topic", partition).alias("lane"),
         )
-        next_offsets, shift = self._claim(routed)
-        numbered = Sequences.of(routed, ["lane"], ["sequence"]).through(place=sequences.count())
+        lanes = _lanes(routed)
+        next_offsets, shift = self._claim(lanes)
+        size = sum(lane.payload_bytes + lane.size * _ENVELOPE_BYTES for lane in lanes)
+        # With the topic first, the sort that numbers the messages also orders them for the writer.
+        in_order = Sequences.of(routed, ["topic", "lane"], ["sequence"], size)
+        numbered = in_order.through(place=sequences.count())
         places = {
             "msg_offset": _choose(next_offsets, F.col("lane")) + F.col("place") - 1,
             "position": F.col("sequence") + shift,
@@ -117,10 +124,8 @@ class FolderTopics:
     def _claims(self) -> Journal:
         return Journal(self.place / "_claims")
 
-    def _claim(self, routed: DataFrame) -> tuple[dict[str, int], int]:
+    def _claim(self, lanes: list[Row]) -> tuple[dict[str, int], int]:
         """Each partition's first free offset, and what turns a sequence into a position."""
-        lanes = routed.groupBy("lane").agg(F.count("*"), F.min("sequence"), F.max("sequence"))
-        lanes = lanes.toDF("name", "size", "first", "last").collect()
         while lanes:
             number = len(self._claims)
             taken = {"offsets": {}, "position": 0} | self._claims.last()
@@ -136,6 +141,13 @@ class FolderTopics:
         return {}, 0
 
 
+def _lanes(routed: DataFrame) -> list[Row]:
+    """How much of a batch goes to each topic partition, and its first and last sequence."""
+    payload = sum_or_zero(F.octet_length("msg_key")) + sum_or_zero(F.octet_length("msg_value"))
+    lanes = routed.groupBy("lane").agg(F.count("*"), payload, F.min("sequence"), F.max("sequence"))
+    return lanes.toDF("name", "size", "payload_bytes", "first", "last").collect()
+
+
 def _choose(numbers: dict[str, int], key: Column) -> Column:
     entries = F.create_map(*(F.lit(part) for item in numbers.items() for part in item))
     return entries.cast("map<string, long>")[key]

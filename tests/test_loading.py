@@ -6,11 +6,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY
 from shoptrail.operators.wire import as_feed
-from shoptrail.runtime import session_settings
+from shoptrail.runtime import TASK_BYTES_SETTING, session_settings
 from shoptrail.schemas import DELIVERY, HISTORY, LINE, MESSAGE
 from shoptrail.sources import event_files, feeds, topics
 from shoptrail.sources.storage import Place
@@ -159,6 +160,25 @@ def test_publishing_resumes_without_loss_or_repeats(folder):
     assert broker.read().count() == 30
 
 
+@pytest.mark.parametrize("key", ["string(id % 1000)", "'guest'"])
+def test_a_large_batch_is_numbered_in_order_by_many_small_tasks(spark, folder, key):
+    broker, count = FolderTopics(folder / "topics"), 60_000
+    messages = spark.range(count).selectExpr(
+        "if(id % 100 = 0, 'purchases', 'page_views') AS topic",
+        f"binary({key}) AS msg_key",
+        "binary(if(id % 100 = 0, null, repeat('x', 200))) AS msg_value",
+        "id AS sequence",
+    )
+    with session_settings(spark, {TASK_BYTES_SETTING: "500000"}):
+        broker.send(messages, "large")
+    held = broker.read()
+    assert_same(held.select(messages.columns), messages)
+    place = F.row_number().over(Window.partitionBy("topic", "msg_partition").orderBy("sequence"))
+    assert_same(held, held.withColumn("msg_offset", place.cast("long") - 1))
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")
+    assert max(tuples(held.select(task).groupBy("task").count(), "count")) < (count / 5,)
+
+
 def test_the_first_valid_copy_stays_whatever_comes_later(spark, folder):
     def copy(offset: int, event: int, **changes) -> dict:
         return message(offset, wire_text(delivery(event, "search"), **changes))
