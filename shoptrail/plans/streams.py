@@ -5,6 +5,7 @@ again in the same location, each takes up the files that have landed since.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -161,7 +162,7 @@ def _replay(
     """Run a job over the feed, and return its result as if the feed ended here."""
     folder = output_folder(spark, location, "stream")
     replay = replay_feed(data_dir, folder, columns, order)
-    job = build(replay.stream(), folder=folder)
+    job = replace(build(replay.stream(), folder=folder), tasks=replay.tasks())
     result = replay.run(job.drain)
     if "settled" not in job.side_outputs:
         return result

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import runtime
+from shoptrail.functions.clock import SECOND
 from shoptrail.plans.common import replay_feed
+from shoptrail.plans.streams import stream_dedup_events
+from shoptrail.schemas import DELIVERY
 from shoptrail.sources.feeds import BATCH_BYTES_SETTING
 from shoptrail.streaming.jobs import StreamJob
-from tests.building import read_rows
+from tests.building import NOON, delivery, read_rows, write_file
+from tests.comparison import tuples
 
 
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
@@ -58,3 +62,25 @@ def test_a_replay_keeps_its_batches_bounded_and_in_order(spark, awkward_dir, fol
     assert rows == sorted(rows)
     assert len(rows) == len(read_rows(awkward_dir, "shop_events"))
     assert max(map(len, batches)) < len(rows) / 3
+
+
+@pytest.mark.usefixtures("few_partitions")
+def test_a_large_replay_gets_more_tasks_and_keeps_its_state_for_a_small_one(spark, tmp_path):
+    def land(numbers: range) -> int:
+        file = tmp_path / "shop_events.parquet" / f"{numbers.start}.parquet"
+        rows = (delivery(n, "search", NOON + n * SECOND, event_id=f"e{n % ids}") for n in numbers)
+        write_file(file, DELIVERY, rows)
+        return file.stat().st_size
+
+    def passed() -> list[tuple]:
+        events = stream_dedup_events(spark, str(tmp_path), str(job))
+        return tuples(events.agg(F.count("*"), F.count_distinct("event_id"), F.max("delivery_id")))
+
+    ids, job = 100_000, tmp_path / "job"
+    size = land(range(ids + 100))
+    with runtime.session_settings(spark, {runtime.TASK_BYTES_SETTING: str(2 * size)}):
+        assert passed() == [(ids, ids, ids - 1)]
+    assert len(list(job.glob("input/released/*/*.parquet"))) == 5
+    assert len(list(job.glob("checkpoint/state/0/[0-9]*"))) > 2
+    land(range(ids + 100, ids + 200))
+    assert passed() == [(ids, ids, ids - 1)]
