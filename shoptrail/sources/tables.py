Drop the repeated passes of a warehouse dump and restore

Symptom: backup_and_restore_warehouse read each table twice to dump it, and parsed the dump three times to restore it.
Evidence: on 583,973 history rows, the checksum rescanned the table just dumped, and the JSON was parsed to verify it, to sample ranges, and to shuffle rows that were already grouped by date.
Fix: reuse what the dump's write has done: tally rows as they are written, verify untouched lines by their hash, and store each split of the dump without a shuffle. Both integrity checks of a restore stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 963 -> 928 s, shuffle 1.76 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 7.14 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3454 -> 2949 s, shuffle 11.40 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 62.80 -> 45.04 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1046 -> 941 s, shuffle 1.81 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 7.12 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -86,9 +86,13 @@ class ParquetTable:
         """Add rows. The caller makes sure that they are new."""
         self._save(rows, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._save(rows, "overwrite", partitionOverwriteMode="static")
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Make these rows the whole table.
+
+        Rows that already come ``clustered`` by date and sort order, as those of a stored table do,
+        are written by the tasks that read them, without a shuffle.
+        """
+        self._save(rows, "overwrite", clustered, partitionOverwriteMode="static")
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates on which these rows fall, and leave all others as they are."""
@@ -122,15 +126,17 @@ class ParquetTable:
     def _is_partitioned(self) -> bool:
         return self.dated_by is not None and self.schema[self.dated_by].dataType == DATE
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, clustered: bool = False, **options: str) -> None:
         rows, folders = conform(rows, self.schema), []
         if self._is_partitioned:
             folders = [self.dated_by]
         elif self.dated_by:
             rows, folders = rows.withColumn("utc_date", utc_date(self.dated_by)), ["utc_date"]
-        # Ranges give every task the same share of a busy date, and every quiet date one file.
         order = [*folders, *self.sorted_by]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+        if not clustered:
+            # Ranges give every task the same share of a busy date, and every quiet date one file.
+            rows = rows.repartitionByRange(*order)
+        writer = rows.sortWithinPartitions(*order).write
         writer.options(**options).parquet(self.place.path, mode, folders)
         self._refresh_catalog()
 

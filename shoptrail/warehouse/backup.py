@@ -9,10 +9,11 @@ import uuid
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoptrail.functions.arithmetic import sum_or_zero
 from shoptrail.runtime import side_by_side
 from shoptrail.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 from shoptrail.sources.storage import Place
@@ -39,9 +40,11 @@ def dump(warehouse: Warehouse, target: Place, today: date | None = None) -> Data
 
     def write(name: str) -> dict:
         layout, rows = TABLES[name], warehouse.table(name).read()
-        _convert(rows, rows.schema, _TO_NUMBER).write.json((target / attempt / name).path)
+        rows, tally = _convert(rows, rows.schema, _TO_NUMBER), Observation()
+        # Observed in the stage that writes, a task counts once however often it is tried.
+        rows.observe(tally, *_totals(_json_line())).write.json((target / attempt / name).path)
         definition = layout._replace(schema=layout.schema.jsonValue())._asdict()
-        return {"table_name": name, "folder": f"{attempt}/{name}"} | definition | _tally(rows)
+        return {"table_name": name, "folder": f"{attempt}/{name}"} | definition | tally.get
 
     manifest = {
         "id": attempt,
@@ -78,15 +81,22 @@ def restore(source: Place, warehouse: Warehouse) -> DataFrame:
         return _convert(rows, schema, _FROM_NUMBER)
 
     def verify(entry: dict, rows: DataFrame, failure: str) -> None:
-        if not _tally(rows).items() <= entry.items():
+        if not _matches(entry, _convert(rows, rows.schema, _TO_NUMBER).select(_json_line())):
             raise ValueError(f"{entry['table_name']} {failure}")
 
+    def verify_dumped(entry: dict) -> None:
+        # Untouched lines of a known schema need no parsing. Any others may still give the rows.
+        folder = source / entry["folder"]
+        is_known = entry["schema"] == TABLES[entry["table_name"]].schema.jsonValue()
+        if not (is_known and folder.exists() and _matches(entry, spark.read.text(folder.path))):
+            verify(entry, dumped(entry), "is incomplete or damaged in the dump")
+
     def write(entry: dict) -> None:
         name, rows = entry["table_name"], dumped(entry)
         layout = rows.schema, entry["sorted_by"], entry["dated_by"]
         table = ParquetTable(home / name, *layout, f"{warehouse.database}.{name}")
         if not (progress / name).exists():
-            table.replace(rows)
+            table.replace(rows, clustered=True)
             verify(entry, table.read(), "differs from its dump after the restore")
             (progress / name).make_folder()
         table.register()
@@ -96,8 +106,7 @@ def restore(source: Place, warehouse: Warehouse) -> DataFrame:
         raise ValueError(f"A warehouse has no table {', '.join(sorted(unknown))}")
     if home.names() and not progress.exists():
         raise ValueError(f"{home.path} is not empty")
-    damaged = "is incomplete or damaged in the dump"
-    side_by_side(spark, [partial(verify, entry, dumped(entry), damaged) for entry in tables])
+    side_by_side(spark, [partial(verify_dumped, entry) for entry in tables])
     progress.make_folder()
     warehouse.create_database()
     side_by_side(spark, [partial(write, entry) for entry in tables])
@@ -112,8 +121,20 @@ def _convert(rows: DataFrame, schema: T.StructType, conversions: dict) -> DataFr
     return rows.withColumns({one.name: conversions[one.dataType](one.name) for one in changed})
 
 
-def _tally(rows: DataFrame) -> dict:
-    """The number of rows, and a sum of their hashes that does not depend on their order."""
-    lines = _convert(rows, rows.schema, _TO_NUMBER).select(F.to_json(F.struct("*")).alias("line"))
-    count, checksum = lines.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38)"))).first()
-    return {"row_count": count, "checksum": str(checksum or 0)}
+def _json_line() -> Column:
+    """A whole row as the JSON writer spells it."""
+    return F.to_json(F.struct("*"))
+
+
+def _totals(line: Column) -> list[Column]:
+    """Aggregates: the number of lines, and a sum of their hashes, in which order plays no part."""
+    checksum = sum_or_zero(F.xxhash64(line).cast("decimal(38)")).cast(TEXT)
+    return [F.count("*").alias("row_count"), checksum.alias("checksum")]
+
+
+def _tally(lines: DataFrame) -> dict:
+    return lines.toDF("line").agg(*_totals(F.col("line"))).first().asDict()
+
+
+def _matches(entry: dict, lines: DataFrame) -> bool:
+    return _tally(lines).items() <= entry.items()

@@ -1,5 +1,6 @@
 """Keeping a warehouse in order: compaction, reloads, mart updates, dumps and restores."""
 
+import json
 import shutil
 from datetime import datetime
 from decimal import Decimal as D
@@ -23,6 +24,7 @@ from shoptrail.warehouse.quarantine import Quarantine
 from shoptrail.warehouse.views import VIEWS
 from tests.building import NOON, delivery, frame, message, stored, wire_text
 from tests.comparison import assert_same, run_sql, tuples
+from tests.costs import costs
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -146,3 +148,59 @@ def test_a_dump_restores_everything_once_and_only_if_it_is_whole(spark, folder):
     with pytest.raises(ValueError, match="raw_events is incomplete"):
         backup.restore(folder / "dump", Warehouse(spark, (folder / "other").path, "other"))
     assert not (folder / "other").exists()
+
+
+@pytest.fixture
+def odd_warehouse(spark, folder) -> Warehouse:
+    """Six history rows, among them copies and nulls, and marts that were never written."""
+    rows = [stored(delivery(number, "search", NOON + number * DAY)) for number in (1, 1, 2)]
+    rows += [stored(delivery(3, None, event_id=None, user_name="")), {"event_id": "e004"}, {}]
+    warehouse = Warehouse(spark, (folder / "source").path)
+    adopt(warehouse.history, frame(spark, HISTORY, rows))
+    return warehouse
+
+
+def rewrite(file: Path, text: str) -> None:
+    file.write_text(text)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_dump_reads_once_and_a_restore_shuffles_no_row(spark, odd_warehouse, folder):
+    copy = Warehouse(spark, (folder / "copy").path, "odd_copy")
+    with costs(spark) as dumping:
+        report = backup.dump(odd_warehouse, folder / "dump", TODAY)
+    with costs(spark) as restoring:
+        backup.restore(folder / "dump", copy)
+    assert dict(tuples(report)) == dict.fromkeys(MARTS, 0) | {"raw_events": 6}
+    assert_same(copy.history.read(), odd_warehouse.history.read())
+    # A restore checks the dump, loads it, and checks what it has stored.
+    assert (dumping["rows_read"], restoring["rows_read"]) == (6, 3 * 6)
+    with costs(spark) as writing:
+        copy.history.replace(odd_warehouse.history.read(), clustered=True)
+    assert writing["rows_shuffled"] == 0
+
+
+def test_a_dump_is_judged_by_its_values_before_anything_is_written(spark, odd_warehouse, folder):
+    def edit_lines(old: str, new: str) -> None:
+        for file in Path(folder.path).glob("dump/*/raw_events/*.json"):
+            rewrite(file, file.read_text().replace(old, new))
+
+    def assert_refused() -> None:
+        with pytest.raises(ValueError, match="raw_events is incomplete or damaged"):
+            backup.restore(folder / "dump", copy)
+        assert not (folder / "copy").exists()
+
+    copy = Warehouse(spark, (folder / "copy").path, "edited_copy")
+    backup.dump(odd_warehouse, folder / "dump", TODAY)
+    # Damage that is made up for the test: first to a column's type, then to a value.
+    manifest = Path(folder.path, "dump", "manifest.json")
+    intact, damaged = manifest.read_text(), json.loads(manifest.read_text())
+    damaged["tables"][0]["schema"]["fields"][0]["type"] = "long"
+    rewrite(manifest, json.dumps(damaged))
+    assert_refused()
+    rewrite(manifest, intact)
+    edit_lines("e002", "e999")
+    assert_refused()
+    edit_lines('"e999"', ' "e002" ')
+    backup.restore(folder / "dump", copy)
+    assert_same(copy.history.read(), odd_warehouse.history.read())
