Reuse a topic batch's counts, so its messages are shuffled once

Symptom: publish_live_events scanned each cached batch six times, and shuffled most messages twice with a checkpoint in between.
Evidence: on 954,055 deliveries, cutting the busy topic partitions into slices shuffled 112 MB before the 131 MB that numbers them; the search for hot keys and the receipt recounted what sending had already counted.
Fix: pass the counts per topic partition on. They give the hot keys and the receipt, and size a sample of sequence numbers at whose quantiles messages are sliced where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 899 -> 746 s, shuffle 3.28 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 28.13 -> 19.26 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 285 -> 252 MB; at 6 GB of input CPU 3962 -> 3407 s, shuffle 20.24 -> 12.49 GB, spill 7.08 -> 4.42 GB, read 114.62 -> 77.22 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 833 -> 786 s, shuffle 3.38 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 28.19 -> 19.31 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -6,19 +6,22 @@ rows, runs the window inside each slice, and hands every slice a one-row summary
 before it. The results are those of the plain window.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName, as_column, last_by, named
-from shoptrail.operators.skew import find_hot_keys
+from shoptrail.operators.skew import KeyCounts, find_hot_keys
 from shoptrail.runtime import durable, parallelism, tasks_for
 
 # Slices are hashed to tasks, and several small ones per task even out better than one large one.
 _SLICES_PER_TASK = 2
+_SAMPLES_PER_SLICE = 100
 _SLICE = "_slice"
 _UNCUT = -1
 
@@ -83,24 +86,40 @@ class Sequences:
     spread_over: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int = 0) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size: int = 0,
+        counts: KeyCounts | None = None,
+    ) -> Self:
         """Look for hot keys and cut them into even slices; all other keys stay whole.
 
         The rows are read more than once, so make them ``durable`` first if they are costly. Given
         their ``size`` in bytes, more rows are sorted by more tasks instead of by larger ones.
+
+        Rows of a few keys that are ordered by one number can come with their ``counts``. They are
+        then sliced where they lie, and are neither shuffled nor stored for it.
         """
         tasks = tasks_for(rows.sparkSession, size)
         spread_over = tasks if tasks > parallelism(rows.sparkSession) else None
-        is_hot = find_hot_keys(rows, keys, tasks)
+        is_hot = find_hot_keys(rows, keys, tasks, counts)
         if is_hot is None:
             return cls(rows, keys, order, spread_over=spread_over)
-        cut = (
-            rows.where(is_hot)
-            .repartitionByRange(_SLICES_PER_TASK * tasks, *keys, *order)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNCUT))
-        sliced = whole.unionByName(durable(cut))
+        slices = _SLICES_PER_TASK * tasks
+        if counts is not None:
+            (number,) = order
+            cuts = _even_cuts(rows.select(number), slices, sum(counts.values()))
+            sliced = _slice_at(rows, number, cuts, is_hot)
+        else:
+            cut = (
+                rows.where(is_hot)
+                .repartitionByRange(slices, *keys, *order)
+                .withColumn(_SLICE, F.spark_partition_id())
+            )
+            whole = rows.where(~is_hot).withColumn(_SLICE, F.lit(_UNCUT))
+            sliced = whole.unionByName(durable(cut))
         return cls(sliced, keys, order, few_slices=True, spread_over=spread_over)
 
     @classmethod
@@ -158,6 +177,23 @@ class Sequences:
         return F.broadcast(durable(carried)) if self.few_slices else carried
 
 
+def _even_cuts(numbers: DataFrame, slices: int, rows: int) -> list[float]:
+    """Rising values that part a column of so many rows about evenly, whatever gaps it has.
+
+    They come from a sample, which steers how the work is spread and never what it returns.
+    """
+    sample = numbers.sample(min(1.0, _SAMPLES_PER_SLICE * slices / rows), seed=1)
+    shares = [cut / slices for cut in range(1, slices)]
+    return sorted(set(sample.approxQuantile(numbers.columns[0], shares, 0.1 / slices))) or [0.0]
+
+
+def _slice_at(rows: DataFrame, number: str, cuts: list[float], is_hot: Column) -> DataFrame:
+    """Add the slice into which each hot row's number falls. Nulls come first, as in a sort."""
+    between = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=number, outputCol=_SLICE)
+    own = F.coalesce(F.col(_SLICE).cast("int"), F.lit(0))
+    return between.transform(rows).withColumn(_SLICE, F.when(is_hot, own).otherwise(_UNCUT))
+
+
 def _running(group: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
     frame = Window.partitionBy(*group).orderBy(*order)
     return frame.rowsBetween(Window.unboundedPreceding, last_row)

@@ -5,7 +5,7 @@ and windows would send all of them to one task. Joins are salted here, and ``seq
 windows into slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from shoptrail.runtime import fits_broadcast, parallelism
 HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
+# The number of rows under each key, a tuple of texts.
+KeyCounts = Mapping[tuple[str | None, ...], int]
+
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _FEWEST_SHARES = 8
 
@@ -24,19 +27,25 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> Column | None:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None, counts: KeyCounts | None = None
+) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
     A key is hot if it has ``spark.shoptrail.hotKeyRows`` rows and more than a shuffle partition's
     share, so there are no more hot keys than partitions. Sizes are estimated from a sample, which
     steers how the work is spread and never what it returns. ``tasks`` is the number of partitions
-    where that is not the session's.
+    where that is not the session's. Given the ``counts`` of all keys, the rows are not read.
     """
     spark = rows.sparkSession
     min_rows = hot_key_rows(spark)
     most = max(tasks or parallelism(spark), _FEWEST_SHARES)
-    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     fingerprint = F.xxhash64(*keys)
+    if counts is not None:
+        bar = max(min_rows, sum(counts.values()) / most)
+        hot = [F.xxhash64(*map(F.lit, key)) for key, size in counts.items() if size >= bar]
+        return fingerprint.isin(hot) if hot else None
+    fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min_rows)
     sizes = rows.select(fingerprint.alias("key")).sample(fraction, seed=1).rollup("key").count()
     largest = dict(sizes.orderBy(F.desc("count"), "key").limit(most + 1).collect())
     bar = max(min_rows * fraction, largest.pop(None, 0) / most)

@@ -8,7 +8,7 @@ and hand consumers the same columns with the partition, offset and time that the
 import uuid
 from contextlib import suppress
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +40,21 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
+class Sent(NamedTuple):
+    """How many messages a batch had, and the bytes of their values."""
+
+    messages: int
+    value_bytes: int
+
+
 class Topics(Protocol):
     """Somewhere to send messages and to receive them from."""
 
-    def send(self, messages: DataFrame, batch_name: str) -> None:
+    def send(self, messages: DataFrame, batch_name: str) -> Sent | None:
         """Append one batch of messages, each key's in the order of their sequence.
 
-        They are read more than once, so make them ``durable`` first if they are costly.
+        They are read more than once, so make them ``durable`` first if they are costly. Returns
+        their totals if it had to count them anyway.
         """
 
     def subscribe(self, batch_limit: int | None = None, newcomer: Place | None = None) -> DataFrame:
@@ -68,11 +76,11 @@ class FolderTopics:
 
     place: Place
 
-    def send(self, messages: DataFrame, batch_name: str) -> None:
+    def send(self, messages: DataFrame, batch_name: str) -> Sent | None:
         """Append one batch of messages, unless a batch of that name is already there."""
         target = self.place / f"batch={batch_name}"
         if target.exists():
-            return
+            return None
         if "broker_ts" not in messages.columns:
             messages = messages.withColumn("broker_ts", F.current_timestamp())
         spread = F.when(F.col("msg_key").isNull(), F.col("sequence")).otherwise(F.hash("msg_key"))
@@ -84,9 +92,12 @@ class FolderTopics:
         )
         lanes = _lanes(routed)
         next_offsets, shift = self._claim(lanes)
-        size = sum(lane.payload_bytes + lane.size * _ENVELOPE_BYTES for lane in lanes)
+        counts = {(lane.topic, lane.name): lane.size for lane in lanes}
+        sent = Sent(sum(counts.values()), sum(lane.value_bytes for lane in lanes))
+        key_bytes = sum(lane.key_bytes for lane in lanes)
+        size = key_bytes + sent.value_bytes + sent.messages * _ENVELOPE_BYTES
         # With the topic first, the sort that numbers the messages also orders them for the writer.
-        in_order = Sequences.of(routed, ["topic", "lane"], ["sequence"], size)
+        in_order = Sequences.of(routed, ["topic", "lane"], ["sequence"], size, counts)
         numbered = in_order.through(place=sequences.count())
         places = {
             "msg_offset": _choose(next_offsets, F.col("lane")) + F.col("place") - 1,
@@ -95,6 +106,7 @@ class FolderTopics:
         draft = self.place / "_drafts" / uuid.uuid4().hex
         write_once(numbered.rows.withColumns(places).select(*RECEIVED.names), draft, "topic")
         draft.move_to(target)
+        return sent
 
     def extents(self) -> Extents:
         """The offsets that are taken so far, known without reading a message."""
@@ -143,9 +155,14 @@ class FolderTopics:
 
 def _lanes(routed: DataFrame) -> list[Row]:
     """How much of a batch goes to each topic partition, and its first and last sequence."""
-    payload = sum_or_zero(F.octet_length("msg_key")) + sum_or_zero(F.octet_length("msg_value"))
-    lanes = routed.groupBy("lane").agg(F.count("*"), payload, F.min("sequence"), F.max("sequence"))
-    return lanes.toDF("name", "size", "payload_bytes", "first", "last").collect()
+    lanes = routed.groupBy("topic", F.col("lane").alias("name")).agg(
+        F.count("*").alias("size"),
+        sum_or_zero(F.octet_length("msg_key")).alias("key_bytes"),
+        sum_or_zero(F.octet_length("msg_value")).alias("value_bytes"),
+        F.min("sequence").alias("first"),
+        F.max("sequence").alias("last"),
+    )
+    return lanes.collect()
 
 
 def _choose(numbers: dict[str, int], key: Column) -> Column:

@@ -14,8 +14,8 @@ from shoptrail.runtime import scratch_folder, side_by_side
 from shoptrail.schemas import LINE, LONG, TEXT, combined, record
 from shoptrail.sources.event_files import in_portions, read_lines, stream_files
 from shoptrail.sources.storage import Place
-from shoptrail.sources.tables import BatchLog, write_once
-from shoptrail.sources.topics import Topics
+from shoptrail.sources.tables import BatchLog, small_table, write_once
+from shoptrail.sources.topics import Sent, Topics
 from shoptrail.streaming.jobs import StreamJob
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ def publish_job(feed: DataFrame, topics: Topics, folder: Place) -> StreamJob:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            topics.send(batch, _batch_name(folder, batch_id))
-            receipts.append(_receipt(batch, F.lit(True)), batch_id)
+            totals = topics.send(batch, _batch_name(folder, batch_id))
+            receipts.append(_receipt(batch, F.lit(True), totals), batch_id)
         finally:
             batch.unpersist()
 
@@ -123,7 +123,11 @@ def _routed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _receipt(messages: DataFrame, is_sent: Column) -> DataFrame:
+def _receipt(messages: DataFrame, is_sent: Column, totals: Sent | None = None) -> DataFrame:
+    """What became of the messages. If all were sent and their totals are known, none is read."""
+    if totals is not None:
+        receipt = {"sent": totals.messages, "failed": 0, "bytes_sent": totals.value_bytes}
+        return small_table(messages.sparkSession, _RECEIPT, [receipt])
     return messages.agg(
         F.count_if(is_sent).alias("sent"),
         F.count_if(~is_sent).alias("failed"),

@@ -24,6 +24,7 @@ from shoptrail.warehouse.history import adopt
 from tests import five_sessions
 from tests.building import delivery, frame, message, stored, wire_text, write_file
 from tests.comparison import assert_same, records, tuples
+from tests.costs import costs
 from tests.failures import crash_after_writing
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
@@ -179,6 +180,55 @@ def test_a_large_batch_is_numbered_in_order_by_many_small_tasks(spark, folder, k
     assert max(tuples(held.select(task).groupBy("task").count(), "count")) < (count / 5,)
 
 
+def assert_numbered_in_order(held) -> None:
+    """Each partition's offsets count up from 0 without a gap, and follow the sequence."""
+    in_order = Window.partitionBy("topic", "msg_partition").orderBy("sequence", "msg_offset")
+    assert_same(held, held.withColumn("msg_offset", F.row_number().over(in_order).cast("long") - 1))
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_publishing_shuffles_each_message_once_and_reuses_its_counts(spark, folder):
+    broker, feed = FolderTopics(folder / "topics"), folder / "feed"
+    users = ["guest", None, "", "u1"]
+    rows = [delivery(number, "search", user_id=users[number % 4]) for number in range(500)]
+    rows += [*rows[:98], delivery(500, "purchase"), {"delivery_id": 501}]
+    write_file((feed / "1").path, DELIVERY, rows)
+    job = producers.publish_job(feeds.watch_folder(feed, DELIVERY), broker, folder / "job")
+    with costs(spark) as publishing:
+        job.drain()
+    assert 600 <= publishing["rows_shuffled"] < 700
+    # The feed, its cached messages to count, cut, number and write them, and the receipt.
+    assert publishing["scans"] <= 6
+    write_file((feed / "2").path, DELIVERY, [])
+    report = tuples(job.drain())
+    assert report == tuples(broker.read().agg(F.lit(600), F.lit(0), F.sum(F.length("msg_value"))))
+    assert tuples(broker.read(), "sequence") == sorted((row["delivery_id"],) for row in rows)
+    assert_numbered_in_order(broker.read())
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize(
+    "sequence",
+    [
+        "if(id % 7 = 0, null, id div 3 - 100)",
+        "if(id % 2 = 0, id, 4000000000000000000 - id)",
+        "bigint(5)",
+    ],
+    ids=["nulls and repeats", "gaps and more digits than a double has", "all equal"],
+)
+def test_offsets_follow_odd_sequences(spark, folder, sequence):
+    broker = FolderTopics(folder / "topics")
+    messages = spark.range(2000).selectExpr(
+        "if(id % 50 = 0, 'purchases', 'page_views') AS topic",
+        "binary(string(id % 9)) AS msg_key",
+        "binary(string(id)) AS msg_value",
+        f"{sequence} AS sequence",
+    )
+    broker.send(messages, "odd")
+    assert_same(broker.read().select(messages.columns), messages)
+    assert_numbered_in_order(broker.read())
+
+
 def test_the_first_valid_copy_stays_whatever_comes_later(spark, folder):
     def copy(offset: int, event: int, **changes) -> dict:
         return message(offset, wire_text(delivery(event, "search"), **changes))
