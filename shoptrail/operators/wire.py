Read an export back once for both its report and its result

Symptom: export_events_to_files read and parsed every exported line twice, to count the types and to describe the lines.
Evidence: on 954,055 deliveries, the pass over the text that only counted types took 18 of the 56 seconds spent in tasks.
Fix: read the files once with the full event schema, checkpoint the few described columns, and take report and result from those. The counts still come from what the files hold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 659 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 4.47 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3838 -> 2893 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 51.72 -> 26.84 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 803 -> 600 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 4.47 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -60,14 +60,18 @@ def typed_field(column: str) -> Column:
     return _convert(F.col("wire")[wire_name(column)], EVENT[column].dataType)
 
 
-def decode_events(rows: DataFrame, payload: str, columns: Sequence[str] = EVENT.names) -> DataFrame:
+def decode_events(
+    rows: DataFrame, payload: str, columns: Sequence[str] = EVENT.names, keep_wire: bool = False
+) -> DataFrame:
     """Add ``decoded`` and the typed event columns, read from a column of JSON bytes or text.
 
     A payload that is not one UTF-8 JSON object leaves all event columns null. A bad field leaves
-    only itself null. Naming fewer ``columns`` makes the parser skip the others.
+    only itself null. Naming fewer ``columns`` makes the parser skip the others. With ``keep_wire``,
+    the fields also stay as they were written, in ``wire``.
     """
+    kept = [*rows.columns, "wire"] if keep_wire else rows.columns
     return with_wire_object(rows, payload, columns).select(
-        *rows.columns,
+        *kept,
         F.col("wire").isNotNull().alias("decoded"),
         *(typed_field(name).alias(name) for name in columns),
     )

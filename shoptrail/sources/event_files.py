@@ -30,9 +30,16 @@ def read_lines(spark: SparkSession, path: str | list[str], after: int = 0) -> Da
     return _number_lines(_with_origin(spark.read.text(path)), after)
 
 
-def read_events(spark: SparkSession, path: str, columns: Sequence[str] = EVENT.names) -> DataFrame:
-    """The typed events on all lines that hold a JSON object."""
-    return decode_events(spark.read.text(path), "value", columns).where("decoded").select(*columns)
+def read_events(
+    spark: SparkSession, path: str, columns: Sequence[str] = EVENT.names, verbatim: bool = False
+) -> DataFrame:
+    """The typed events on all lines that hold a JSON object.
+
+    With ``verbatim``, every line has a row, which also gives its text as ``value``, its untyped
+    fields as ``wire``, and whether it could be ``decoded``.
+    """
+    lines = decode_events(spark.read.text(path), "value", columns, keep_wire=verbatim)
+    return lines if verbatim else lines.where("decoded").select(*columns)
 
 
 def stream_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pathlib import Path
 from random import Random
 
 from shoptrail.operators import audits, validation, wire
+from shoptrail.plans import ingestion, sql
 from shoptrail.schemas import DELIVERY, EVENT, MESSAGE
 from shoptrail.sources import event_files, topics
 from shoptrail.sources.datasets import read_feed, read_messages
 from shoptrail.warehouse.history import split_messages
-from tests.building import NOON, delivery, frame, message, wire_text
-from tests.comparison import assert_same, records, tuples
+from tests.building import NOON, delivery, frame, message, wire_text, write_folder
+from tests.comparison import assert_same, records, run_sql, tuples
 
 
 def as_messages(spark, bodies):
@@ -192,6 +193,33 @@ def test_exported_lines_omit_nulls_but_keep_empty_values(spark, tmp_path):
     assert text == '{"timestamp":"2025-04-13T12:00:00.250000","query":"","tax":1.50,"items":[]}\n'
 
 
+def reported_types(spark, location: Path) -> dict:
+    report = spark.read.json(str(location / "reports/types"), "event_type string, event_count long")
+    return dict(tuples(report))
+
+
+def test_an_export_is_parsed_once_for_its_report_and_its_result(spark, tmp_path, empty_dir):
+    sale = delivery(1, "purchase", items=[], total_amount=D("-0.10"), location={"city": "Łódź"})
+    rows = [sale, sale, delivery(2, None, user_name=""), delivery(3, ""), {"delivery_id": 4}]
+    data_dir, location = write_folder(tmp_path / "data", shop_events=rows), tmp_path / "export"
+    lines = ingestion.export_events_to_files(spark, data_dir, str(location))
+    assert_same(lines, run_sql(sql.load("export_events_to_files"), data_dir))
+    assert reported_types(spark, location) == {"purchase": 2, "unknown": 2, "": 1}
+    assert lines.inputFiles() == []
+    assert ingestion.export_events_to_files(spark, empty_dir, str(location)).isEmpty()
+    assert reported_types(spark, location) == {}
+
+
+def test_verbatim_reading_keeps_every_line_and_its_fields_as_written(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"timestamp": "noon"}\n[\n')
+    lines = event_files.read_events(spark, str(tmp_path), ["ts"], verbatim=True)
+    assert tuples(lines.select("value", "decoded", "wire.timestamp", "ts")) == [
+        ("[", False, None, None),
+        ('{"timestamp": "noon"}', True, "noon", None),
+    ]
+    assert tuples(event_files.read_events(spark, str(tmp_path), ["ts"])) == [(None,)]
+
+
 def test_messages_without_a_sequence_are_numbered_in_order_of_arrival(spark):
     times = [NOON, NOON, NOON.replace(second=1), NOON.replace(second=2)]
     log = frame(spark, MESSAGE, map(message, [8, 9, 1, 2], ["{}", "{}", "{}", "["], times))
