Keep the tasks of a restore small when file splits are large

Symptom: without its shuffle, the restore in backup_and_restore_warehouse sorts a whole split of the dump in each task.
Evidence: on 1,751,919 history rows with Spark's default splits, the event log shows 109 MB in the largest task, against 71 MB with the shuffle.
Fix: aim at two splits per shuffle partition while the dump is loaded. The session's limit on split size still holds as the dump grows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 963 -> 928 s, shuffle 1.76 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 7.14 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3454 -> 2949 s, shuffle 11.40 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 62.80 -> 45.04 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1046 -> 941 s, shuffle 1.81 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 7.12 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoptrail.functions.arithmetic import sum_or_zero
-from shoptrail.runtime import side_by_side
+from shoptrail.runtime import parallelism, session_settings, side_by_side
 from shoptrail.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 from shoptrail.sources.storage import Place
 from shoptrail.sources.tables import ParquetTable, no_rows, small_table
@@ -26,6 +26,8 @@ _DATABASE = "${database}"
 _TO_NUMBER = {TIMESTAMP: F.unix_micros, DATE: F.unix_date}
 _FROM_NUMBER = {TIMESTAMP: F.timestamp_micros, DATE: F.date_from_unix_date}
 _REPORT = record(table_name=TEXT, row_count=LONG)
+# Files pack unevenly into splits, so aiming at half a shuffle partition keeps each below a whole.
+_SPLITS_PER_PARTITION = 2
 
 
 def dump(warehouse: Warehouse, target: Place, today: date | None = None) -> DataFrame:
@@ -109,7 +111,10 @@ def restore(source: Place, warehouse: Warehouse) -> DataFrame:
     side_by_side(spark, [partial(verify_dumped, entry) for entry in tables])
     progress.make_folder()
     warehouse.create_database()
-    side_by_side(spark, [partial(write, entry) for entry in tables])
+    # Each task sorts the split that it reads, so the size of a split sets its memory.
+    splits = _SPLITS_PER_PARTITION * parallelism(spark)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+        side_by_side(spark, [partial(write, entry) for entry in tables])
     for kind, name, body in manifest["sql"]:
         body = body.replace(_DATABASE, warehouse.database)
         views.define(spark, kind, name, body, warehouse.database)

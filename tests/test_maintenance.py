@@ -12,6 +12,7 @@ from shoptrail.functions.clock import DAY
 from shoptrail.operators.validation import raised_limits
 from shoptrail.plans import marts as mart_plans
 from shoptrail.plans import sql
+from shoptrail.runtime import session_settings
 from shoptrail.schemas import DELIVERY, HISTORY, MESSAGE
 from shoptrail.sources.datasets import read_history, read_messages
 from shoptrail.sources.tables import ParquetTable
@@ -204,3 +205,16 @@ def test_a_dump_is_judged_by_its_values_before_anything_is_written(spark, odd_wa
     edit_lines('"e999"', ' "e002" ')
     backup.restore(folder / "dump", copy)
     assert_same(copy.history.read(), odd_warehouse.history.read())
+
+
+def test_no_task_of_a_restore_sorts_more_than_a_shuffle_partition(spark, folder):
+    source, copy = (Warehouse(spark, (folder / name).path, name) for name in ("busy", "busy_copy"))
+    rows = (stored(delivery(number, "search")) for number in range(400))
+    adopt(source.history, frame(spark, HISTORY, rows))
+    backup.dump(source, folder / "dump", TODAY)
+    one_split = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, one_split):
+        backup.restore(folder / "dump", copy)
+    files = copy.history.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(tuples(files, "count")) <= (400 / 2,)
+    assert_same(copy.history.read(), source.history.read())
